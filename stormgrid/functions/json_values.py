@@ -84,13 +84,15 @@ def is_filled(value: Column) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """Text as it is, and any other value as its JSON text."""
-    return member(value, "$", "string")
+    """Text as it is, and any other value as its JSON text, in which ``7.0`` is not ``7``."""
+    text = member(value, "$", "string")
+    lost_its_point = F.schema_of_variant(value).rlike(r"^DECIMAL\((\d|1[0-8]),0\)")
+    return F.when(lost_its_point, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def as_count(value: Column) -> Column:
     """A number rounded half away from zero, or integer text, if it fits 32 bits."""
-    text = as_text(value)
+    text = member(value, "$", "string")
     number = F.round(member(value, "$", "double"))
     return F.when(is_number(value), number.try_cast("int")).when(
         text.rlike(_INTEGER), text.try_cast("int")
@@ -103,7 +105,7 @@ def as_instant(value: Column) -> Column:
     from_number = F.when(
         millis.between(*_EPOCH_MILLIS_RANGE), F.timestamp_micros((millis * 1000).cast("long"))
     )
-    text = complete = as_text(value)
+    text = complete = member(value, "$", "string")
     for pattern, completion in _ISO_COMPLETIONS:
         complete = F.regexp_replace(complete, pattern, completion)
     return F.when(is_number(value), from_number).when(
