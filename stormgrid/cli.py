@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 from stormgrid.functions.geometry import Box
 from stormgrid.jobs import JOBS
-from stormgrid.plans.ingest.sync import FEEDS, Sync
+from stormgrid.plans.ingest.feeds import FEEDS
+from stormgrid.plans.ingest.sync import Sync
 from stormgrid.session import build_session
 from stormgrid.sources.feature_service import FeatureService
 from stormgrid.sources.warehouse import Warehouse, read_table

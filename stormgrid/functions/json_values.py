@@ -14,18 +14,19 @@ from stormgrid.functions.categories import translate
 # A JSON object as a map. Unlike a struct, it tells names apart by case.
 OBJECT = "map<string, variant>"
 
-# The JSON text of the values that make a lookup move on to a field's next name.
-_BLANKS = ("null", '""', "0", "0.0", "-0.0", "false", "[]", "{}")
-
-_TYPE_BY_FIRST_CHARACTER = {
-    '"': "string",
-    "n": "null",
-    "t": "boolean",
-    "f": "boolean",
-    "[": "array",
-    "{": "object",
+# Spark's names for the types inside a variant, and JSON's. All others are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "ARRAY": "array",
+    "OBJECT": "object",
 }
 
+# The values other than text that make a lookup move on to a field's next name.
+_ZEROS = ("0", "0.0", "-0.0")
+_EMPTIES = ("false", "[]", "{}")
+
 _INTEGER = r"^\s*[+-]?\d+\s*\z"
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
 # Completing the time of day, the seconds and the zone, where the text leaves them out.
@@ -52,6 +53,7 @@ def in_document(document: Column, path: str, data_type: str = "variant") -> Colu
 
 
 def member(value: Column, path: str, data_type: str = "variant") -> Column:
+    """The part of a variant at ``path``, with null wherever it does not fit ``data_type``."""
     return F.try_variant_get(value, path, data_type)
 
 
@@ -60,66 +62,73 @@ def member_names(properties: Column) -> Column:
     return F.concat_ws(",", F.sort_array(F.map_keys(properties)))
 
 
-def json_type(value: Column) -> Column:
-    """One of string, number, boolean, null, array and object, for a value that is present."""
-    return translate(F.substring(F.to_json(value), 1, 1), _TYPE_BY_FIRST_CHARACTER, "number")
+def json_type(variant_type: Column) -> Column:
+    """JSON's word for a type that ``schema_of_variant`` names."""
+    return translate(F.substring_index(variant_type, "<", 1), _JSON_TYPES, "number")
 
 
 def is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
-def is_number(value: Column) -> Column:
-    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-
-
 def is_given(value: Column) -> Column:
     """Whether there is a value other than JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def is_filled(value: Column) -> Column:
-    """Whether the value is none of null, empty, zero and false; null if it is missing."""
-    return ~F.to_json(value).isin(*_BLANKS)
+def as_numbers(value: Column, depth: int) -> Column:
+    """Arrays nested ``depth`` deep, with null for every item that is not a JSON number.
+
+    A plain cast would take ``"1"`` and ``true`` for numbers, so the rare value that holds such
+    items has them blanked first.
+    """
+    blanked = F.regexp_replace(F.to_json(value), r'"(?:[^"\\]++|\\.)*+"|true|false', "null")
+    mixed = F.schema_of_variant(value).rlike("STRING|BOOLEAN|VARIANT")
+    clean = F.when(mixed, F.try_parse_json(blanked)).otherwise(value)
+    return member(clean, "$", "array<" * depth + "double" + ">" * depth)
+
+
+def unpack(value: Column) -> Column:
+    """A variant as its ``text``, null for JSON null, and its ``type``.
 
+    Looking into a variant is slow, so it is done once and the functions below take the result.
+    """
+    text, kind = member(value, "$", "string"), F.schema_of_variant(value)
+    return F.struct(text.alias("text"), kind.alias("type"))
 
-def as_text(value: Column) -> Column:
+
+def is_filled(unpacked: Column, keep_zero: bool = False) -> Column:
+    """Whether the value is none of empty, false and zero; null if there is no value."""
+    text, blanks = unpacked["text"], _EMPTIES if keep_zero else _EMPTIES + _ZEROS
+    return F.when(unpacked["type"] == "STRING", text != "").otherwise(~text.isin(*blanks))
+
+
+def as_text(unpacked: Column) -> Column:
     """Text as it is, and any other value as its JSON text, in which ``7.0`` is not ``7``."""
-    text = member(value, "$", "string")
-    lost_its_point = F.schema_of_variant(value).rlike(r"^DECIMAL\((\d|1[0-8]),0\)")
+    text, kind = unpacked["text"], unpacked["type"]
+    lost_its_point = (kind != "STRING") & kind.rlike(r"^DECIMAL\((\d|1[0-8]),0\)")
     return F.when(lost_its_point, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
-def as_count(value: Column) -> Column:
+def as_count(unpacked: Column) -> Column:
     """A number rounded half away from zero, or integer text, if it fits 32 bits."""
-    text = member(value, "$", "string")
-    number = F.round(member(value, "$", "double"))
-    return F.when(is_number(value), number.try_cast("int")).when(
-        text.rlike(_INTEGER), text.try_cast("int")
+    text = unpacked["text"]
+    rounded = F.round(text.try_cast("double")).try_cast("int")
+    return F.when(text.rlike(_INTEGER), text.try_cast("int")).when(
+        unpacked["type"] != "STRING", rounded
     )
 
 
-def as_instant(value: Column) -> Column:
+def as_instant(unpacked: Column) -> Column:
     """A number as milliseconds since 1970, or ISO 8601 text, which is UTC if it names no zone."""
-    millis = member(value, "$", "decimal(18, 3)")
+    text = complete = unpacked["text"]
+    millis = text.try_cast("decimal(18, 3)")
     from_number = F.when(
         millis.between(*_EPOCH_MILLIS_RANGE), F.timestamp_micros((millis * 1000).cast("long"))
     )
-    text = complete = member(value, "$", "string")
     for pattern, completion in _ISO_COMPLETIONS:
         complete = F.regexp_replace(complete, pattern, completion)
-    return F.when(is_number(value), from_number).when(
+    complete = F.when(text.endswith("Z") & (F.length(text) >= 20), text).otherwise(complete)
+    return F.when(unpacked["type"] != "STRING", from_number).when(
         text.rlike(_ISO_INSTANT), complete.try_cast("timestamp")
     )
-
-
-def as_numbers(value: Column, depth: int) -> Column:
-    """Arrays nested ``depth`` deep, with null for every item that is not a JSON number.
-
-    A plain cast would take ``"1"`` and ``true`` for numbers, so the rare value that holds such
-    items has them blanked first.
-    """
-    blanked = F.regexp_replace(F.to_json(value), r'"(?:[^"\\]++|\\.)*+"|true|false', "null")
-    mixed = F.schema_of_variant(value).rlike("STRING|BOOLEAN|VARIANT")
-    clean = F.when(mixed, F.try_parse_json(blanked)).otherwise(value)
-    return member(clean, "$", "array<" * depth + "double" + ">" * depth)

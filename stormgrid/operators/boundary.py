@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from stormgrid.functions import json_values
 from stormgrid.functions.categories import FEEDER_BANDS, OUTAGE_BANDS, translate
 from stormgrid.functions.geometry import snap
-from stormgrid.functions.json_values import OBJECT, as_text, in_document, parse_document
+from stormgrid.functions.json_values import OBJECT, in_document, parse_document
 from stormgrid.operators.redaction import GRID_SIZE
-from stormgrid.operators.wire_geometry import geojson_point
+from stormgrid.operators.wire_geometry import GEOJSON_GEOMETRY, geojson_point
 from stormgrid.schemas import DEGREES, FEEDERS_PUBLIC, OUTAGES_PUBLIC, PUBLIC_LAYERS
 
 GRID_TOLERANCE = 1e-9
@@ -35,8 +35,8 @@ def audit_public_layers(served: DataFrame) -> DataFrame:
     document = F.col("document")
     opened = served.withColumn("document", parse_document(F.col("feature"))).withColumns(
         {
-            "properties": in_document(document, "$.properties", OBJECT),
-            "position": geojson_point(in_document(document, "$.geometry")),
+            "properties": in_document(document, "$.properties", "map<string, string>"),
+            "position": geojson_point(in_document(document, "$.geometry", GEOJSON_GEOMETRY)),
         }
     )
     # Only offending rows reach the shuffle that removes repeats.
@@ -70,10 +70,10 @@ def _findings() -> Column:
     x, y = F.get("position", 0), F.get("position", 1)
     on_grid = [F.abs(axis - snap(axis, GRID_SIZE)) <= GRID_TOLERANCE for axis in (x, y)]
     is_feeder = layer == FEEDERS_PUBLIC.name
-    band = as_text(properties["customers_band"])
+    band = properties["customers_band"]
     passes = {
         "bad_band": F.array_contains(translate(layer, _BANDS, None), band),
-        "not_active": is_feeder | (as_text(properties["status"]) == "active"),
+        "not_active": is_feeder | (properties["status"] == "active"),
         "off_grid": is_feeder | (on_grid[0] & on_grid[1]),
     }
     failed = [F.when(~passed.eqNullSafe(True), _finding(name)) for name, passed in passes.items()]
@@ -109,7 +109,7 @@ def layer_typing(served: DataFrame) -> DataFrame:
 def exposed_accounts(served: DataFrame, service_points: DataFrame) -> DataFrame:
     """The accounts whose number stands as a word in any text property of a served feature."""
     properties = in_document(parse_document(F.col("feature")), "$.properties", OBJECT)
-    words = F.split(as_text(F.col("value")), "[^A-Za-z0-9-]")
+    words = F.split(F.col("value").cast("string"), "[^A-Za-z0-9-]")
     sightings = (
         served.select("endpoint", "captured_at", F.explode(F.map_values(properties)).alias("value"))
         .filter(json_values.is_string(F.col("value")))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions import json_values
 from stormgrid.functions.categories import normal_status, translate
-from stormgrid.functions.json_values import OBJECT, as_count, as_instant, as_text, member
-from stormgrid.operators.layers import with_geometry
+from stormgrid.functions.geometry import typed
+from stormgrid.functions.json_values import as_count, as_instant, as_text
 from stormgrid.operators.wire_geometry import geojson_point, position_to_point, with_esri_geometry
 
 
@@ -29,57 +29,31 @@ class Field:
     filled_only: bool = False
 
     @property
-    def names(self) -> tuple[str, ...]:
-        return (self.name, *self.fallbacks)
+    def names(self) -> list[str]:
+        return [self.name, *self.fallbacks]
 
-    def value_in(self, properties: Column) -> Column:
-        values = [properties[name] for name in self.names]
-        tested = values if self.filled_only else values[:-1]
-        filled = [F.when(json_values.is_filled(value), value) for value in tested]
-        return F.coalesce(*filled, *values[len(tested) :])
 
+def _as_status(unpacked: Column) -> Column:
+    return normal_status(as_text(unpacked))
 
-@dataclass(frozen=True)
-class FieldMap:
-    """The fields of one kind of feature, its id first, and the member that holds them."""
-
-    holder: str
-    fields: Sequence[Field]
 
-    @property
-    def columns(self) -> list[str]:
-        """The columns that mapping a feature gives."""
-        return [*(field.name for field in self.fields), "geom", "fault"]
-
-    def properties(self) -> Column:
-        """The properties of the row's ``feature``; none if it has no such object."""
-        sent = member(F.col("feature"), f"$.{self.holder}", OBJECT)
-        return F.coalesce(sent, F.create_map().cast(OBJECT))
-
-
-# The property names that each column is looked up under, in order. Case matters.
-OUTAGE_FIELDS = FieldMap(
-    "properties",
-    (
-        Field("outage_id", ("OUTAGE_ID", "OBJECTID")),
-        Field("feeder_id", ("FEEDER_ID",)),
-        Field("status", filled_only=True),
-        Field("cause_category", ("CAUSE",)),
-        Field("crew_notes"),
-        Field("started_at", read=as_instant),
-        Field("est_restoration", read=as_instant),
-        Field("customers_affected", ("CUST_AFFECTED", "customer_affected"), as_count),
-    ),
+# The property names that each column is looked up under, in order, the id first. Case matters.
+OUTAGE_FIELDS = (
+    Field("outage_id", ("OUTAGE_ID", "OBJECTID")),
+    Field("feeder_id", ("FEEDER_ID",)),
+    Field("status", read=_as_status, filled_only=True),
+    Field("cause_category", ("CAUSE",)),
+    Field("crew_notes"),
+    Field("started_at", read=as_instant),
+    Field("est_restoration", read=as_instant),
+    Field("customers_affected", ("CUST_AFFECTED", "customer_affected"), as_count),
 )
-FEEDER_FIELDS = FieldMap(
-    "attributes",
-    (
-        Field("feeder_id", ("FEEDER_ID",)),
-        Field("substation_id", ("SUBSTATION_ID",)),
-        Field("voltage_class", ("VOLTAGE_CLASS",)),
-        Field("phase", ("PHASE",)),
-        Field("customers_served", ("CUSTOMERS_SERVED",), as_count),
-    ),
+FEEDER_FIELDS = (
+    Field("feeder_id", ("FEEDER_ID",)),
+    Field("substation_id", ("SUBSTATION_ID",)),
+    Field("voltage_class", ("VOLTAGE_CLASS",)),
+    Field("phase", ("PHASE",)),
+    Field("customers_served", ("CUSTOMERS_SERVED",), as_count),
 )
 
 # The row number that a feature service gives every feature.
@@ -88,81 +62,91 @@ SERVICE_ROW_ID = "OBJECTID"
 _UNREADABLE = {"bad_count": as_count, "bad_time": as_instant}
 
 
-def map_outage_fields(features: DataFrame) -> DataFrame:
-    """Replace each GeoJSON ``feature`` by typed outage columns and its ``fault``, if any."""
-    position = geojson_point(F.col("_geometry"))
-    mapped = (
-        _read_fields(features, OUTAGE_FIELDS)
-        .withColumn("status", normal_status(F.col("status")))
-        .withColumn("_geometry", member(F.col("feature"), "$.geometry"))
-        .withColumn("_position", position)
-    )
-    located = with_geometry(mapped, position_to_point(F.col("_position")), "Point")
-    return _finish(located.drop("_geometry", "_position"))
+def map_outage_fields(features: DataFrame, keep_zero: bool = False) -> DataFrame:
+    """Turn GeoJSON ``properties`` and ``geometry`` into outage columns and a ``fault``, if any.
+
+    Sources send 0 for a count that they do not know, so it is passed over, unless ``keep_zero``.
+    """
+    located = features.withColumn("geometry", geojson_point(F.col("geometry")))
+    geom = typed(position_to_point(F.col("geometry")), "Point")
+    return _map_fields(located.select("*", geom), OUTAGE_FIELDS, keep_zero)
 
 
-def map_feeder_fields(features: DataFrame) -> DataFrame:
-    """Replace each Esri JSON ``feature`` by typed feeder columns and its ``fault``, if any."""
-    geometry = member(F.col("feature"), "$.geometry")
-    mapped = with_esri_geometry(_read_fields(features, FEEDER_FIELDS), geometry, F.col("in_metres"))
+def map_feeder_fields(features: DataFrame, keep_zero: bool = False) -> DataFrame:
+    """Turn Esri JSON ``properties`` and ``geometry`` into feeder columns and a ``fault``."""
     line = F.get("parts", 0)
     is_line = (F.col("geometry_type") == "LineString") & (F.size(line) >= 2)
-    located = with_geometry(mapped, F.when(is_line, line), "LineString")
-    return _finish(located.drop("geometry_type", "parts"))
-
-
-def _read_fields(features: DataFrame, field_map: FieldMap) -> DataFrame:
-    """Add the typed fields. One that is sent but unreadable is a fault, never a silent null."""
-    fields, properties, sent = field_map.fields, F.col("_properties"), F.col("_sent")
-    fault = F.when(F.coalesce(fields[0].name, F.lit("")) == "", "no_id")
-    for name, read in _UNREADABLE.items():
-        for field in fields:
-            if field.read is read:
-                lost = F.col(field.name).isNull() & json_values.is_given(sent[field.name])
-                fault = fault.when(lost, name)
-    values = F.struct(*[field.value_in(properties).alias(field.name) for field in fields])
-    return (
-        features.withColumn("_properties", field_map.properties())
-        .withColumn("_sent", values)
-        .withColumns({field.name: field.read(sent[field.name]) for field in fields})
-        .withColumn("fault", fault)
-        .drop("_properties", "_sent")
+    located = with_esri_geometry(features).select(
+        *features.columns, typed(F.when(is_line, line), "LineString")
     )
+    return _map_fields(located, FEEDER_FIELDS, keep_zero)
 
 
-def _finish(located: DataFrame) -> DataFrame:
-    fault = F.coalesce("fault", F.when(F.col("geom").isNull(), "bad_geometry"))
-    return located.select(*located.drop("feature", "fault").columns, fault.alias("fault"))
+def _map_fields(located: DataFrame, fields: Sequence[Field], keep_zero: bool) -> DataFrame:
+    """Read the fields. One that is sent but unreadable is a fault, never a silent null."""
+    last_names = [field.names[-1] for field in fields if not field.filled_only]
+    usable = F.map_filter(
+        F.transform_values("properties", lambda _, value: json_values.unpack(value)),
+        lambda name, value: json_values.is_filled(value, keep_zero) | name.isin(last_names),
+    )
+    properties = F.col("properties")
+    found = {field.name: F.coalesce(*[properties[name] for name in field.names]) for field in fields}
+    values = {field: field.read(F.col(field.name)) for field in fields}
+
+    faults = [
+        F.when(F.coalesce(values[fields[0]], F.lit("")) == "", "no_id"),
+        *[
+            F.when(values[field].isNull() & F.isnotnull(f"{field.name}.text"), fault)
+            for fault, read in _UNREADABLE.items()
+            for field in fields
+            if field.read is read
+        ],
+        F.when(F.isnull("geom"), "bad_geometry"),
+    ]
+    # Unlike a chain of conditions, the array keeps Spark from fusing this step with the one before
+    # into a method too long for the JVM to compile, which would run several times slower.
+    first_fault = F.get(F.array_compact(F.array(*faults)), 0)
+    return (
+        located.withColumn("properties", usable)
+        .withColumns(found)
+        .select(
+            *[name for name in located.columns if name not in ("properties", "geometry", "geom")],
+            *[value.alias(field.name) for field, value in values.items()],
+            "geom",
+            first_fault.alias("fault"),
+        )
+    )
 
 
-def feed_drift(features: DataFrame, field_map: FieldMap) -> DataFrame:
+def feed_drift(features: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Per ``source``, the property names and JSON types sent, against those that are looked up.
 
     ``verdict`` is ``ok``, ``wrong_type`` or ``unmapped``. Features that have none of a field's
     names are counted under that field as ``absent``.
     """
-    types = F.transform(F.map_values("properties"), json_values.json_type)
+    names, sent = F.map_keys("properties"), F.col("json_type")
+    types = F.transform(F.map_values("properties"), F.schema_of_variant)
     # A source sends few different shapes, so features are counted before names are unpacked.
     shapes = (
-        features.select("source", field_map.properties().alias("properties"))
-        .groupBy("source", F.map_keys("properties").alias("field_name"), types.alias("json_type"))
+        features.groupBy("source", names.alias("field_name"), types.alias("json_type"))
         .agg(F.count("*").alias("features"))
+        .withColumn("json_type", F.transform(sent, json_values.json_type))
     )
-    absences = [
-        F.when(
-            ~F.arrays_overlap("field_name", F.lit(list(field.names))),
-            F.struct(F.lit(field.name).alias("field_name"), F.lit("absent").alias("json_type")),
-        )
-        for field in field_map.fields
-    ]
-    seen = F.concat(F.arrays_zip("field_name", "json_type"), F.array_compact(F.array(*absences)))
+    lacking = F.filter(
+        F.lit([field.names for field in fields]), lambda any_of: ~F.arrays_overlap("field_name", any_of)
+    )
+    absences = F.transform(
+        lacking,
+        lambda any_of: F.struct(any_of[0].alias("field_name"), F.lit("absent").alias("json_type")),
+    )
+    seen = F.concat(F.arrays_zip("field_name", "json_type"), absences)
 
     expected_types = {
         name: "number" if field.read is as_count or name == SERVICE_ROW_ID else "string"
-        for field in field_map.fields
+        for field in fields
         for name in field.names
     }
-    expected, sent = translate(F.col("field_name"), expected_types, None), F.col("json_type")
+    expected = translate(F.col("field_name"), expected_types, None)
     verdict = (
         F.when(sent == "absent", "absent")
         .when(expected.isNull(), "unmapped")

@@ -48,7 +48,12 @@ FEEDER_RULE = MergeRule(
 )
 
 # The ledger field that holds the position of the feed row that inserted the key.
-INSERTED_AT = "first"
+_FIRST = "first"
+
+
+def inserted_at(table: DataFrame, ledger: str) -> Column:
+    """The position at which a feed inserted each row; null for rows that were there before it."""
+    return F.col(ledger)[_FIRST] if ledger in table.columns else F.lit(None)
 
 
 def upsert(
@@ -69,20 +74,18 @@ def upsert(
     """
     edits = _decisive_rows(feed.withColumn("_at", position), rule, F.lit(may_insert))
     joined = stored.withColumn("_stored", F.lit(True)).join(edits, rule.key, "full")
-    is_new = F.col("_stored").isNull()
-
-    def offered(group: str) -> Column:
-        return F.col(f"_edits.{group}._at")
-
-    def applied(group: str) -> Column:
-        return F.col(ledger)[group] if ledger in stored.columns else F.lit(None)
+    is_new, groups = F.isnull("_stored"), _column_groups(rule)
+    offered = {group: F.col(f"_edits.{group}._at") for group in groups}
+    applied = {
+        group: F.col(f"{ledger}.{group}") if ledger in stored.columns else F.lit(None)
+        for group in groups
+    }
 
-    wins = {INSERTED_AT: is_new | (offered(INSERTED_AT) < applied(INSERTED_AT))}
-    inserted_at = F.when(wins[INSERTED_AT], offered(INSERTED_AT)).otherwise(applied(INSERTED_AT))
-    groups = _column_groups(rule)
-    for group in groups.keys() - {INSERTED_AT}:
-        outdated = (offered(group) <= applied(group)) | (offered(group) < inserted_at)
-        wins[group] = offered(group).isNotNull() & ~outdated.eqNullSafe(True)
+    wins = {_FIRST: is_new | (offered[_FIRST] < applied[_FIRST])}
+    since = F.when(wins[_FIRST], offered[_FIRST]).otherwise(applied[_FIRST])
+    for group in groups.keys() - {_FIRST}:
+        outdated = (offered[group] <= applied[group]) | (offered[group] < since)
+        wins[group] = offered[group].isNotNull() & ~outdated.eqNullSafe(True)
 
     values = {
         name: F.when(wins[group], F.col(f"_edits.{group}.{name}")).otherwise(F.col(name))
@@ -90,7 +93,7 @@ def upsert(
         for name in names
     }
     positions = [
-        F.when(wins[group], offered(group)).otherwise(applied(group)).alias(group)
+        F.when(wins[group], offered[group]).otherwise(applied[group]).alias(group)
         for group in groups
     ]
     columns = {
@@ -101,20 +104,20 @@ def upsert(
     }
     if ledger:
         columns[ledger] = F.struct(*positions).alias(ledger)
-    return joined.filter(~is_new | offered(INSERTED_AT).isNotNull()).select(*columns.values())
+    return joined.filter(~is_new | offered[_FIRST].isNotNull()).select(*columns.values())
 
 
 def _column_groups(rule: MergeRule) -> dict[str, tuple[str, ...]]:
     """The rule's columns, grouped by the feed row that decides them."""
     known = {name: (name,) for name in rule.last_known}
-    return {INSERTED_AT: rule.set_once, "last": rule.last_wins, **known}
+    return {_FIRST: rule.set_once, "last": rule.last_wins, **known}
 
 
 def _decisive_rows(feed: DataFrame, rule: MergeRule, may_insert: Column) -> DataFrame:
     """Per key, the row that decides each group. A hot key shrinks to them before the shuffle."""
     at = F.col("_at")
     edits = [
-        F.min_by(F.struct(at, *rule.set_once), F.when(may_insert, at)).alias(INSERTED_AT),
+        F.min_by(F.struct(at, *rule.set_once), F.when(may_insert, at)).alias(_FIRST),
         F.max_by(F.struct(at, *rule.last_wins), at).alias("last"),
         *[
             F.max_by(F.struct(at, name), F.when(F.col(name).isNotNull(), at)).alias(name)

@@ -6,33 +6,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormgrid.functions.categories import normal_status
+from stormgrid.functions.times import whole_seconds_between
 from stormgrid.operators.joins import flag_known, join_summary
 from stormgrid.operators.layers import make_points
-from stormgrid.operators.merge import INSERTED_AT, OUTAGE_RULE, MergeRule, upsert
+from stormgrid.operators.merge import OUTAGE_RULE, MergeRule, inserted_at, upsert
+from stormgrid.operators.sequences import (
+    Sequences,
+    following,
+    over_sequences,
+    previous,
+    running_total,
+)
 
 # The column in which a merged table records the messages that its values came from.
 MESSAGE_LEDGER = "_messages"
+UNKNOWN_FEEDER = "unknown_feeder"
 
+_BEFORE_ALL_MESSAGES = -(2**63)
 
-def _flaw() -> Column:
-    """Why a message can never be stored, or null."""
-    no_position = F.col("lon").isNull() | F.col("lat").isNull()
-    return F.when(F.col("outage_id").isNull(), "no_id").when(no_position, "no_position")
 
-
-def _check_feeder(messages: DataFrame, feeders: DataFrame) -> DataFrame:
-    """Add ``may_insert``: a new outage must name a known feeder or none."""
-    flagged = flag_known(messages, feeders, "feeder_id", "may_insert")
-    return flagged.withColumn("may_insert", F.col("may_insert") | F.col("feeder_id").isNull())
+def _with_reason(messages: DataFrame, feeders: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a message could not insert a new outage, or null if it could."""
+    reason = (
+        F.when(F.isnull("outage_id"), "no_id")
+        .when(F.isnull("lon") | F.isnull("lat"), "no_position")
+        .when(F.isnotnull("feeder_id") & ~F.col("_known"), UNKNOWN_FEEDER)
+    )
+    checked = flag_known(messages, feeders, "feeder_id", "_known")
+    return checked.select(*messages.columns, reason.alias("reason"))
 
 
 def outage_rows(messages: DataFrame, feeders: DataFrame) -> DataFrame:
     """The storable messages as rows of the outage table, with ``may_insert`` beside them."""
-    rows = make_points(_check_feeder(messages.filter(_flaw().isNull()), feeders))
-    return rows.withColumns(
+    may_insert = F.isnull("reason")
+    storable = _with_reason(messages, feeders).filter(may_insert | (F.col("reason") == UNKNOWN_FEEDER))
+    return make_points(storable).withColumns(
         {
             "status": normal_status(F.col("status")),
             "started_at": F.coalesce("started_at", "received_at"),
+            "may_insert": may_insert,
         }
     )
 
@@ -45,33 +57,30 @@ def merge_messages(
     return upsert(outages, rows, rule, F.col("update_id"), MESSAGE_LEDGER, F.col("may_insert"))
 
 
-def unstorable_messages(messages: DataFrame) -> DataFrame:
-    """The distinct messages without an id or a position, with that as their ``reason``."""
-    flawed = messages.withColumn("reason", _flaw()).filter(F.col("reason").isNotNull())
-    return flawed.dropDuplicates(["update_id"])
-
+def rejected_messages(outages: DataFrame, messages: DataFrame, feeders: DataFrame) -> DataFrame:
+    """Every distinct message that a merge into the outages does not apply, with the ``reason``.
 
-def premature_messages(messages: DataFrame, feeders: DataFrame, merged: DataFrame) -> DataFrame:
-    """The distinct messages that would have inserted an outage on an unknown feeder.
-
-    ``merged`` is the table after the messages. Once an outage is in the table its feeder is never
-    changed, so an unknown one does no harm from then on.
+    Once an outage is in the table its feeder never changes, so an unknown one does no harm from
+    then on.
     """
-    suspects = _check_feeder(messages.filter(_flaw().isNull()), feeders).filter("not may_insert")
-    inserted_at = F.col(MESSAGE_LEDGER)[INSERTED_AT]
-    stored = merged.select("outage_id", F.struct(inserted_at.alias("since")).alias("stored"))
+    judged = _with_reason(messages, feeders)
+    stored_since = F.coalesce(inserted_at(outages, MESSAGE_LEDGER), F.lit(_BEFORE_ALL_MESSAGES))
+    entries = (
+        judged.filter("reason is null")
+        .select("outage_id", "update_id")
+        .union(outages.select("outage_id", stored_since))
+        .groupBy("outage_id")
+        .agg(F.min("update_id").alias("_since"))
+    )
+    doubtful = judged.filter("reason is not null").dropDuplicates(["update_id"])
+    harmless = (F.col("reason") == UNKNOWN_FEEDER) & (F.col("_since") <= F.col("update_id"))
     return (
-        join_summary(suspects.dropDuplicates(["update_id"]), stored, ["outage_id"], "left")
-        .filter(F.col("stored").isNull() | (F.col("update_id") < F.col("stored.since")))
-        .select(*messages.columns, F.lit("unknown_feeder").alias("reason"))
+        join_summary(doubtful, entries, ["outage_id"], "left")
+        .filter(~harmless.eqNullSafe(True))
+        .select(judged.columns)
     )
 
 
-def rejected_messages(messages: DataFrame, feeders: DataFrame, merged: DataFrame) -> DataFrame:
-    """Every distinct message that the merge did not apply, with the ``reason``."""
-    return unstorable_messages(messages).unionByName(premature_messages(messages, feeders, merged))
-
-
 def incremental_feed(messages: DataFrame, since: Column) -> DataFrame:
     """Each outage's newest edit at or after ``since``, and its number of such ``edits``."""
     recent = messages.filter(F.col("outage_id").isNotNull() & (F.col("edited_at") >= since))
@@ -81,3 +90,50 @@ def incremental_feed(messages: DataFrame, since: Column) -> DataFrame:
         F.count_distinct("update_id").alias("edits"),
     )
     return newest.select("outage_id", "message.*", "edits")
+
+
+def state_history(messages: DataFrame) -> DataFrame:
+    """Each outage's successive states, numbered by ``version``, in the order of upstream edits."""
+    state = F.struct(
+        normal_status(F.col("status")).alias("status"),
+        "cause_category",
+        "customers_affected",
+        "est_restoration",
+    )
+    edits = messages.filter("outage_id is not null and edited_at is not null").select(
+        "outage_id", F.col("edited_at").alias("valid_from"), "update_id", state.alias("state")
+    )
+
+    def versions(each_outage: Sequences) -> Sequences:
+        return (
+            each_outage.measure(state_before=previous("state"))
+            .filter(F.expr("state is distinct from state_before"))
+            .measure(version=running_total(F.lit(1)), valid_to=following("valid_from"))
+        )
+
+    history = over_sequences(edits, ["outage_id"], ["valid_from", "update_id"], versions)
+    version = F.col("version").cast("int")
+    return history.select("outage_id", version, "valid_from", "valid_to", "state.*")
+
+
+def stale_overwrites(messages: DataFrame) -> DataFrame:
+    """The outages whose last message to arrive was edited before another of their messages."""
+    message = F.struct("update_id", "edited_at", normal_status(F.col("status")).alias("status"))
+    return (
+        messages.dropna(subset=["outage_id", "lon", "lat"])
+        .groupBy("outage_id")
+        .agg(
+            F.max_by(message, "update_id").alias("applied"),
+            F.max_by(message, F.struct("edited_at", "update_id")).alias("newest"),
+        )
+        .filter("applied.edited_at < newest.edited_at")
+        .select(
+            "outage_id",
+            F.col("applied.update_id").alias("applied_update_id"),
+            F.col("newest.update_id").alias("newest_update_id"),
+            whole_seconds_between("applied.edited_at", "newest.edited_at").alias("seconds_behind"),
+            F.col("applied.status").alias("applied_status"),
+            F.col("newest.status").alias("newest_status"),
+            F.expr("applied.status = 'active' and newest.status != 'active' as wrongly_active"),
+        )
+    )

@@ -1,34 +1,30 @@
-"""Numbering rows and looking at their neighbours, without giving a whole key to one task.
-
-A plain window sorts each key in a single task, and a window without keys the whole table. Here the
-sorted rows are cut into blocks of about equal size instead, wherever the cuts fall. Windows run
-inside the blocks, and one small row per cut carries what a key needs from its other blocks.
-"""
+"""Numbering and sampling the rows of a whole table, without passing them through one task."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormgrid.session import materialize
 
-BLOCK = "_block"
-
 # Spark's increasing ids hold the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1, without gaps, in an ``order`` that has no ties."""
+    """Sort all rows in an ``order`` that has no ties, and number them from 1 without gaps.
+
+    Each task numbers its own range. Only the size of each range is collected, to shift the next.
+    """
     placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     block = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(block).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    return placed.withColumn(name, F.lit(list(firsts))[block] + F.col(name) % (1 << _PLACE_BITS))
+    first = F.from_json(F.lit(str(list(firsts))), "array<long>")[block]
+    return placed.withColumn(name, first + F.col(name) % (1 << _PLACE_BITS))
 
 
 def serial_label(number: Column, prefix: str, width: int) -> Column:
@@ -38,9 +34,12 @@ def serial_label(number: Column, prefix: str, width: int) -> Column:
 
 
 def sort_summary(summary: DataFrame, metric: str, key: str) -> DataFrame:
-    """Order a report of one row per category, largest ``metric`` first, and add ``place``."""
-    ranking = Window.orderBy(F.desc(metric), F.asc_nulls_last(key))
-    return summary.withColumn("place", F.row_number().over(ranking)).orderBy("place")
+    """Order a report of one row per category, largest ``metric`` first, and add ``place``.
+
+    Categories are free text, so nothing says that there are few of them.
+    """
+    placed = number_rows(summary, [F.desc(metric), F.asc_nulls_last(key)], "place")
+    return placed.withColumn("place", F.col("place").cast("int"))
 
 
 def sample_rows(rows: DataFrame, size: int, key: str, seed: int) -> DataFrame:
@@ -52,85 +51,3 @@ def sample_rows(rows: DataFrame, size: int, key: str, seed: int) -> DataFrame:
     lot = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key)))
     drawn = rows.withColumn("_lot", lot).orderBy("_lot", key).limit(size)
     return drawn.withColumn("draw", F.row_number().over(Window.orderBy("_lot", key))).drop("_lot")
-
-
-class Measure(NamedTuple):
-    """A window function in the four parts that it takes to compute it block by block."""
-
-    within_block: Callable[[WindowSpec], Column]
-    block_summary: Callable[[Column], Column]
-    from_other_blocks: Callable[[str, WindowSpec], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-def previous(value: Column | str) -> Measure:
-    """The value, which must not be null, of the key's row before this one."""
-    return Measure(
-        lambda rows: F.lag(value).over(rows),
-        lambda order: F.max_by(value, order),
-        lambda last, blocks: F.lag(last).over(blocks),
-        F.coalesce,
-    )
-
-
-def following(value: Column | str) -> Measure:
-    """The value, which must not be null, of the key's row after this one."""
-    return Measure(
-        lambda rows: F.lead(value).over(rows),
-        lambda order: F.min_by(value, order),
-        lambda first, blocks: F.lead(first).over(blocks),
-        F.coalesce,
-    )
-
-
-def running_total(value: Column | str) -> Measure:
-    """The sum of the value, which must not be null, over the key's rows up to this one."""
-    start = Window.unboundedPreceding
-    return Measure(
-        lambda rows: F.sum(value).over(rows.rowsBetween(start, 0)),
-        lambda order: F.sum(value),
-        lambda subtotal, blocks: F.sum(subtotal).over(blocks.rowsBetween(start, -1)),
-        lambda inside, before: inside + F.coalesce(before, F.lit(0)),
-    )
-
-
-class Sequences(NamedTuple):
-    """Rows in ``order`` per non-null key, cut into blocks. Make one with ``in_sequence``."""
-
-    rows: DataFrame
-    keys: Sequence[str]
-    order: Sequence[str]
-
-    def filter(self, condition: Column) -> Sequences:
-        return self._replace(rows=self.rows.filter(condition))
-
-    def measure(self, **measures: Measure) -> Sequences:
-        """Add one column per measure."""
-        position = F.struct(*self.order)
-        summaries = self.rows.groupBy(BLOCK, *self.keys).agg(
-            *[measure.block_summary(position).alias(name) for name, measure in measures.items()]
-        )
-        blocks = Window.partitionBy(*self.keys).orderBy(BLOCK)
-        carried = F.struct(
-            *[each.from_other_blocks(name, blocks).alias(name) for name, each in measures.items()]
-        )
-        is_cut = F.count(BLOCK).over(blocks.rowsBetween(-1, 1)) > 1
-        # A cut runs through one key at most, so there are at most two of these rows per block.
-        cut_keys = (
-            summaries.withColumns({"_carried": carried, "_cut": is_cut})
-            .filter("_cut")
-            .select(BLOCK, *self.keys, "_carried")
-        )
-        inside = Window.partitionBy(BLOCK, *self.keys).orderBy(*self.order)
-        columns = {
-            name: measure.combine(measure.within_block(inside), F.col("_carried")[name])
-            for name, measure in measures.items()
-        }
-        joined = self.rows.join(F.broadcast(cut_keys), [BLOCK, *self.keys], "left")
-        return self._replace(rows=joined.withColumns(columns).drop("_carried"))
-
-
-def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-    """Cut rows into sorted blocks. The cuts come from a sample, so they are fixed in storage."""
-    blocks = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
-    return Sequences(materialize(blocks), keys, order)

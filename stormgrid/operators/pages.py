@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormgrid.functions.json_values import in_document, parse_document
+from stormgrid.functions.json_values import OBJECT, in_document, parse_document
+from stormgrid.operators.wire_geometry import GEOJSON_GEOMETRY
 
 PAGE_KEY = ["poll_id", "result_offset"]
 FEATURE_KEY = [*PAGE_KEY, "pos"]
@@ -15,8 +18,21 @@ PAGE_FACTS = [*PAGE_KEY, "source", "fetched_at", "defect", "size"]
 # The two ids under which services announce Web Mercator.
 WEB_MERCATOR_IDS = (102100, 3857)
 
-# Offsets have 32 bits, so a poll has at most 2**16 stretches of at most 2**16 pages.
-_STRETCH_BITS = 16
+
+class WireFormat(NamedTuple):
+    """A page format: its name in a request, and the schema of its features."""
+
+    parameter: str
+    properties_member: str
+    geometry_schema: str
+
+    @property
+    def feature_schema(self) -> str:
+        return f"struct<{self.properties_member}: {OBJECT}, geometry: {self.geometry_schema}>"
+
+
+GEOJSON = WireFormat("geojson", "properties", GEOJSON_GEOMETRY)
+ESRI_JSON = WireFormat("json", "attributes", "variant")
 
 
 def feed_position() -> Column:
@@ -30,43 +46,43 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def open_pages(pages: DataFrame) -> DataFrame:
-    """Parse each body once: the page's ``features``, their ``size`` and any ``defect``.
-
-    ``in_metres`` tells whether the page announces Web Mercator coordinates.
-    """
-    answered = F.col("http_status").eqNullSafe(200)
-    body = F.when(answered & F.col("body").rlike(r"^\s*\{"), F.col("body"))
-    parsed = pages.withColumn("document", parse_document(body))
-
-    document = F.col("document")
+    """Parse each body once into a ``document``, with its number of features and any ``defect``."""
+    answered, body, document = F.col("http_status").eqNullSafe(200), F.col("body"), F.col("document")
+    parsed = parse_document(F.when(answered & body.rlike(r"^\s*\{"), body))
     defect = (
         F.when(~answered, "http_error")
         .when(document.isNull(), "malformed")
         .when(in_document(document, "$.error").isNotNull(), "service_error")
     )
-    system = in_document(document, "$.spatialReference.wkid", "double")
-    return parsed.select(
-        *PAGE_KEY,
-        "source",
-        "fetched_at",
-        defect.alias("defect"),
-        system.isin(*WEB_MERCATOR_IDS).eqNullSafe(True).alias("in_metres"),
-        in_document(document, "$.features", "array<variant>").alias("features"),
-    ).withColumn("size", F.coalesce(F.array_size("features"), F.lit(0)))
+    size = F.zeroifnull(F.array_size(in_document(document, "$.features", "array<struct<>>")))
+    return pages.withColumn("document", parsed).withColumns({"defect": defect, "size": size})
 
 
-def page_entries(pages: DataFrame) -> DataFrame:
-    """One row per ``feature``, at ``pos`` in its page. A page with none gets a row without."""
-    entry = F.posexplode_outer("features").alias("pos", "feature")
-    return open_pages(pages).select("*", entry).drop("features")
+def page_entries(pages: DataFrame, wire_format: WireFormat) -> DataFrame:
+    """One row per feature: its page's facts, its ``pos`` there, ``properties`` and ``geometry``.
+
+    A page without features gets one row without a ``pos``. ``in_metres`` tells whether the page
+    announces Web Mercator coordinates.
+    """
+    document = F.col("document")
+    system = in_document(document, "$.spatialReference.wkid", "double")
+    listed = open_pages(pages).select(
+        *PAGE_FACTS,
+        system.isin(*WEB_MERCATOR_IDS).eqNullSafe(True).alias("in_metres"),
+        in_document(document, "$.features", f"array<{wire_format.feature_schema}>").alias("all"),
+    )
+    properties = F.coalesce(f"feature.{wire_format.properties_member}", F.create_map().cast(OBJECT))
+    return listed.select("*", F.posexplode_outer("all").alias("pos", "feature")).select(
+        *PAGE_FACTS, "in_metres", "pos", properties.alias("properties"), "feature.geometry"
+    )
 
 
 def features_of(entries: DataFrame) -> DataFrame:
-    return entries.filter(F.col("pos").isNotNull())
+    return entries.filter("pos is not null")
 
 
 def pages_of(entries: DataFrame) -> DataFrame:
-    return entries.filter(F.col("pos").isNull() | (F.col("pos") == 0))
+    return entries.filter("pos is null or pos = 0")
 
 
 def poll_outcomes(opened: DataFrame) -> DataFrame:
@@ -75,65 +91,31 @@ def poll_outcomes(opened: DataFrame) -> DataFrame:
     ``outcome`` is the first thing wrong with its pages in order: a ``gap`` before a page, or
     that page's defect. With nothing wrong it is ``complete`` if an empty page ends the poll, else
     ``unfinished``. A short page ends nothing, since services cap their pages as they like.
+
+    The pages of a poll are never lined up in one task. Each announces the offset that should come
+    next, and the first gap lies before the first page that nothing announces.
     """
-    offset = F.col("result_offset")
-    pages = opened.select(*PAGE_FACTS).distinct()
-    stretches = pages.select(
-        "poll_id",
-        "source",
-        offset.alias("begins"),
-        (offset.cast("long") + F.col("size")).alias("ends"),
-        _trouble(offset, F.col("defect"), before_page=False).alias("trouble"),
-        (F.col("size") == 0).alias("closed"),
-        F.lit(1).alias("pages"),
-        F.col("size").alias("features"),
-        F.col("fetched_at").alias("started_at"),
-        F.col("fetched_at").alias("finished_at"),
+    page, offset = F.col("page"), F.col("offset")
+    marks = F.expr(
+        """stack(2,
+            cast(result_offset as long), struct(source, fetched_at, defect, size), result_offset = 0,
+            cast(result_offset as long) + size, null, size > 0)"""
     )
-    # Stitching in two steps keeps every window small, however many pages one poll has.
-    nearby = stretches.withColumn("stretch", F.shiftright("begins", _STRETCH_BITS))
-    polls = _stitch(_stitch(nearby, "poll_id", "stretch"), "poll_id")
-
-    trouble = F.least("trouble", _gap_after(F.lit(0)))
-    ending = F.when(F.col("closed"), "complete").otherwise("unfinished")
-    return polls.select(
-        "poll_id",
-        "source",
-        "started_at",
-        "finished_at",
-        "pages",
-        "features",
-        F.coalesce(trouble["name"], ending).alias("outcome"),
-        F.coalesce(trouble["offset"], "ends").alias("outcome_offset"),
+    pages = (
+        opened.select("poll_id", marks.alias("offset", "page", "announced"))
+        .groupBy("poll_id", "offset")
+        .agg(F.max(page).alias("page"), F.bool_or("announced").alias("announced"))
+        .filter(page.isNotNull())
     )
-
-
-def _trouble(offset: Column, name: Column, before_page: bool) -> Column:
-    """Something wrong, in a form whose least value is the first one met."""
-    rank = F.lit(0 if before_page else 1).alias("rank")
-    return F.when(name.isNotNull(), F.struct(offset.alias("offset"), rank, name.alias("name")))
-
-
-def _gap_after(end: Column) -> Column:
-    begins = F.col("begins")
-    return _trouble(begins, F.when(begins != end, "gap"), before_page=True)
-
-
-def _stitch(stretches: DataFrame, *keys: str) -> DataFrame:
-    """Join each group's stretches of pages into one, noting the first that does not follow on."""
-    end_before = F.lag("ends").over(Window.partitionBy(*keys).orderBy("begins"))
-    return (
-        stretches.withColumn("trouble", F.least("trouble", _gap_after(end_before)))
-        .groupBy(*keys)
-        .agg(
-            F.min_by("source", "begins").alias("source"),
-            F.min("begins").alias("begins"),
-            F.max_by("ends", "begins").alias("ends"),
-            F.min("trouble").alias("trouble"),
-            F.max_by("closed", "begins").alias("closed"),
-            F.sum("pages").alias("pages"),
-            F.sum("features").alias("features"),
-            F.min("started_at").alias("started_at"),
-            F.max("finished_at").alias("finished_at"),
-        )
+    trouble = F.when(F.col("announced"), page["defect"]).otherwise("gap")
+    first_trouble = F.min(F.when(trouble.isNotNull(), F.struct(offset, trouble.alias("name"))))
+    ending = F.when(F.max_by(page["size"], offset) == 0, "complete").otherwise("unfinished")
+    return pages.groupBy("poll_id").agg(
+        F.min_by(page["source"], offset).alias("source"),
+        F.min(page["fetched_at"]).alias("started_at"),
+        F.max(page["fetched_at"]).alias("finished_at"),
+        F.count("*").alias("pages"),
+        F.sum(page["size"]).alias("features"),
+        F.coalesce(first_trouble["name"], ending).alias("outcome"),
+        F.coalesce(first_trouble["offset"], F.sum(page["size"])).alias("outcome_offset"),
     )

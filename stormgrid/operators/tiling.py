@@ -1,7 +1,8 @@
 """Cutting layers into a pyramid of map tiles.
 
 The result has one row per feature and tile. Tiles are never gathered, because at the lowest zooms
-one of them holds most of a territory.
+one of them holds most of a territory. With a ``buffer``, a tile also gets what lies within that
+many of its units around it, so that markers and wide lines are not cut off at its border.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormgrid.functions.geometry import blend, clamp, distance, point, segments
+from stormgrid.functions.geometry import blend, clamp, norm, point, segments
 from stormgrid.functions.projection import tile_index, tiles_per_side, to_world
+from stormgrid.session import task_count
 
 ZOOMS = range(7, 17)
 # The side of a tile in tile-local units.
@@ -39,85 +41,93 @@ def enclosing_tile(finest: Column, zoom: Column, zooms: Sequence[int] = ZOOMS) -
     return F.when(finest.isNotNull(), point(x, y))
 
 
-def tile_points(points: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
+def tile_points(points: DataFrame, zooms: Sequence[int] = ZOOMS, buffer: int = 0) -> DataFrame:
     """Each point's tile at every zoom, and its place ``px``, ``py`` in that tile."""
     placed = _at_zooms(points.withColumn("geom", to_world(F.col("geom"))), zooms)
-    side = F.col("_side")
-    u, v = F.col("geom.x") * side, F.col("geom.y") * side
-    tile_x, tile_y = tile_index(u, side), tile_index(v, side)
-    return placed.select(
-        "zoom",
-        tile_x.alias("tile_x"),
-        tile_y.alias("tile_y"),
-        F.floor((u - tile_x) * EXTENT + 0.5).try_cast("int").alias("px"),
-        F.floor((v - tile_y) * EXTENT + 0.5).try_cast("int").alias("py"),
-        *points.drop("geom").columns,
-    )
-
-
-def tile_lines(lines: DataFrame, key: str, zooms: Sequence[int] = ZOOMS) -> DataFrame:
+    side, margin = F.col("_side"), buffer / EXTENT
+    for axis in "xy":
+        position = F.col(f"geom.{axis}") * side
+        if buffer:
+            reached = tile_index(position - margin, side), tile_index(position + margin, side)
+            tile = F.explode(F.sequence(*reached))
+        else:
+            tile = tile_index(position, side)
+        local = F.floor((position - F.col(f"tile_{axis}")) * EXTENT + 0.5).try_cast("int")
+        placed = placed.withColumn(f"tile_{axis}", tile).withColumn(f"p{axis}", local)
+    return placed.select(*TILE, "px", "py", *points.drop("geom").columns)
+
+
+def tile_lines(
+    lines: DataFrame, key: str, zooms: Sequence[int] = ZOOMS, buffer: int = 0
+) -> DataFrame:
     """Each line in every tile where it has length: that ``clipped_length``, and its ``pieces``.
 
     A segment is cut into tile columns, and each stretch into tile rows, so the work follows the
     tiles that it really crosses and not those in its bounding box.
     """
-    attributes = lines.drop("geom").columns
-    # Shuffled while it is one row, a line can be regrouped in place once it has become many.
-    projected = lines.repartition(key).withColumn("geom", F.transform("geom", to_world))
+    attributes, margin = lines.drop("geom").columns, buffer / EXTENT
+    # Shuffled while it is one row, a line can be regrouped in place once it has become many. The
+    # number of tasks is given, or Spark would judge the work by the size of those single rows.
+    spread = lines.repartition(task_count(lines.sparkSession), key)
+    projected = spread.withColumn("geom", F.transform("geom", to_world))
     numbered = F.posexplode(segments(F.col("geom"))).alias("_number", "_segment")
-    side, a, b = F.col("_side"), F.col("_segment.a"), F.col("_segment.b")
-    stretches = _at_zooms(projected.select(*attributes, numbered).filter(a != b), zooms).withColumns(
-        {"_enter": F.lit(0.0), "_leave": F.lit(1.0)}
+    moving = projected.select(*attributes, numbered).filter("_segment.a != _segment.b")
+    stretches = _at_zooms(moving, zooms).selectExpr(
+        "* except (_segment)",
+        *[f"_segment.{end}.{axis} * _side as _{end}{axis}" for end in "ab" for axis in "xy"],
+        "0d as _enter",
+        "1d as _leave",
     )
-    stretches = _cut(_cut(stretches, "x"), "y")
 
     def local(share: str) -> Column:
-        x, y = (_position(axis, F.col(share)) - F.col(f"tile_{axis}") for axis in "xy")
-        return point(clamp(x, 0.0, 1.0) * EXTENT, clamp(y, 0.0, 1.0) * EXTENT)
+        x, y = (blend(*_ends(axis), F.col(share)) - F.col(f"tile_{axis}") for axis in "xy")
+        return point(*[clamp(within, 0 - margin, 1 + margin) * EXTENT for within in (x, y)])
 
-    length = (F.col("_leave") - F.col("_enter")) * distance(a, b) * side * EXTENT
+    length = F.expr("_leave - _enter") * norm(F.expr("_bx - _ax"), F.expr("_by - _ay")) * EXTENT
     stretch = F.struct("_number", local("_enter").alias("a"), local("_leave").alias("b"))
-    clipped = stretches.groupBy(*TILE, *attributes).agg(
-        F.sum(length).alias("clipped_length"), F.sort_array(F.collect_list(stretch)).alias("pieces")
+    return (
+        _cut(_cut(stretches, "x", margin), "y", margin)
+        .withColumns({"_length": length, "_stretch": stretch})
+        .groupBy(*TILE, *attributes)
+        .agg(
+            F.sum("_length").alias("clipped_length"),
+            F.sort_array(F.collect_list("_stretch")).alias("pieces"),
+        )
+        .withColumn("pieces", _chain(F.col("pieces")))
     )
-    return clipped.withColumn("pieces", _chain(F.col("pieces")))
 
 
 def _ends(axis: str) -> tuple[Column, Column]:
     """Where the segment begins and ends on one axis, measured in tiles."""
-    side = F.col("_side")
-    return F.col(f"_segment.a.{axis}") * side, F.col(f"_segment.b.{axis}") * side
-
+    return F.col(f"_a{axis}"), F.col(f"_b{axis}")
 
-def _position(axis: str, share: Column) -> Column:
-    return blend(*_ends(axis), share)
 
-
-def _cut(stretches: DataFrame, axis: str) -> DataFrame:
+def _cut(stretches: DataFrame, axis: str, margin: float) -> DataFrame:
     """Cut stretches at the tile borders of one axis, as in Liang and Barsky's clipping (1984).
 
     A stretch runs from the share ``_enter`` to the share ``_leave`` of its segment.
     """
     enter, leave, tile = F.col("_enter"), F.col("_leave"), F.col(f"tile_{axis}")
-    reach = _position(axis, enter), _position(axis, leave)
-    first = F.greatest(F.floor(F.least(*reach)), F.lit(0))
-    last = F.floor(F.least(F.greatest(*reach), F.col("_side") - 1))
-    crossed = F.when(first <= last, F.sequence(first.cast("int"), last.cast("int")))
+    start, end = _ends(axis)
+    reach = blend(start, end, enter), blend(start, end, leave)
+    first = F.greatest(F.floor(F.least(*reach) - margin), F.lit(0))
+    last = F.floor(F.least(F.greatest(*reach) + margin, F.col("_side") - 1))
+    count = F.greatest(last - first + 1, F.lit(0)).cast("int")
+    crossed = stretches.select("*", F.posexplode(F.array_repeat(first, count)).alias("_n", "_first"))
 
     # Both shares are null for a segment along the axis's borders, which leaves it whole.
-    start, end = _ends(axis)
-    borders = F.try_divide(tile - start, end - start), F.try_divide(tile + 1 - start, end - start)
+    borders = [F.try_divide(tile + edge - start, end - start) for edge in (-margin, 1 + margin)]
     inside = {
         "_enter": F.greatest(enter, F.least(*borders)),
         "_leave": F.least(leave, F.greatest(*borders)),
     }
-    cut = stretches.withColumn(f"tile_{axis}", F.explode(crossed))
+    cut = crossed.selectExpr("* except (_n, _first)", f"int(_first + _n) as tile_{axis}")
     return cut.withColumns(inside).filter(leave > enter)
 
 
 def _chain(stretches: Column) -> Column:
     """Join stretches in line order into pieces; a new one starts where the line re-enters."""
-    count = F.size(stretches)
+    count, begins, ends = F.size(stretches), stretches["a"], stretches["b"]
     starts = F.filter(
         F.sequence(F.lit(0), count - 1),
         lambda index: ~stretches[index]["a"].eqNullSafe(F.get(stretches, index - 1)["b"]),
@@ -127,4 +137,6 @@ def _chain(stretches: Column) -> Column:
         following = F.slice(stretches, start + 1, F.coalesce(stop, count) - start)
         return F.concat(F.array(stretches[start]["a"]), following["b"])
 
-    return F.zip_with(starts, F.slice(starts, 2, count), piece)
+    unbroken = F.slice(begins, 2, count) == F.slice(ends, 1, count - 1)
+    whole = F.array(F.concat(F.slice(begins, 1, 1), ends))
+    return F.when(unbroken, whole).otherwise(F.zip_with(starts, F.slice(starts, 2, count), piece))

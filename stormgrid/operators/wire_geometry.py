@@ -13,11 +13,12 @@ from stormgrid.functions.geometry import point
 from stormgrid.functions.json_values import OBJECT, as_numbers, is_given, member
 from stormgrid.functions.projection import to_degrees
 
+GEOJSON_GEOMETRY = "struct<type: string, coordinates: variant>"
+
 
 def geojson_point(geometry: Column) -> Column:
     """The position of a GeoJSON Point as an array of numbers; null for any other geometry."""
-    is_point = member(geometry, "$.type", "string") == "Point"
-    return F.when(is_point, as_numbers(member(geometry, "$.coordinates"), depth=1))
+    return F.when(geometry["type"] == "Point", as_numbers(geometry["coordinates"], depth=1))
 
 
 def position_to_point(position: Column) -> Column:
@@ -26,13 +27,13 @@ def position_to_point(position: Column) -> Column:
     return F.when(x.isNotNull() & y.isNotNull(), point(x, y))
 
 
-def with_geojson_geometry(rows: DataFrame, geometry: Column) -> DataFrame:
-    """Add the type and parts of a GeoJSON geometry.
+def with_geojson_geometry(rows: DataFrame) -> DataFrame:
+    """Add the type and parts of each row's GeoJSON ``geometry``.
 
     Empty coordinates give no parts. Ill-shaped ones, and types that nest deeper than a Polygon,
     give null.
     """
-    kind, coordinates = F.col("geometry_type"), F.col("_coordinates")
+    kind, coordinates = F.col("geometry.type"), F.col("geometry.coordinates")
     is_point, is_one_part = kind == "Point", kind.isin("MultiPoint", "LineString")
     is_empty = member(coordinates, "$[0]").isNull()
     is_nested = kind.isin("MultiLineString", "Polygon") | (is_empty & (is_point | is_one_part))
@@ -41,21 +42,15 @@ def with_geojson_geometry(rows: DataFrame, geometry: Column) -> DataFrame:
         .when(is_one_part, F.array(as_numbers(coordinates, depth=2)))
         .when(is_point, F.array(F.array(as_numbers(coordinates, depth=1))))
     )
-    opened = rows.withColumns(
-        {
-            "geometry_type": member(geometry, "$.type", "string"),
-            "_coordinates": member(geometry, "$.coordinates"),
-        }
-    )
-    return _with_parts(opened, positions).drop("_coordinates")
+    return _with_parts(rows.withColumn("geometry_type", kind), positions)
 
 
-def with_esri_geometry(rows: DataFrame, geometry: Column, in_metres: Column) -> DataFrame:
-    """Add the type and parts, in degrees, of an Esri JSON geometry.
+def with_esri_geometry(rows: DataFrame) -> DataFrame:
+    """Add the type and parts of each row's Esri JSON ``geometry``, converted if ``in_metres``.
 
     The keys of the object tell the type, which is ``unsupported`` if they tell none.
     """
-    shape, kind = F.col("_shape"), F.col("geometry_type")
+    geometry, shape, kind = F.col("geometry"), F.col("_shape"), F.col("geometry_type")
     x, y, paths, rings = (shape[name] for name in ("x", "y", "paths", "rings"))
     one_path = member(paths, "$[0]").isNotNull() & member(paths, "$[1]").isNull()
     named = (
@@ -72,7 +67,7 @@ def with_esri_geometry(rows: DataFrame, geometry: Column, in_metres: Column) ->
     opened = rows.withColumn("_shape", member(geometry, "$", OBJECT))
     read = _with_parts(opened.withColumn("geometry_type", named), positions).drop("_shape")
     converted = F.transform("parts", lambda part: F.transform(part, to_degrees))
-    return read.withColumn("parts", F.when(in_metres, converted).otherwise(F.col("parts")))
+    return read.withColumn("parts", F.when(F.col("in_metres"), converted).otherwise(F.col("parts")))
 
 
 def _with_parts(rows: DataFrame, positions: Column) -> DataFrame:

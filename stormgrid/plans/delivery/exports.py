@@ -34,9 +34,9 @@ def export_geojson(store: Store, layers: Mapping[Table, DataFrame]) -> dict[Tabl
     versions = dict(zip(layers, concurrently(store.spark, *writes)))
     store.commit({table.name: version for table, version in versions.items()})
     for table, version in versions.items():
-        logger.info("%s: %d features in %s", table.name, version.notes["features"], *version.folders)
+        logger.info("%s: %d features in %s", table.name, version.notes["features"], *version.paths)
     return {
-        table: geojson.read_layer(store.spark, version.folders, version.schema)
+        table: geojson.read_layer(store.spark, version.paths, version.schema)
         for table, version in versions.items()
     }
 

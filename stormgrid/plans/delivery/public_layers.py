@@ -53,17 +53,17 @@ def publish_views(warehouse: Warehouse) -> None:
     rebuilds = {}
     for layer, (table, view) in _VIEWS.items():
         source, current = stored.get(table.name), published.get(layer.name)
-        if source and not (current and current.notes.get("shows") == source.folders):
+        if source and not (current and current.notes.get("shows") == source.paths):
             rows = view(warehouse.tables.load(source))
-            rebuilds[layer.name] = partial(_stage, warehouse, layer, rows, shows=source.folders)
+            rebuilds[layer.name] = partial(_stage, warehouse, layer, rows, shows=source.paths)
     if rebuilds:
         versions = concurrently(warehouse.spark, *rebuilds.values())
         warehouse.public_layers.commit(dict(zip(rebuilds, versions)))
 
 
 def _stage(warehouse: Warehouse, layer: Table, rows: DataFrame, **notes: object) -> Version:
-    version = warehouse.public_layers.stage(layer.name, rows.select(*layer.columns))
-    require_valid(warehouse.public_layers.load(version), layer)
+    write = partial(warehouse.public_layers.stage, layer.name, rows.select(*layer.columns))
+    version, _ = concurrently(warehouse.spark, write, partial(require_valid, rows, layer))
     return version.noting(**notes)
 
 

@@ -1,78 +1,108 @@
-"""Looking into the polled feeds without changing any table."""
+"""The two polled feeds, and looking into them without changing any table."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgrid.functions.json_values import member, member_names
-from stormgrid.operators import health, mapping
-from stormgrid.operators.joins import join_summary, union_all
+from stormgrid.functions.json_values import member_names
+from stormgrid.operators import health, mapping, snapshots
+from stormgrid.operators.joins import union_all
 from stormgrid.operators.layers import with_lon_lat
-from stormgrid.operators.ordering import in_sequence, previous
+from stormgrid.operators.merge import FEEDER_RULE, OUTAGE_RULE, MergeRule
 from stormgrid.operators.pages import (
+    ESRI_JSON,
     FEATURE_KEY,
+    GEOJSON,
     PAGE_FACTS,
+    WireFormat,
     distinct_pages,
     features_of,
     open_pages,
     page_entries,
-    pages_of,
     poll_outcomes,
 )
 from stormgrid.operators.wire_geometry import with_esri_geometry, with_geojson_geometry
 from stormgrid.plans import SNAPSHOT_TIME
-from stormgrid.schemas import FEEDER_PAGES, OUTAGE_PAGES, OUTAGES, Table
-from stormgrid.session import materialize
+from stormgrid.schemas import FEEDER_PAGES, FEEDERS, OUTAGE_PAGES, OUTAGES, Table
+from stormgrid.session import scratch_table
 from stormgrid.sources.warehouse import read_table
 
-_KINDS = {
-    "outage": (OUTAGE_PAGES, mapping.OUTAGE_FIELDS),
-    "feeder": (FEEDER_PAGES, mapping.FEEDER_FIELDS),
-}
-_OUTAGE_STATE = (
-    "status",
-    "cause_category",
-    "crew_notes",
-    "est_restoration",
-    "customers_affected",
-    "geom",
+
+@dataclass(frozen=True)
+class Feed:
+    """One kind of polled feed: how its pages are read, and how its features change a table."""
+
+    kind: str
+    pages: Table
+    wire_format: WireFormat
+    fields: Sequence[mapping.Field]
+    map_fields: Callable[[DataFrame, bool], DataFrame]
+    table: Table
+    rule: MergeRule
+
+    def entries(self, pages: DataFrame) -> DataFrame:
+        """The raw features of every page, once, and a row for each page that has none."""
+        return page_entries(distinct_pages(pages), self.wire_format)
+
+    def mapped_entries(self, pages: DataFrame, keep_zero: bool = False) -> DataFrame:
+        return self.map_fields(self.entries(pages), keep_zero)
+
+
+OUTAGE_FEED = Feed(
+    kind="outage",
+    pages=OUTAGE_PAGES,
+    wire_format=GEOJSON,
+    fields=mapping.OUTAGE_FIELDS,
+    map_fields=mapping.map_outage_fields,
+    table=OUTAGES,
+    rule=OUTAGE_RULE,
+)
+FEEDER_FEED = Feed(
+    kind="feeder",
+    pages=FEEDER_PAGES,
+    wire_format=ESRI_JSON,
+    fields=mapping.FEEDER_FIELDS,
+    map_fields=mapping.map_feeder_fields,
+    table=FEEDERS,
+    rule=FEEDER_RULE,
 )
+FEEDS = (OUTAGE_FEED, FEEDER_FEED)
 
 
-def _features(spark: SparkSession, data_dir: str, pages: Table) -> DataFrame:
+def _features(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Every feature of every readable page, whether or not its poll is whole."""
-    return features_of(page_entries(distinct_pages(read_table(spark, data_dir, pages))))
+    return features_of(feed.entries(read_table(spark, data_dir, feed.pages)))
 
 
-def _outage_entries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Some mapped columns of the outage pages, parsed once. Repeated pages stay repeated."""
-    entries = mapping.map_outage_fields(page_entries(read_table(spark, data_dir, OUTAGE_PAGES)))
-    return materialize(entries.select(*PAGE_FACTS, "pos", *columns))
+def _mapped_features(spark: SparkSession, data_dir: str, feed: Feed, keep_zero: bool) -> DataFrame:
+    mapped = feed.map_fields(_features(spark, data_dir, feed), keep_zero)
+    return mapped.select(*FEATURE_KEY, *[field.name for field in feed.fields], "geom", "fault")
 
 
-def _complete_polls(entries: DataFrame) -> DataFrame:
-    outcomes = poll_outcomes(pages_of(entries))
-    return outcomes.filter(F.col("outcome") == "complete").select("source", "poll_id")
+def _outage_entries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some mapped columns of the outage pages, parsed once however often they are read."""
+    entries = OUTAGE_FEED.mapped_entries(read_table(spark, data_dir, OUTAGE_PAGES))
+    return scratch_table(entries.select(*PAGE_FACTS, "pos", *columns))
 
 
 def feed_poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell complete polls from failed, cut-off and gapped ones, for both feeds."""
     return union_all(
-        poll_outcomes(open_pages(read_table(spark, data_dir, pages))).select(
-            F.lit(kind).alias("kind"), "poll_id", "source", "pages", "features", "outcome"
+        poll_outcomes(open_pages(read_table(spark, data_dir, feed.pages))).select(
+            F.lit(feed.kind).alias("kind"), "poll_id", "source", "pages", "features", "outcome"
         )
-        for kind, (pages, _) in _KINDS.items()
+        for feed in FEEDS
     )
 
 
 def outage_feed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack GeoJSON pages into one row per feature, with every property and any geometry."""
-    properties = mapping.OUTAGE_FIELDS.properties()
-    features = _features(spark, data_dir, OUTAGE_PAGES).withColumn("properties", properties)
-    return with_geojson_geometry(features, member(F.col("feature"), "$.geometry")).select(
+    return with_geojson_geometry(_features(spark, data_dir, OUTAGE_FEED)).select(
         *FEATURE_KEY,
         F.to_json("properties").alias("properties"),
         member_names(F.col("properties")).alias("property_names"),
@@ -81,32 +111,30 @@ def outage_feed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def outage_feed_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_feed_mapping(spark: SparkSession, data_dir: str, keep_zero: bool = False) -> DataFrame:
     """Map every outage feature to typed columns, and name the fault of those that have one."""
-    mapped = mapping.map_outage_fields(_features(spark, data_dir, OUTAGE_PAGES))
-    return with_lon_lat(mapped.select(*FEATURE_KEY, *mapping.OUTAGE_FIELDS.columns))
+    return with_lon_lat(_mapped_features(spark, data_dir, OUTAGE_FEED, keep_zero))
 
 
 def feeder_feed_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the geometry of every Esri JSON feature to its GeoJSON type, in degrees."""
-    features, in_metres = _features(spark, data_dir, FEEDER_PAGES), F.col("in_metres")
-    converted = with_esri_geometry(features, member(F.col("feature"), "$.geometry"), in_metres)
-    return converted.select(*FEATURE_KEY, "geometry_type", in_metres.alias("reprojected"), "parts")
+    return with_esri_geometry(_features(spark, data_dir, FEEDER_FEED)).select(
+        *FEATURE_KEY, "geometry_type", F.col("in_metres").alias("reprojected"), "parts"
+    )
 
 
-def feeder_feed_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+def feeder_feed_mapping(spark: SparkSession, data_dir: str, keep_zero: bool = False) -> DataFrame:
     """Map every feeder feature to typed columns, and name the fault of those that have one."""
-    mapped = mapping.map_feeder_fields(_features(spark, data_dir, FEEDER_PAGES))
-    return mapped.select(*FEATURE_KEY, *mapping.FEEDER_FIELDS.columns)
+    return _mapped_features(spark, data_dir, FEEDER_FEED, keep_zero)
 
 
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the names and types that each source sends with those that the sync looks up."""
     return union_all(
-        mapping.feed_drift(_features(spark, data_dir, pages), fields).select(
-            F.lit(kind).alias("kind"), "*"
+        mapping.feed_drift(_features(spark, data_dir, feed), feed.fields).select(
+            F.lit(feed.kind).alias("kind"), "*"
         )
-        for kind, (pages, fields) in _KINDS.items()
+        for feed in FEEDS
     )
 
 
@@ -114,44 +142,16 @@ def stuck_active_outages(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Find stored active outages that no source's latest complete poll carries any more."""
-    entries = _outage_entries(spark, data_dir, "outage_id")
-    latest = _complete_polls(entries).groupBy("source").agg(F.max("poll_id").alias("poll_id"))
-    carried = features_of(entries).join(latest, "poll_id", "left_semi")
+    carried = snapshots.latest_features(_outage_entries(spark, data_dir, "outage_id"))
     return health.stuck_active_outages(read_table(spark, data_dir, OUTAGES), carried, as_of)
 
 
 def poll_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each complete poll added, changed or dropped since its source's previous one."""
-    entries = _outage_entries(spark, data_dir, "outage_id", "fault", *_OUTAGE_STATE)
-    polls = in_sequence(_complete_polls(entries), ["source"], ["poll_id"])
-    steps = polls.measure(previous_poll_id=previous("poll_id")).rows.dropna()
-    # Each step looks at two polls, so both sides of a comparison meet in one aggregate.
-    looks = steps.select(
-        F.struct("poll_id", "source", "previous_poll_id").alias("step"),
-        F.explode(F.array("poll_id", "previous_poll_id")).alias("poll_id"),
-    )
-
-    is_later = F.col("poll_id") == F.col("step.poll_id")
-    state, place = F.struct(*_OUTAGE_STATE), F.struct("result_offset", "pos")
-    old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("changed")
+    state = OUTAGE_RULE.last_wins
+    entries = _outage_entries(spark, data_dir, "outage_id", "fault", *state)
     return (
-        features_of(entries)
-        .filter(F.col("fault").isNull())
-        .join(looks, "poll_id")
-        .groupBy("step", "outage_id")
-        .agg(
-            F.max_by(state, F.when(~is_later, place)).alias("old"),
-            F.max_by(state, F.when(is_later, place)).alias("new"),
-        )
-        .filter(~old.eqNullSafe(new))
-        .select(
-            "step.poll_id",
-            "outage_id",
-            "step.source",
-            "step.previous_poll_id",
-            change.alias("change"),
-            old["status"].alias("old_status"),
-            new["status"].alias("new_status"),
-        )
+        snapshots.snapshot_changes(entries, "outage_id", state)
+        .withColumns({"old_status": F.col("old.status"), "new_status": F.col("new.status")})
+        .drop("old", "new")
     )

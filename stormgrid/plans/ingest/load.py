@@ -27,14 +27,13 @@ def network_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     warehouse = Warehouse(spark, out_dir)
     given = {table: read_table(spark, data_dir, table) for table in STORED_LAYERS}
-    concurrently(spark, *[partial(require_valid, rows, table) for table, rows in given.items()])
-
     judged = {}
     for table, rows in given.items():
         judged[table] = _with_reason(rows, table, judged)
     # A layer's reasons need only the ids of its ancestors, so all layers can be written at once.
     writes = [partial(_stage, warehouse.tables, table, rows) for table, rows in judged.items()]
-    staged = concurrently(spark, *writes)
+    checks = [partial(require_valid, rows, table) for table, rows in given.items()]
+    staged = concurrently(spark, *writes, *checks)[: len(writes)]
     warehouse.tables.commit({name: each for versions in staged for name, each in versions.items()})
     publish_views(warehouse)
     return union_all(_counts(warehouse.tables, table) for table in STORED_LAYERS)
@@ -56,7 +55,7 @@ def _stage(store: Store, table: Table, rows: DataFrame) -> dict[str, Version]:
     laid_out = rows.withColumn("fate", fate).sortWithinPartitions("fate", *location_order(rows))
     split = store.stage_split(table.name, laid_out, "fate", ["loaded", "rejected"])
     return {
-        table.name: Version(split["loaded"].folders, table.schema),
+        table.name: Version(split["loaded"].paths, table.schema),
         f"{table.name}_rejected": split["rejected"],
     }
 

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stormgrid.functions.json_values import OBJECT, member
-from stormgrid.operators.pages import features_of, page_entries
+from stormgrid.operators.pages import GEOJSON, features_of, page_entries
 from stormgrid.operators.wire_geometry import with_esri_geometry, with_geojson_geometry
-from stormgrid.sources.feature_service import GEOJSON, FeatureService, scan_service
+from stormgrid.sources.feature_service import FeatureService, scan_service
 
 
 def read_service_layer(
@@ -19,11 +17,7 @@ def read_service_layer(
     A row has its page's ``result_offset``, its ``pos`` there, its ``properties`` as a map of
     variants, its ``geometry_type`` and its ``parts`` in degrees.
     """
-    features = features_of(page_entries(scan_service(spark, service, connections=connections)))
-    geometry = member(F.col("feature"), "$.geometry")
-    if service.wire_format == GEOJSON:
-        holder, located = "properties", with_geojson_geometry(features, geometry)
-    else:
-        holder, located = "attributes", with_esri_geometry(features, geometry, F.col("in_metres"))
-    properties = member(F.col("feature"), f"$.{holder}", OBJECT).alias("properties")
-    return located.select("result_offset", "pos", properties, "geometry_type", "parts")
+    pages = scan_service(spark, service, connections=connections)
+    with_geometry = with_geojson_geometry if service.wire_format == GEOJSON else with_esri_geometry
+    features = with_geometry(features_of(page_entries(pages, service.wire_format)))
+    return features.select("result_offset", "pos", "properties", "geometry_type", "parts")

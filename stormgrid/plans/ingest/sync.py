@@ -10,41 +10,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgrid.operators.constraints import orphan_rows
+from stormgrid.operators.constraints import apply_defaults, orphan_rows
 from stormgrid.operators.joins import join_summary, union_all
 from stormgrid.operators.layers import with_lon_lat
-from stormgrid.operators.mapping import map_feeder_fields, map_outage_fields
-from stormgrid.operators.merge import FEEDER_RULE, INSERTED_AT, OUTAGE_RULE, MergeRule, upsert
-from stormgrid.operators.pages import (
-    PAGE_KEY,
-    distinct_pages,
-    features_of,
-    feed_position,
-    page_entries,
-    pages_of,
-    poll_outcomes,
-)
+from stormgrid.operators.merge import inserted_at, upsert
+from stormgrid.operators.pages import PAGE_KEY, features_of, feed_position, pages_of, poll_outcomes
 from stormgrid.plans.delivery.public_layers import publish_views
 from stormgrid.plans.delivery.tiles import write_outage_tiles
-from stormgrid.schemas import (
-    FEEDER_PAGES,
-    FEEDERS,
-    OUTAGE_PAGES,
-    OUTAGES,
-    OUTAGES_PUBLIC,
-    SUBSTATIONS,
-    SYNC_RUNS,
-    Table,
-)
-from stormgrid.session import concurrently, materialize
-from stormgrid.sources.feature_service import ESRI_JSON, GEOJSON, FeatureService, scan_service
+from stormgrid.plans.ingest.feeds import FEEDER_FEED, FEEDS, OUTAGE_FEED, Feed
+from stormgrid.schemas import FEEDERS, OUTAGES, OUTAGES_PUBLIC, SUBSTATIONS, SYNC_RUNS
+from stormgrid.session import concurrently, materialize, scratch_table
+from stormgrid.sources.feature_service import FeatureService, scan_service
+from stormgrid.sources.store import Version
 from stormgrid.sources.warehouse import Warehouse, read_table
 
 logger = logging.getLogger(__name__)
@@ -52,25 +35,9 @@ logger = logging.getLogger(__name__)
 # The column in which a synced table records the features that its values came from.
 POLL_LEDGER = "_polls"
 
-_RUNNING = "running"
-_OPENING_A_RUN = MergeRule("poll_id", set_once=("source", "started_at"), last_wins=("status",))
 
-
-@dataclass(frozen=True)
-class Feed:
-    """One kind of polled feed, and how its features change a table."""
-
-    kind: str
-    wire_format: str
-    pages: Table
-    table: Table
-    map_fields: Callable[[DataFrame], DataFrame]
-    rule: MergeRule
-
-
-OUTAGE_FEED = Feed("outage", GEOJSON, OUTAGE_PAGES, OUTAGES, map_outage_fields, OUTAGE_RULE)
-FEEDER_FEED = Feed("feeder", ESRI_JSON, FEEDER_PAGES, FEEDERS, map_feeder_fields, FEEDER_RULE)
-FEEDS = (OUTAGE_FEED, FEEDER_FEED)
+class SyncError(RuntimeError):
+    """Some polls were refused. The others were applied, and the log tells which and why."""
 
 
 class SyncReport(NamedTuple):
@@ -80,21 +47,28 @@ class SyncReport(NamedTuple):
     failed: int = 0
     features: int = 0
 
+    def __str__(self) -> str:
+        return f"{self.accepted} polls applied with {self.features} features; {self.failed} failed"
+
 
 class Sync:
     """One feed's sync into a warehouse that holds its table and that table's parent."""
 
-    def __init__(self, warehouse: Warehouse, feed: Feed):
+    def __init__(self, warehouse: Warehouse, feed: Feed, keep_zero: bool = False):
         self.warehouse = warehouse
         self.feed = feed
+        self.keep_zero = keep_zero
         self._store = warehouse.tables
         self._inbox = f"{feed.kind}_inbox"
-        self._runs = f"{feed.kind}_runs"
+        self._running = f"{feed.kind}_runs_open"
+        self._closed = f"{feed.kind}_runs"
         self._baseline = f"{feed.table.name}_before_sync"
 
     def log(self) -> DataFrame:
         """One row per poll that was received."""
-        return self._store.read(self._runs, or_empty=SYNC_RUNS.schema)
+        closed, running = self._runs()
+        still_closed = closed.join(running, "poll_id", "left_anti")
+        return still_closed.unionByName(running.dropDuplicates(["poll_id"]))
 
     def run(self, pages: DataFrame) -> SyncReport:
         """Take in saved pages, apply the polls that are good and whole, and republish."""
@@ -105,90 +79,101 @@ class Sync:
 
     def poll(self, service: FeatureService, connections: int = 8) -> SyncReport:
         """Read a live service as the next poll and run on it. A failed read is logged as such."""
-        last = self.log().agg(F.max("poll_id")).first()[0] or 0
-        pages = scan_service(self.warehouse.spark, service, last + 1, connections, keep_failures=True)
+        poll_id = (self.log().agg(F.max("poll_id")).first()[0] or 0) + 1
+        pages = scan_service(self._store.spark, service, poll_id, connections, keep_failures=True)
         return self.run(materialize(pages))
 
     def receive(self, pages: DataFrame) -> None:
         """Add the pages not seen before to the inbox, and log their polls as running."""
-        versions = self._store.versions()
-        if self._inbox in versions:
-            seen = self._entries(*pages.agg(F.min("poll_id"), F.max("poll_id")).first())
-            pages = pages.join(pages_of(seen), PAGE_KEY, "left_anti")
-            if pages.isEmpty():
-                return
-        entries = self.feed.map_fields(page_entries(distinct_pages(pages)))
-        arrived = self._store.stage(self._inbox, entries)
-
-        opening = pages_of(self._store.load(arrived)).withColumns(
-            {"started_at": F.col("fetched_at"), "status": F.lit(_RUNNING)}
-        )
-        log = upsert(self.log(), opening, _OPENING_A_RUN, F.col("result_offset"))
-        self._store.commit(
-            {
-                self._inbox: arrived.after(versions.get(self._inbox)),
-                self._runs: self._store.stage(self._runs, log),
-                self._baseline: versions.get(self._baseline) or versions[self.feed.table.name],
-            }
+        store, versions = self._store, self._store.versions()
+        is_first = self._inbox not in versions
+        if not is_first:
+            pages = pages.join(pages_of(self._inbox_around(pages)), PAGE_KEY, "left_anti")
+        inbox = store.stage_append(self._inbox, self.feed.mapped_entries(pages, self.keep_zero))
+        arrived = pages_of(store.load(Version(inbox.paths[-1:], inbox.schema)))
+        if not is_first and arrived.isEmpty():
+            return
+
+        opened = arrived.groupBy("poll_id").agg(
+            F.min_by("source", "result_offset").alias("source"),
+            F.min("fetched_at").alias("started_at"),
         )
+        running = store.stage_append(self._running, apply_defaults(opened, SYNC_RUNS))
+        changes = {self._inbox: inbox, self._running: running}
+        if is_first:
+            table = versions[self.feed.table.name]
+            changes |= {self._baseline: table, self._closed: Version([], SYNC_RUNS.schema)}
+        store.commit(changes)
 
     def settle(self, parents: DataFrame | None = None) -> SyncReport:
         """Judge and close the running polls, against ``parents`` or the current parent table."""
-        table, log = self.feed.table, self.log()
-        running = log.filter(F.col("status") == _RUNNING)
-        first, last, reopened = running.agg(
-            F.min("poll_id"), F.max("poll_id"), F.bool_or("succeeded")
-        ).first()
-        if first is None:
+        store, table = self._store, self.feed.table
+        open_runs = store.version(self._running)
+        if not (open_runs and open_runs.paths):
             return SyncReport()
 
-        stored = self._store.read(table.name)
-        parents = self._store.read(table.parent.name) if parents is None else parents
-        entries = self._entries(first, last)
-        verdicts = materialize(
-            _judge(entries.join(running, "poll_id", "left_semi"), self.feed, stored, parents)
-        )
-        succeeded = F.col("succeeded")
-        tally = verdicts.agg(F.count_if(succeeded), F.count_if(~succeeded), F.sum("rows_upserted"))
-        report = SyncReport(*tally.first())
-
-        changes = {self._runs: log.filter(F.col("status") != _RUNNING).unionByName(verdicts)}
+        closed, running = self._runs()
+        entries = store.read(self._inbox)
+        if store.version(self._closed).paths:
+            entries = self._inbox_around(running).join(running, "poll_id", "left_semi")
+        parents = store.read(table.parent.name) if parents is None else parents
+        verdicts = scratch_table(_judge(entries, self.feed, store.read(table.name), parents))
+        tally = "count_if(succeeded)", "count_if(not succeeded)", "zeroifnull(sum(rows_upserted))"
+        report = SyncReport(*verdicts.selectExpr(*tally).first())
+
+        def close(log: DataFrame) -> DataFrame:
+            return log.join(verdicts, "poll_id", "left_anti").unionByName(verdicts)
+
+        stagings = {
+            self._running: lambda _: Version([], SYNC_RUNS.schema, parent=open_runs),
+            self._closed: partial(store.stage_change, keys=running.select("poll_id"), change=close),
+        }
         features = _accepted_features(entries, verdicts)
-        if reopened:
-            stored, again = self._withdraw(stored, running, changes[self._runs])
-            features = features.unionByName(again)
-        if reopened or report.features:
-            changes[table.name] = self._merge(stored, features)
-        self._store.write_all(changes)
+        reopened = closed.filter("succeeded").join(running, "poll_id", "left_semi")
+        if not reopened.isEmpty():
+            affected = features.unionByName(_accepted_features(entries, reopened))
+            stagings[table.name] = self._replaying(affected.select(table.key), close(closed))
+        elif report.features:
+            keys, merge = features.select(table.key), partial(self._merge, features=features)
+            stagings[table.name] = partial(store.stage_change, keys=keys, change=merge)
+        store.commit_all(stagings)
         logger.info("%s sync: %s", self.feed.kind, report)
         return report
 
-    def _entries(self, first_poll: int | None, last_poll: int | None) -> DataFrame:
-        """Part of the inbox. File statistics keep the scan away from other polls."""
-        return self._store.read(self._inbox).filter(F.col("poll_id").between(first_poll, last_poll))
+    def _runs(self) -> list[DataFrame]:
+        """The closed and the running log rows, as of one commit."""
+        versions, none = self._store.versions(), Version([], SYNC_RUNS.schema)
+        return [self._store.load(versions.get(name, none)) for name in (self._closed, self._running)]
+
+    def _inbox_around(self, polls: DataFrame) -> DataFrame:
+        """The inbox from the first of these polls to the last. File statistics skip the rest."""
+        first, last = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
+        return self._store.read(self._inbox).filter(F.col("poll_id").between(first, last))
 
     def _merge(self, stored: DataFrame, features: DataFrame) -> DataFrame:
         """Apply features; a time that a feature does not give is that of its page."""
+        fetched_at = F.col("fetched_at")
         times = {
-            name: F.coalesce(name, "fetched_at") if name in features.columns else F.col("fetched_at")
+            name: F.coalesce(name, fetched_at) if name in features.columns else fetched_at
             for name in self.feed.table.stamped
         }
         rows = features.withColumns(times)
         return upsert(stored, rows, self.feed.rule, feed_position(), POLL_LEDGER)
 
-    def _withdraw(
-        self, stored: DataFrame, running: DataFrame, log: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """Undo polls that seemed whole until one more page of theirs arrived.
+    def _replaying(self, keys: DataFrame, log: DataFrame) -> Callable[[str], Version]:
+        """A staging that rebuilds some rows from before any sync, with the polls that stand.
 
-        Returns the table with the rows that they touched set back to before any sync, and the
-        features of other polls that have to be applied to those rows again.
+        This undoes a poll that seemed whole until one more of its pages arrived.
         """
-        key, inbox = self.feed.table.key, self._store.read(self._inbox)
-        touched = _accepted_features(inbox, running).select(key).distinct()
-        original = self._store.read(self._baseline).join(touched, key, "left_semi")
-        set_back = union_all([stored.join(touched, key, "left_anti"), original])
-        return set_back, join_summary(_accepted_features(inbox, log), touched, [key], "left_semi")
+        store, on, keys = self._store, keys.columns, keys.distinct()
+        original = store.read(self._baseline).join(keys, on, "left_semi")
+        standing = _accepted_features(store.read(self._inbox), log)
+        rebuilt = self._merge(original, join_summary(standing, keys, on, "left_semi"))
+
+        def replace(stored: DataFrame) -> DataFrame:
+            return union_all([stored.join(keys, on, "left_anti"), rebuilt])
+
+        return partial(store.stage_change, keys=keys, change=replace)
 
 
 def _accepted_features(entries: DataFrame, runs: DataFrame) -> DataFrame:
@@ -199,67 +184,70 @@ def _judge(entries: DataFrame, feed: Feed, stored: DataFrame, parents: DataFrame
     """Each poll's final log row. One missing page or one bad feature refuses the whole poll."""
     key, link = feed.table.key, feed.table.parent.key
     features = features_of(entries)
-    orphans = orphan_rows(features, parents, link)
+    orphans = orphan_rows(features.filter("fault is null"), parents, link)
     if link in feed.rule.set_once:
         # The parent of a row that the feed did not insert never changes, so it cannot go wrong.
-        if POLL_LEDGER in stored.columns:
-            stored = stored.filter(F.col(POLL_LEDGER)[INSERTED_AT].isNull())
-        orphans = orphans.join(stored, key, "left_anti")
-    orphans = orphans.fillna({"fault": f"unknown_{link}"})
-
-    place = F.struct("result_offset", "pos", "fault")
-    faulty = features.filter(F.col("fault").isNotNull()).unionByName(orphans)
-    faults = faulty.groupBy("poll_id").agg(F.min(place).alias("first"))
-    error = F.when(
-        F.col("outcome") != "complete",
-        F.format_string("error: %s at offset %d", "outcome", "outcome_offset"),
-    ).when(
-        F.col("first").isNotNull(),
-        F.format_string(
-            "error: %s in feature %d at offset %d", "first.fault", "first.pos", "first.result_offset"
-        ),
+        original = stored.filter(inserted_at(stored, POLL_LEDGER).isNull())
+        orphans = orphans.join(original, key, "left_anti")
+
+    faults = (
+        features.filter("fault is not null")
+        .unionByName(orphans.withColumn("fault", F.lit(f"unknown_{link}")))
+        .groupBy("poll_id")
+        .agg(F.min(F.struct("result_offset", "pos", "fault")).alias("first"))
     )
-    return (
-        poll_outcomes(pages_of(entries))
-        .join(faults, "poll_id", "left")
-        .withColumns(
-            {
-                "succeeded": error.isNull(),
-                "rows_upserted": F.when(error.isNull(), F.col("features")).otherwise(0).cast("int"),
-                "status": F.coalesce(error, F.lit("ok")),
-            }
-        )
-        .select(*SYNC_RUNS.columns)
+    bad_page = F.format_string("error: %s at offset %d", "outcome", "outcome_offset")
+    bad_feature = F.format_string(
+        "error: %s in feature %d at offset %d", "first.fault", "first.pos", "first.result_offset"
     )
-
-
-def _receive_both(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Sync, Sync]:
-    """The outage sync and the feeder sync of one warehouse, with their pages taken in."""
-    warehouse = Warehouse(spark, out_dir).start_from(data_dir, SUBSTATIONS, FEEDERS, OUTAGES)
-    syncs = Sync(warehouse, OUTAGE_FEED), Sync(warehouse, FEEDER_FEED)
-    pages = [read_table(spark, data_dir, sync.feed.pages) for sync in syncs]
-    concurrently(spark, *[partial(sync.receive, rows) for sync, rows in zip(syncs, pages)])
-    return syncs
-
-
-def outage_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    error = F.when(F.col("outcome") != "complete", bad_page).when(F.isnotnull("first"), bad_feature)
+    verdict = {
+        "succeeded": error.isNull(),
+        "rows_upserted": F.when(error.isNull(), F.col("features")).otherwise(0).cast("int"),
+        "status": F.coalesce(error, F.lit("ok")),
+    }
+    polls = poll_outcomes(pages_of(entries)).join(faults, "poll_id", "left")
+    return polls.withColumns(verdict).select(*SYNC_RUNS.columns)
+
+
+def _sync_saved_pages(sync: Sync, data_dir: str, strict: bool) -> DataFrame:
+    report = sync.run(read_table(sync.warehouse.spark, data_dir, sync.feed.pages))
+    if strict and report.failed:
+        raise SyncError(f"{sync.feed.kind} sync: {report}")
+    return sync.warehouse.read(sync.feed.table)
+
+
+def outage_sync(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    keep_zero: bool = False,
+) -> DataFrame:
     """Apply the saved outage polls, republish, and return the stored outages.
 
     The last feature of an outage sets its state, nulls included, but never its feeder or start.
+    With ``strict``, refused polls raise ``SyncError`` once all the others have been applied.
     """
     warehouse = Warehouse(spark, out_dir).start_from(data_dir, FEEDERS, OUTAGES)
-    Sync(warehouse, OUTAGE_FEED).run(read_table(spark, data_dir, OUTAGE_PAGES))
-    return with_lon_lat(warehouse.read(OUTAGES))
+    sync = Sync(warehouse, OUTAGE_FEED, keep_zero)
+    return with_lon_lat(_sync_saved_pages(sync, data_dir, strict))
 
 
-def feeder_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feeder_sync(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    keep_zero: bool = False,
+) -> DataFrame:
     """Apply the saved feeder polls, republish, and return the stored feeders.
 
-    Sources may hide fields, so a null never erases a known value.
+    Sources may hide fields, so a null never erases a known value. With ``strict``, refused polls
+    raise ``SyncError`` once all the others have been applied.
     """
     warehouse = Warehouse(spark, out_dir).start_from(data_dir, SUBSTATIONS, FEEDERS, OUTAGES)
-    Sync(warehouse, FEEDER_FEED).run(read_table(spark, data_dir, FEEDER_PAGES))
-    return warehouse.read(FEEDERS)
+    return _sync_saved_pages(Sync(warehouse, FEEDER_FEED, keep_zero), data_dir, strict)
 
 
 def run_log(warehouse: Warehouse) -> DataFrame:
@@ -270,19 +258,30 @@ def run_log(warehouse: Warehouse) -> DataFrame:
 
 
 def sync_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run both syncs side by side, each against the tables as they were, and return their log."""
-    outages, feeders = _receive_both(spark, data_dir, out_dir)
-    warehouse = outages.warehouse
-    concurrently(spark, partial(outages.settle, warehouse.read(FEEDERS)), feeders.settle)
+    """Run both syncs side by side, each against the parents in ``data_dir``; return their log."""
+    warehouse = Warehouse(spark, out_dir).start_from(data_dir, SUBSTATIONS, FEEDERS, OUTAGES)
+
+    def run(feed: Feed) -> None:
+        sync = Sync(warehouse, feed)
+        sync.receive(read_table(spark, data_dir, feed.pages))
+        sync.settle(read_table(spark, data_dir, feed.table.parent))
+
+    concurrently(spark, *[partial(run, feed) for feed in FEEDS])
     publish_views(warehouse)
     return run_log(warehouse)
 
 
 def sync_to_public_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go from saved pages to outage tiles. Feeders come first, so outages may name new ones."""
-    outages, feeders = _receive_both(spark, data_dir, out_dir)
-    warehouse = outages.warehouse
-    feeders.settle()
+    warehouse = Warehouse(spark, out_dir).start_from(data_dir, SUBSTATIONS, FEEDERS, OUTAGES)
+    outages, feeders = Sync(warehouse, OUTAGE_FEED), Sync(warehouse, FEEDER_FEED)
+
+    def sync_feeders() -> None:
+        feeders.receive(read_table(spark, data_dir, FEEDER_FEED.pages))
+        feeders.settle()
+
+    outage_pages = read_table(spark, data_dir, OUTAGE_FEED.pages)
+    concurrently(spark, sync_feeders, partial(outages.receive, outage_pages))
     outages.settle()
     publish_views(warehouse)
     return write_outage_tiles(warehouse, warehouse.public_layers.read(OUTAGES_PUBLIC.name))

@@ -4,27 +4,21 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime, timezone
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgrid.functions.categories import normal_status
-from stormgrid.functions.times import whole_seconds_between
-from stormgrid.operators import merge
+from stormgrid.operators import merge, messages
+from stormgrid.operators.joins import flag_known
 from stormgrid.operators.layers import with_lon_lat
-from stormgrid.operators.messages import (
-    incremental_feed,
-    merge_messages,
-    outage_rows,
-    rejected_messages,
-)
-from stormgrid.operators.ordering import following, in_sequence, previous, running_total
-from stormgrid.schemas import FEEDERS, OUTAGE_UPDATES, OUTAGES
+from stormgrid.schemas import FEEDERS, OUTAGE_UPDATES, OUTAGES, REJECTED_UPDATES
+from stormgrid.session import materialize, scratch_table
 from stormgrid.sources.warehouse import Warehouse, read_table, read_tables
 
 logger = logging.getLogger(__name__)
 
-REJECTED_UPDATES = "outage_updates_rejected"
 PULLED_OUTAGES = "outages_pulled"
 # Where the first incremental pull into a warehouse begins.
 FIRST_MARK = datetime(2024, 2, 1, tzinfo=timezone.utc)
@@ -34,13 +28,17 @@ def _upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None, rule: merge.MergeRule
 ) -> DataFrame:
     warehouse = Warehouse(spark, out_dir).start_from(data_dir, FEEDERS, OUTAGES)
-    stored, feeders = warehouse.tables.read(OUTAGES.name), warehouse.read(FEEDERS)
-    messages = read_table(spark, data_dir, OUTAGE_UPDATES)
-    merged = merge_messages(stored, messages, feeders, rule)
-    warehouse.tables.write_all(
+    store, feeders = warehouse.tables, warehouse.read(FEEDERS)
+    pushed = read_table(spark, data_dir, OUTAGE_UPDATES)
+    rejected = messages.rejected_messages(store.read(OUTAGES.name), pushed, feeders)
+
+    def apply(stored: DataFrame) -> DataFrame:
+        return messages.merge_messages(stored, pushed, feeders, rule).select(stored.columns)
+
+    store.commit_all(
         {
-            OUTAGES.name: merged.select(*stored.columns),
-            REJECTED_UPDATES: rejected_messages(messages, feeders, merged),
+            OUTAGES.name: partial(store.stage_change, keys=pushed.select("outage_id"), change=apply),
+            REJECTED_UPDATES.name: partial(store.stage, rows=rejected),
         }
     )
     return with_lon_lat(warehouse.read(OUTAGES))
@@ -62,28 +60,21 @@ def upsert_outages_keep_known(
 
 def rejected_outage_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that a merge would set aside, and why, so that senders can mend them."""
-    outages, messages, feeders = read_tables(spark, data_dir, OUTAGES, OUTAGE_UPDATES, FEEDERS)
-    rejected = rejected_messages(messages, feeders, merge_messages(outages, messages, feeders))
+    tables = read_tables(spark, data_dir, OUTAGES, OUTAGE_UPDATES, FEEDERS)
+    rejected = messages.rejected_messages(*tables)
     return rejected.select("update_id", "received_at", "outage_id", "feeder_id", "reason")
 
 
-def _store_flagged(warehouse: Warehouse, outages: DataFrame, flag: str) -> DataFrame:
-    """Store the outages without their flag, and report how many had it set."""
-    counted = Observation()
-    watched = outages.observe(counted, F.count_if(flag).alias(flag))
-    version = warehouse.tables.stage(OUTAGES.name, watched.drop(flag)).noting(**counted.get)
-    warehouse.tables.commit({OUTAGES.name: version})
-    logger.info("%d outages %s", version.notes[flag], flag)
-    return with_lon_lat(outages.select(*OUTAGES.columns, flag))
-
-
 def insert_new_outages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add each newly reported outage from its first usable message; leave stored ones alone."""
     warehouse = Warehouse(spark, out_dir).start_from(data_dir, FEEDERS, OUTAGES)
-    rows = outage_rows(read_table(spark, data_dir, OUTAGE_UPDATES), warehouse.read(FEEDERS))
-    stored, usable = warehouse.tables.read(OUTAGES.name), rows.filter("may_insert")
+    pushed = read_table(spark, data_dir, OUTAGE_UPDATES)
+    usable = messages.outage_rows(pushed, warehouse.read(FEEDERS)).filter("may_insert")
+    stored = warehouse.read(OUTAGES)
     extended = merge.insert_if_absent(stored, usable, "outage_id", F.col("update_id"))
-    return _store_flagged(warehouse, extended, "inserted")
+    new = materialize(extended.filter("inserted"))
+    warehouse.tables.append(OUTAGES.name, new.drop("inserted"))
+    return with_lon_lat(extended.filter("not inserted").unionByName(new))
 
 
 def restore_outages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,8 +85,16 @@ def restore_outages(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .filter(normal_status(F.col("status")) == "restored")
         .select("outage_id", F.col("received_at").alias("restored_at"))
     )
-    closed = merge.restore_outages(warehouse.tables.read(OUTAGES.name), notices)
-    return _store_flagged(warehouse, closed, "changed")
+    closing = merge.restore_outages(warehouse.read(OUTAGES), notices).filter("changed")
+    closing = scratch_table(closing.select(notices.columns))
+    version = warehouse.tables.stage_change(
+        OUTAGES.name,
+        closing.select("outage_id"),
+        lambda stored: merge.restore_outages(stored, closing).drop("changed"),
+    ).noting(changed=closing.count())
+    warehouse.tables.commit({OUTAGES.name: version})
+    logger.info("%d outages restored", version.notes["changed"])
+    return with_lon_lat(flag_known(warehouse.read(OUTAGES), closing, "outage_id", "changed"))
 
 
 def incremental_outage_pull(
@@ -110,8 +109,8 @@ def incremental_outage_pull(
     mark = earlier.notes["mark"] if earlier else None
     start = F.lit(since) if mark is None else F.timestamp_micros(F.lit(mark))
 
-    messages = read_table(spark, data_dir, OUTAGE_UPDATES)
-    version = store.stage(PULLED_OUTAGES, incremental_feed(messages, start))
+    pushed = read_table(spark, data_dir, OUTAGE_UPDATES)
+    version = store.stage(PULLED_OUTAGES, messages.incremental_feed(pushed, start))
     pulled = store.load(version)
     next_mark = pulled.agg(F.coalesce(F.max(F.unix_micros("edited_at")), F.lit(mark))).first()[0]
     store.commit({PULLED_OUTAGES: version.noting(mark=next_mark)})
@@ -120,54 +119,9 @@ def incremental_outage_pull(
 
 def outage_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each outage's successive states in the order of upstream edits, not of arrival."""
-    state = F.struct(
-        normal_status(F.col("status")).alias("status"),
-        "cause_category",
-        "customers_affected",
-        "est_restoration",
-    )
-    edits = (
-        read_table(spark, data_dir, OUTAGE_UPDATES)
-        .dropna(subset=["outage_id", "edited_at"])
-        .select("outage_id", "edited_at", "update_id", state.alias("state"))
-        .distinct()
-    )
-    versions = (
-        in_sequence(edits, ["outage_id"], ["edited_at", "update_id"])
-        .measure(state_before=previous("state"))
-        .filter(~F.col("state").eqNullSafe(F.col("state_before")))
-        .measure(version=running_total(F.lit(1)), valid_to=following("edited_at"))
-    )
-    return versions.rows.select(
-        "outage_id",
-        F.col("version").cast("int"),
-        F.col("edited_at").alias("valid_from"),
-        "valid_to",
-        "state.*",
-    )
+    return messages.state_history(read_table(spark, data_dir, OUTAGE_UPDATES))
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find outages that end on an old state, because a late message overwrote a newer edit."""
-    message = F.struct("update_id", "edited_at", "status")
-    applied, newest = F.col("applied"), F.col("newest")
-    applied_status, newest_status = normal_status(applied["status"]), normal_status(newest["status"])
-    return (
-        read_table(spark, data_dir, OUTAGE_UPDATES)
-        .dropna(subset=["outage_id", "lon", "lat"])
-        .groupBy("outage_id")
-        .agg(
-            F.max_by(message, "update_id").alias("applied"),
-            F.max_by(message, F.struct("edited_at", "update_id")).alias("newest"),
-        )
-        .filter(applied["edited_at"] < newest["edited_at"])
-        .select(
-            "outage_id",
-            applied["update_id"].alias("applied_update_id"),
-            newest["update_id"].alias("newest_update_id"),
-            whole_seconds_between("applied.edited_at", "newest.edited_at").alias("seconds_behind"),
-            applied_status.alias("applied_status"),
-            newest_status.alias("newest_status"),
-            ((applied_status == "active") & (newest_status != "active")).alias("wrongly_active"),
-        )
-    )
+    return messages.stale_overwrites(read_table(spark, data_dir, OUTAGE_UPDATES))

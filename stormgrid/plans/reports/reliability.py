@@ -20,13 +20,14 @@ from stormgrid.functions.times import (
     whole_seconds_between,
 )
 from stormgrid.operators.analysis import per_feeder
-from stormgrid.operators.ordering import following, in_sequence, running_total
+from stormgrid.operators.sequences import Sequences, following, running_total
 from stormgrid.plans import SNAPSHOT_TIME
 from stormgrid.schemas import FEEDERS, OUTAGES
 from stormgrid.sources.warehouse import read_table
 
 # An estimated percentile is off by at most one part in this many of the group's ranks.
 _PERCENTILE_ACCURACY = 2000
+_HOURS_PER_BLOCK = 10_000
 
 
 def _finished_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,8 @@ def customers_out_timeline(
         .groupBy("hour")
         .agg(*[total(change).alias(name) for name, change in figures.items()])
     )
-    levels = in_sequence(changes, [], ["hour"]).measure(
+    hours = Sequences(changes, [], ["hour"]).in_blocks(floor_div(F.col("hour"), _HOURS_PER_BLOCK))
+    levels = hours.measure(
         until=following("hour"), **{name: running_total(name) for name in figures}
     )
     return (

@@ -176,6 +176,7 @@ SYNC_RUNS = Table(
         status=TEXT,
     ),
     key="poll_id",
+    defaults={"status": "running"},
 )
 
 _SAVED_PAGE = dict(
@@ -202,6 +203,8 @@ OUTAGE_UPDATES = Table(
         lat=DOUBLE,
     ),
 )
+REJECTED_UPDATES = Table("outage_updates_rejected", dict(OUTAGE_UPDATES.columns, reason=TEXT))
+
 SERVED_FEATURES = Table(
     "served_features",
     dict(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -27,6 +28,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_choosing_a_folder = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,17 +39,24 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to share out work whose cost is not told by the size of its input."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and context.master.split("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stormgrid-"))
+    with _choosing_a_folder:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+            if not folder and context.master.split("[")[0] != "local":
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stormgrid-"))
     return context.getCheckpointDir()
 
 
@@ -61,6 +71,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, it has a known size, which Spark checks before it broadcasts anything.
+    """
+    folder = new_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

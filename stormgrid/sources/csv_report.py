@@ -19,4 +19,4 @@ def export_csv(store: Store, name: str, rows: DataFrame) -> str:
     """Write rows in their order, with a header and ``NA`` for nulls, and return the folder."""
     version = store.stage(name, rows, "csv", **_OPTIONS)
     store.commit({name: version})
-    return version.folders[0]
+    return version.paths[0]

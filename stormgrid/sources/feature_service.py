@@ -17,12 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from stormgrid.operators.pages import ESRI_JSON, GEOJSON, WireFormat
 from stormgrid.schemas import DEGREES, OUTAGE_PAGES
 
-# The values of the request's format parameter.
-GEOJSON = "geojson"
-ESRI_JSON = "json"
-
 PAGE_SIZE = 1000
 TIMEOUT_SECONDS = 60
 
@@ -66,7 +63,7 @@ class FeatureService:
     """
 
     url: str
-    wire_format: str = GEOJSON
+    wire_format: WireFormat = GEOJSON
     where: str = "1=1"
     order_by: str = "OBJECTID"
     page_size: int = PAGE_SIZE
@@ -74,12 +71,12 @@ class FeatureService:
 
     def count(self) -> int:
         """The number of rows, or 0 if the service does not tell."""
-        content = self._ask(f=ESRI_JSON, returnCountOnly="true").content
+        content = self._ask(f=ESRI_JSON.parameter, returnCountOnly="true").content
         return (content or {}).get("count", 0)
 
     def page(self, offset: int, size: int) -> Answer:
         return self._ask(
-            f=self.wire_format,
+            f=self.wire_format.parameter,
             outFields="*",
             outSR=DEGREES,
             orderByFields=self.order_by,

@@ -1,7 +1,7 @@
 """Replacing plain Parquet tables without disturbing their readers.
 
 A write goes to a new folder. It becomes visible when a small numbered file that names the current
-folders is added, so readers see the old version or the new one whole, and a job that stops
+paths is added, so readers see the old version or the new one whole, and a job that stops
 halfway leaves nothing but an unused folder. Nothing is overwritten or deleted.
 """
 
@@ -10,53 +10,62 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import cached_property, partial
+from functools import cached_property
+from posixpath import basename
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stormgrid.session import concurrently
+from stormgrid.operators.joins import union_all
+from stormgrid.session import concurrently, scratch_table
+
+# Up to this many files, rewriting a table is quicker than finding out which of them change.
+FEW_FILES = 32
 
 # The commit file marks success, so Hadoop need not write a marker of its own.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
+class ConflictError(RuntimeError):
+    """Another job changed the same table meanwhile. Nothing was committed; run again."""
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders, its schema and small notes committed with it."""
+    """One state of a table: its folders or files, its schema and small notes committed with it.
 
-    folders: list[str]
+    A staged version that builds on an earlier one can only replace that ``parent``.
+    """
+
+    paths: list[str]
     schema: StructType
     notes: dict = field(default_factory=dict)
+    parent: Version | None = None
 
     def noting(self, **notes: object) -> Version:
         return replace(self, notes={**self.notes, **notes})
 
-    def after(self, earlier: Version | None) -> Version:
-        """These rows appended to those of an earlier version."""
-        return replace(self, folders=[*earlier.folders, *self.folders]) if earlier else self
-
 
 class Store:
-    """The named tables under one folder of any Hadoop file system.
-
-    Any number of applications may read a store, but only one at a time may write to it.
-    """
+    """The named tables under one folder of any Hadoop file system."""
 
     _committing = threading.Lock()
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.root = root
+        self._folder = folder
+        self._newest: tuple[int, dict[str, Version]] = 0, {}
+
+    @cached_property
+    def root(self) -> str:
+        return self._files.makeQualified(self._path(self._folder)).toString()
 
     def versions(self) -> dict[str, Version]:
         """The current version of every table."""
-        return {
-            name: Version(entry["folders"], StructType.fromJson(entry["schema"]), entry["notes"])
-            for name, entry in self._last_commit()[1].items()
-        }
+        return self._last_commit()[1]
 
     def version(self, name: str) -> Version | None:
         return self.versions().get(name)
@@ -73,8 +82,22 @@ class Store:
 
     def load(self, version: Version) -> DataFrame:
         """The rows of a Parquet version, committed or only staged."""
-        rows = self.spark.read.schema(version.schema).parquet(*version.folders)
-        return rows if version.folders else rows.limit(0)
+        rows = self.spark.read.schema(version.schema).parquet(*version.paths)
+        return rows if version.paths else rows.limit(0)
+
+    def create(self, name: str, schema: StructType) -> None:
+        """Add an empty table, unless there is one of that name."""
+        if self.version(name) is None:
+            self.commit({name: Version([], schema)})
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table and return it as written."""
+        version = self.stage(name, rows)
+        self.commit({name: version})
+        return self.load(version)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        self.commit({name: self.stage_append(name, rows)})
 
     def stage(
         self, name: str, rows: DataFrame, file_format: str = "parquet", **options: object
@@ -85,10 +108,10 @@ class Store:
         return Version([folder], rows.schema)
 
     def stage_split(
-        self, name: str, rows: DataFrame, by: str, values: Iterable[str], **options: object
+        self, name: str, rows: DataFrame, by: str, values: Iterable[str]
     ) -> dict[str, Version]:
         """Write rows once, and make a separate version of those with each value of ``by``."""
-        [folder] = self.stage(name, rows, partitionBy=by, **options).folders
+        [folder] = self.stage(name, rows, partitionBy=by).paths
         schema = rows.drop(by).schema
         parts = {value: f"{folder}/{by}={value}" for value in values}
         return {
@@ -96,57 +119,114 @@ class Store:
             for value, part in parts.items()
         }
 
+    def stage_append(self, name: str, rows: DataFrame) -> Version:
+        """Stage a table with more rows, without rewriting those that the store has."""
+        current = self.version(name)
+        if current is None:
+            return self.stage(name, rows)
+        return self._stage_beside(name, current, current.paths, lambda old: union_all([old, rows]))
+
+    def stage_change(
+        self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> Version:
+        """Stage a table after a ``change`` that leaves all rows alone but those with ``keys``.
+
+        Only the files that hold such a row are rewritten, and only those rows pass through the
+        change. They get files of their own, so rows that keep changing drift apart from history.
+        """
+        current = self.versions()[name]
+        rows = self.load(current)
+        files = [unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles()]
+        if len(files) <= FEW_FILES:
+            return replace(self.stage(name, change(rows)), parent=current)
+
+        on, keys = keys.columns, scratch_table(keys.distinct())
+        found = rows.select(*on, "_metadata.file_name").join(keys, on, "left_semi")
+        touched = {row.file_name for row in found.select("file_name").distinct().collect()}
+
+        def rewrite(old: DataFrame) -> DataFrame:
+            changed = change(old.join(keys, on, "left_semi").select(old.columns))
+            return union_all([changed, old.join(keys, on, "left_anti")])
+
+        untouched = [file for file in files if basename(file) not in touched]
+        staged = self._stage_beside(name, replace(current, paths=files), untouched, rewrite)
+        return replace(staged, parent=current)
+
     def commit(self, versions: Mapping[str, Version]) -> None:
         """Make the versions current, all in one step. Other tables stay as they are."""
         with self._committing:
-            number, tables = self._last_commit()
+            number, current = self._last_commit()
             for name, version in versions.items():
-                tables[name] = {**vars(version), "schema": version.schema.jsonValue()}
+                if version.parent and version.parent.paths != current[name].paths:
+                    raise ConflictError(f"{name} in {self.root} was changed by another job")
+            entries = {
+                name: {"paths": each.paths, "schema": each.schema.jsonValue(), "notes": each.notes}
+                for name, each in {**current, **versions}.items()
+            }
             draft = self._path(f"{self.root}/_commits/draft-{uuid.uuid4().hex}")
-            final = self._path(f"{self.root}/_commits/{number + 1:012d}.json")
             stream = self._files.create(draft, False)
             try:
-                stream.write(json.dumps(tables).encode())
+                stream.write(json.dumps(entries).encode())
             finally:
                 stream.close()
+            final = self._commit_file(number + 1)
             if self._files.exists(final) or not self._files.rename(draft, final):
-                raise RuntimeError(f"another application is writing to {self.root}")
-
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return it as written."""
-        version = self.stage(name, rows)
-        self.commit({name: version})
-        return self.load(version)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without rewriting those that it has."""
-        self.write_all({}, append={name: rows})
-
-    def write_all(
-        self, tables: Mapping[str, DataFrame], append: Mapping[str, DataFrame] | None = None
-    ) -> None:
-        """Replace some tables and ``append`` to others, all or none."""
-        changes = {**tables, **(append or {})}
-        writes = [partial(self.stage, name, rows) for name, rows in changes.items()]
-        staged = dict(zip(changes, concurrently(self.spark, *writes)))
-        extended = {name: staged[name].after(self.version(name)) for name in append or {}}
-        self.commit(staged | extended)
-
-    def _last_commit(self) -> tuple[int, dict]:
-        commits = self._files.globStatus(self._path(f"{self.root}/_commits/*.json"))
-        if not commits:
-            return 0, {}
-        newest = commits[len(commits) - 1].getPath()
-        stream = self._files.open(newest)
+                raise ConflictError(f"another job is committing to {self.root}")
+
+    def commit_all(self, stagings: Mapping[str, Callable[[str], Version]]) -> None:
+        """Stage the named tables side by side, and commit all of them or none."""
+        actions = [lambda name=name: stagings[name](name) for name in stagings]
+        self.commit(dict(zip(stagings, concurrently(self.spark, *actions))))
+
+    def compact(self, name: str) -> None:
+        """Gather a table that many small changes have scattered into one folder again."""
+        current = self.versions()[name]
+        if len(current.paths) > 1:
+            gathered = self.stage(name, self.load(current))
+            self.commit({name: replace(current, paths=gathered.paths, parent=current)})
+
+    def _stage_beside(
+        self,
+        name: str,
+        current: Version,
+        reusable: list[str],
+        rewrite: Callable[[DataFrame], DataFrame],
+    ) -> Version:
+        """Keep the reusable paths and rewrite the rest. Paths outside the store are never kept."""
+        kept = [path for path in reusable if path.startswith(f"{self.root}/")]
+        rest = replace(current, paths=sorted(set(current.paths) - set(kept)))
+        written = self.stage(name, rewrite(self.load(rest)))
+        return Version(kept + written.paths, written.schema, parent=current)
+
+    def _last_commit(self) -> tuple[int, dict[str, Version]]:
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+        newest = self._newest
+        number, step = newest[0], 1
+        while step:
+            found = self._files.exists(self._commit_file(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if number > newest[0]:
+            newest = self._newest = number, self._read_commit(number)
+        return newest
+
+    def _read_commit(self, number: int) -> dict[str, Version]:
+        stream = self._files.open(self._commit_file(number))
         try:
-            return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+            entries = json.loads(stream.readAllBytes())
         finally:
             stream.close()
+        return {
+            name: Version(entry["paths"], StructType.fromJson(entry["schema"]), entry["notes"])
+            for name, entry in entries.items()
+        }
+
+    def _commit_file(self, number: int):
+        return self._path(f"{self._folder}/_commits/{number:012d}.json")
 
     @cached_property
     def _path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property
     def _files(self):
-        return self._path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._path(self._folder).getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -45,12 +45,12 @@ class Warehouse:
 def locate(spark: SparkSession, data_dir: str, table: Table) -> Version:
     """Find a table in ``data_dir``: a warehouse, or a folder that holds ``<name>.parquet``."""
     stored = Warehouse(spark, data_dir).tables.version(table.name)
-    return Version(stored.folders if stored else [f"{data_dir}/{table.name}.parquet"], table.schema)
+    return Version(stored.paths if stored else [f"{data_dir}/{table.name}.parquet"], table.schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan a table of ``data_dir`` under its declared schema."""
-    return spark.read.schema(table.schema).parquet(*locate(spark, data_dir, table).folders)
+    return spark.read.schema(table.schema).parquet(*locate(spark, data_dir, table).paths)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stormgrid.operators.layers import with_lon_lat
-from stormgrid.plans.ingest.sync import FEEDER_FEED, OUTAGE_FEED, Feed, Sync
+from stormgrid.plans.ingest.feeds import FEEDER_FEED, OUTAGE_FEED, Feed
+from stormgrid.plans.ingest.sync import Sync
 from stormgrid.sources.warehouse import Warehouse
 from stormgrid.streaming.landing import follow, read_stream
 

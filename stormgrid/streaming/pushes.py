@@ -10,29 +10,36 @@ from pyspark.sql import functions as F
 from stormgrid.functions.aggregates import count_missing, total
 from stormgrid.functions.categories import normal_status
 from stormgrid.operators.layers import with_lon_lat
-from stormgrid.operators.messages import merge_messages, premature_messages, unstorable_messages
+from stormgrid.operators.messages import UNKNOWN_FEEDER, merge_messages, rejected_messages
 from stormgrid.plans.delivery.public_layers import publish_views
-from stormgrid.plans.ingest.updates import REJECTED_UPDATES
-from stormgrid.schemas import FEEDERS, OUTAGE_UPDATES, OUTAGES, OUTAGES_PUBLIC
+from stormgrid.schemas import FEEDERS, OUTAGE_UPDATES, OUTAGES, OUTAGES_PUBLIC, REJECTED_UPDATES
 from stormgrid.sources.warehouse import Warehouse
 from stormgrid.streaming.landing import follow, keep_current, read_stream
 
-# Messages refused for their feeder. An earlier message that comes late may still let them in.
-WAITING_UPDATES = "outage_updates_waiting"
-
 
 def apply_messages(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Merge a batch into the stored outages, set aside what cannot be stored, and republish."""
+    """Merge a batch into the stored outages, set aside what cannot be stored, and republish.
+
+    Messages refused for their feeder are offered again whenever their outage is heard of, since
+    an earlier message that comes late may have let them in.
+    """
     store, feeders = warehouse.tables, warehouse.read(FEEDERS)
-    waiting = store.read(WAITING_UPDATES, or_empty=OUTAGE_UPDATES.schema).drop("reason")
-    offered = waiting.unionByName(batch)
-    merged = merge_messages(store.read(OUTAGES.name), offered, feeders)
-
-    set_aside = store.read(REJECTED_UPDATES, or_empty=OUTAGE_UPDATES.schema)
-    flawed = unstorable_messages(offered).join(set_aside, "update_id", "left_anti")
-    store.write_all(
-        {OUTAGES.name: merged, WAITING_UPDATES: premature_messages(offered, feeders, merged)},
-        append={REJECTED_UPDATES: flawed},
+    set_aside = store.read(REJECTED_UPDATES.name)
+    waiting = set_aside.filter(F.col("reason") == UNKNOWN_FEEDER).drop("reason")
+    named = batch.select("outage_id").distinct()
+    offered = batch.unionByName(waiting.join(named, "outage_id", "left_semi"))
+    rejected = rejected_messages(store.read(OUTAGES.name), offered, feeders)
+    judged = offered.select("update_id").distinct()
+
+    def judge_again(earlier: DataFrame) -> DataFrame:
+        return rejected.unionByName(earlier.join(judged, "update_id", "left_anti"))
+
+    merge = partial(merge_messages, messages=offered, feeders=feeders)
+    store.commit_all(
+        {
+            OUTAGES.name: partial(store.stage_change, keys=named, change=merge),
+            REJECTED_UPDATES.name: partial(store.stage_change, keys=judged, change=judge_again),
+        }
     )
     publish_views(warehouse)
 
@@ -50,6 +57,7 @@ def stream_pushed_public_outages(
     late or again never undoes a newer one.
     """
     warehouse = Warehouse(spark, out_dir).start_from(data_dir, FEEDERS, OUTAGES)
+    warehouse.tables.create(REJECTED_UPDATES.name, REJECTED_UPDATES.schema)
     messages = read_stream(spark, data_dir, OUTAGE_UPDATES, files_per_batch)
     follow(messages, warehouse, "pushed_outages", partial(apply_messages, warehouse), every)
     publish_views(warehouse)
