@@ -5,18 +5,25 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stormgrid.functions.geometry import Box
 from stormgrid.jobs import JOBS
+from stormgrid.operators.constraints import ConstraintError
 from stormgrid.plans.ingest.feeds import FEEDS
-from stormgrid.plans.ingest.sync import Sync
+from stormgrid.plans.ingest.sync import Sync, SyncError
+from stormgrid.plans.reports.analyst import register_views
 from stormgrid.session import build_session
 from stormgrid.sources.feature_service import FeatureService
-from stormgrid.sources.warehouse import Warehouse, read_table
+from stormgrid.sources.store import ConflictError
+from stormgrid.sources.warehouse import Warehouse
+
+_DATA_DIR = "a warehouse, or a folder of <table>.parquet"
+_SAVE = "a new folder for the returned rows; without it, the first few are shown"
 
 
 def _instant(text: str) -> datetime:
@@ -29,74 +36,93 @@ _OPTION_FORMS = {
     "str": {"type": str},
     "int": {"type": int},
     "float": {"type": float},
+    "bool": {"action": "store_true"},
     "datetime": {"type": _instant, "metavar": "ISO_TIME"},
     "Box": {"type": float, "nargs": 4, "metavar": tuple(map(str.upper, Box._fields))},
 }
 
 
-def _add_job(command: argparse.ArgumentParser, job: Callable) -> None:
-    command.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet")
-    command.add_argument("--save", help="a new folder for the returned rows; else some are shown")
-    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        default = datetime.now(timezone.utc) if name == "as_of" else parameter.default
-        form = _OPTION_FORMS[parameter.annotation.removesuffix(" | None")]
-        command.add_argument(f"--{name.replace('_', '-')}", default=default, **form)
-    command.set_defaults(run=_run_job, job=job)
-
-
-def _run_job(spark: SparkSession, job: Callable, save: str | None, **options: object) -> int:
-    result = job(spark, **options)
+def _deliver(rows: DataFrame, save: str | None) -> None:
     if save:
-        result.write.parquet(save)
+        rows.write.parquet(save)
     else:
-        result.show(truncate=40)
-    return 0
+        rows.show(truncate=40)
 
 
-def _add_sync(command: argparse.ArgumentParser) -> None:
-    command.add_argument("kind", choices=[feed.kind for feed in FEEDS])
-    command.add_argument("warehouse", help="a warehouse that network_load has filled")
-    origin = command.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--url", help="the address of a feature service's layer")
-    origin.add_argument("--pages", help="a folder that holds <kind>_pages.parquet")
-    command.add_argument("--where", default="1=1", help="the service's row filter")
-    command.add_argument("--order-by", default="OBJECTID", help="a unique field of the service")
-    command.add_argument("--connections", type=int, default=8)
-    command.set_defaults(run=_run_sync)
-
-
-def _run_sync(
-    spark: SparkSession,
-    kind: str,
-    warehouse: str,
-    url: str | None,
-    pages: str | None,
-    connections: int,
-    **request: str,
-) -> int:
+def _run_job(spark: SparkSession, job: Callable, save: str | None, **options: object) -> None:
+    _deliver(job(spark, **options), save)
+
+
+def _poll(
+    spark: SparkSession, kind: str, warehouse: str, connections: int, **request: str
+) -> None:
+    """Read a live feature service and sync it into a warehouse."""
     [feed] = [feed for feed in FEEDS if feed.kind == kind]
-    sync = Sync(Warehouse(spark, warehouse), feed)
-    if url:
-        report = sync.poll(FeatureService(url, feed.wire_format, **request), connections)
-    else:
-        report = sync.run(read_table(spark, pages, feed.pages))
-    print(f"{report.accepted} polls applied with {report.features} features; {report.failed} failed")
-    return 1 if report.failed else 0
+    service = FeatureService(wire_format=feed.wire_format, **request)
+    report = Sync(Warehouse(spark, warehouse), feed).poll(service, connections)
+    if report.failed:
+        raise SyncError(f"{kind} sync: {report}")
+
+
+def _sql(spark: SparkSession, data_dir: str, query: str, save: str | None) -> None:
+    """Run Spark SQL on the stored and the public layers."""
+    register_views(spark, data_dir)
+    _deliver(spark.sql(query), save)
+
+
+def _compact(spark: SparkSession, warehouse: str, tables: list[str]) -> None:
+    """Gather tables that many small changes have scattered over many folders."""
+    for name in tables:
+        Warehouse(spark, warehouse).tables.compact(name)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("stormgrid", description="Utility network and outage jobs.")
-    commands = parser.add_subparsers(metavar="JOB", required=True)
-    about = "Sync a live service or saved pages into a warehouse; exit with 1 if a poll fails."
-    _add_sync(commands.add_parser("sync", help=about, description=about))
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+
+    def add_command(name: str, function: Callable) -> argparse.ArgumentParser:
+        about = inspect.getdoc(function)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(run=function)
+        return command
+
+    poll = add_command("poll", _poll)
+    poll.add_argument("kind", choices=[feed.kind for feed in FEEDS])
+    poll.add_argument("url", help="the address of the service's layer")
+    poll.add_argument("warehouse", help="a warehouse that network_load has filled")
+    poll.add_argument("--where", default=FeatureService.where, help="the service's row filter")
+    poll.add_argument("--order-by", default=FeatureService.order_by, help="a unique field")
+    poll.add_argument("--connections", type=int, default=8)
+
+    sql = add_command("sql", _sql)
+    sql.add_argument("data_dir", help=_DATA_DIR)
+    sql.add_argument("query")
+    sql.add_argument("--save", help=_SAVE)
+
+    compact = add_command("compact", _compact)
+    compact.add_argument("warehouse")
+    compact.add_argument("tables", nargs="+")
+
     for name, job in JOBS.items():
-        about = inspect.getdoc(job)
-        _add_job(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
+        command = add_command(name, job)
+        command.set_defaults(run=_run_job, job=job)
+        command.add_argument("data_dir", help=_DATA_DIR)
+        command.add_argument("--save", help=_SAVE)
+        for option, parameter in list(inspect.signature(job).parameters.items())[2:]:
+            default = datetime.now(timezone.utc) if option == "as_of" else parameter.default
+            form = _OPTION_FORMS[parameter.annotation.removesuffix(" | None")]
+            command.add_argument(f"--{option.replace('_', '-')}", default=default, **form)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status: 1 if the data was refused, else 0."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stormgrid").setLevel(logging.INFO)
-    return options.pop("run")(build_session(), **options)
+    try:
+        options.pop("run")(build_session(), **options)
+    except (ConflictError, ConstraintError, SyncError) as refusal:
+        print(refusal, file=sys.stderr)
+        return 1
+    return 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -9,6 +11,9 @@ from pyspark.sql import functions as F
 
 from stormgrid.schemas import DEGREES
 
+# The number of segments in a section of a line, and in a section of such a section.
+_SECTION_SIZES = (128, 8)
+
 
 class Box(NamedTuple):
     """A rectangle whose sides are numbers or columns."""
@@ -91,38 +96,48 @@ def segments(line: Column) -> Column:
     return F.arrays_zip(F.slice(line, 1, count).alias("a"), F.slice(line, 2, count).alias("b"))
 
 
-def distance_to_segment(at: Column, segment: Column) -> Column:
-    """The distance to the nearest point of the segment, which may have no length."""
-    a, b = segment["a"], segment["b"]
-    dx, dy = b["x"] - a["x"], b["y"] - a["y"]
-    px, py = at["x"] - a["x"], at["y"] - a["y"]
-    share = clamp(F.try_divide(px * dx + py * dy, dx * dx + dy * dy), 0.0, 1.0)
-    return F.hypot(px - share * dx, py - share * dy)
+def sections(line: Column, sizes: Sequence[int] = _SECTION_SIZES) -> Column:
+    """The line as nested runs of segments, each with its box, for ``distance_to_line``."""
+
+    def step(segment: Column) -> Column:
+        a, b = segment["a"], segment["b"]
+        offsets = [(b[axis] - a[axis]).alias(f"d{axis}") for axis in "xy"]
+        return F.struct(a["x"].alias("x"), a["y"].alias("y"), *offsets)
+
+    def section(run: Column) -> Column:
+        parts = sections(run, sizes[1:]).alias("parts")
+        return F.struct(*line_box(run).columns(), run[0].alias("start"), parts)
+
+    if not sizes:
+        return F.transform(segments(line), step)
+    starts = F.sequence(F.lit(1), F.size(line) - 1, F.lit(sizes[0]))
+    return F.transform(F.transform(starts, lambda at: F.slice(line, at, sizes[0] + 1)), section)
 
 
-def sections(line: Column, size: int = 8) -> Column:
-    """The line in runs of ``size`` segments, each with its box, so that searches can skip runs."""
-    starts = F.sequence(F.lit(1), F.size(line) - 1, F.lit(size))
-    runs = F.transform(starts, lambda start: F.slice(line, start, size + 1))
-    return F.transform(runs, lambda run: F.struct(*line_box(run).columns(), run.alias("line")))
+def distance_to_line(at: Column, line_sections: Column, near_enough: float = 0.0) -> Column:
+    """The least distance from a point to a line, or else any that is at most ``near_enough``.
 
+    A section is skipped if its box is no nearer than a point of the line that was already seen.
+    """
 
-def is_near_line(at: Column, line_sections: Column, limit: float) -> Column:
-    """Whether a point is within ``limit`` of a line. It stops at the first segment that is."""
-    x, y, margin = at["x"], at["y"], limit * 1.001
-    around = Box(x - margin, y - margin, x + margin, y + margin)
+    def to_step(step: Column) -> Column:
+        dx, dy, px, py = step["dx"], step["dy"], at["x"] - step["x"], at["y"] - step["y"]
+        share = clamp(F.try_divide(px * dx + py * dy, dx * dx + dy * dy), 0.0, 1.0)
+        return F.hypot(px - share * dx, py - share * dy)
 
-    def is_near(section: Column) -> Column:
-        box = Box(*[section[side] for side in Box._fields])
-        close = F.exists(segments(section["line"]), lambda s: distance_to_segment(at, s) <= limit)
-        return box.meets(around) & close
+    def search(parts: Column, best: Column, depth: int) -> Column:
+        if depth == 0:
+            return F.least(best, F.array_min(F.transform(parts, to_step)))
 
-    return F.exists(line_sections, is_near)
+        def visit(best: Column, part: Column) -> Column:
+            to_box = distance_to_box(at, Box(*[part[side] for side in Box._fields]))
+            promising = (best > near_enough) & (to_box < best)
+            return F.when(promising, search(part["parts"], best, depth - 1)).otherwise(best)
 
+        to_starts = F.transform(parts["start"], lambda start: distance(at, start))
+        return F.aggregate(parts, F.least(best, F.array_min(to_starts)), visit)
 
-def distance_to_line(at: Column, line_sections: Column) -> Column:
-    every = F.flatten(F.transform(line_sections["line"], segments))
-    return F.array_min(F.transform(every, lambda segment: distance_to_segment(at, segment)))
+    return search(line_sections, F.lit(math.inf), len(_SECTION_SIZES))
 
 
 def line_length(line: Column) -> Column:

@@ -12,6 +12,7 @@ JOBS = {
     job.__name__: job
     for job in (
         load.network_load,
+        load.rejected_network_rows,
         sync.outage_sync,
         sync.feeder_sync,
         sync.sync_run_log,
@@ -50,6 +51,7 @@ JOBS = {
         map_windows.features_in_window,
         map_windows.window_request_counts,
         traffic.tile_cache_hit_rate,
+        traffic.tile_transfer_volume,
         traffic.distinct_map_viewers,
         traffic.hot_tiles,
         analyst.cause_summary,
@@ -77,6 +79,7 @@ JOBS = {
         exposure.public_boundary_audit,
         exposure.served_layer_typing,
         exposure.exposed_accounts,
+        exposure.private_layer_requests,
         exposure.grid_privacy_audit,
         assets.layers_to_web_mercator,
         assets.service_drop_lines,

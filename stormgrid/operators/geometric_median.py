@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stormgrid.functions.geometry import clamp, distance, point
-from stormgrid.operators.joins import join_summary, union_all
+from stormgrid.operators.joins import spread_join, union_all
 from stormgrid.schemas import DOUBLE, POINT
 from stormgrid.session import materialize
 
@@ -80,7 +80,7 @@ def _attempt(
 
     facts = [key, "points", "total", "extent"]
     cells = (
-        join_summary(points, groups, [key])
+        spread_join(points, groups, [key])
         .groupBy(*facts, cell.alias("cell"))
         .agg(F.struct(_centroid().alias("at"), F.sum("weight").alias("weight")).alias("summed"))
     )
@@ -88,7 +88,8 @@ def _attempt(
     solved = cells.groupBy(*facts).agg(solve(F.sort_array(F.collect_list("summed"))).alias("best"))
     sites = materialize(solved.select(*facts, "best.*"))
     cost = F.sum(distance(at, site) * F.col("weight")) / F.sum("weight")
-    return materialize(points.join(sites, key).groupBy(*sites.columns).agg(cost.alias("cost")))
+    measured = spread_join(points, sites, [key]).groupBy(*sites.columns).agg(cost.alias("cost"))
+    return materialize(measured)
 
 
 def _solve(groups: pa.Array) -> pa.Array:

@@ -14,18 +14,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a summary grouped by ``keys``, so that a hot key is split over many tasks.
+    """Join on ``keys`` in such a way that the rows of a hot key are split over many tasks.
 
-    Adaptive execution splits an oversized join partition only if both sides come straight from
-    a shuffle. A summary is partitioned by its keys already and would get none, which leaves all
-    rows of a hot key in one task. One more join column, derived from the keys, restores it.
+    Adaptive execution splits an oversized join partition only if no neighbouring step relies on
+    the join's partitioning. An aggregate by the same keys, before or after, does, and all rows of
+    a hot key stay in one task. One more join column, derived from the keys, breaks that tie.
     """
     route = F.hash(*keys)
     routed = rows.withColumn("_route", route)
-    return routed.join(summary.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
+    return routed.join(lookup.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
 
 
 def flag_known(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormgrid.operators.joins import join_summary
+from stormgrid.operators.joins import spread_join
 
 _CATEGORY_FEATURES = 512
 _WORD_FEATURES = 2**16
@@ -62,7 +62,7 @@ def regress(
     corrections = model.transform(examples).groupBy(group).agg(missed.alias("_correction"))
     corrected = F.col("prediction") + F.coalesce("_correction", F.lit(0.0))
     predicted = model.transform(with_features(wanted)).select(*wanted.columns, "prediction")
-    return join_summary(predicted, corrections, [group], "left").select(
+    return spread_join(predicted, corrections, [group], "left").select(
         *wanted.columns, F.round(corrected, _DECIMALS).alias("prediction")
     )
 

@@ -84,40 +84,44 @@ def map_feeder_fields(features: DataFrame, keep_zero: bool = False) -> DataFrame
 
 def _map_fields(located: DataFrame, fields: Sequence[Field], keep_zero: bool) -> DataFrame:
     """Read the fields. One that is sent but unreadable is a fault, never a silent null."""
-    last_names = [field.names[-1] for field in fields if not field.filled_only]
-    usable = F.map_filter(
-        F.transform_values("properties", lambda _, value: json_values.unpack(value)),
-        lambda name, value: json_values.is_filled(value, keep_zero) | name.isin(last_names),
-    )
+    # Column names ignore case, so the unpacked properties are numbered instead.
+    names = [name for field in fields for name in field.names]
+    slots = {name: f"_{number}" for number, name in enumerate(names)}
     properties = F.col("properties")
-    found = {field.name: F.coalesce(*[properties[name] for name in field.names]) for field in fields}
-    values = {field: field.read(F.col(field.name)) for field in fields}
-
-    faults = [
-        F.when(F.coalesce(values[fields[0]], F.lit("")) == "", "no_id"),
-        *[
-            F.when(values[field].isNull() & F.isnotnull(f"{field.name}.text"), fault)
-            for fault, read in _UNREADABLE.items()
-            for field in fields
-            if field.read is read
-        ],
-        F.when(F.isnull("geom"), "bad_geometry"),
-    ]
-    # Unlike a chain of conditions, the array keeps Spark from fusing this step with the one before
-    # into a method too long for the JVM to compile, which would run several times slower.
-    first_fault = F.get(F.array_compact(F.array(*faults)), 0)
-    return (
-        located.withColumn("properties", usable)
-        .withColumns(found)
-        .select(
-            *[name for name in located.columns if name not in ("properties", "geometry", "geom")],
-            *[value.alias(field.name) for field, value in values.items()],
-            "geom",
-            first_fault.alias("fault"),
-        )
+    unpacked = {slot: json_values.unpack(properties[name]) for name, slot in slots.items()}
+
+    def sent(field: Field) -> Column:
+        values = [F.col(slots[name]) for name in field.names]
+        tested = values if field.filled_only else values[:-1]
+        filled = [F.when(json_values.is_filled(value, keep_zero), value) for value in tested]
+        return F.coalesce(*filled, *values[len(tested) :])
+
+    fault = F.when(F.coalesce(fields[0].name, F.lit("")) == "", "no_id")
+    for name, read in _UNREADABLE.items():
+        for field in (field for field in fields if field.read is read):
+            fault = fault.when(F.isnull(field.name) & F.isnotnull(f"_{field.name}.text"), name)
+
+    rows = _with_columns_apart(located, unpacked)
+    rows = rows.withColumns({f"_{field.name}": sent(field) for field in fields})
+    values = {field.name: field.read(F.col(f"_{field.name}")) for field in fields}
+    return _with_columns_apart(rows, values).select(
+        *[name for name in located.columns if name not in ("properties", "geometry", "geom")],
+        *values,
+        "geom",
+        fault.when(F.isnull("geom"), "bad_geometry").alias("fault"),
     )
 
 
+def _with_columns_apart(features: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns in a step that Spark compiles on its own, as it does any step with a lambda.
+
+    Fused with their neighbours, the steps of the mapping make a method too long for the JVM's
+    compiler, which then runs at less than half the speed.
+    """
+    same_pos = F.transform(F.array("pos"), lambda pos: pos)[0]
+    return features.withColumns({**columns, "pos": same_pos})
+
+
 def feed_drift(features: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Per ``source``, the property names and JSON types sent, against those that are looked up.
 

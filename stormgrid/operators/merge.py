@@ -62,17 +62,18 @@ def upsert(
     rule: MergeRule,
     position: Column,
     ledger: str | None = None,
-    may_insert: Column | bool = True,
+    insertable: DataFrame | None = None,
 ) -> DataFrame:
     """Apply the feed as if row by row in order of ``position``, with one aggregate and one join.
 
-    A row for which ``may_insert`` is false only counts if its key is in the table by then.
+    If only some feed rows may insert a key, ``insertable`` holds them, or at least the first of
+    each key. The others only count if their key is in the table by then.
 
     If ``ledger`` names a column, it records the positions that each row's values came from. As
     long as it stays in the table, parts of a feed can be merged in any order and any number of
     times with the same result.
     """
-    edits = _decisive_rows(feed.withColumn("_at", position), rule, F.lit(may_insert))
+    edits = _decisive_rows(feed, rule, position, insertable)
     joined = stored.withColumn("_stored", F.lit(True)).join(edits, rule.key, "full")
     is_new, groups = F.isnull("_stored"), _column_groups(rule)
     offered = {group: F.col(f"_edits.{group}._at") for group in groups}
@@ -113,25 +114,34 @@ def _column_groups(rule: MergeRule) -> dict[str, tuple[str, ...]]:
     return {_FIRST: rule.set_once, "last": rule.last_wins, **known}
 
 
-def _decisive_rows(feed: DataFrame, rule: MergeRule, may_insert: Column) -> DataFrame:
+def _decisive_rows(
+    feed: DataFrame, rule: MergeRule, position: Column, insertable: DataFrame | None
+) -> DataFrame:
     """Per key, the row that decides each group. A hot key shrinks to them before the shuffle."""
-    at = F.col("_at")
-    edits = [
-        F.min_by(F.struct(at, *rule.set_once), F.when(may_insert, at)).alias(_FIRST),
-        F.max_by(F.struct(at, *rule.last_wins), at).alias("last"),
-        *[
-            F.max_by(F.struct(at, name), F.when(F.col(name).isNotNull(), at)).alias(name)
-            for name in rule.last_known
-        ],
+    at = position.alias("_at")
+    first = F.min_by(F.struct(at, *rule.set_once), position).alias(_FIRST)
+    lasts = [F.max_by(F.struct(at, *rule.last_wins), position).alias("last")] + [
+        F.max_by(F.struct(at, name), F.when(F.isnotnull(name), position)).alias(name)
+        for name in rule.last_known
     ]
-    return feed.groupBy(rule.key).agg(F.struct(*edits).alias("_edits"))
+    if insertable is None:
+        edits = feed.groupBy(rule.key).agg(first, *lasts)
+    else:
+        firsts = insertable.groupBy(rule.key).agg(first)
+        edits = feed.groupBy(rule.key).agg(*lasts).join(firsts, rule.key, "left")
+    return edits.select(rule.key, F.struct(*_column_groups(rule)).alias("_edits"))
+
+
+def first_rows(rows: DataFrame, keys: list[str], position: Column) -> DataFrame:
+    """The row at the least ``position`` of each key."""
+    values = F.struct(*[name for name in rows.columns if name not in keys])
+    return rows.groupBy(keys).agg(F.min_by(values, position).alias("row")).select(*keys, "row.*")
 
 
 def insert_if_absent(stored: DataFrame, rows: DataFrame, key: str, position: Column) -> DataFrame:
     """Add the first row of each new key, flagged as ``inserted``. Stored rows always win."""
-    values = [name for name in stored.columns if name in rows.columns and name != key]
-    firsts = rows.groupBy(key).agg(F.min_by(F.struct(*values), position).alias("row"))
-    new = firsts.join(stored.select(key), key, "left_anti").select(key, "row.*")
+    absent = first_rows(rows, [key], position).join(stored, key, "left_anti")
+    new = absent.select([name for name in stored.columns if name in rows.columns])
     return union_all(
         [stored.withColumn("inserted", F.lit(False)), new.withColumn("inserted", F.lit(True))]
     )

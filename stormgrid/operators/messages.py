@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions.categories import normal_status
 from stormgrid.functions.times import whole_seconds_between
-from stormgrid.operators.joins import flag_known, join_summary
+from stormgrid.operators.joins import flag_known, spread_join
 from stormgrid.operators.layers import make_points
-from stormgrid.operators.merge import OUTAGE_RULE, MergeRule, inserted_at, upsert
+from stormgrid.operators.merge import OUTAGE_RULE, MergeRule, first_rows, inserted_at, upsert
 from stormgrid.operators.sequences import (
     Sequences,
     following,
@@ -17,44 +17,59 @@ from stormgrid.operators.sequences import (
     previous,
     running_total,
 )
+from stormgrid.session import scratch_table
 
 # The column in which a merged table records the messages that its values came from.
 MESSAGE_LEDGER = "_messages"
 UNKNOWN_FEEDER = "unknown_feeder"
 
 _BEFORE_ALL_MESSAGES = -(2**63)
+_CLAIM = ["outage_id", "feeder_id"]
 
 
-def _with_reason(messages: DataFrame, feeders: DataFrame) -> DataFrame:
-    """Add the ``reason`` why a message could not insert a new outage, or null if it could."""
-    reason = (
-        F.when(F.isnull("outage_id"), "no_id")
-        .when(F.isnull("lon") | F.isnull("lat"), "no_position")
-        .when(F.isnotnull("feeder_id") & ~F.col("_known"), UNKNOWN_FEEDER)
-    )
-    checked = flag_known(messages, feeders, "feeder_id", "_known")
-    return checked.select(*messages.columns, reason.alias("reason"))
-
-
-def outage_rows(messages: DataFrame, feeders: DataFrame) -> DataFrame:
-    """The storable messages as rows of the outage table, with ``may_insert`` beside them."""
-    may_insert = F.isnull("reason")
-    storable = _with_reason(messages, feeders).filter(may_insert | (F.col("reason") == UNKNOWN_FEEDER))
-    return make_points(storable).withColumns(
-        {
-            "status": normal_status(F.col("status")),
-            "started_at": F.coalesce("started_at", "received_at"),
-            "may_insert": may_insert,
-        }
+def _flaw() -> Column:
+    """Why a message can never be stored, or null."""
+    no_position = F.isnull("lon") | F.isnull("lat")
+    return F.when(F.isnull("outage_id"), "no_id").when(no_position, "no_position")
+
+
+def _outage_rows(messages: DataFrame) -> DataFrame:
+    """The storable messages as rows of the outage table."""
+    defaults = {
+        "status": normal_status(F.col("status")),
+        "started_at": F.coalesce("started_at", "received_at"),
+    }
+    return make_points(messages.filter(_flaw().isNull())).withColumns(defaults)
+
+
+def _check_feeder(claims: DataFrame, feeders: DataFrame) -> DataFrame:
+    """Add ``may_insert``: a new outage must name a known feeder or none."""
+    flagged = flag_known(claims, feeders, "feeder_id", "may_insert")
+    return flagged.withColumn("may_insert", F.expr("may_insert or feeder_id is null"))
+
+
+def _first_claims(rows: DataFrame, feeders: DataFrame) -> DataFrame:
+    """When each outage first named each feeder. Only these few values go to meet the feeders."""
+    claims = rows.groupBy(_CLAIM).agg(
+        F.min("update_id").alias("update_id"),
+        F.min_by("started_at", "update_id").alias("started_at"),
     )
+    return _check_feeder(claims, feeders)
+
+
+def insertable_rows(messages: DataFrame, feeders: DataFrame) -> DataFrame:
+    """As rows of the outage table, the messages that may be the first to insert their outage."""
+    firsts = first_rows(_outage_rows(messages), _CLAIM, F.col("update_id"))
+    return _check_feeder(firsts, feeders).filter("may_insert")
 
 
 def merge_messages(
     outages: DataFrame, messages: DataFrame, feeders: DataFrame, rule: MergeRule = OUTAGE_RULE
 ) -> DataFrame:
     """The outages after the messages. Copies of a message need no removing; they change nothing."""
-    rows = outage_rows(messages, feeders)
-    return upsert(outages, rows, rule, F.col("update_id"), MESSAGE_LEDGER, F.col("may_insert"))
+    rows = _outage_rows(messages)
+    insertable = _first_claims(rows, feeders).filter("may_insert")
+    return upsert(outages, rows, rule, F.col("update_id"), MESSAGE_LEDGER, insertable)
 
 
 def rejected_messages(outages: DataFrame, messages: DataFrame, feeders: DataFrame) -> DataFrame:
@@ -63,21 +78,25 @@ def rejected_messages(outages: DataFrame, messages: DataFrame, feeders: DataFram
     Once an outage is in the table its feeder never changes, so an unknown one does no harm from
     then on.
     """
-    judged = _with_reason(messages, feeders)
+    claims = _first_claims(_outage_rows(messages), feeders)
     stored_since = F.coalesce(inserted_at(outages, MESSAGE_LEDGER), F.lit(_BEFORE_ALL_MESSAGES))
     entries = (
-        judged.filter("reason is null")
+        claims.filter("may_insert")
         .select("outage_id", "update_id")
         .union(outages.select("outage_id", stored_since))
         .groupBy("outage_id")
-        .agg(F.min("update_id").alias("_since"))
+        .agg(F.min("update_id").alias("since"))
     )
-    doubtful = judged.filter("reason is not null").dropDuplicates(["update_id"])
-    harmless = (F.col("reason") == UNKNOWN_FEEDER) & (F.col("_since") <= F.col("update_id"))
+    too_early = "since is null or update_id < since"
+    doubtful = spread_join(claims.filter("not may_insert"), entries, ["outage_id"], "left")
+    refused = scratch_table(doubtful.filter(too_early).select(*_CLAIM, "since"))
+
+    judged = messages.withColumn("reason", _flaw())
+    premature = judged.filter("reason is null").join(refused, _CLAIM).filter(too_early)
     return (
-        join_summary(doubtful, entries, ["outage_id"], "left")
-        .filter(~harmless.eqNullSafe(True))
-        .select(judged.columns)
+        judged.filter("reason is not null")
+        .union(premature.select(*messages.columns, F.lit(UNKNOWN_FEEDER)))
+        .dropDuplicates(["update_id"])
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormgrid.functions.geometry import Box, distance, distance_to_box
-from stormgrid.operators.joins import join_summary, union_all
+from stormgrid.operators.joins import spread_join, union_all
 from stormgrid.session import materialize
 
 SITES_PER_CELL = 256
@@ -51,9 +51,9 @@ def nearest_within(
             candidates.append(_meet(searches, sites))
             break
         crowded = materialize(crowded.select(*_CELL))
-        candidates.append(_meet(searches, sites.join(crowded, _CELL, "left_anti")))
+        candidates.append(_meet(searches, spread_join(sites, crowded, _CELL, "left_anti")))
         size /= _DIVISIONS
-        searches, sites = _divide(searches, sites.join(crowded, _CELL, "left_semi"), size)
+        searches, sites = _divide(searches, spread_join(sites, crowded, _CELL, "left_semi"), size)
 
     best = union_all(candidates).groupBy("seeker").agg(F.min("candidate").alias("best"))
     return best.select("seeker.*", "best.site", "best.distance")
@@ -92,7 +92,7 @@ def _divide(searches: DataFrame, sites: DataFrame, size: float) -> tuple[DataFra
     seen = F.min(distance(F.col("geom"), F.col("_example"))).over(Window.partitionBy("seeker"))
     closest_possible = distance_to_box(F.col("geom"), Box(*map(F.col, Box._fields)))
     narrowed = (
-        join_summary(searches, parts, _CELL)
+        spread_join(searches, parts, _CELL)
         .withColumn("_reach", F.least("_reach", seen))
         .filter(closest_possible <= F.col("_reach"))
     )

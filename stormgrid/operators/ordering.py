@@ -21,7 +21,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """
     placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     block = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(block).count().collect())
+    is_divided = placed.rdd.getNumPartitions() > 1
+    sizes = dict(placed.groupBy(block).count().collect()) if is_divided else {}
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     first = F.from_json(F.lit(str(list(firsts))), "array<long>")[block]
     return placed.withColumn(name, first + F.col(name) % (1 << _PLACE_BITS))

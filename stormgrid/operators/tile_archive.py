@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stormgrid.functions.geometry import point
 from stormgrid.functions.times import iso_text
 from stormgrid.functions.vector_tile import TileEncoder
-from stormgrid.operators.joins import join_summary
+from stormgrid.operators.joins import spread_join
 from stormgrid.operators.tiling import EXTENT, TILE, tile_lines, tile_points
 from stormgrid.schemas import INSTANT, Table
 from stormgrid.session import materialize
@@ -16,18 +16,16 @@ from stormgrid.session import materialize
 FEATURES_PER_PART = 100_000
 
 
-def encode_tiles(
-    layer: DataFrame, table: Table, features_per_part: int = FEATURES_PER_PART
-) -> DataFrame:
+def encode_tiles(layer: DataFrame, table: Table, buffer: int = 0) -> DataFrame:
     """A public layer as vector tiles: the tile, ``part``, ``parts``, ``features`` and ``data``.
 
-    Nearly every tile is one row. A tile with more than ``features_per_part`` features keeps them
+    Nearly every tile is one row. A tile with more than ``FEATURES_PER_PART`` features keeps them
     all, but is encoded by several tasks into ``parts`` rows; its bytes are their ``data`` end to
     end, in the order of ``part``.
     """
     encoder = TileEncoder(table.name, table.attributes, table.geometry_type, EXTENT)
-    features = materialize(_tile_features(layer, table))
-    bodies_needed = F.ceil(F.count("*") / features_per_part).cast("int")
+    features = materialize(_tile_features(layer, table, buffer))
+    bodies_needed = F.ceil(F.count("*") / FEATURES_PER_PART).cast("int")
     crowded = features.groupBy(*TILE).agg(bodies_needed.alias("bodies")).filter("bodies > 1")
 
     def whole_tiles(rows: DataFrame) -> DataFrame:
@@ -41,13 +39,20 @@ def encode_tiles(
     return whole_tiles(features.join(crowded, TILE, "left_anti")).unionByName(split)
 
 
-def _tile_features(layer: DataFrame, table: Table) -> DataFrame:
+def read_tile(archive: DataFrame, layer: str, zoom: int, x: int, y: int) -> bytes:
+    """The bytes to serve for one tile of an archive. No bytes are a valid, empty tile."""
+    for name, value in zip(["layer", *TILE], (layer, zoom, x, y)):
+        archive = archive.filter(F.col(name) == value)
+    return b"".join(data for _, data in sorted(archive.select("part", "data").collect()))
+
+
+def _tile_features(layer: DataFrame, table: Table, buffer: int) -> DataFrame:
     """Each feature of each tile, with its properties as texts and its shape in whole units."""
     if table.geometry_type == "Point":
-        tiled = tile_points(layer)
+        tiled = tile_points(layer, buffer=buffer)
         parts = F.array(F.array(point(F.col("px"), F.col("py"))))
     else:
-        tiled = tile_lines(layer, table.key)
+        tiled = tile_lines(layer, table.key, buffer=buffer)
         parts = F.transform(F.transform("pieces", _in_whole_units), _drawable)
     values = [
         iso_text(name) if table.columns[name] == INSTANT else F.col(name)
@@ -92,7 +97,7 @@ def _split_tiles(features: DataFrame, encoder: TileEncoder) -> DataFrame:
         .agg(F.count_distinct("value").alias("values"))
         .select(*TILE, "part", F.coalesce(F.sum("values").over(earlier), F.lit(0)).alias("values_before"))
     )
-    bodies = materialize(_encode_bodies(join_summary(spread, numbering, [*TILE, "part"]), encoder))
+    bodies = materialize(_encode_bodies(spread_join(spread, numbering, [*TILE, "part"]), encoder))
     headers = bodies.groupBy(*TILE, "parts").agg(
         F.lit(0).alias("part"),
         F.lit(0).alias("features"),

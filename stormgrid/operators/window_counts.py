@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormgrid.functions.geometry import Box
-from stormgrid.operators.joins import join_summary
-from stormgrid.session import materialize
+from stormgrid.operators.joins import spread_join
+from stormgrid.session import materialize, task_count
 
-CORNERS_PER_TASK = 500_000
+# Fewer corners are not worth a task of their own, and more would strain its memory.
+CORNERS_PER_TASK = (100_000, 4_000_000)
 
 # Questions run upwards on one axis and downwards on the other, so no corner is south-west of a
 # corner of another question, and all questions are answered in one go.
@@ -30,9 +31,7 @@ _WEST_TO_EAST = ("question", "x", "x_tie")
 _SOUTH_TO_NORTH = ("question_down", "y", "y_tie")
 
 
-def count_in_windows(
-    boxes: DataFrame, windows: DataFrame, corners_per_task: int = CORNERS_PER_TASK
-) -> DataFrame:
+def count_in_windows(boxes: DataFrame, windows: DataFrame) -> DataFrame:
     """Per ``window_id``, how many ``boxes`` of its ``group`` meet it, borders included.
 
     Both inputs have a whole-number ``group`` and the four sides of a valid box.
@@ -46,7 +45,9 @@ def count_in_windows(
             _corners(windows, F.col("window_id"), F.lit(0), of_window=True)
         )
     )
-    tasks = max(1, math.ceil(corners.count() / corners_per_task))
+    count = corners.count()
+    useful, needed = (math.ceil(count / share) for share in CORNERS_PER_TASK)
+    tasks = max(1, needed, min(useful, task_count(boxes.sparkSession)))
     counted = _sweep(corners, tasks, _WEST_TO_EAST, _SOUTH_TO_NORTH, "column")
     if tasks > 1:
         counted = _sweep(materialize(counted), tasks, _SOUTH_TO_NORTH, ["column"], "row")
@@ -105,7 +106,7 @@ def _add_whole_cells(corners: DataFrame, tasks: int) -> DataFrame:
         .withColumn("cells", F.coalesce(F.sum("south").over(west), F.lit(0)))
         .filter(F.col("south").isNull())
     )
-    joined = join_summary(corners.filter(F.col("x_tie") != 0), totals, ["column", "row"])
+    joined = spread_join(corners.filter(F.col("x_tie") != 0), totals, ["column", "row"])
     return joined.withColumn("south_west", F.col("south_west") + F.col("cells"))
 
 

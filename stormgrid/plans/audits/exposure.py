@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.operators import boundary
 from stormgrid.operators.redaction import filter_active, grid_node
-from stormgrid.schemas import OUTAGES, SERVED_FEATURES, SERVICE_POINTS
+from stormgrid.schemas import MAP_REQUESTS, OUTAGES, PUBLIC_LAYERS, SERVED_FEATURES, SERVICE_POINTS
 from stormgrid.sources.warehouse import read_table, read_tables
 
 
@@ -26,6 +26,23 @@ def exposed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return boundary.exposed_accounts(*read_tables(spark, data_dir, SERVED_FEATURES, SERVICE_POINTS))
 
 
+def private_layer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which layers other than the public two were asked for, by how many viewers and when."""
+    return (
+        read_table(spark, data_dir, MAP_REQUESTS)
+        .filter(~F.col("layer").isin([layer.name for layer in PUBLIC_LAYERS]))
+        .select("request_id", "requested_at", "viewer_id", "layer")
+        .distinct()
+        .groupBy("layer")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_distinct("viewer_id").alias("viewers"),
+            F.min("requested_at").alias("first_asked"),
+            F.max("requested_at").alias("last_asked"),
+        )
+    )
+
+
 def grid_privacy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the premises behind each grid node on the public map; a lone one is identifiable."""
     outages, points = read_tables(spark, data_dir, OUTAGES, SERVICE_POINTS)

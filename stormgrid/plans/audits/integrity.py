@@ -11,7 +11,8 @@ from stormgrid.operators import constraints, health
 from stormgrid.operators.joins import union_all
 from stormgrid.operators.layers import make_points
 from stormgrid.plans import SNAPSHOT_TIME
-from stormgrid.schemas import OUTAGE_UPDATES, OUTAGES, STORED_LAYERS, SYNC_LOG, Table
+from stormgrid.plans.ingest.sync import read_sync_log
+from stormgrid.schemas import OUTAGE_UPDATES, OUTAGES, STORED_LAYERS, Table
 from stormgrid.sources.warehouse import read_table, read_tables
 
 
@@ -47,9 +48,9 @@ def outage_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_health(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Alert on each source whose latest sync failed or whose last success is too old."""
-    return health.sync_health(read_table(spark, data_dir, SYNC_LOG), as_of)
+    return health.sync_health(read_sync_log(spark, data_dir), as_of)
 
 
 def sync_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each source's consecutive failed runs into incidents, and show when it recovered."""
-    return health.failure_streaks(read_table(spark, data_dir, SYNC_LOG))
+    return health.failure_streaks(read_sync_log(spark, data_dir))

@@ -50,18 +50,25 @@ def feeder_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _write_tiles(Warehouse(spark, out_dir), "feeder_tiles", tiles)
 
 
-def vector_tile_archive(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Write both public layers as binary vector tiles that a cache can hand out as they are."""
-    warehouse = Warehouse(spark, out_dir)
+def vector_tiles(spark: SparkSession, data_dir: str, buffer: int = 0) -> DataFrame:
+    """Both public layers as binary vector tiles. Nothing is published."""
 
     def encoded(layer: Table) -> DataFrame:
-        tiles = encode_tiles(public_view(spark, data_dir, layer), layer)
+        tiles = encode_tiles(public_view(spark, data_dir, layer), layer, buffer)
         return tiles.select(F.lit(layer.name).alias("layer"), "*")
 
-    layers = concurrently(spark, *[partial(encoded, layer) for layer in PUBLIC_LAYERS])
-    return _write_tiles(warehouse, "vector_tiles", union_all(layers))
+    return union_all(concurrently(spark, *[partial(encoded, layer) for layer in PUBLIC_LAYERS]))
+
+
+def vector_tile_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buffer: int = 0
+) -> DataFrame:
+    """Write both public layers as binary vector tiles that a cache can hand out as they are.
+
+    With a ``buffer``, each tile also holds what lies within that many of its 4096 units around it.
+    """
+    tiles = vector_tiles(spark, data_dir, buffer)
+    return _write_tiles(Warehouse(spark, out_dir), "vector_tiles", tiles)
 
 
 def tile_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgrid.functions.aggregates import count_missing, totals
+from stormgrid.functions.aggregates import count_missing, total, totals
 from stormgrid.functions.projection import tiles_per_side
 from stormgrid.functions.times import DAY, HOUR, MINUTE, period_start
 from stormgrid.operators.joins import union_all
 from stormgrid.operators.tiling import TILE, ZOOMS
+from stormgrid.plans.delivery.tiles import vector_tiles
 from stormgrid.schemas import MAP_REQUESTS, PUBLIC_LAYERS
 from stormgrid.sources.warehouse import read_table
 
@@ -46,6 +47,32 @@ def tile_cache_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tile_transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per layer and day, the bytes that viewers fetch and those that get past the cache.
+
+    Delivery is billed by these two figures. Tiles count at their present size, empty ones at 0.
+    """
+    demand = (
+        _tile_requests(spark, data_dir)
+        .groupBy("layer", *TILE, period_start("requested_at", DAY).alias("day_start"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_distinct(period_start("requested_at", REFRESH_INTERVAL)).alias("misses"),
+        )
+    )
+    size = F.sum(F.length("data")).alias("bytes")
+    sizes = vector_tiles(spark, data_dir).groupBy("layer", *TILE).agg(size)
+    return (
+        demand.join(sizes, ["layer", *TILE], "left")
+        .groupBy("layer", "day_start")
+        .agg(
+            *totals("requests", "misses"),
+            total(F.col("requests") * F.col("bytes")).alias("bytes_served"),
+            total(F.col("misses") * F.col("bytes")).alias("bytes_from_origin"),
+        )
+    )
+
+
 def hot_tiles(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
     """The tiles that draw at least one in ``one_in`` of all tile requests, with exact counts."""
     counts = _tile_requests(spark, data_dir).groupBy("layer", *TILE).agg(F.count("*").alias("requests"))

@@ -29,7 +29,7 @@ from stormgrid.operators.pages import (
 from stormgrid.operators.wire_geometry import with_esri_geometry, with_geojson_geometry
 from stormgrid.plans import SNAPSHOT_TIME
 from stormgrid.schemas import FEEDER_PAGES, FEEDERS, OUTAGE_PAGES, OUTAGES, Table
-from stormgrid.session import scratch_table
+from stormgrid.session import on_all_cores, scratch_table
 from stormgrid.sources.warehouse import read_table
 
 
@@ -47,7 +47,7 @@ class Feed:
 
     def entries(self, pages: DataFrame) -> DataFrame:
         """The raw features of every page, once, and a row for each page that has none."""
-        return page_entries(distinct_pages(pages), self.wire_format)
+        return page_entries(on_all_cores(distinct_pages(pages)), self.wire_format)
 
     def mapped_entries(self, pages: DataFrame, keep_zero: bool = False) -> DataFrame:
         return self.map_fields(self.entries(pages), keep_zero)

@@ -27,9 +27,7 @@ def network_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     warehouse = Warehouse(spark, out_dir)
     given = {table: read_table(spark, data_dir, table) for table in STORED_LAYERS}
-    judged = {}
-    for table, rows in given.items():
-        judged[table] = _with_reason(rows, table, judged)
+    judged = _with_reasons(given)
     # A layer's reasons need only the ids of its ancestors, so all layers can be written at once.
     writes = [partial(_stage, warehouse.tables, table, rows) for table, rows in judged.items()]
     checks = [partial(require_valid, rows, table) for table, rows in given.items()]
@@ -39,15 +37,35 @@ def network_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return union_all(_counts(warehouse.tables, table) for table in STORED_LAYERS)
 
 
-def _with_reason(rows: DataFrame, table: Table, judged: dict[Table, DataFrame]) -> DataFrame:
-    """Add the ``reason`` why a row cannot be loaded, which is null if it can."""
-    if table.parent is None:
-        return rows.withColumn("reason", F.lit(None).cast("string"))
-    link = table.parent.key
-    parents = judged[table.parent].select(link, F.col("reason").isNull().alias("parent_loaded"))
-    unknown = F.col(link).isNotNull() & F.col("parent_loaded").isNull()
-    reason = F.when(unknown, "unknown_parent").when(~F.col("parent_loaded"), "rejected_parent")
-    return rows.join(parents, link, "left").select(*rows.columns, reason.alias("reason"))
+def rejected_network_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows that a load would set aside, and why, so that they can be mended first."""
+    judged = _with_reasons({table: read_table(spark, data_dir, table) for table in STORED_LAYERS})
+    return union_all(
+        rows.filter("reason is not null").select(
+            F.lit(table.name).alias("layer"),
+            F.col(table.key).alias("feature_id"),
+            F.col(table.parent.key).alias("parent_id"),
+            "reason",
+        )
+        for table, rows in judged.items()
+        if table.parent
+    )
+
+
+def _with_reasons(layers: dict[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """Add to each layer, parents first, the ``reason`` why a row cannot be loaded, if any."""
+    judged = {}
+    for table, rows in layers.items():
+        if table.parent is None:
+            judged[table] = rows.withColumn("reason", F.lit(None).cast("string"))
+            continue
+        link, parent_loaded = table.parent.key, F.col("parent_loaded")
+        parents = judged[table.parent].select(link, F.isnull("reason").alias("parent_loaded"))
+        unknown = F.isnotnull(link) & parent_loaded.isNull()
+        reason = F.when(unknown, "unknown_parent").when(~parent_loaded, "rejected_parent")
+        joined = rows.join(parents, link, "left")
+        judged[table] = joined.select(*rows.columns, reason.alias("reason"))
+    return judged
 
 
 def _stage(store: Store, table: Table, rows: DataFrame) -> dict[str, Version]:

@@ -1,40 +1,16 @@
-with loaded_feeders as (
-    select feeder_id from feeders
-    where substation_id is null or substation_id in (select substation_id from substations)
-),
-loaded_devices as (
-    select device_id from devices where feeder_id is null or feeder_id in (from loaded_feeders)
-),
-judged as (
-    select 'substations' as layer, true as known, true as loaded from substations
-    union all
-    select 'feeders', feeder_id in (from loaded_feeders), feeder_id in (from loaded_feeders)
-    from feeders
-    union all
-    select
-        'devices',
-        feeder_id is null or feeder_id in (select feeder_id from feeders),
-        device_id in (from loaded_devices)
-    from devices
-    union all
-    select
-        'service_points',
-        device_id is null or device_id in (select device_id from devices),
-        device_id is null or device_id in (from loaded_devices)
-    from service_points
-    union all
-    select
-        'outages',
-        feeder_id is null or feeder_id in (select feeder_id from feeders),
-        feeder_id is null or feeder_id in (from loaded_feeders)
-    from outages
+-- uses: rejected_network_rows
+with sizes as (
+    select 'substations' as layer, count(*) as rows_read from substations
+    union all select 'feeders', count(*) from feeders
+    union all select 'devices', count(*) from devices
+    union all select 'service_points', count(*) from service_points
+    union all select 'outages', count(*) from outages
 )
 select
     layer,
-    count(loaded) as rows_read,
-    count(*) filter (loaded) as rows_loaded,
-    count(*) filter (not known) as unknown_parent,
-    count(*) filter (known and not loaded) as rejected_parent
-from unnest(['substations', 'feeders', 'devices', 'service_points', 'outages']) as layers(layer)
-left join judged using (layer)
-group by layer
+    rows_read,
+    rows_read - count(reason) as rows_loaded,
+    count(*) filter (reason = 'unknown_parent') as unknown_parent,
+    count(*) filter (reason = 'rejected_parent') as rejected_parent
+from sizes left join rejected_network_rows using (layer)
+group by layer, rows_read

@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgrid.operators.constraints import apply_defaults, orphan_rows
-from stormgrid.operators.joins import join_summary, union_all
+from stormgrid.operators.joins import spread_join, union_all
 from stormgrid.operators.layers import with_lon_lat
 from stormgrid.operators.merge import inserted_at, upsert
 from stormgrid.operators.pages import PAGE_KEY, features_of, feed_position, pages_of, poll_outcomes
 from stormgrid.plans.delivery.public_layers import publish_views
 from stormgrid.plans.delivery.tiles import write_outage_tiles
 from stormgrid.plans.ingest.feeds import FEEDER_FEED, FEEDS, OUTAGE_FEED, Feed
-from stormgrid.schemas import FEEDERS, OUTAGES, OUTAGES_PUBLIC, SUBSTATIONS, SYNC_RUNS
+from stormgrid.schemas import FEEDERS, OUTAGES, OUTAGES_PUBLIC, SUBSTATIONS, SYNC_LOG, SYNC_RUNS
 from stormgrid.session import concurrently, materialize, scratch_table
 from stormgrid.sources.feature_service import FeatureService, scan_service
 from stormgrid.sources.store import Version
@@ -64,6 +64,9 @@ class Sync:
         self._closed = f"{feed.kind}_runs"
         self._baseline = f"{feed.table.name}_before_sync"
 
+    def has_run(self) -> bool:
+        return self._store.version(self._inbox) is not None
+
     def log(self) -> DataFrame:
         """One row per poll that was received."""
         closed, running = self._runs()
@@ -85,8 +88,7 @@ class Sync:
 
     def receive(self, pages: DataFrame) -> None:
         """Add the pages not seen before to the inbox, and log their polls as running."""
-        store, versions = self._store, self._store.versions()
-        is_first = self._inbox not in versions
+        store, is_first = self._store, not self.has_run()
         if not is_first:
             pages = pages.join(pages_of(self._inbox_around(pages)), PAGE_KEY, "left_anti")
         inbox = store.stage_append(self._inbox, self.feed.mapped_entries(pages, self.keep_zero))
@@ -101,7 +103,7 @@ class Sync:
         running = store.stage_append(self._running, apply_defaults(opened, SYNC_RUNS))
         changes = {self._inbox: inbox, self._running: running}
         if is_first:
-            table = versions[self.feed.table.name]
+            table = store.versions()[self.feed.table.name]
             changes |= {self._baseline: table, self._closed: Version([], SYNC_RUNS.schema)}
         store.commit(changes)
 
@@ -168,7 +170,7 @@ class Sync:
         store, on, keys = self._store, keys.columns, keys.distinct()
         original = store.read(self._baseline).join(keys, on, "left_semi")
         standing = _accepted_features(store.read(self._inbox), log)
-        rebuilt = self._merge(original, join_summary(standing, keys, on, "left_semi"))
+        rebuilt = self._merge(original, spread_join(standing, keys, on, "left_semi"))
 
         def replace(stored: DataFrame) -> DataFrame:
             return union_all([stored.join(keys, on, "left_anti"), rebuilt])
@@ -257,6 +259,14 @@ def run_log(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def read_sync_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of a warehouse's own syncs if it has had any, or else the ``sync_log`` table."""
+    warehouse = Warehouse(spark, data_dir)
+    if not any(Sync(warehouse, feed).has_run() for feed in FEEDS):
+        return read_table(spark, data_dir, SYNC_LOG)
+    return run_log(warehouse).withColumnRenamed("poll_id", "run_id").select(*SYNC_LOG.columns)
+
+
 def sync_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run both syncs side by side, each against the parents in ``data_dir``; return their log."""
     warehouse = Warehouse(spark, out_dir).start_from(data_dir, SUBSTATIONS, FEEDERS, OUTAGES)

@@ -15,6 +15,7 @@ from stormgrid.operators.joins import flag_known
 from stormgrid.operators.layers import with_lon_lat
 from stormgrid.schemas import FEEDERS, OUTAGE_UPDATES, OUTAGES, REJECTED_UPDATES
 from stormgrid.session import materialize, scratch_table
+from stormgrid.sources.store import Version
 from stormgrid.sources.warehouse import Warehouse, read_table, read_tables
 
 logger = logging.getLogger(__name__)
@@ -30,17 +31,16 @@ def _upsert(
     warehouse = Warehouse(spark, out_dir).start_from(data_dir, FEEDERS, OUTAGES)
     store, feeders = warehouse.tables, warehouse.read(FEEDERS)
     pushed = read_table(spark, data_dir, OUTAGE_UPDATES)
-    rejected = messages.rejected_messages(store.read(OUTAGES.name), pushed, feeders)
 
     def apply(stored: DataFrame) -> DataFrame:
         return messages.merge_messages(stored, pushed, feeders, rule).select(stored.columns)
 
-    store.commit_all(
-        {
-            OUTAGES.name: partial(store.stage_change, keys=pushed.select("outage_id"), change=apply),
-            REJECTED_UPDATES.name: partial(store.stage, rows=rejected),
-        }
-    )
+    def set_aside(name: str) -> Version:
+        rejected = messages.rejected_messages(store.read(OUTAGES.name), pushed, feeders)
+        return store.stage(name, rejected)
+
+    merging = partial(store.stage_change, keys=pushed.select("outage_id"), change=apply)
+    store.commit_all({OUTAGES.name: merging, REJECTED_UPDATES.name: set_aside})
     return with_lon_lat(warehouse.read(OUTAGES))
 
 
@@ -69,7 +69,7 @@ def insert_new_outages(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Add each newly reported outage from its first usable message; leave stored ones alone."""
     warehouse = Warehouse(spark, out_dir).start_from(data_dir, FEEDERS, OUTAGES)
     pushed = read_table(spark, data_dir, OUTAGE_UPDATES)
-    usable = messages.outage_rows(pushed, warehouse.read(FEEDERS)).filter("may_insert")
+    usable = messages.insertable_rows(pushed, warehouse.read(FEEDERS))
     stored = warehouse.read(OUTAGES)
     extended = merge.insert_if_absent(stored, usable, "outage_id", F.col("update_id"))
     new = materialize(extended.filter("inserted"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions.categories import CAUSES, is_finished
 from stormgrid.functions.times import hour_of_day, minutes_between
+from stormgrid.operators.joins import spread_join
 from stormgrid.operators.learning import classify, regress
 from stormgrid.schemas import FEEDERS, OUTAGES
 from stormgrid.sources.warehouse import read_table, read_tables
@@ -25,7 +26,7 @@ UNTRAINED_MINUTES = 120
 def _outages_with_feeder_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     outages, feeders = read_tables(spark, data_dir, OUTAGES, FEEDERS)
     facts = feeders.select("feeder_id", "voltage_class", "phase", "customers_served")
-    return outages.join(facts, "feeder_id", "left")
+    return spread_join(outages, facts, ["feeder_id"], "left")
 
 
 def _known(count: str) -> Column:

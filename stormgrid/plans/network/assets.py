@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions.geometry import distance, line_length
 from stormgrid.operators import layers
-from stormgrid.operators.joins import union_all
+from stormgrid.operators.joins import spread_join, union_all
 from stormgrid.operators.merge import rows_to_append
 from stormgrid.operators.ordering import number_rows, sample_rows, serial_label
 from stormgrid.schemas import (
@@ -96,7 +96,8 @@ def sample_devices(spark: SparkSession, data_dir: str, size: int = 120, seed: in
 def feeder_asset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what hangs on each feeder: devices, transformers, service points and accounts."""
     feeders, devices, points = read_tables(spark, data_dir, FEEDERS, DEVICES, SERVICE_POINTS)
-    loads = points.groupBy("device_id").agg(F.count("*").alias("load"))
+    served = points.groupBy("device_id", "account_number").count()
+    loads = served.groupBy("device_id").agg(F.sum("count").alias("load"))
     is_transformer = F.col("device_type") == "transformer"
     equipment = (
         devices.join(loads, "device_id", "left")
@@ -105,13 +106,15 @@ def feeder_asset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("devices"),
             F.count_if(is_transformer).alias("transformers"),
             F.count_if(is_transformer & F.col("load").isNull()).alias("idle_transformers"),
-            F.sum("load").alias("service_points"),
         )
     )
     accounts = (
-        points.join(devices, "device_id")
+        spread_join(served, devices, ["device_id"])
         .groupBy("feeder_id")
-        .agg(F.count_distinct("account_number").alias("accounts"))
+        .agg(
+            F.sum("count").alias("service_points"),
+            F.count_distinct("account_number").alias("accounts"),
+        )
     )
     counts = equipment.join(accounts, "feeder_id", "left")
     length = line_length(F.col("geom")).alias("line_length")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgrid.operators.components import connected_components
-from stormgrid.operators.joins import join_summary
+from stormgrid.operators.joins import spread_join
 from stormgrid.operators.redaction import filter_active, grid_node
 from stormgrid.schemas import FEEDERS, OUTAGES
 from stormgrid.session import materialize
@@ -46,7 +46,7 @@ def outage_areas(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("outages").alias("area_outages"),
         F.count("*").alias("area_nodes"),
     )
-    return outages.join(join_summary(labelled, areas, ["component"]), "node").select(
+    return outages.join(spread_join(labelled, areas, ["component"]), "node").select(
         "outage_id", "area_id", "area_outages", "area_nodes"
     )
 
@@ -60,7 +60,7 @@ def feeder_connected_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     feeders = read_table(spark, data_dir, FEEDERS).withColumnRenamed("feeder_id", "node")
     vertices = feeders.select(F.col("node").alias("b"), F.inline("geom"))
     junctions = vertices.groupBy("x", "y").agg(F.min("b").alias("a"), F.max("b").alias("last"))
-    tied = join_summary(vertices, junctions.filter("a != last"), ["x", "y"])
+    tied = spread_join(vertices, junctions.filter("a != last"), ["x", "y"])
     edges = tied.filter("a != b").select("a", "b").distinct()
 
     labelled = _with_component(feeders.select("node", "substation_id"), edges)
@@ -69,6 +69,6 @@ def feeder_connected_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("group_feeders"),
         F.count_distinct("substation_id").alias("group_substations"),
     )
-    return join_summary(labelled, groups, ["component"]).select(
+    return spread_join(labelled, groups, ["component"]).select(
         F.col("node").alias("feeder_id"), "group_id", "group_feeders", "group_substations"
     )

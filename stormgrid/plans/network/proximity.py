@@ -11,6 +11,7 @@ from stormgrid.operators.joins import union_all
 from stormgrid.operators.nearest import nearest_within
 from stormgrid.operators.redaction import filter_active
 from stormgrid.schemas import DEVICES, FEEDERS, OUTAGES
+from stormgrid.session import on_all_cores
 from stormgrid.sources.warehouse import read_table, read_tables
 
 
@@ -28,12 +29,12 @@ def assets_off_feeder(spark: SparkSession, data_dir: str, limit: float = 0.001)
     lines = read_table(spark, data_dir, FEEDERS).select(
         "feeder_id", geometry.sections(F.col("geom")).alias("sections")
     )
-    at, sections = F.col("geom"), F.col("sections")
-    apart = geometry.distance_to_line(at, sections).alias("distance")
+    apart = geometry.distance_to_line(F.col("geom"), F.col("sections"), near_enough=limit)
     return (
-        assets.join(lines, "feeder_id")
-        .filter(~geometry.is_near_line(at, sections, limit))
-        .select("layer", "feature_id", "feeder_id", apart)
+        on_all_cores(assets)
+        .join(lines, "feeder_id")
+        .select("layer", "feature_id", "feeder_id", apart.alias("distance"))
+        .filter(F.col("distance") > limit)
     )
 
 

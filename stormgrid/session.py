@@ -45,6 +45,15 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Share out rows that come from only a few files, ahead of costly work on each of them.
+
+    A table of many files keeps all cores busy as it is, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 

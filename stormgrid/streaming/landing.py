@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stormgrid.schemas import Table
@@ -21,6 +23,20 @@ def read_stream(
     return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
 
 
+def drop_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each whole-number ``key`` once, across all batches.
+
+    Spark shuffles a stream's rows as they are before it drops repeats, so a flood of copies of
+    one row would land on one task. Here every task thins out its own rows first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def follow(
     rows: DataFrame,
     warehouse: Warehouse,

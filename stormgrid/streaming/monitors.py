@@ -8,13 +8,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormgrid.functions.aggregates import count_missing
 from stormgrid.functions.times import HOUR, MINUTE, micros_between, period_number, period_start
 from stormgrid.operators.health import allowed_age, succeeded
 from stormgrid.plans import SNAPSHOT_TIME
 from stormgrid.schemas import OUTAGE_UPDATES, SYNC_LOG
 from stormgrid.sources.warehouse import Warehouse
-from stormgrid.streaming.landing import keep_current, read_stream
+from stormgrid.streaming.landing import drop_copies, keep_current, read_stream
 
 LATE_AFTER = 10 * MINUTE
 
@@ -28,17 +27,19 @@ def stream_update_quality(
 ) -> DataFrame:
     """Count missing values and late messages per hour; raise an alarm if most counts are gone."""
     hour = period_start(F.coalesce("edited_at", "received_at"), HOUR)
+    flaws = {
+        "missing_id": F.isnull("outage_id"),
+        "missing_customers": F.isnull("customers_affected"),
+        "missing_position": F.isnull("lon") | F.isnull("lat"),
+        "late": micros_between("edited_at", "received_at") > LATE_AFTER,
+    }
+    messages = read_stream(spark, data_dir, OUTAGE_UPDATES, files_per_batch).select(
+        "update_id", hour.alias("hour_start"), *[flaw.alias(name) for name, flaw in flaws.items()]
+    )
     hours = (
-        read_stream(spark, data_dir, OUTAGE_UPDATES, files_per_batch)
-        .dropDuplicates(["update_id"])
-        .groupBy(hour.alias("hour_start"))
-        .agg(
-            F.count("*").alias("messages"),
-            count_missing("outage_id").alias("missing_id"),
-            count_missing("customers_affected").alias("missing_customers"),
-            F.count_if(F.col("lon").isNull() | F.col("lat").isNull()).alias("missing_position"),
-            F.count_if(micros_between("edited_at", "received_at") > LATE_AFTER).alias("late"),
-        )
+        drop_copies(messages, "update_id")
+        .groupBy("hour_start")
+        .agg(F.count("*").alias("messages"), *[F.count_if(name).alias(name) for name in flaws])
     )
     return keep_current(hours, Warehouse(spark, out_dir), "update_quality", _with_alarm, every)
 

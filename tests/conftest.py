@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from stormgrid.session import build_session
+from stormgrid.sources.warehouse import Warehouse
 from tests import awkward_tables
 from tests.support import LIKE_A_CLUSTER, sample_tables, settings, write_tables
 
@@ -28,6 +30,11 @@ def like_a_cluster(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "a warehouse"))
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     return sample_tables()

@@ -9,17 +9,21 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stormgrid import schemas
 from stormgrid.plans import SNAPSHOT_TIME
 from stormgrid.schemas import Table
+from stormgrid.sources.store import Store
 from stormgrid.statements import statement
 
 INPUT_TABLES = {
@@ -61,6 +65,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_at_commit(number: int) -> Iterator[None]:
+    """Make the job inside fail just before its commit of this number, counted from 1."""
+    commit, numbers = Store.commit, count(1)
+
+    def commit_or_stop(store: Store, versions: Mapping) -> None:
+        if next(numbers) >= number:
+            raise OSError("stopped by the test")
+        commit(store, versions)
+
+    with mock.patch.object(Store, "commit", commit_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def at(**offset: float) -> datetime:
     """A moment relative to the one that reports measure from."""
     return SNAPSHOT_TIME + timedelta(**offset)
@@ -141,11 +160,12 @@ def land(folder: Path | str, name: str, rows: Iterable[dict]) -> None:
     """Add one file to a table, later than all that it has."""
     target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    file = target / f"{uuid.uuid4().hex}.parquet"
+    draft = Path(folder) / f"{uuid.uuid4().hex}.parquet"
     landed_at = max((other.stat().st_mtime + 1 for other in target.iterdir()), default=None)
-    pq.write_table(_arrow(INPUT_TABLES[name], rows), file)
+    pq.write_table(_arrow(INPUT_TABLES[name], rows), draft)
     if landed_at:
-        os.utime(file, (landed_at, landed_at))
+        os.utime(draft, (landed_at, landed_at))
+    draft.rename(target / draft.name)
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
@@ -171,6 +191,16 @@ def keyed(result: DataFrame, key: str) -> dict:
     return by_key
 
 
+def column(result: DataFrame, key: str, name: str) -> dict:
+    return {each: row[name] for each, row in keyed(result, key).items()}
+
+
+def data_files(store: Store, name: str) -> list[Path]:
+    """The local files of a table's current version."""
+    paths = [Path(path.removeprefix("file:")) for path in store.version(name).paths]
+    return sorted(file for path in paths for file in (path.glob("part-*") if path.is_dir() else [path]))
+
+
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
@@ -195,24 +225,26 @@ def _sort_key(value: object) -> str:
     return str([_sort_key(item) for item in value]) if isinstance(value, list) else repr(value)
 
 
-def _alike(a: object, b: object) -> bool:
+def _alike(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=tolerance)
     if isinstance(a, dict) and isinstance(b, dict):
-        return list(a) == list(b) and _alike(list(a.values()), list(b.values()))
+        return list(a) == list(b) and _alike(list(a.values()), list(b.values()), tolerance)
     if isinstance(a, list) and isinstance(b, list):
-        return len(a) == len(b) and all(map(_alike, a, b))
+        return len(a) == len(b) and all(_alike(*pair, tolerance) for pair in zip(a, b))
     return type(a) is type(b) and a == b
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
+def assert_same_rows(
+    actual: DataFrame | list[dict], expected: DataFrame | list[dict], tolerance: float = 1e-12
+) -> None:
     """The same rows in any order; numbers may differ in their last digits."""
     actual, expected = (
         sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key)
         for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
-        assert _alike(got, wanted), f"\n     got {got}\nexpected {wanted}"
+        assert _alike(got, wanted, tolerance), f"\n     got {got}\nexpected {wanted}"
     assert len(actual) == len(expected)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
 import pytest
 
 from stormgrid.plans.audits import exposure, integrity
@@ -10,10 +13,11 @@ from stormgrid.plans.ingest import feeds, load, sync, updates
 from stormgrid.plans.network import assets, clusters, proximity
 from stormgrid.plans.reports import analyst, operations, reliability
 from stormgrid.streaming import monitors, polls, pushes
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, point, rows_of, stated, stored_rows, write_tables
 
 STATED_UNDER_THEIR_NAME = [
     load.network_load,
+    load.rejected_network_rows,
     sync.outage_sync,
     sync.feeder_sync,
     feeds.feed_poll_outcomes,
@@ -72,6 +76,7 @@ STATED_UNDER_THEIR_NAME = [
     exposure.public_boundary_audit,
     exposure.served_layer_typing,
     exposure.exposed_accounts,
+    exposure.private_layer_requests,
     exposure.grid_privacy_audit,
     assets.layers_to_web_mercator,
     assets.service_drop_lines,
@@ -98,3 +103,50 @@ STATEMENTS = {job: job.__name__ for job in STATED_UNDER_THEIR_NAME} | {
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_gives_the_stated_rows(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), stated(data_dir, STATEMENTS[job]))
+
+
+def test_run_log_has_the_stated_outcomes(spark, data_dir):
+    runs = rows_of(sync.sync_run_log(spark, data_dir))
+    for run in runs:
+        status = run.pop("status")
+        assert status == "ok" if run["succeeded"] else status.startswith("error: ")
+    assert_same_rows(runs, stated(data_dir, "sync_run_outcomes"))
+
+
+def test_public_map_shows_the_outages_synced_against_the_synced_feeders(spark, data_dir, tmp_path):
+    given = {name: stored_rows(data_dir, name) for name in ("outages", "outage_pages")}
+    halfway = write_tables(tmp_path / "halfway", feeders=stated(data_dir, "feeder_sync"), **given)
+    outages = [row | {"geom": point(row["lon"], row["lat"])} for row in stated(halfway, "outage_sync")]
+    synced = write_tables(tmp_path / "synced", outages=outages)
+    assert_same_rows(sync.sync_to_public_map(spark, data_dir), stated(synced, "outage_tiles"))
+
+
+def test_feeder_tiles_have_the_stated_lengths(spark, data_dir):
+    lengths = tiles.feeder_tiles(spark, data_dir).drop("pieces")
+    assert_same_rows(lengths, stated(data_dir, "feeder_tile_lengths"), tolerance=1e-6)
+
+
+def test_viewers_are_estimated_within_five_percent(spark, data_dir):
+    def in_order(rows: list[dict]) -> list[dict]:
+        return sorted(rows, key=lambda row: (row["period"], row["period_start"]))
+
+    estimated = in_order(rows_of(traffic.distinct_map_viewers(spark, data_dir)))
+    exact = in_order(stated(data_dir, "exact_map_viewers"))
+    for row in exact:
+        row["viewers"] = pytest.approx(row["viewers"], rel=0.05, abs=2)
+    assert estimated == exact
+
+
+def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
+    durations = defaultdict(list)
+    for row in stated(data_dir, "finished_outages"):
+        durations[row["cause_category"]].append(row["micros"] / 60e6)
+
+    for row in rows_of(reliability.restoration_time_percentiles(spark, data_dir)):
+        ranked = sorted(durations.pop(row["cause_category"]))
+        assert row["outages"] == len(ranked)
+        for name, share in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
+            lowest = max(1, math.floor((share - 0.005) * len(ranked)))
+            highest = min(len(ranked), math.ceil((share + 0.005) * len(ranked)) + 1)
+            assert ranked[lowest - 1] <= row[name] <= ranked[highest - 1]
+    assert not durations
