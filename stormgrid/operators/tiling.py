@@ -126,7 +126,7 @@ def _cut(stretches: DataFrame, axis: str, margin: float) -> DataFrame:
 
 
 def _chain(stretches: Column) -> Column:
-    """Join stretches in line order into pieces; a new one starts where the line re-enters."""
+    """Join stretches in line order into pieces, as long as each begins where the last ended."""
     count, begins, ends = F.size(stretches), stretches["a"], stretches["b"]
     starts = F.filter(
         F.sequence(F.lit(0), count - 1),
