@@ -140,23 +140,31 @@ def distance_to_line(at: Column, line_sections: Column, near_enough: float = 0.0
     return search(line_sections, F.lit(math.inf), len(_SECTION_SIZES))
 
 
-def line_length(line: Column) -> Column:
-    return F.aggregate(
-        segments(line), F.lit(0.0), lambda total, part: total + distance(part["a"], part["b"])
-    )
+def segment_lengths(line: Column) -> Column:
+    return F.transform(segments(line), lambda segment: distance(segment["a"], segment["b"]))
+
+
+def total_length(lengths: Column) -> Column:
+    return F.aggregate(lengths, F.lit(0.0), lambda total, length: total + length)
+
+
+def place_along(lengths: Column, way: Column) -> Column:
+    """Where a walk of length ``way`` ends: the segments ``passed``, and the way ``left`` after."""
 
+    def place(passed: Column, left: Column) -> Column:
+        return F.struct(passed.alias("passed"), left.alias("left"))
 
-def point_along(line: Column, length: Column) -> Column:
-    """The point reached by walking ``length`` along the line from its first vertex."""
+    def step(so_far: Column, _: Column) -> Column:
+        passed, left = so_far["passed"], so_far["left"]
+        further = place(passed + 1, left - lengths[passed])
+        return F.when(left > lengths[passed], further).otherwise(so_far)
 
-    def walker(at: Column, left: Column) -> Column:
-        return F.struct(at.alias("at"), left.alias("left"))
+    # One step fewer than there are segments, so that rounding cannot lead past the last one.
+    return F.aggregate(F.slice(lengths, 2, F.size(lengths)), place(F.lit(0), way), step)
 
-    def walk(state: Column, segment: Column) -> Column:
-        a, b, left = segment["a"], segment["b"], state["left"]
-        step = distance(a, b)
-        share = clamp(F.try_divide(left, step), 0.0, 1.0)
-        reached = point(blend(a["x"], b["x"], share), blend(a["y"], b["y"], share))
-        return F.when(left > 0, walker(reached, left - step)).otherwise(state)
 
-    return F.aggregate(segments(line), walker(line[0], length), walk)["at"]
+def point_at(line: Column, lengths: Column, place: Column) -> Column:
+    """The point of the line at a place that ``place_along`` gives."""
+    passed = place["passed"]
+    share = clamp(F.try_divide(place["left"], lengths[passed]), 0.0, 1.0)
+    return point(*[blend(line[passed][axis], line[passed + 1][axis], share) for axis in "xy"])

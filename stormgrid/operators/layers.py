@@ -122,9 +122,13 @@ def simplify_lines(lines: DataFrame, tolerance: float) -> DataFrame:
 
 def points_along_lines(lines: DataFrame, count: int) -> DataFrame:
     """``count`` points per line, numbered by ``k``, that divide it into equal lengths."""
-    measured = lines.withColumn("_length", geometry.line_length(F.col("geom")))
-    reached = geometry.point_along(F.col("geom"), F.col("_length") * F.col("k") / (count + 1))
-    return with_geometry(fan_out(measured, count), reached, "Point", srid(lines)).drop("_length")
+    line, lengths = F.col("geom"), F.col("_lengths")
+    measured = lines.withColumn("_lengths", geometry.segment_lengths(line))
+    measured = measured.withColumn("_whole", geometry.total_length(lengths))
+    place = geometry.place_along(lengths, F.col("_whole") * F.col("k") / (count + 1))
+    placed = fan_out(measured, count).withColumn("_place", place)
+    reached = geometry.point_at(line, lengths, F.col("_place"))
+    return with_geometry(placed, reached, "Point", srid(lines)).drop("_lengths", "_whole", "_place")
 
 
 def filter_bbox(layer: DataFrame, window: Box) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions.categories import normal_status
 from stormgrid.functions.times import whole_seconds_between
-from stormgrid.operators.joins import flag_known, spread_join
+from stormgrid.operators.joins import flag_known
 from stormgrid.operators.layers import make_points
 from stormgrid.operators.merge import OUTAGE_RULE, MergeRule, first_rows, inserted_at, upsert
 from stormgrid.operators.sequences import (
@@ -76,26 +76,23 @@ def rejected_messages(outages: DataFrame, messages: DataFrame, feeders: DataFram
     """Every distinct message that a merge into the outages does not apply, with the ``reason``.
 
     Once an outage is in the table its feeder never changes, so an unknown one does no harm from
-    then on.
+    then on. A storable message is therefore refused exactly if it comes before its outage enters.
     """
-    claims = _first_claims(_outage_rows(messages), feeders)
+    claims = _first_claims(_outage_rows(messages), feeders).selectExpr(
+        "outage_id", "update_id as heard", "if(may_insert, update_id, null) as entered"
+    )
     stored_since = F.coalesce(inserted_at(outages, MESSAGE_LEDGER), F.lit(_BEFORE_ALL_MESSAGES))
-    entries = (
-        claims.filter("may_insert")
-        .select("outage_id", "update_id")
-        .union(outages.select("outage_id", stored_since))
+    kept_waiting = scratch_table(
+        claims.union(outages.select("outage_id", F.lit(None), stored_since))
         .groupBy("outage_id")
-        .agg(F.min("update_id").alias("since"))
+        .agg(F.min("heard").alias("heard"), F.min("entered").alias("entered"))
+        .filter("heard is not null and (entered is null or heard < entered)")
     )
-    too_early = "since is null or update_id < since"
-    doubtful = spread_join(claims.filter("not may_insert"), entries, ["outage_id"], "left")
-    refused = scratch_table(doubtful.filter(too_early).select(*_CLAIM, "since"))
-
-    judged = messages.withColumn("reason", _flaw())
-    premature = judged.filter("reason is null").join(refused, _CLAIM).filter(too_early)
+    is_early = F.expr("heard is not null and (entered is null or update_id < entered)")
     return (
-        judged.filter("reason is not null")
-        .union(premature.select(*messages.columns, F.lit(UNKNOWN_FEEDER)))
+        messages.join(kept_waiting, "outage_id", "left")
+        .select(*messages.columns, _flaw().when(is_early, UNKNOWN_FEEDER).alias("reason"))
+        .filter("reason is not null")
         .dropDuplicates(["update_id"])
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,11 +41,11 @@ def encode_tiles(layer: DataFrame, table: Table, buffer: int = 0) -> DataFrame:
     return whole_tiles(features.join(crowded, TILE, "left_anti")).unionByName(split)
 
 
-def read_tile(archive: DataFrame, layer: str, zoom: int, x: int, y: int) -> bytes:
-    """The bytes to serve for one tile of an archive. No bytes are a valid, empty tile."""
+def read_tile(archive: DataFrame, layer: str, zoom: int, x: int, y: int) -> Iterator[bytes]:
+    """The bytes to serve for one tile, part by part. None at all are a valid, empty tile."""
     for name, value in zip(["layer", *TILE], (layer, zoom, x, y)):
         archive = archive.filter(F.col(name) == value)
-    return b"".join(data for _, data in sorted(archive.select("part", "data").collect()))
+    return (row.data for row in archive.orderBy("part").select("data").toLocalIterator())
 
 
 def _tile_features(layer: DataFrame, table: Table, buffer: int) -> DataFrame:

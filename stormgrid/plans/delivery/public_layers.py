@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stormgrid.operators import redaction, styling
 from stormgrid.operators.constraints import require_valid
-from stormgrid.operators.layers import with_lon_lat
+from stormgrid.operators.layers import location_order, with_lon_lat
 from stormgrid.operators.merge import apply_changes, table_changes
 from stormgrid.operators.messages import merge_messages
 from stormgrid.schemas import (
@@ -31,40 +32,66 @@ _VIEWS = {
 
 
 def public_view(spark: SparkSession, data_dir: str, layer: Table) -> DataFrame:
-    """What a public layer holds for the tables in ``data_dir``. Nothing is written."""
-    table, view = _VIEWS[layer]
+    """A public layer of the tables in ``data_dir``: as published if that is current, or derived."""
+    warehouse, (table, view) = Warehouse(spark, data_dir), _VIEWS[layer]
+    source = warehouse.tables.version(table.name)
+    if source and source.paths == _paths_shown(warehouse, layer):
+        return warehouse.public_layers.read(layer.name)
     return view(read_table(spark, data_dir, table))
 
 
 def publish(warehouse: Warehouse, layer: Table, rows: DataFrame) -> DataFrame:
     """Replace a public layer and return it as published. A repeated id leaves the old one."""
-    version = _stage(warehouse, layer, rows)
-    warehouse.public_layers.commit({layer.name: version})
-    return warehouse.public_layers.load(version)
+    store = warehouse.public_layers
+    version = _stage_checked(layer, rows, partial(store.stage, layer.name))
+    store.commit({layer.name: version})
+    return store.load(version)
 
 
 def publish_views(warehouse: Warehouse) -> None:
     """Bring both public layers up to date with the warehouse's tables, in one commit.
 
-    A layer notes which version of its table it shows. So one whose table has not changed costs
-    nothing, and one that a stopped job left behind is caught up by the next.
+    A layer notes which files of its table it shows. So only the files that have changed since cost
+    anything, and a layer that a stopped job left behind is caught up by the next.
     """
-    stored, published = warehouse.tables.versions(), warehouse.public_layers.versions()
-    rebuilds = {}
-    for layer, (table, view) in _VIEWS.items():
-        source, current = stored.get(table.name), published.get(layer.name)
-        if source and not (current and current.notes.get("shows") == source.paths):
-            rows = view(warehouse.tables.load(source))
-            rebuilds[layer.name] = partial(_stage, warehouse, layer, rows, shows=source.paths)
-    if rebuilds:
-        versions = concurrently(warehouse.spark, *rebuilds.values())
-        warehouse.public_layers.commit(dict(zip(rebuilds, versions)))
-
-
-def _stage(warehouse: Warehouse, layer: Table, rows: DataFrame, **notes: object) -> Version:
-    write = partial(warehouse.public_layers.stage, layer.name, rows.select(*layer.columns))
-    version, _ = concurrently(warehouse.spark, write, partial(require_valid, rows, layer))
-    return version.noting(**notes)
+    stored = warehouse.tables.versions()
+    refreshes = {
+        layer.name: partial(_stage_refresh, warehouse, layer, stored[table.name])
+        for layer, (table, _) in _VIEWS.items()
+        if table.name in stored and stored[table.name].paths != _paths_shown(warehouse, layer)
+    }
+    if refreshes:
+        warehouse.public_layers.commit_all(refreshes)
+
+
+def _paths_shown(warehouse: Warehouse, layer: Table) -> list[str] | None:
+    published = warehouse.public_layers.version(layer.name)
+    return published.notes.get("shows") if published else None
+
+
+def _stage_refresh(warehouse: Warehouse, layer: Table, source: Version, name: str) -> Version:
+    store, (_, view) = warehouse.public_layers, _VIEWS[layer]
+    shown, current = set(_paths_shown(warehouse, layer) or []), set(source.paths)
+
+    def view_of(paths: set[str]) -> DataFrame:
+        return view(warehouse.tables.load(Version(sorted(paths), source.schema)))
+
+    def stage(fresh: DataFrame) -> Version:
+        if not shown & current:
+            return store.stage(name, fresh)
+        keys = view_of(shown ^ current).select(layer.key)
+        return store.stage_change(
+            name, keys, lambda old: fresh.unionByName(old.join(keys, layer.key, "left_anti"))
+        )
+
+    return _stage_checked(layer, view_of(current - shown), stage).noting(shows=source.paths)
+
+
+def _stage_checked(layer: Table, rows: DataFrame, stage: Callable[[DataFrame], Version]) -> Version:
+    """Stage just the public columns, laid out by location, while the ids are being checked."""
+    laid_out = rows.select(*layer.columns).sortWithinPartitions(*location_order(rows))
+    check = partial(require_valid, rows, layer)
+    return concurrently(rows.sparkSession, partial(stage, laid_out), check)[0]
 
 
 def outages_public(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

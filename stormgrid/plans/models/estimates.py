@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions.categories import CAUSES, is_finished
 from stormgrid.functions.times import hour_of_day, minutes_between
-from stormgrid.operators.joins import spread_join
 from stormgrid.operators.learning import classify, regress
 from stormgrid.schemas import FEEDERS, OUTAGES
+from stormgrid.session import on_all_cores, scratch_table
 from stormgrid.sources.warehouse import read_table, read_tables
 
 TRAINING_CUTOFF = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -24,9 +24,11 @@ UNTRAINED_MINUTES = 120
 
 
 def _outages_with_feeder_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined once, because fitting and predicting take several passes."""
     outages, feeders = read_tables(spark, data_dir, OUTAGES, FEEDERS)
     facts = feeders.select("feeder_id", "voltage_class", "phase", "customers_served")
-    return spread_join(outages, facts, ["feeder_id"], "left")
+    needed = on_all_cores(outages.drop("crew_notes", "est_restoration", "geom"))
+    return scratch_table(needed.join(facts, "feeder_id", "left"))
 
 
 def _known(count: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgrid.functions.geometry import distance, line_length
+from stormgrid.functions.geometry import distance, segment_lengths, total_length
 from stormgrid.operators import layers
 from stormgrid.operators.joins import spread_join, union_all
 from stormgrid.operators.merge import rows_to_append
@@ -117,7 +117,7 @@ def feeder_asset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     counts = equipment.join(accounts, "feeder_id", "left")
-    length = line_length(F.col("geom")).alias("line_length")
+    length = total_length(segment_lengths(F.col("geom"))).alias("line_length")
     return (
         feeders.select("feeder_id", "substation_id", "customers_served", length)
         .join(counts, "feeder_id", "left")

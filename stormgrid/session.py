@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a name keeps its last value instead of being unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # One batch of a sync compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -63,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_a_folder:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if not folder and context.master.split("[")[0] != "local":
+            if not folder and not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stormgrid-"))
     return context.getCheckpointDir()

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import json
 import uuid
+from unittest import mock
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +17,7 @@ from stormgrid.plans.ingest.service_layers import read_service_layer
 from stormgrid.plans.reports.analyst import database_working_set
 from stormgrid.schemas import FEEDERS, OUTAGES
 from stormgrid.sources.database import decode_geometry, scan_database
-from stormgrid.sources.feature_service import FeatureService
+from stormgrid.sources.feature_service import FeatureService, http_get
 from stormgrid.sources.geojson import geometry_object
 from stormgrid.sources.warehouse import read_table
 from tests.fake_service import FakeTransport
@@ -53,6 +57,16 @@ def test_a_failed_page_fails_the_read_instead_of_ending_it(spark, answer):
         read_service_layer(spark, FeatureService(URL, transport=transport)).count()
 
 
+def test_http_answers_refusals_and_timeouts_become_a_status_and_a_body():
+    answer = addinfourl(io.BytesIO("é".encode()), {}, URL, 200)
+    refusal = HTTPError(URL, 403, "Forbidden", {}, io.BytesIO(b"no"))
+    outcomes = [answer, refusal, TimeoutError()]
+    with mock.patch("stormgrid.sources.feature_service.urlopen", side_effect=outcomes) as opened:
+        results = [http_get(URL, {"where": "1=1"}) for _ in outcomes]
+    assert results == [(200, "é"), (403, "no"), (None, None)]
+    opened.assert_called_with(f"{URL}?where=1%3D1", timeout=60)
+
+
 @pytest.fixture
 def database(spark, tmp_path) -> str:
     """The address of a new embedded database, which lives inside this process."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.operators.constraints import ConstraintError
 from stormgrid.plans.delivery import public_layers
+from stormgrid.plans.ingest.updates import upsert_outage_updates
 from stormgrid.schemas import OUTAGES, OUTAGES_PUBLIC, PUBLIC_LAYERS
 from stormgrid.sources import store as store_module
 from stormgrid.sources.store import ConflictError, Store
@@ -17,6 +18,7 @@ from tests.support import (
     frame,
     keyed,
     land,
+    message,
     outage,
     stated,
     stopped_at_commit,
@@ -129,3 +131,32 @@ def test_refreshing_by_difference_gives_the_new_public_layer(spark, awkward, war
     published = warehouse.public_layers.read(OUTAGES_PUBLIC.name)
     flat = published.selectExpr("* except (geom)", "geom.x as lon", "geom.y as lat")
     assert_same_rows(flat, stated(awkward, "updated_outages_public"))
+
+
+def test_publishing_follows_only_the_changed_files(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(store_module, "FEW_FILES", 0)
+
+    def publish() -> set:
+        public_layers.publish_views(warehouse)
+        return set(data_files(warehouse.public_layers, OUTAGES_PUBLIC.name))
+
+    def view():
+        return public_layers.public_view(spark, warehouse.root, OUTAGES_PUBLIC)
+
+    warehouse.tables.write("outages", frame(spark, OUTAGES, [outage("quiet")]))
+    first_files = publish()
+    warehouse.tables.append("outages", frame(spark, OUTAGES, [outage("over"), outage("shrinks")]))
+    assert publish() > first_files
+
+    pushed = [message(1, "over", status="restored"), message(2, "shrinks", customers_affected=3)]
+    expected = {"quiet": "over_250", "shrinks": "under_50"}
+    for sent in pushed:
+        data = write_tables(tmp_path / sent["outage_id"], outage_updates=[sent])
+        publish()
+        upsert_outage_updates(spark, data, warehouse.root)
+    assert column(view(), "outage_id", "customers_band") == expected
+    before = set(data_files(warehouse.public_layers, OUTAGES_PUBLIC.name))
+    assert publish() & before
+    assert all("/public/layers/" in file for file in view().inputFiles())
+    assert column(view(), "outage_id", "customers_band") == expected
+    assert view().schema == OUTAGES_PUBLIC.schema

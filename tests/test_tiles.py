@@ -69,6 +69,10 @@ def decode(tile: bytes, table) -> dict[str, tuple[dict, list]]:
     return features
 
 
+def tile_bytes(archive, *address: object) -> bytes:
+    return b"".join(tile_archive.read_tile(archive, *address))
+
+
 def tile_of(row: dict) -> tuple[int, int, int]:
     return row["zoom"], row["tile_x"], row["tile_y"]
 
@@ -144,10 +148,10 @@ def test_a_crowded_tile_is_encoded_in_parts_that_make_the_same_tile(spark, monke
     split = archive()
     assert max(row["features"] for row in rows_of(split)) < 60
     for x, count in {64: 200, 99: 1}.items():
-        served = [tile_archive.read_tile(each, "outages", 7, x, 64) for each in (whole, split)]
+        served = [tile_bytes(each, "outages", 7, x, 64) for each in (whole, split)]
         expected, actual = (decode(tile, OUTAGES_PUBLIC) for tile in served)
         assert actual == expected and len(actual) == count
-    assert tile_archive.read_tile(split, "outages", 7, 0, 0) == b""
+    assert tile_bytes(split, "outages", 7, 0, 0) == b""
 
 
 def test_transfer_volume_counts_a_tile_per_request_and_once_per_refresh(spark, tmp_path):
@@ -158,6 +162,6 @@ def test_transfer_volume_counts_a_tile_per_request_and_once_per_refresh(spark, t
         for number, minute, x in asked
     ]
     data = write_tables(tmp_path, outages=[outage("a")], map_requests=requests)
-    size = len(tile_archive.read_tile(tiles.vector_tiles(spark, data), "outages_public", 7, 64, 64))
+    size = len(tile_bytes(tiles.vector_tiles(spark, data), "outages_public", 7, 64, 64))
     [row] = rows_of(traffic.tile_transfer_volume(spark, data))
     assert list(row.values()) == ["outages_public", at(), 4, 3, 3 * size, 2 * size]
