@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stormgrid.functions.geometry import Box
@@ -19,11 +20,20 @@ from stormgrid.plans.ingest.sync import Sync, SyncError
 from stormgrid.plans.reports.analyst import register_views
 from stormgrid.session import build_session
 from stormgrid.sources.feature_service import FeatureService
-from stormgrid.sources.store import ConflictError
+from stormgrid.sources.store import ConflictError, MissingTableError
 from stormgrid.sources.warehouse import Warehouse
 
 _DATA_DIR = "a warehouse, or a folder of <table>.parquet"
 _SAVE = "a new folder for the returned rows; without it, the first few are shown"
+_OPTION_HELP = {
+    "out_dir": "the warehouse to write to; without it, a new one in the shared folder",
+    "as_of": "the moment to measure from; without it, now",
+    "every": "keep running, with batches this far apart, such as '1 minute'",
+    "files_per_batch": "the most landed files to take in one batch",
+    "strict": "end with status 1 if a poll is refused",
+    "keep_zero": "take a count of 0 as it is, not as unknown",
+}
+_REFUSALS = (AnalysisException, ConflictError, ConstraintError, MissingTableError, SyncError)
 
 
 def _instant(text: str) -> datetime:
@@ -76,6 +86,12 @@ def _compact(spark: SparkSession, warehouse: str, tables: list[str]) -> None:
         Warehouse(spark, warehouse).tables.compact(name)
 
 
+def _unused(spark: SparkSession, warehouse: str) -> None:
+    """List the folders that no current table needs. Running jobs may still be using some."""
+    for folder in Warehouse(spark, warehouse).unused_folders():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("stormgrid", description="Utility network and outage jobs.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
@@ -103,6 +119,8 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("warehouse")
     compact.add_argument("tables", nargs="+")
 
+    add_command("unused", _unused).add_argument("warehouse")
+
     for name, job in JOBS.items():
         command = add_command(name, job)
         command.set_defaults(run=_run_job, job=job)
@@ -111,18 +129,19 @@ def _parser() -> argparse.ArgumentParser:
         for option, parameter in list(inspect.signature(job).parameters.items())[2:]:
             default = datetime.now(timezone.utc) if option == "as_of" else parameter.default
             form = _OPTION_FORMS[parameter.annotation.removesuffix(" | None")]
-            command.add_argument(f"--{option.replace('_', '-')}", default=default, **form)
+            flag, about = option.replace("_", "-"), _OPTION_HELP.get(option, "default: %(default)s")
+            command.add_argument(f"--{flag}", default=default, help=about, **form)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status: 1 if the data was refused, else 0."""
+    """Run one command and return its exit status: 1 if its input was refused, else 0."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stormgrid").setLevel(logging.INFO)
     try:
         options.pop("run")(build_session(), **options)
-    except (ConflictError, ConstraintError, SyncError) as refusal:
+    except _REFUSALS as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

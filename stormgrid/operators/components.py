@@ -35,8 +35,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     components = steps.pop()
     for step in reversed(steps):
         later = components.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-        followed = step.join(later, "leader", "left")
-        components = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))
+        leader = F.coalesce("final", "leader").alias("leader")
+        components = materialize(step.join(later, "leader", "left").select("node", leader))
     return components.withColumnRenamed("leader", "component")
 
 
@@ -47,7 +47,8 @@ def _leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     )
     node_type = edges.schema["a"].dataType.simpleString()
     offers = shares.mapInArrow(_join_up, f"node {node_type}, leader {node_type}, rank long")
-    return offers.groupBy("node").agg(F.min_by("leader", F.struct("rank", "leader")).alias("leader"))
+    best = F.min_by("leader", F.struct("rank", "leader"))
+    return offers.groupBy("node").agg(best.alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def indicators(outages: DataFrame) -> DataFrame:
 
 def outages_by_cause(outages: DataFrame) -> DataFrame:
     """Active outages per cause, most first, whether or not they name a feeder."""
-    counts = filter_active(outages).groupBy("cause_category").agg(F.count("*").alias("active_outages"))
+    causes = filter_active(outages).groupBy("cause_category")
+    counts = causes.agg(F.count("*").alias("active_outages"))
     return sort_summary(counts, "active_outages", "cause_category")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stormgrid.functions.aggregates import count_missing
 from stormgrid.functions.times import HOUR, MINUTE, SECOND, whole_seconds_between
 from stormgrid.operators.redaction import filter_active
-from stormgrid.operators.sequences import over_sequences, running_total
+from stormgrid.operators.sequences import Sequences, over_sequences, running_total
 
 # How old a source's last success may be. Feeders are synced daily, outages every few minutes.
 FEEDER_SOURCE_AGE = 48 * HOUR
@@ -65,11 +65,14 @@ def failure_streaks(log: DataFrame) -> DataFrame:
     """Each unbroken series of a source's failed runs, with the success that ended it."""
     finished = log.filter(succeeded() | _failed()).drop("rows_upserted")
     success = succeeded().cast("int")
-    so_far = running_total(success)
-    runs = over_sequences(finished, ["source"], ["run_id"], lambda each: each.measure(so_far=so_far))
+
+    def count_successes(each_source: Sequences) -> Sequences:
+        return each_source.measure(successes=running_total(success))
+
+    runs = over_sequences(finished, ["source"], ["run_id"], count_successes)
     failed_run = F.when(_failed(), F.col("run_id"))
     # A streak and the success that ends it have the same number of successes before them.
-    streaks = runs.groupBy("source", F.col("so_far") - success).agg(
+    streaks = runs.groupBy("source", F.col("successes") - success).agg(
         F.min(failed_run).alias("first_run_id"),
         F.min_by("started_at", failed_run).alias("began_at"),
         F.min_by("status", failed_run).alias("first_error"),

@@ -70,7 +70,7 @@ def regress(
 def classify(
     training: DataFrame, wanted: DataFrame, label: str, words: Column, labels: Sequence[str]
 ) -> DataFrame:
-    """Add the ``prediction`` of one of ``labels`` to the wanted rows, by naive Bayes on ``words``."""
+    """Add one of ``labels`` to the wanted rows as ``prediction``, by naive Bayes on ``words``."""
     examples = training.filter(F.col(label).isin(*labels))
     seen = sorted(row[label] for row in examples.select(label).distinct().collect())
     if not seen:

@@ -136,9 +136,8 @@ def feed_drift(features: DataFrame, fields: Sequence[Field]) -> DataFrame:
         .agg(F.count("*").alias("features"))
         .withColumn("json_type", F.transform(sent, json_values.json_type))
     )
-    lacking = F.filter(
-        F.lit([field.names for field in fields]), lambda any_of: ~F.arrays_overlap("field_name", any_of)
-    )
+    wanted = F.lit([field.names for field in fields])
+    lacking = F.filter(wanted, lambda any_of: ~F.arrays_overlap("field_name", any_of))
     absences = F.transform(
         lacking,
         lambda any_of: F.struct(any_of[0].alias("field_name"), F.lit("absent").alias("json_type")),

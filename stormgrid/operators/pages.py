@@ -47,7 +47,8 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 def open_pages(pages: DataFrame) -> DataFrame:
     """Parse each body once into a ``document``, with its number of features and any ``defect``."""
-    answered, body, document = F.col("http_status").eqNullSafe(200), F.col("body"), F.col("document")
+    body, document = F.col("body"), F.col("document")
+    answered = F.col("http_status").eqNullSafe(200)
     parsed = parse_document(F.when(answered & body.rlike(r"^\s*\{"), body))
     defect = (
         F.when(~answered, "http_error")
@@ -98,8 +99,8 @@ def poll_outcomes(opened: DataFrame) -> DataFrame:
     page, offset = F.col("page"), F.col("offset")
     marks = F.expr(
         """stack(2,
-            cast(result_offset as long), struct(source, fetched_at, defect, size), result_offset = 0,
-            cast(result_offset as long) + size, null, size > 0)"""
+            bigint(result_offset), struct(source, fetched_at, defect, size), result_offset = 0,
+            bigint(result_offset) + size, null, size > 0)"""
     )
     pages = (
         opened.select("poll_id", marks.alias("offset", "page", "announced"))

@@ -97,7 +97,7 @@ def _split_tiles(features: DataFrame, encoder: TileEncoder) -> DataFrame:
         spread.select(*TILE, "part", F.explode("values").alias("value"))
         .groupBy(*TILE, "part")
         .agg(F.count_distinct("value").alias("values"))
-        .select(*TILE, "part", F.coalesce(F.sum("values").over(earlier), F.lit(0)).alias("values_before"))
+        .select(*TILE, "part", F.zeroifnull(F.sum("values").over(earlier)).alias("values_before"))
     )
     bodies = materialize(_encode_bodies(spread_join(spread, numbering, [*TILE, "part"]), encoder))
     headers = bodies.groupBy(*TILE, "parts").agg(

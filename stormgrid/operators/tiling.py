@@ -113,7 +113,11 @@ def _cut(stretches: DataFrame, axis: str, margin: float) -> DataFrame:
     first = F.greatest(F.floor(F.least(*reach) - margin), F.lit(0))
     last = F.floor(F.least(F.greatest(*reach) + margin, F.col("_side") - 1))
     count = F.greatest(last - first + 1, F.lit(0)).cast("int")
-    crossed = stretches.select("*", F.posexplode(F.array_repeat(first, count)).alias("_n", "_first"))
+    # The same as exploding a sequence, in a fraction of the generated code.
+    steps = F.posexplode(F.array_repeat(first, count)).alias("_step", "_first")
+    crossed = stretches.select("*", steps).selectExpr(
+        "* except (_step, _first)", f"int(_first + _step) as tile_{axis}"
+    )
 
     # Both shares are null for a segment along the axis's borders, which leaves it whole.
     borders = [F.try_divide(tile + edge - start, end - start) for edge in (-margin, 1 + margin)]
@@ -121,8 +125,7 @@ def _cut(stretches: DataFrame, axis: str, margin: float) -> DataFrame:
         "_enter": F.greatest(enter, F.least(*borders)),
         "_leave": F.least(leave, F.greatest(*borders)),
     }
-    cut = crossed.selectExpr("* except (_n, _first)", f"int(_first + _n) as tile_{axis}")
-    return cut.withColumns(inside).filter(leave > enter)
+    return crossed.withColumns(inside).filter(leave > enter)
 
 
 def _chain(stretches: Column) -> Column:

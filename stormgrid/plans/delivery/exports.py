@@ -19,7 +19,6 @@ from stormgrid.operators.redaction import redacted_feed
 from stormgrid.plans.delivery.map_windows import HOME_WINDOW
 from stormgrid.plans.delivery.public_layers import public_view
 from stormgrid.schemas import NETWORK_LAYERS, OUTAGES, PUBLIC_LAYERS, Table
-from stormgrid.session import concurrently
 from stormgrid.sources import geojson
 from stormgrid.sources.feature_service import PAGE_SIZE
 from stormgrid.sources.store import Store
@@ -30,9 +29,9 @@ logger = logging.getLogger(__name__)
 
 def export_geojson(store: Store, layers: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
     """Write one folder per layer, replacing an earlier export, and read each of them back."""
-    writes = [partial(geojson.stage_layer, store, table.name, rows) for table, rows in layers.items()]
-    versions = dict(zip(layers, concurrently(store.spark, *writes)))
-    store.commit({table.name: version for table, version in versions.items()})
+    stage = partial(geojson.stage_layer, store)
+    store.commit_all({table.name: partial(stage, layer=rows) for table, rows in layers.items()})
+    versions = {table: store.current(table.name) for table in layers}
     for table, version in versions.items():
         logger.info("%s: %d features in %s", table.name, version.notes["features"], *version.paths)
     return {

@@ -33,7 +33,7 @@ def _tile_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tile_cache_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per layer and hour, the share of tile requests that a cache emptied at each refresh serves."""
+    """Per layer and hour, the hit rate of a tile cache that is emptied at each refresh."""
     requests = F.count("*")
     misses = F.count_distinct(period_start("requested_at", REFRESH_INTERVAL), *TILE)
     return (
@@ -75,7 +75,8 @@ def tile_transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_tiles(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
     """The tiles that draw at least one in ``one_in`` of all tile requests, with exact counts."""
-    counts = _tile_requests(spark, data_dir).groupBy("layer", *TILE).agg(F.count("*").alias("requests"))
+    tiles = _tile_requests(spark, data_dir).groupBy("layer", *TILE)
+    counts = tiles.agg(F.count("*").alias("requests"))
     everything = counts.agg(F.sum("requests")).scalar()
     shares = counts.withColumn("total_requests", everything)
     return shares.filter(F.col("requests") * one_in >= F.col("total_requests"))

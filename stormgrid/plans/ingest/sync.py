@@ -35,6 +35,8 @@ logger = logging.getLogger(__name__)
 # The column in which a synced table records the features that its values came from.
 POLL_LEDGER = "_polls"
 
+_NO_RUNS = Version([], SYNC_RUNS.schema)
+
 
 class SyncError(RuntimeError):
     """Some polls were refused. The others were applied, and the log tells which and why."""
@@ -103,8 +105,8 @@ class Sync:
         running = store.stage_append(self._running, apply_defaults(opened, SYNC_RUNS))
         changes = {self._inbox: inbox, self._running: running}
         if is_first:
-            table = store.versions()[self.feed.table.name]
-            changes |= {self._baseline: table, self._closed: Version([], SYNC_RUNS.schema)}
+            table = store.current(self.feed.table.name)
+            changes |= {self._baseline: table, self._closed: _NO_RUNS}
         store.commit(changes)
 
     def settle(self, parents: DataFrame | None = None) -> SyncReport:
@@ -144,8 +146,8 @@ class Sync:
 
     def _runs(self) -> list[DataFrame]:
         """The closed and the running log rows, as of one commit."""
-        versions, none = self._store.versions(), Version([], SYNC_RUNS.schema)
-        return [self._store.load(versions.get(name, none)) for name in (self._closed, self._running)]
+        versions, names = self._store.versions(), (self._closed, self._running)
+        return [self._store.load(versions.get(name, _NO_RUNS)) for name in names]
 
     def _inbox_around(self, polls: DataFrame) -> DataFrame:
         """The inbox from the first of these polls to the last. File statistics skip the rest."""

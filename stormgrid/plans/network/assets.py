@@ -80,17 +80,21 @@ def points_along_feeders(
 
 def number_service_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every service point a gap-free serial number in id order, and an account label."""
-    points = read_table(spark, data_dir, SERVICE_POINTS).select("service_point_id", "account_number")
+    points = read_table(spark, data_dir, SERVICE_POINTS)
+    accounts = points.select("service_point_id", "account_number")
     label = serial_label(F.col("serial_number"), "ACCT-", 7).alias("new_account")
-    return number_rows(points, ["service_point_id"], "serial_number").select(
+    return number_rows(accounts, ["service_point_id"], "serial_number").select(
         "service_point_id", "serial_number", label, "account_number"
     )
 
 
-def sample_devices(spark: SparkSession, data_dir: str, size: int = 120, seed: int = 42) -> DataFrame:
+def sample_devices(
+    spark: SparkSession, data_dir: str, size: int = 120, seed: int = 42
+) -> DataFrame:
     """Draw a repeatable random sample of devices, for instance for an inspection."""
     drawn = sample_rows(read_table(spark, data_dir, DEVICES), size, "device_id", seed)
-    return layers.with_lon_lat(drawn.select("device_id", "draw", "feeder_id", "device_type", "geom"))
+    listed = drawn.select("device_id", "draw", "feeder_id", "device_type", "geom")
+    return layers.with_lon_lat(listed)
 
 
 def feeder_asset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,8 @@ def outage_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     active = filter_active(read_table(spark, data_dir, OUTAGES))
     outages = active.select("outage_id", _node_number(*grid_node()).alias("node"))
-    nodes = materialize(
-        outages.groupBy("node").agg(F.count("*").alias("outages"), F.min("outage_id").alias("least"))
-    )
+    figures = F.count("*").alias("outages"), F.min("outage_id").alias("least")
+    nodes = materialize(outages.groupBy("node").agg(*figures))
     beside = F.array(*[F.col("node") + _node_number(*step) for step in _NEIGHBOURS])
     steps = nodes.select(F.col("node").alias("a"), F.explode(beside).alias("b"))
     edges = steps.join(nodes.select(F.col("node").alias("b")), "b", "left_semi")

@@ -56,7 +56,8 @@ def reliability_indices(spark: SparkSession, data_dir: str) -> DataFrame:
             (total("customer_micros").cast("double") / MINUTE).alias("customer_minutes"),
         )
     )
-    classes = feeders.groupBy(F.col("voltage_class").alias("class")).agg(*totals("customers_served"))
+    by_class = feeders.groupBy(F.col("voltage_class").alias("class"))
+    classes = by_class.agg(*totals("customers_served"))
     indices = {
         "saifi": F.try_divide("interruptions", "customers_served"),
         "saidi": F.try_divide("customer_minutes", "customers_served"),

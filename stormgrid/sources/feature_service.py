@@ -134,9 +134,8 @@ def scan_service(
             stop = (task + 1) * share if task + 1 < tasks else math.inf
             for offset, answer in service.pages(task * share, stop):
                 if answer.content is None and not keep_failures:
-                    raise ServiceError(
-                        f"{service.url} at offset {offset}: status {answer.status}, {answer.body!r:.200}"
-                    )
+                    said = f"status {answer.status}, {answer.body!r:.200}"
+                    raise ServiceError(f"{service.url} at offset {offset}: {said}")
                 now = datetime.now(timezone.utc)
                 row = (poll_id, service.url, now, offset, answer.status, answer.body)
                 yield pa.record_batch([[value] for value in row], schema=layout)

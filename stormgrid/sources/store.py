@@ -29,6 +29,10 @@ FEW_FILES = 32
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
+class MissingTableError(LookupError):
+    """The store has no table of that name."""
+
+
 class ConflictError(RuntimeError):
     """Another job changed the same table meanwhile. Nothing was committed; run again."""
 
@@ -70,15 +74,16 @@ class Store:
     def version(self, name: str) -> Version | None:
         return self.versions().get(name)
 
-    def read(self, name: str, or_empty: StructType | None = None) -> DataFrame:
-        """The table as it is now, which later commits do not change.
-
-        A table that does not exist yet is an error, unless ``or_empty`` gives its schema.
-        """
+    def current(self, name: str) -> Version:
+        """The version of a table that has to exist."""
         version = self.version(name)
-        if version is None and or_empty is None:
-            raise LookupError(f"no table {name!r} in {self.root}")
-        return self.load(version or Version([], or_empty))
+        if version is None:
+            raise MissingTableError(f"no table {name!r} in {self.root}")
+        return version
+
+    def read(self, name: str) -> DataFrame:
+        """The table as it is now, which later commits do not change."""
+        return self.load(self.current(name))
 
     def load(self, version: Version) -> DataFrame:
         """The rows of a Parquet version, committed or only staged."""
@@ -134,7 +139,7 @@ class Store:
         Only the files that hold such a row are rewritten, and only those rows pass through the
         change. They get files of their own, so rows that keep changing drift apart from history.
         """
-        current = self.versions()[name]
+        current = self.current(name)
         rows = self.load(current)
         files = [unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles()]
         if len(files) <= FEW_FILES:
@@ -159,10 +164,7 @@ class Store:
             for name, version in versions.items():
                 if version.parent and version.parent.paths != current[name].paths:
                     raise ConflictError(f"{name} in {self.root} was changed by another job")
-            entries = {
-                name: {"paths": each.paths, "schema": each.schema.jsonValue(), "notes": each.notes}
-                for name, each in {**current, **versions}.items()
-            }
+            entries = {name: self._entry(each) for name, each in {**current, **versions}.items()}
             draft = self._path(f"{self.root}/_commits/draft-{uuid.uuid4().hex}")
             stream = self._files.create(draft, False)
             try:
@@ -180,11 +182,19 @@ class Store:
 
     def compact(self, name: str) -> None:
         """Gather a table that many small changes have scattered into one folder again."""
-        current = self.versions()[name]
+        current = self.current(name)
         if len(current.paths) > 1:
             gathered = self.stage(name, self.load(current))
             self.commit({name: replace(current, paths=gathered.paths, parent=current)})
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no current version needs; a running job may still be using some."""
+        depth = self.root.count("/") + 3
+        paths = (path for version in self.versions().values() for path in version.paths)
+        used = {"/".join(path.split("/")[:depth]) for path in paths}
+        written = self._files.globStatus(self._path(f"{self.root}/[!_]*/*")) or []
+        return sorted({status.getPath().toString() for status in written} - used)
+
     def _stage_beside(
         self,
         name: str,
@@ -215,10 +225,16 @@ class Store:
             entries = json.loads(stream.readAllBytes())
         finally:
             stream.close()
-        return {
-            name: Version(entry["paths"], StructType.fromJson(entry["schema"]), entry["notes"])
-            for name, entry in entries.items()
-        }
+        return {name: self._version(entry) for name, entry in entries.items()}
+
+    def _entry(self, version: Version) -> dict:
+        """A version as a commit names it. Paths are relative, so that a store can be moved."""
+        paths = [path.replace(f"{self.root}/", "./", 1) for path in version.paths]
+        return {"paths": paths, "schema": version.schema.jsonValue(), "notes": version.notes}
+
+    def _version(self, entry: dict) -> Version:
+        paths = [self.root + path[1:] if path.startswith("./") else path for path in entry["paths"]]
+        return Version(paths, StructType.fromJson(entry["schema"]), entry["notes"])
 
     def _commit_file(self, number: int):
         return self._path(f"{self._folder}/_commits/{number:012d}.json")

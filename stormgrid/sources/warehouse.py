@@ -29,6 +29,12 @@ class Warehouse:
         """A private table under its declared schema, without any bookkeeping columns."""
         return self.tables.read(table.name).select(*table.columns)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of old or unfinished versions, for a retention policy to expire."""
+        public = self.public_layers, self.public_exports, self.public_tiles
+        stores = self.tables, self.exports, *public
+        return [folder for store in stores for folder in store.unused_folders()]
+
     def progress_folder(self, stream: str) -> str:
         """Where a stream saves how far it has read."""
         return f"{self.root}/private/progress/{stream}"
@@ -45,7 +51,9 @@ class Warehouse:
 def locate(spark: SparkSession, data_dir: str, table: Table) -> Version:
     """Find a table in ``data_dir``: a warehouse, or a folder that holds ``<name>.parquet``."""
     stored = Warehouse(spark, data_dir).tables.version(table.name)
-    return Version(stored.paths if stored else [f"{data_dir}/{table.name}.parquet"], table.schema)
+    if stored:
+        return Version(stored.paths, table.schema)
+    return Version([f"{Store(spark, str(data_dir)).root}/{table.name}.parquet"], table.schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

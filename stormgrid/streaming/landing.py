@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stormgrid.schemas import Table
+from stormgrid.sources.store import Version
 from stormgrid.sources.warehouse import Warehouse
 
 
@@ -75,5 +76,5 @@ def keep_current(
 
     follow(aggregate, warehouse, name, replace, every, mode="complete")
     if store.version(name) is None:
-        return replace(store.read(name, or_empty=aggregate.schema))
+        return replace(store.load(Version([], aggregate.schema)))
     return store.read(name)

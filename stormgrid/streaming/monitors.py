@@ -66,7 +66,10 @@ def stream_sync_staleness(
         read_stream(spark, data_dir, SYNC_LOG, files_per_batch)
         .filter(succeeded() & F.col("finished_at").isNotNull())
         .groupBy("source", period_number("finished_at", allowed_age()).alias("slot"))
-        .agg(F.min("finished_at").alias("first_success"), F.max("finished_at").alias("last_success"))
+        .agg(
+            F.min("finished_at").alias("first_success"),
+            F.max("finished_at").alias("last_success"),
+        )
     )
     periods = partial(_stale_periods, now=F.current_timestamp() if every else F.lit(as_of))
     return keep_current(slots, Warehouse(spark, out_dir), "stale_periods", periods, every)

@@ -329,11 +329,13 @@ def _feeder_pages(chance: random.Random) -> list[dict]:
         for parts in ([], [[]], [[[1, 2]]], [[[1, 2], [3]]], [[[1, "2"], [3, 4]]], [None], [[1, 2]])
     ]
     shapes += [{"paths": [[[1, 2], [3, 4, None]], [[5, 6], [7, 8]]]}]
+    values = [None, "", 0, 7.5, "x"]
     strange = [
         *[feeder_feature(shape, feeder_id="G") for shape in shapes],
-        *[feeder_feature(FEEDER_ID=v, CUSTOMERS_SERVED=v, Phase="A") for v in (None, "", 0, 7.5, "x")],
+        *[feeder_feature(FEEDER_ID=v, CUSTOMERS_SERVED=v, Phase="A") for v in values],
     ]
-    metres = feeder_feature({"paths": [[[-17811118.5, 2753408.1], [-17811000, 2753500]]]}, feeder_id="F3")
+    path = [[-17811118.5, 2753408.1], [-17811000, 2753500]]
+    metres = feeder_feature({"paths": [path]}, feeder_id="F3")
     pages = poll(0, [feeder_feature(feeder_id="POLLED")])
     for poll_id in range(1, 9):
         pages += poll(poll_id, *[[good() for _ in range(3)] for _ in range(poll_id % 3)])
@@ -351,7 +353,8 @@ def _feeder_pages(chance: random.Random) -> list[dict]:
 def _served_features(chance: random.Random) -> list[dict]:
     shown = dict.fromkeys(["outage_id", "cause_category", "started_at", "est_restoration"])
     shown |= {"status": "active", "customers_band": "50_250"}
-    drawn = {"feeder_id": "F", "voltage_class": None, "customers_band": "over_1500", "last_edited": 1}
+    drawn = {"feeder_id": "F", "voltage_class": None, "last_edited": 1}
+    drawn |= {"customers_band": "over_1500"}
     on_grid = {"type": "Point", "coordinates": [-159.998, 24.002, 0.123]}
     stretch = {"type": "LineString", "coordinates": [[0, 0], [1, 1]]}
     clean = {

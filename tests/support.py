@@ -198,7 +198,8 @@ def column(result: DataFrame, key: str, name: str) -> dict:
 def data_files(store: Store, name: str) -> list[Path]:
     """The local files of a table's current version."""
     paths = [Path(path.removeprefix("file:")) for path in store.version(name).paths]
-    return sorted(file for path in paths for file in (path.glob("part-*") if path.is_dir() else [path]))
+    in_folders = [file for path in paths for file in path.glob("part-*")]
+    return sorted([*in_folders, *filter(Path.is_file, paths)])
 
 
 def run_sql(data_dir: str, sql: str) -> list[dict]:

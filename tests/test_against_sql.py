@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,7 +14,16 @@ from stormgrid.plans.ingest import feeds, load, sync, updates
 from stormgrid.plans.network import assets, clusters, proximity
 from stormgrid.plans.reports import analyst, operations, reliability
 from stormgrid.streaming import monitors, polls, pushes
-from tests.support import assert_same_rows, point, rows_of, stated, stored_rows, write_tables
+from tests.support import (
+    LIKE_A_CLUSTER,
+    assert_same_rows,
+    point,
+    rows_of,
+    settings,
+    stated,
+    stored_rows,
+    write_tables,
+)
 
 STATED_UNDER_THEIR_NAME = [
     load.network_load,
@@ -100,9 +110,24 @@ STATEMENTS = {job: job.__name__ for job in STATED_UNDER_THEIR_NAME} | {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def data_dir(request, spark):
+    with settings(spark, LIKE_A_CLUSTER if request.param == "awkward" else {}):
+        yield request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """The selected jobs, run a few at a time, since one small job leaves most cores idle."""
+    asking = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in asking)
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda job: rows_of(job(spark, data_dir)), job) for job in jobs}
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_gives_the_stated_rows(spark, data_dir, job):
-    assert_same_rows(job(spark, data_dir), stated(data_dir, STATEMENTS[job]))
+def test_job_gives_the_stated_rows(data_dir, outcomes, job):
+    assert_same_rows(outcomes[job].result(), stated(data_dir, STATEMENTS[job]))
 
 
 def test_run_log_has_the_stated_outcomes(spark, data_dir):
@@ -116,7 +141,8 @@ def test_run_log_has_the_stated_outcomes(spark, data_dir):
 def test_public_map_shows_the_outages_synced_against_the_synced_feeders(spark, data_dir, tmp_path):
     given = {name: stored_rows(data_dir, name) for name in ("outages", "outage_pages")}
     halfway = write_tables(tmp_path / "halfway", feeders=stated(data_dir, "feeder_sync"), **given)
-    outages = [row | {"geom": point(row["lon"], row["lat"])} for row in stated(halfway, "outage_sync")]
+    merged = stated(halfway, "outage_sync")
+    outages = [row | {"geom": point(row["lon"], row["lat"])} for row in merged]
     synced = write_tables(tmp_path / "synced", outages=outages)
     assert_same_rows(sync.sync_to_public_map(spark, data_dir), stated(synced, "outage_tiles"))
 

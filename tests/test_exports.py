@@ -22,7 +22,6 @@ from tests.support import (
     page,
     point,
     stated,
-    stored_rows,
     write_tables,
 )
 
@@ -55,7 +54,8 @@ def test_a_large_layer_is_cut_into_files_that_are_each_a_collection(spark, wareh
     store, names = warehouse.exports, [f"D{number:03d}" for number in range(300)]
     layer = frame(spark, DEVICES, map(device, names)).coalesce(1)
     store.commit({"devices": geojson.stage_layer(store, "devices", layer, file_bytes=5000)})
-    assert sorted(each["properties"]["device_id"] for each in features_in(store, "devices")) == names
+    written = [each["properties"]["device_id"] for each in features_in(store, "devices")]
+    assert sorted(written) == names
     assert max(file.stat().st_size for file in data_files(store, "devices")) < 5500
 
 

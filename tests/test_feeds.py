@@ -5,8 +5,6 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
-import pytest
-
 from stormgrid.operators.pages import features_of, open_pages, poll_outcomes
 from stormgrid.plans.ingest import feeds
 from stormgrid.plans.ingest.feeds import FEEDER_FEED, OUTAGE_FEED

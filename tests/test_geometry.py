@@ -83,12 +83,15 @@ def test_the_distance_to_a_long_line_equals_that_to_its_nearest_segment(spark):
     spiral[300:300] = [spiral[300]] * 20
     places = [complex(chance.uniform(-900, 900), chance.uniform(-900, 900)) for _ in range(150)]
     rows = [device(str(place), geom=as_line([place])[0]) for place in places]
-    course = frame(spark, FEEDERS, [feeder("F", geom=as_line(spiral))]).select(sections(F.col("geom")))
-    apart = distance_to_line(F.col("geom"), F.col("course"))
-    measured = frame(spark, DEVICES, rows).withColumn("course", course.scalar())
+    course = frame(spark, FEEDERS, [feeder("F", geom=as_line(spiral))])
+    measured = (
+        frame(spark, DEVICES, rows)
+        .withColumn("sections", course.select(sections(F.col("geom"))).scalar())
+        .withColumn("apart", distance_to_line(F.col("geom"), F.col("sections")))
+    )
 
     nearest = {str(p): min(to_segment(p, *each) for each in pairwise(spiral)) for p in places}
-    assert column(measured.withColumn("apart", apart), "device_id", "apart") == pytest.approx(nearest)
+    assert column(measured, "device_id", "apart") == pytest.approx(nearest)
 
 
 def test_snapping_takes_halves_to_even_and_a_second_time_changes_nothing(spark):
@@ -110,7 +113,8 @@ def test_web_mercator_converts_back(spark, sample):
 
 @pytest.mark.parametrize("job", [assets.service_drop_lines, assets.shift_feeders_to_substations])
 def test_computed_lines_are_typed(spark, empty, job):
-    assert job(spark, empty).schema["geom"].metadata == {"geometry_type": "LineString", "srid": 4326}
+    declared = job(spark, empty).schema["geom"].metadata
+    assert declared == {"geometry_type": "LineString", "srid": 4326}
 
 
 def test_the_catalog_lists_an_untyped_layer_and_typing_must_be_true(spark):

@@ -86,7 +86,8 @@ def test_a_stopped_upsert_leaves_the_table_and_a_repeated_one_changes_nothing(
 
 
 @pytest.mark.parametrize(
-    ("job", "flag"), [(updates.insert_new_outages, "inserted"), (updates.restore_outages, "changed")]
+    ("job", "flag"),
+    [(updates.insert_new_outages, "inserted"), (updates.restore_outages, "changed")],
 )
 def test_the_returned_table_is_written_and_a_second_run_flags_nothing(
     spark, awkward, warehouse, job, flag

@@ -45,7 +45,8 @@ def test_redacting_shuffles_nothing_and_tiling_only_whole_lines(spark, sample):
 
 
 def test_rankings_are_cut_down_before_their_shuffle(spark, sample):
-    assert re.search(r"WindowGroupLimit .* Partial", final_plan(reliability.worst_feeders(spark, sample)))
+    ranking = final_plan(reliability.worst_feeders(spark, sample))
+    assert re.search(r"WindowGroupLimit .* Partial", ranking)
 
 
 def test_the_heaviest_steps_generate_methods_that_the_jvm_compiles(spark, awkward, capsys):

@@ -56,7 +56,8 @@ def test_components_of_chains_and_hubs_are_found_across_many_tasks(spark):
 
 def test_windows_are_counted_alike_across_many_tasks(spark, awkward, like_a_cluster, monkeypatch):
     monkeypatch.setattr(window_counts, "CORNERS_PER_TASK", (10, 50))
-    assert_same_rows(window_request_counts(spark, awkward), stated(awkward, "window_request_counts"))
+    counts = window_request_counts(spark, awkward)
+    assert_same_rows(counts, stated(awkward, "window_request_counts"))
 
 
 def assert_nearly_best(site: dict, cost: float, points: list[tuple[dict, int]]) -> None:

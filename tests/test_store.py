@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,13 @@ def test_a_new_reader_finds_the_last_of_any_number_of_commits(spark, store):
         assert Store(spark, store.root).version("numbers").notes == {"number": number}
 
 
+def test_a_copy_of_a_store_reads_its_own_files(spark, store, tmp_path):
+    store.write("numbers", spark.range(3))
+    copy = shutil.copytree(store.root.removeprefix("file:"), tmp_path / "copy")
+    numbers = Store(spark, str(copy)).read("numbers")
+    assert numbers.count() == 3 and all("/copy/" in file for file in numbers.inputFiles())
+
+
 def test_tables_are_committed_together_or_not_at_all(spark, store):
     broken = spark.range(1).select(F.raise_error(F.lit("broken")).cast("int").alias("id"))
     with pytest.raises(Exception, match="broken"):
@@ -84,6 +93,7 @@ def test_a_change_rewrites_only_the_files_that_hold_its_keys(spark, store):
     expected = {number: number in (9, 10) for number in range(10 * files)}
     assert column(store.read("numbers"), "id", "seen") == expected
     assert len(before - set(data_files(store, "numbers"))) == 2
+    assert store.unused_folders() == []
 
     store.compact("numbers")
     assert len(store.version("numbers").paths) == 1

@@ -67,8 +67,9 @@ def test_pushed_messages_in_any_order_give_the_batch_layer_and_rejects(
     job = pushes.stream_pushed_public_outages
     layer = run_in_pieces(spark, job, awkward, "outage_updates", tmp_path, warehouse, stop_at=2)
     assert_same_rows(layer, stated(awkward, "updated_outages_public"))
-    rejected = {row["update_id"]: row["reason"] for row in stated(awkward, "rejected_outage_updates")}
-    assert column(warehouse.read(REJECTED_UPDATES), "update_id", "reason") == rejected
+    rejected = stated(awkward, "rejected_outage_updates")
+    reasons = {row["update_id"]: row["reason"] for row in rejected}
+    assert column(warehouse.read(REJECTED_UPDATES), "update_id", "reason") == reasons
 
 
 @pytest.mark.parametrize(
@@ -99,10 +100,10 @@ def test_a_late_first_message_lets_in_one_that_was_refused(spark, tmp_path, ware
 
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path, warehouse):
     def wait_for(totals: dict) -> None:
-        deadline = time.monotonic() + 60
+        tables, deadline = warehouse.tables, time.monotonic() + 60
         while not (
-            warehouse.tables.version("cause_totals")
-            and column(warehouse.tables.read("cause_totals"), "cause_category", "customers") == totals
+            tables.version("cause_totals")
+            and column(tables.read("cause_totals"), "cause_category", "customers") == totals
         ):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)

@@ -134,5 +134,6 @@ def test_live_polls_are_numbered_and_a_failed_read_is_logged(warehouse, outages)
 
     assert outages.poll(service(failures={2: (403, "")})) == SyncReport(failed=1)
     assert outages.poll(service()) == SyncReport(1, 0, 5)
-    assert column(outages.log(), "poll_id", "status") == {1: "error: http_error at offset 2", 2: "ok"}
+    statuses = column(outages.log(), "poll_id", "status")
+    assert statuses == {1: "error: http_error at offset 2", 2: "ok"}
     assert len(public_ids(warehouse)) == 6

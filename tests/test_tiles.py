@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import datetime
 from itertools import islice, pairwise
 
-import pytest
 from pyspark.sql import functions as F
 
 from stormgrid.operators import tile_archive
@@ -63,7 +62,8 @@ def decode(tile: bytes, table) -> dict[str, tuple[dict, list]]:
         properties, tags = dict.fromkeys(table.attributes), varints(iter(feature[2][0]))
         for key, value in zip(tags, tags, strict=True):
             name, text = layer[3][key].decode(), fields(layer[4][value])[1][0].decode()
-            properties[name] = datetime.fromisoformat(text) if table.columns[name] == INSTANT else text
+            is_time = table.columns[name] == INSTANT
+            properties[name] = datetime.fromisoformat(text) if is_time else text
         features[properties[table.key]] = properties, drawn(feature[4][0])
     assert len(features) == len(layer[2])
     return features
