@@ -16,6 +16,7 @@ from stormgrid.functions.json_values import OBJECT, in_document, parse_document
 from stormgrid.operators.redaction import GRID_SIZE
 from stormgrid.operators.wire_geometry import GEOJSON_GEOMETRY, geojson_point
 from stormgrid.schemas import DEGREES, FEEDERS_PUBLIC, OUTAGES_PUBLIC, PUBLIC_LAYERS
+from stormgrid.session import on_all_cores
 
 GRID_TOLERANCE = 1e-9
 
@@ -26,6 +27,10 @@ _BANDS = {
 }
 
 
+def _with_document(served: DataFrame) -> DataFrame:
+    return on_all_cores(served).withColumn("document", parse_document(F.col("feature")))
+
+
 def audit_public_layers(served: DataFrame) -> DataFrame:
     """Every way in which an endpoint serves more, less or other than the two public layers.
 
@@ -33,7 +38,7 @@ def audit_public_layers(served: DataFrame) -> DataFrame:
     shows. One row per endpoint, layer, ``finding`` and ``detail``, with the offending ``features``.
     """
     document = F.col("document")
-    opened = served.withColumn("document", parse_document(F.col("feature"))).withColumns(
+    opened = _with_document(served).withColumns(
         {
             "properties": in_document(document, "$.properties", "map<string, string>"),
             "position": geojson_point(in_document(document, "$.geometry", GEOJSON_GEOMETRY)),
@@ -108,10 +113,11 @@ def layer_typing(served: DataFrame) -> DataFrame:
 
 def exposed_accounts(served: DataFrame, service_points: DataFrame) -> DataFrame:
     """The accounts whose number stands as a word in any text property of a served feature."""
-    properties = in_document(parse_document(F.col("feature")), "$.properties", OBJECT)
+    properties = in_document(F.col("document"), "$.properties", OBJECT)
     words = F.split(F.col("value").cast("string"), "[^A-Za-z0-9-]")
     sightings = (
-        served.select("endpoint", "captured_at", F.explode(F.map_values(properties)).alias("value"))
+        _with_document(served)
+        .select("endpoint", "captured_at", F.explode(F.map_values(properties)).alias("value"))
         .filter(json_values.is_string(F.col("value")))
         .withColumn("account_number", F.explode(F.array_remove(words, "")))
         .groupBy("account_number")

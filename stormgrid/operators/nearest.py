@@ -55,8 +55,8 @@ def nearest_within(
         size /= _DIVISIONS
         searches, sites = _divide(searches, spread_join(sites, crowded, _CELL, "left_semi"), size)
 
-    best = union_all(candidates).groupBy("seeker").agg(F.min("candidate").alias("best"))
-    return best.select("seeker.*", "best.site", "best.distance")
+    best = union_all(candidates).groupBy(attributes).agg(F.min("candidate").alias("best"))
+    return best.select(*attributes, "best.site", "best.distance")
 
 
 def _cell_of(size: float, names: list[str]) -> dict[str, Column]:
@@ -77,7 +77,7 @@ def _meet(searches: DataFrame, sites: DataFrame) -> DataFrame:
     same_cell = [F.col(mine) == F.col(theirs) for mine, theirs in zip(_CELL, _SUBCELL)]
     met = searches.join(offered, [*same_cell, apart <= F.col("_reach")], "left")
     candidate = F.when(F.col("site").isNotNull(), F.struct(apart.alias("distance"), "site"))
-    return met.select("seeker", candidate.alias("candidate"))
+    return met.select("seeker.*", candidate.alias("candidate"))
 
 
 def _divide(searches: DataFrame, sites: DataFrame, size: float) -> tuple[DataFrame, DataFrame]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions.json_values import OBJECT, in_document, parse_document
 from stormgrid.operators.wire_geometry import GEOJSON_GEOMETRY
+from stormgrid.schemas import SYNC_RUNS
 
 PAGE_KEY = ["poll_id", "result_offset"]
 FEATURE_KEY = [*PAGE_KEY, "pos"]
@@ -45,6 +46,11 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(PAGE_KEY)
 
 
+def unseen_pages(pages: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each page that has no entries yet, once. Copies go first, so they cannot skew the join."""
+    return distinct_pages(pages).join(pages_of(entries), PAGE_KEY, "left_anti")
+
+
 def open_pages(pages: DataFrame) -> DataFrame:
     """Parse each body once into a ``document``, with its number of features and any ``defect``."""
     body, document = F.col("body"), F.col("document")
@@ -120,3 +126,29 @@ def poll_outcomes(opened: DataFrame) -> DataFrame:
         F.coalesce(first_trouble["name"], ending).alias("outcome"),
         F.coalesce(first_trouble["offset"], F.sum(page["size"])).alias("outcome_offset"),
     )
+
+
+def judge_polls(entries: DataFrame, more_faults: DataFrame) -> DataFrame:
+    """Each poll's final log row. One missing page or one bad feature refuses the whole poll.
+
+    A feature is bad if it has a ``fault`` among the mapped entries, or is in ``more_faults``.
+    """
+    faults = (
+        features_of(entries)
+        .filter("fault is not null")
+        .unionByName(more_faults)
+        .groupBy("poll_id")
+        .agg(F.min(F.struct("result_offset", "pos", "fault")).alias("first"))
+    )
+    bad_page = F.format_string("error: %s at offset %d", "outcome", "outcome_offset")
+    bad_feature = F.format_string(
+        "error: %s in feature %d at offset %d", "first.fault", "first.pos", "first.result_offset"
+    )
+    error = F.when(F.col("outcome") != "complete", bad_page).when(F.isnotnull("first"), bad_feature)
+    verdict = {
+        "succeeded": error.isNull(),
+        "rows_upserted": F.when(error.isNull(), F.col("features")).otherwise(0).try_cast("int"),
+        "status": F.coalesce(error, F.lit("ok")),
+    }
+    polls = poll_outcomes(pages_of(entries)).join(faults, "poll_id", "left")
+    return polls.withColumns(verdict).select(*SYNC_RUNS.columns)

@@ -13,7 +13,7 @@ from stormgrid.functions.vector_tile import TileEncoder
 from stormgrid.operators.joins import spread_join
 from stormgrid.operators.tiling import EXTENT, TILE, tile_lines, tile_points
 from stormgrid.schemas import INSTANT, Table
-from stormgrid.session import materialize
+from stormgrid.session import materialize, on_all_cores
 
 FEATURES_PER_PART = 100_000
 
@@ -51,7 +51,7 @@ def read_tile(archive: DataFrame, layer: str, zoom: int, x: int, y: int) -> Iter
 def _tile_features(layer: DataFrame, table: Table, buffer: int) -> DataFrame:
     """Each feature of each tile, with its properties as texts and its shape in whole units."""
     if table.geometry_type == "Point":
-        tiled = tile_points(layer, buffer=buffer)
+        tiled = tile_points(on_all_cores(layer), buffer=buffer)
         parts = F.array(F.array(point(F.col("px"), F.col("py"))))
     else:
         tiled = tile_lines(layer, table.key, buffer=buffer)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stormgrid.operators import redaction, styling
@@ -21,7 +22,7 @@ from stormgrid.schemas import (
     Table,
 )
 from stormgrid.session import concurrently, materialize
-from stormgrid.sources.store import Version
+from stormgrid.sources.store import Version, files_of
 from stormgrid.sources.warehouse import Warehouse, read_table, read_tables
 
 # Each public layer's private table, and the view that leads from one to the other.
@@ -71,27 +72,37 @@ def _paths_shown(warehouse: Warehouse, layer: Table) -> list[str] | None:
 
 def _stage_refresh(warehouse: Warehouse, layer: Table, source: Version, name: str) -> Version:
     store, (_, view) = warehouse.public_layers, _VIEWS[layer]
-    shown, current = set(_paths_shown(warehouse, layer) or []), set(source.paths)
 
-    def view_of(paths: set[str]) -> DataFrame:
-        return view(warehouse.tables.load(Version(sorted(paths), source.schema)))
+    def rows_in(paths: Iterable[str]) -> DataFrame:
+        return warehouse.tables.load(Version(sorted(paths), source.schema))
 
-    def stage(fresh: DataFrame) -> Version:
-        if not shown & current:
-            return store.stage(name, fresh)
-        keys = view_of(shown ^ current).select(layer.key)
+    try:
+        shown = set(files_of(rows_in(_paths_shown(warehouse, layer) or [])))
+    except AnalysisException:
+        # The old version has been expired, so there is nothing to build on.
+        shown = set()
+    whole = rows_in(source.paths)
+    current = set(files_of(whole))
+    if not shown & current:
+        return _stage_checked(layer, view(whole), partial(store.stage, name), shows=source.paths)
+
+    keys = view(rows_in(shown ^ current)).select(layer.key)
+
+    def swap_in(fresh: DataFrame) -> Version:
         return store.stage_change(
             name, keys, lambda old: fresh.unionByName(old.join(keys, layer.key, "left_anti"))
         )
 
-    return _stage_checked(layer, view_of(current - shown), stage).noting(shows=source.paths)
+    return _stage_checked(layer, view(rows_in(current - shown)), swap_in, shows=source.paths)
 
 
-def _stage_checked(layer: Table, rows: DataFrame, stage: Callable[[DataFrame], Version]) -> Version:
+def _stage_checked(
+    layer: Table, rows: DataFrame, stage: Callable[[DataFrame], Version], **notes: object
+) -> Version:
     """Stage just the public columns, laid out by location, while the ids are being checked."""
     laid_out = rows.select(*layer.columns).sortWithinPartitions(*location_order(rows))
     check = partial(require_valid, rows, layer)
-    return concurrently(rows.sparkSession, partial(stage, laid_out), check)[0]
+    return concurrently(rows.sparkSession, partial(stage, laid_out), check)[0].noting(**notes)
 
 
 def outages_public(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from stormgrid.operators.tiling import (
 )
 from stormgrid.plans.delivery.public_layers import before_and_after_updates, public_view
 from stormgrid.schemas import FEEDERS_PUBLIC, OUTAGES_PUBLIC, PUBLIC_LAYERS, Table
-from stormgrid.session import concurrently
+from stormgrid.session import concurrently, on_all_cores
 from stormgrid.sources.warehouse import Warehouse
 
 
@@ -33,7 +33,7 @@ def _write_tiles(warehouse: Warehouse, name: str, tiles: DataFrame) -> DataFrame
 
 def write_outage_tiles(warehouse: Warehouse, public: DataFrame) -> DataFrame:
     """Replace the outage tiles by those of a public outage layer."""
-    tiles = tile_points(public)
+    tiles = tile_points(on_all_cores(public))
     keyed = tiles.select("zoom", "outage_id", *tiles.drop("zoom", "outage_id").columns)
     return _write_tiles(warehouse, "outage_tiles", keyed)
 

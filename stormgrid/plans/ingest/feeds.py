@@ -92,12 +92,14 @@ def _outage_entries(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
 
 def feed_poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell complete polls from failed, cut-off and gapped ones, for both feeds."""
-    return union_all(
-        poll_outcomes(open_pages(read_table(spark, data_dir, feed.pages))).select(
+
+    def outcomes_of(feed: Feed) -> DataFrame:
+        opened = open_pages(on_all_cores(read_table(spark, data_dir, feed.pages)))
+        return poll_outcomes(opened).select(
             F.lit(feed.kind).alias("kind"), "poll_id", "source", "pages", "features", "outcome"
         )
-        for feed in FEEDS
-    )
+
+    return union_all(map(outcomes_of, FEEDS))
 
 
 def outage_feed_features(spark: SparkSession, data_dir: str) -> DataFrame:

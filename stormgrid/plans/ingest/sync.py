@@ -20,7 +20,13 @@ from stormgrid.operators.constraints import apply_defaults, orphan_rows
 from stormgrid.operators.joins import spread_join, union_all
 from stormgrid.operators.layers import with_lon_lat
 from stormgrid.operators.merge import inserted_at, upsert
-from stormgrid.operators.pages import PAGE_KEY, features_of, feed_position, pages_of, poll_outcomes
+from stormgrid.operators.pages import (
+    features_of,
+    feed_position,
+    judge_polls,
+    pages_of,
+    unseen_pages,
+)
 from stormgrid.plans.delivery.public_layers import publish_views
 from stormgrid.plans.delivery.tiles import write_outage_tiles
 from stormgrid.plans.ingest.feeds import FEEDER_FEED, FEEDS, OUTAGE_FEED, Feed
@@ -92,7 +98,7 @@ class Sync:
         """Add the pages not seen before to the inbox, and log their polls as running."""
         store, is_first = self._store, not self.has_run()
         if not is_first:
-            pages = pages.join(pages_of(self._inbox_around(pages)), PAGE_KEY, "left_anti")
+            pages = unseen_pages(pages, self._inbox_around(pages))
         inbox = store.stage_append(self._inbox, self.feed.mapped_entries(pages, self.keep_zero))
         arrived = pages_of(store.load(Version(inbox.paths[-1:], inbox.schema)))
         if not is_first and arrived.isEmpty():
@@ -121,7 +127,7 @@ class Sync:
         if store.version(self._closed).paths:
             entries = self._inbox_around(running).join(running, "poll_id", "left_semi")
         parents = store.read(table.parent.name) if parents is None else parents
-        verdicts = scratch_table(_judge(entries, self.feed, store.read(table.name), parents))
+        verdicts = scratch_table(judge_polls(entries, self._orphans(entries, parents)))
         tally = "count_if(succeeded)", "count_if(not succeeded)", "zeroifnull(sum(rows_upserted))"
         report = SyncReport(*verdicts.selectExpr(*tally).first())
 
@@ -154,6 +160,17 @@ class Sync:
         first, last = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
         return self._store.read(self._inbox).filter(F.col("poll_id").between(first, last))
 
+    def _orphans(self, entries: DataFrame, parents: DataFrame) -> DataFrame:
+        """The otherwise sound features that would store an unknown parent, with that as fault."""
+        table, link = self.feed.table, self.feed.table.parent.key
+        orphans = orphan_rows(features_of(entries).filter("fault is null"), parents, link)
+        if link in self.feed.rule.set_once:
+            # The parent of a row that the feed did not insert never changes, so it cannot go wrong.
+            stored = self._store.read_for(table.name, orphans.select(table.key))
+            original = stored.filter(inserted_at(stored, POLL_LEDGER).isNull())
+            orphans = orphans.join(original, table.key, "left_anti")
+        return orphans.withColumn("fault", F.lit(f"unknown_{link}"))
+
     def _merge(self, stored: DataFrame, features: DataFrame) -> DataFrame:
         """Apply features; a time that a feature does not give is that of its page."""
         fetched_at = F.col("fetched_at")
@@ -184,36 +201,6 @@ def _accepted_features(entries: DataFrame, runs: DataFrame) -> DataFrame:
     return features_of(entries).join(runs.filter("succeeded"), "poll_id", "left_semi")
 
 
-def _judge(entries: DataFrame, feed: Feed, stored: DataFrame, parents: DataFrame) -> DataFrame:
-    """Each poll's final log row. One missing page or one bad feature refuses the whole poll."""
-    key, link = feed.table.key, feed.table.parent.key
-    features = features_of(entries)
-    orphans = orphan_rows(features.filter("fault is null"), parents, link)
-    if link in feed.rule.set_once:
-        # The parent of a row that the feed did not insert never changes, so it cannot go wrong.
-        original = stored.filter(inserted_at(stored, POLL_LEDGER).isNull())
-        orphans = orphans.join(original, key, "left_anti")
-
-    faults = (
-        features.filter("fault is not null")
-        .unionByName(orphans.withColumn("fault", F.lit(f"unknown_{link}")))
-        .groupBy("poll_id")
-        .agg(F.min(F.struct("result_offset", "pos", "fault")).alias("first"))
-    )
-    bad_page = F.format_string("error: %s at offset %d", "outcome", "outcome_offset")
-    bad_feature = F.format_string(
-        "error: %s in feature %d at offset %d", "first.fault", "first.pos", "first.result_offset"
-    )
-    error = F.when(F.col("outcome") != "complete", bad_page).when(F.isnotnull("first"), bad_feature)
-    verdict = {
-        "succeeded": error.isNull(),
-        "rows_upserted": F.when(error.isNull(), F.col("features")).otherwise(0).cast("int"),
-        "status": F.coalesce(error, F.lit("ok")),
-    }
-    polls = poll_outcomes(pages_of(entries)).join(faults, "poll_id", "left")
-    return polls.withColumns(verdict).select(*SYNC_RUNS.columns)
-
-
 def _sync_saved_pages(sync: Sync, data_dir: str, strict: bool) -> DataFrame:
     report = sync.run(read_table(sync.warehouse.spark, data_dir, sync.feed.pages))
     if strict and report.failed:

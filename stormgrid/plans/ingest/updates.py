@@ -31,15 +31,16 @@ def _upsert(
     warehouse = Warehouse(spark, out_dir).start_from(data_dir, FEEDERS, OUTAGES)
     store, feeders = warehouse.tables, warehouse.read(FEEDERS)
     pushed = read_table(spark, data_dir, OUTAGE_UPDATES)
+    named = pushed.select("outage_id")
 
     def apply(stored: DataFrame) -> DataFrame:
         return messages.merge_messages(stored, pushed, feeders, rule).select(stored.columns)
 
     def set_aside(name: str) -> Version:
-        rejected = messages.rejected_messages(store.read(OUTAGES.name), pushed, feeders)
-        return store.stage(name, rejected)
+        stored = store.read_for(OUTAGES.name, named)
+        return store.stage(name, messages.rejected_messages(stored, pushed, feeders))
 
-    merging = partial(store.stage_change, keys=pushed.select("outage_id"), change=apply)
+    merging = partial(store.stage_change, keys=named, change=apply)
     store.commit_all({OUTAGES.name: merging, REJECTED_UPDATES.name: set_aside})
     return with_lon_lat(warehouse.read(OUTAGES))
 

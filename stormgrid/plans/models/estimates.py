@@ -92,7 +92,7 @@ def outage_cause_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Suggest an outage's cause from all the words of its crew notes, its size and its hour."""
-    outages, cause = read_table(spark, data_dir, OUTAGES), F.col("cause_category")
+    outages, cause = on_all_cores(read_table(spark, data_dir, OUTAGES)), F.col("cause_category")
     notes = F.lower(F.coalesce("crew_notes", F.lit("")))
     hints = F.array(
         F.concat_ws("=", F.lit("size"), F.floor(F.log1p(_known("customers_affected")))),

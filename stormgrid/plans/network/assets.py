@@ -19,7 +19,7 @@ from stormgrid.schemas import (
     WEB_MERCATOR,
     Table,
 )
-from stormgrid.session import materialize
+from stormgrid.session import materialize, on_all_cores
 from stormgrid.sources.warehouse import Warehouse, read_table, read_tables
 
 
@@ -71,7 +71,8 @@ def points_along_feeders(
     If any of their ids is taken, the job fails and the device table stays as it was.
     """
     warehouse = Warehouse(spark, out_dir).start_from(data_dir, FEEDERS, DEVICES)
-    placed = layers.points_along_lines(warehouse.read(FEEDERS).select("feeder_id", "geom"), count)
+    lines = on_all_cores(warehouse.read(FEEDERS).select("feeder_id", "geom"))
+    placed = layers.points_along_lines(lines, count)
     device_id = F.concat("feeder_id", F.lit("-P"), "k").alias("device_id")
     new = materialize(placed.select("feeder_id", "k", device_id, "geom"))
     warehouse.tables.append(DEVICES.name, rows_to_append(warehouse.read(DEVICES), new, DEVICES))

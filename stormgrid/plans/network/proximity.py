@@ -42,7 +42,7 @@ def outage_nearest_device(spark: SparkSession, data_dir: str, radius: float = 0.
     """Tie each outage to the nearest device within ``radius`` degrees, on whatever feeder."""
     outages, devices = read_tables(spark, data_dir, OUTAGES, DEVICES)
     nearest = nearest_within(
-        outages.select("outage_id", "feeder_id", "geom"),
+        on_all_cores(outages.select("outage_id", "feeder_id", "geom")),
         devices.select("device_id", "feeder_id", "geom"),
         radius,
     )

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from stormgrid.operators.joins import union_all
 from stormgrid.session import concurrently, scratch_table
 
-# Up to this many files, rewriting a table is quicker than finding out which of them change.
+# Up to this many files, taking a table whole is quicker than finding out which parts matter.
 FEW_FILES = 32
 
 # The commit file marks success, so Hadoop need not write a marker of its own.
@@ -53,6 +53,11 @@ class Version:
         return replace(self, notes={**self.notes, **notes})
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that a scan reads, written as the paths of a version are."""
+    return [unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles()]
+
+
 class Store:
     """The named tables under one folder of any Hadoop file system."""
 
@@ -85,6 +90,13 @@ class Store:
         """The table as it is now, which later commits do not change."""
         return self.load(self.current(name))
 
+    def read_for(self, name: str, keys: DataFrame) -> DataFrame:
+        """At least the rows with ``keys``. Of a large table, the others stay out of any shuffle."""
+        rows = self.read(name)
+        if len(rows.inputFiles()) <= FEW_FILES:
+            return rows
+        return rows.join(scratch_table(keys.distinct()), keys.columns, "left_semi")
+
     def load(self, version: Version) -> DataFrame:
         """The rows of a Parquet version, committed or only staged."""
         rows = self.spark.read.schema(version.schema).parquet(*version.paths)
@@ -141,7 +153,7 @@ class Store:
         """
         current = self.current(name)
         rows = self.load(current)
-        files = [unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles()]
+        files = files_of(rows)
         if len(files) <= FEW_FILES:
             return replace(self.stage(name, change(rows)), parent=current)
 

@@ -31,7 +31,7 @@ def apply_messages(warehouse: Warehouse, batch: DataFrame) -> None:
     judged = offered.select("update_id").distinct()
 
     def judge_again(earlier: DataFrame) -> DataFrame:
-        rejected = rejected_messages(store.read(OUTAGES.name), offered, feeders)
+        rejected = rejected_messages(store.read_for(OUTAGES.name, named), offered, feeders)
         return rejected.unionByName(earlier.join(judged, "update_id", "left_anti"))
 
     merge = partial(merge_messages, messages=offered, feeders=feeders)

@@ -12,7 +12,7 @@ from stormgrid.plans.delivery import public_layers
 from stormgrid.plans.ingest.updates import upsert_outage_updates
 from stormgrid.schemas import OUTAGES, OUTAGES_PUBLIC, PUBLIC_LAYERS
 from stormgrid.sources import store as store_module
-from stormgrid.sources.store import ConflictError, Store
+from stormgrid.sources.store import ConflictError, Store, Version
 from tests.support import (
     assert_same_rows,
     column,
@@ -170,3 +170,11 @@ def test_publishing_follows_only_the_changed_files(spark, tmp_path, warehouse, m
     assert all("/public/layers/" in file for file in view().inputFiles())
     assert column(view(), "outage_id", "customers_band") == expected
     assert view().schema == OUTAGES_PUBLIC.schema
+
+
+def test_a_layer_whose_old_source_has_expired_is_rebuilt(spark, warehouse):
+    store, expired = warehouse.public_layers, f"{warehouse.tables.root}/outages/expired"
+    store.commit({OUTAGES_PUBLIC.name: Version([], OUTAGES_PUBLIC.schema, {"shows": [expired]})})
+    warehouse.tables.write("outages", frame(spark, OUTAGES, [outage("new")]))
+    public_layers.publish_views(warehouse)
+    assert list(keyed(store.read(OUTAGES_PUBLIC.name), "outage_id")) == ["new"]
