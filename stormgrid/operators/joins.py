@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormgrid.operators.hot_keys import find_hot_keys
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -28,6 +30,25 @@ def spread_join(
     return routed.join(lookup.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that splits hot keys by their number of rows.
+
+    Adaptive execution goes by bytes, and waits for hundreds of megabytes. That is too late where
+    each joined row costs much, which is worth this extra look at the keys of ``rows``.
+    """
+    hot_keys = find_hot_keys(rows.select(key))
+    if hot_keys is None:
+        return rows.join(lookup, key, how)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot_keys, key, "left").withColumn("_salt", salt).drop("_ways")
+
+    ways = F.coalesce("_ways", F.lit(1))
+    split = with_salt(rows, F.pmod(F.hash(*rows.columns), ways))
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return split.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def flag_known(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a column that tells whether the row's ``key`` is the key of one of ``parents``."""
     known = parents.select(key, F.lit(True).alias(flag))

@@ -10,18 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stormgrid.session import materialize, task_count
-
-# A key with more rows than this is hot.
-ROWS_PER_KEY = 20_000
+from stormgrid.operators.hot_keys import find_hot_keys
+from stormgrid.session import materialize
 
 _BLOCK = "_block"
-# Hot keys are spotted in a sample that holds this many rows of a key that is just hot. A wrong
-# guess changes which way a key takes, but never its result.
-_SAMPLED_PER_KEY = 100
 
 
 class Measure(NamedTuple):
@@ -122,19 +117,10 @@ def over_sequences(
     def ordinary(some: DataFrame) -> DataFrame:
         return compute(Sequences(some.repartition(*keys).distinct(), keys, order)).rows
 
-    hot_keys = _hot_keys(rows.select(*keys))
-    if not hot_keys:
+    hot_keys = find_hot_keys(rows.select(keys))
+    if hot_keys is None:
         return ordinary(rows)
 
-    listed = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, rows.select(*keys).schema))
-    ranges = rows.join(listed, keys, "left_semi").distinct().repartitionByRange(*keys, *order)
+    ranges = rows.join(hot_keys, keys, "left_semi").distinct().repartitionByRange(*keys, *order)
     hot = compute(Sequences(ranges, keys, order).in_blocks(F.spark_partition_id()))
-    return ordinary(rows.join(listed, keys, "left_anti")).unionByName(hot.rows.drop(_BLOCK))
-
-
-def _hot_keys(keys: DataFrame) -> list[Row]:
-    """One hot key per task at most; any further key has less than a task's fair share of rows."""
-    share = min(1.0, _SAMPLED_PER_KEY / ROWS_PER_KEY)
-    sizes = keys.sample(share, seed=0).groupBy(keys.columns).count()
-    hottest = sizes.filter(F.col("count") > share * ROWS_PER_KEY).orderBy(F.desc("count"))
-    return hottest.limit(task_count(keys.sparkSession)).select(keys.columns).collect()
+    return ordinary(rows.join(hot_keys, keys, "left_anti")).unionByName(hot.rows.drop(_BLOCK))

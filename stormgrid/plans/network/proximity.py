@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions import geometry
 from stormgrid.operators.geometric_median import geometric_medians
-from stormgrid.operators.joins import union_all
+from stormgrid.operators.joins import salted_join, union_all
 from stormgrid.operators.nearest import nearest_within
 from stormgrid.operators.redaction import filter_active
 from stormgrid.schemas import DEVICES, FEEDERS, OUTAGES
@@ -30,11 +30,10 @@ def assets_off_feeder(spark: SparkSession, data_dir: str, limit: float = 0.001)
         "feeder_id", geometry.sections(F.col("geom")).alias("sections")
     )
     apart = geometry.distance_to_line(F.col("geom"), F.col("sections"), near_enough=limit)
-    return (
-        on_all_cores(assets)
-        .join(lines, "feeder_id")
-        .select("layer", "feature_id", "feeder_id", apart.alias("distance"))
-        .filter(F.col("distance") > limit)
+    # A plain filter would be moved into the join, and measure the far ones a second time.
+    if_far = F.explode(F.filter(F.array(apart), lambda distance: distance > limit))
+    return salted_join(on_all_cores(assets), lines, "feeder_id").select(
+        "layer", "feature_id", "feeder_id", if_far.alias("distance")
     )
 
 

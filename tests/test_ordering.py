@@ -1,15 +1,16 @@
-"""Numbering and windows give the same rows however the work is divided."""
+"""Numbering, windows and joins give the same rows however the work is divided."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from stormgrid.operators import sequences
+from stormgrid.operators import hot_keys
 from stormgrid.operators.ordering import number_rows, serial_label
 from stormgrid.plans.audits.integrity import sync_failure_streaks
 from stormgrid.plans.ingest.feeds import poll_snapshot_changes
 from stormgrid.plans.ingest.updates import outage_state_history
+from stormgrid.plans.network.proximity import assets_off_feeder
 from tests.support import assert_same_rows, column, stated
 
 
@@ -24,9 +25,9 @@ def test_a_label_is_padded_but_never_cut(spark):
     assert column(labels, "id", "label") == {99: "SUB099", 1000: "SUB1000"}
 
 
-@pytest.mark.parametrize("job", [outage_state_history, poll_snapshot_changes, sync_failure_streaks])
-def test_hot_keys_cut_into_blocks_give_the_same_rows(
-    spark, awkward, like_a_cluster, monkeypatch, job
-):
-    monkeypatch.setattr(sequences, "ROWS_PER_KEY", 3)
+@pytest.mark.parametrize(
+    "job", [assets_off_feeder, outage_state_history, poll_snapshot_changes, sync_failure_streaks]
+)
+def test_splitting_hot_keys_gives_the_same_rows(spark, awkward, like_a_cluster, monkeypatch, job):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_KEY", 3)
     assert_same_rows(job(spark, awkward), stated(awkward, job.__name__))
