@@ -33,6 +33,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _choosing_a_folder = threading.Lock()
 
 
@@ -41,12 +43,19 @@ def build_session(
 ) -> SparkSession:
     """Start a session tuned for these jobs. They also run in any session of your own."""
     builder = SparkSession.builder.appName("stormgrid").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_one_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to share out work whose cost is not told by the size of its input."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
@@ -68,7 +77,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_a_folder:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if not folder and not context.master.startswith("local"):
+            if not folder and not _is_one_machine(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stormgrid-"))
     return context.getCheckpointDir()

@@ -12,12 +12,15 @@ from stormgrid.schemas import Table
 from stormgrid.sources.store import Version
 from stormgrid.sources.warehouse import Warehouse
 
+# By default Spark passes over a file that is dated a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow ``<name>.parquet`` in ``data_dir`` under its declared schema."""
-    reader = spark.readStream.schema(table.schema)
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the name may be that of a single file as well as of a folder.

@@ -156,7 +156,7 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow(table, rows), table.schema)
 
 
-def land(folder: Path | str, name: str, rows: Iterable[dict]) -> None:
+def land(folder: Path | str, name: str, rows: Iterable[dict]) -> Path:
     """Add one file to a table, later than all that it has."""
     target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
@@ -165,7 +165,7 @@ def land(folder: Path | str, name: str, rows: Iterable[dict]) -> None:
     pq.write_table(_arrow(INPUT_TABLES[name], rows), draft)
     if landed_at:
         os.utime(draft, (landed_at, landed_at))
-    draft.rename(target / draft.name)
+    return draft.rename(target / draft.name)
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -92,7 +93,9 @@ def test_a_late_first_message_lets_in_one_that_was_refused(spark, tmp_path, ware
     data = write_tables(tmp_path, feeders=[feeder("F")], outage_updates=[later])
     assert pushes.stream_pushed_public_outages(spark, data, warehouse.root).isEmpty()
 
-    land(data, "outage_updates", [message(1, "new", feeder_id="F")])
+    delayed_file = land(data, "outage_updates", [message(1, "new", feeder_id="F")])
+    a_month_ago = time.time() - 30 * 86400
+    os.utime(delayed_file, (a_month_ago, a_month_ago))
     layer = pushes.stream_pushed_public_outages(spark, data, warehouse.root)
     assert column(layer, "outage_id", "cause_category") == {"new": "wind"}
     assert warehouse.read(REJECTED_UPDATES).isEmpty()
