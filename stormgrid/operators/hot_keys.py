@@ -22,6 +22,6 @@ def find_hot_keys(keys: DataFrame) -> DataFrame | None:
     """
     spark, share = keys.sparkSession, min(1.0, _SAMPLED_PER_KEY / ROWS_PER_KEY)
     ways = F.ceil(F.count("*") / (share * ROWS_PER_KEY)).alias("_ways")
-    sizes = keys.dropna().sample(share, seed=0).groupBy(keys.columns).agg(ways)
+    sizes = keys.sample(share, seed=0).groupBy(keys.columns).agg(ways)
     hottest = sizes.filter("_ways > 1").orderBy(F.desc("_ways")).limit(task_count(spark)).toArrow()
     return F.broadcast(spark.createDataFrame(hottest)) if len(hottest) else None

@@ -33,18 +33,19 @@ def spread_join(
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join that splits hot keys by their number of rows.
 
-    Adaptive execution goes by bytes, and waits for hundreds of megabytes. That is too late where
-    each joined row costs much, which is worth this extra look at the keys of ``rows``.
+    Adaptive execution goes by compressed bytes, and waits for hundreds of megabytes. That is too
+    late where each joined row costs much, or where the rows may be copies of each other.
     """
-    hot_keys = find_hot_keys(rows.select(key))
+    hot_keys = find_hot_keys(rows.select(F.col(key).alias("_hot_key")))
     if hot_keys is None:
         return rows.join(lookup, key, how)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot_keys, key, "left").withColumn("_salt", salt).drop("_ways")
+        marked = side.join(hot_keys, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
 
     ways = F.coalesce("_ways", F.lit(1))
-    split = with_salt(rows, F.pmod(F.hash(*rows.columns), ways))
+    split = with_salt(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
     return split.join(copied, [key, "_salt"], how).drop("_salt")
 

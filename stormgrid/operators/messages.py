@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions.categories import normal_status
 from stormgrid.functions.times import whole_seconds_between
-from stormgrid.operators.joins import flag_known
+from stormgrid.operators.joins import flag_known, salted_join
 from stormgrid.operators.layers import make_points
 from stormgrid.operators.merge import OUTAGE_RULE, MergeRule, first_rows, inserted_at, upsert
 from stormgrid.operators.sequences import (
@@ -90,7 +90,7 @@ def rejected_messages(outages: DataFrame, messages: DataFrame, feeders: DataFram
     )
     is_early = F.expr("heard is not null and (entered is null or update_id < entered)")
     return (
-        messages.join(kept_waiting, "outage_id", "left")
+        salted_join(messages, kept_waiting, "outage_id", "left")
         .select(*messages.columns, _flaw().when(is_early, UNKNOWN_FEEDER).alias("reason"))
         .filter("reason is not null")
         .dropDuplicates(["update_id"])

@@ -40,9 +40,10 @@ def nearest_within(
         F.lit(radius).alias("_reach"),
         F.inline(_cells_around(F.col("geom"), size)),
     )
-    sites = sites.select(
-        F.struct(*sites.drop("geom").columns).alias("site"), F.col("geom").alias("_at")
-    ).withColumns(_cell_of(size, _CELL))
+    # Of the sites at one position only the least can win, so a pile of them crowds no cell.
+    least = F.min(F.struct(*sites.drop("geom").columns)).alias("site")
+    positions = materialize(sites.groupBy(F.col("geom").alias("_at")).agg(least))
+    sites = positions.withColumns(_cell_of(size, _CELL))
 
     candidates = []
     for depth in range(_MAX_DEPTH + 1):
@@ -83,8 +84,7 @@ def _meet(searches: DataFrame, sites: DataFrame) -> DataFrame:
 def _divide(searches: DataFrame, sites: DataFrame, size: float) -> tuple[DataFrame, DataFrame]:
     """Move the sites of crowded cells, and the searches in those cells, to cells of ``size``."""
     x, y = F.col("_at.x"), F.col("_at.y")
-    distinct = sites.groupBy(*_CELL, "_at").agg(F.min("site").alias("site"))
-    sites = materialize(distinct.withColumns(_cell_of(size, _SUBCELL)))
+    sites = materialize(sites.withColumns(_cell_of(size, _SUBCELL)))
     bounds = Box(F.min(x), F.min(y), F.max(x), F.max(y))
     parts = sites.groupBy(*_CELL, *_SUBCELL).agg(F.min("_at").alias("_example"), *bounds.columns())
 

@@ -9,7 +9,7 @@ from stormgrid.operators import hot_keys
 from stormgrid.operators.ordering import number_rows, serial_label
 from stormgrid.plans.audits.integrity import sync_failure_streaks
 from stormgrid.plans.ingest.feeds import poll_snapshot_changes
-from stormgrid.plans.ingest.updates import outage_state_history
+from stormgrid.plans.ingest.updates import outage_state_history, rejected_outage_updates
 from stormgrid.plans.network.proximity import assets_off_feeder
 from tests.support import assert_same_rows, column, stated
 
@@ -26,7 +26,14 @@ def test_a_label_is_padded_but_never_cut(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [assets_off_feeder, outage_state_history, poll_snapshot_changes, sync_failure_streaks]
+    "job",
+    [
+        assets_off_feeder,
+        outage_state_history,
+        poll_snapshot_changes,
+        rejected_outage_updates,
+        sync_failure_streaks,
+    ],
 )
 def test_splitting_hot_keys_gives_the_same_rows(spark, awkward, like_a_cluster, monkeypatch, job):
     monkeypatch.setattr(hot_keys, "ROWS_PER_KEY", 3)

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stormgrid.operators.joins import spread_join
+from stormgrid.operators.joins import salted_join, spread_join
 from stormgrid.operators.redaction import feeders_public, outages_public
 from stormgrid.operators.tiling import tile_lines, tile_points
 from stormgrid.plans.delivery.map_windows import features_in_window
@@ -16,7 +16,7 @@ from stormgrid.plans.reports import analyst, operations, reliability
 from stormgrid.schemas import FEEDERS, OUTAGES
 from stormgrid.session import on_all_cores
 from stormgrid.sources.warehouse import read_tables
-from tests.support import final_plan, settings
+from tests.support import column, final_plan, settings
 
 # The JVM leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8000
@@ -72,6 +72,15 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, like_a_cl
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.expr("sum(id / count)")))
 
 
+@pytest.mark.parametrize("hot_key", ["7", "null"])
+def test_salting_parts_even_copies_of_one_row(spark, like_a_cluster, hot_key):
+    copies = spark.range(400_000, numPartitions=40).selectExpr(f"if(id > 0, {hot_key}, id) as id")
+    joined = salted_join(copies, spark.range(10), "id", "left")
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    per_task = column(tasks, "task", "count").values()
+    assert sum(per_task) == 400_000 and max(per_task) <= 200_000
+
+
 def test_only_a_table_of_few_files_is_shared_out(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     spark.range(1000, numPartitions=cores).write.parquet(str(tmp_path / "numbers"))
