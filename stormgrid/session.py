@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -50,7 +51,7 @@ def build_session(
 
 
 def _is_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -60,12 +61,34 @@ def task_count(spark: SparkSession) -> int:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Share out rows that come from only a few files, ahead of costly work on each of them.
+    """Share out rows whose scan has only a few partitions, ahead of costly work on each of them.
 
-    A table of many files keeps all cores busy as it is, and is not shuffled.
+    A table that Spark already splits for all cores, in however few files, is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if _scan_partitions(rows) < cores else rows
+
+
+def _scan_partitions(rows: DataFrame) -> int:
+    """The partitions of the plan's inputs. Asking for those of its result would run its shuffles."""
+    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    return sum(scans.apply(index).execute().getNumPartitions() for index in range(scans.size()))
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the actions inside, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
