@@ -15,9 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stormgrid.llm.batches import Words, hashed_words, runs, small_batches, window_hashes
-from stormgrid.llm.string_tiling import greedy_tiles
+from stormgrid.llm.string_tiling import Tile, greedy_tiles
 from stormgrid.llm.tables import keyed, staged, with_group_facts
 from stormgrid.operators.joins import salted_join
 
@@ -29,7 +30,8 @@ MOST_FILTER_SLOTS = 1 << 22
 _BIT_CHOICES = 34, 40, 46, 52
 
 _LONGS = pa.list_(pa.int64())
-_TILES = "array<struct<item_start: long, doc_start: long, length: long>>"
+_TILES = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
+_LEAKS = pa.schema({"row": pa.int64(), "item": pa.int64(), "coverage": pa.float64(), "tiles": _TILES})
 
 
 class Overlap(NamedTuple):
@@ -78,7 +80,7 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
             pairs = (batch.slice(index, 1).to_pylist()[0] for index in range(len(batch)))
             leaks = [leak for pair in pairs if (leak := _tile_pair(pair, overlap))]
             if leaks:
-                yield pa.RecordBatch.from_pylist(leaks)
+                yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
 
     items = staged(_items(benchmark, overlap.shortest_tile))
     excerpts = staged(_excerpts(rows, _seed_filter(items), overlap.shortest_tile))
@@ -86,9 +88,8 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     sharing = salted_join(hits, _telling_seeds(items, overlap), "seed")
     pairs = staged(sharing.select("row", "item").distinct())
     with_items = salted_join(pairs, items.select("item", "item_words"), "item")
-    tiled = with_items.join(excerpts.drop("seeds"), "row").mapInArrow(
-        tile, f"row long, item long, coverage double, tiles {_TILES}"
-    )
+    with_words = with_items.join(excerpts.drop("seeds"), "row")
+    tiled = with_words.mapInArrow(tile, from_arrow_schema(_LEAKS))
     return tiled.join(items.select("item", "item_id"), "item")
 
 
@@ -198,5 +199,5 @@ def _tile_pair(pair: dict, overlap: Overlap) -> dict | None:
     covered = sum(tile.length for tile in tiles)
     if not tiles or not overlap.is_enough(covered, len(item)):
         return None
-    placed = [tile._replace(doc_start=places[tile.doc_start])._asdict() for tile in sorted(tiles)]
-    return {"row": pair["row"], "item": pair["item"], "coverage": covered / len(item), "tiles": placed}
+    placed = [tile._replace(doc_start=places[tile.doc_start]) for tile in sorted(tiles)]
+    return dict(zip(_LEAKS.names, (pair["row"], pair["item"], covered / len(item), placed)))
