@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.llm.batches import hashed_words, is_first, slices, small_batches
 from stormgrid.llm.descent import descend
-from stormgrid.llm.tables import drawn_by_lot
+from stormgrid.llm.tables import drawn_by_lot, lot_of
 
 # The weights are fitted on at most this many trusted and as many unlabelled texts.
 SAMPLE_SIZE = 8_000
@@ -61,17 +61,12 @@ class QualityModel(NamedTuple):
     def margins(self, features: np.ndarray) -> np.ndarray:
         return (features * self.weights).sum(axis=1) + self.bias
 
-    def margin(self, text: Column | str) -> Column:
-        @F.arrow_udf("double")
-        def margin(texts: pa.Array) -> pa.Array:
-            parts = [self.margins(text_features(texts[part])) for part in slices(texts)]
-            return pa.array(np.concatenate([np.zeros(0), *parts]))
-
-        return margin(text)
-
     def score(self, text: Column | str) -> Column:
         """From 0 to 1 for a whole text, by nothing but that text. Null scores as empty does."""
-        return (1 + F.tanh(self.margin(text) / 2)) / 2
+        return (1 + F.tanh(_margins([self], text)[0] / 2)) / 2
+
+
+_UNTRAINED = QualityModel(np.zeros(_FEATURES), 0.0)
 
 
 def train_quality_model(
@@ -79,15 +74,15 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from the ``text`` of two tables. Copies of a text count once.
 
-    The prior is estimated over all unlabelled texts. With fewer than two trusted texts or no
-    unlabelled one, nothing can be learnt: every text scores 0.5, and none is rejected.
+    The prior is estimated over all unlabelled texts. With no trusted or no unlabelled text, nothing
+    can be learnt: every text scores 0.5, and none is rejected.
     """
-    good, mixed = _sample_features(trusted, sample_size), _sample_features(unlabelled, sample_size)
-    if len(good) < 2 or not len(mixed):
-        return QualityModel(np.zeros(_FEATURES), 0.0)
-    ranker = _fit(good[::2], mixed, _telling_apart)
-    prior = _estimate_prior(ranker, good[1::2], unlabelled)
-    return _fit(good, mixed, _telling_apart, non_negative_risk(prior))._replace(prior=prior)
+    good, mixed = _sample_halves(trusted, sample_size), _sample_halves(unlabelled, sample_size)
+    all_good, all_mixed = np.vstack(good), np.vstack(mixed)
+    if not len(all_good) or not len(all_mixed):
+        return _UNTRAINED
+    prior = _estimate_prior(good, mixed, unlabelled)
+    return _fit(all_good, all_mixed, _telling_apart, non_negative_risk(prior))._replace(prior=prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -118,6 +113,18 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.sqrt(features)
 
 
+def _margins(models: list[QualityModel], text: Column | str) -> Column:
+    @F.arrow_udf("array<double>")
+    def margins(texts: pa.Array) -> pa.Array:
+        rows = []
+        for part in slices(texts):
+            features = text_features(texts[part])
+            rows += np.column_stack([model.margins(features) for model in models]).tolist()
+        return pa.array(rows, pa.list_(pa.float64()))
+
+    return margins(text)
+
+
 def _repetition(words: np.ndarray) -> list[float]:
     firsts = np.flatnonzero(is_first(np.sort(words)))
     commonest = max((firsts[1:] - firsts[:-1]).max(initial=1), len(words) - firsts[-1])
@@ -162,6 +169,8 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def _fit(good: np.ndarray, mixed: np.ndarray, *losses: Slopes) -> QualityModel:
     """Minimise the losses in turn. Only measures are scaled up, so shares need more evidence."""
+    if not len(good) or not len(mixed):
+        return _UNTRAINED
     centre, scale = mixed.mean(axis=0), np.ones(_FEATURES, dtype=np.float32)
     scale[:_MEASURES] = mixed[:, :_MEASURES].std(axis=0) + 0.05
     examples = np.insert((np.vstack([good, mixed]) - centre) / scale, _FEATURES, 1, axis=1)
@@ -171,18 +180,23 @@ def _fit(good: np.ndarray, mixed: np.ndarray, *losses: Slopes) -> QualityModel:
 
         def gradient(at: np.ndarray) -> np.ndarray:
             margins = np.split(examples @ at.astype(np.float32), [len(good)])
-            return np.concatenate(loss(*margins)) @ examples + decay * at
+            return np.concatenate(loss(*margins), dtype=np.float32) @ examples + decay * at
 
         weights = descend(gradient, weights, _STEPS, _LEARNING_RATE)
     unscaled = weights[:-1] / scale
     return QualityModel(unscaled, float(weights[-1] - unscaled @ centre))
 
 
-def _estimate_prior(ranker: QualityModel, unseen_good: np.ndarray, unlabelled: DataFrame) -> float:
-    """The share of unlabelled texts above a cut, over that of good texts, at the surest cut."""
-    margins = np.sort(ranker.margins(unseen_good))
+def _estimate_prior(good: list[np.ndarray], mixed: list[np.ndarray], unlabelled: DataFrame) -> float:
+    """The share of unlabelled texts above a cut, over that of good texts, at the surest cut.
+
+    Each text is ranked by a model of the other half, which cannot have learnt it by heart.
+    """
+    rankers = [_fit(good[other], mixed[other], _telling_apart) for other in (1, 0)]
+    margins = np.sort(np.concatenate([*map(QualityModel.margins, rankers, good)]))
     cuts = np.unique(np.quantile(margins, np.linspace(0, 0.9, 46), method="lower"))
-    ranked = unlabelled.select(F.xxhash64("text"), ranker.margin("text").alias("margin")).distinct()
+    margin = _margins(rankers, "text")[(lot_of("text") % 2).cast("int")]
+    ranked = unlabelled.select(lot_of("text"), margin.alias("margin")).distinct()
     shares = [F.avg((F.col("margin") >= cut).cast("int")) for cut in cuts.tolist()]
     good_above = 1 - np.searchsorted(margins, cuts) / len(margins)
     ratios = np.array(ranked.agg(*shares).first()) / good_above
@@ -190,7 +204,9 @@ def _estimate_prior(ranker: QualityModel, unseen_good: np.ndarray, unlabelled: D
     return float(np.clip(ratios[np.argmin(ratios + doubt / good_above)], 0.01, 1))
 
 
-def _sample_features(docs: DataFrame, size: int) -> np.ndarray:
+def _sample_halves(docs: DataFrame, size: int) -> list[np.ndarray]:
+    """The features of at most ``size`` distinct texts: those with an even lot, and the others."""
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             features = [row.tobytes() for row in text_features(batch["text"])]
@@ -198,5 +214,6 @@ def _sample_features(docs: DataFrame, size: int) -> np.ndarray:
 
     drawn = drawn_by_lot(docs.select("text"), "text", size)
     described = drawn.mapInArrow(describe, "lot long, features binary").distinct()
-    rows = described.orderBy("lot").limit(size).toArrow()["features"].to_pylist()
-    return np.frombuffer(b"".join(rows), np.float32).reshape(-1, _FEATURES)
+    sample = described.orderBy("lot").limit(size).toArrow()
+    features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32)
+    return [features.reshape(-1, _FEATURES)[sample["lot"].to_numpy() % 2 == half] for half in (0, 1)]

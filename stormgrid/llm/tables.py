@@ -88,14 +88,17 @@ def with_group_facts(
     return salted.join(copies, [key, "_salt"]).drop("_salt", "_salts")
 
 
+def lot_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(_LOTS))
+
+
 def drawn_by_lot(rows: DataFrame, column: str, size: int) -> DataFrame:
     """About ``size`` rows, with the ``lot`` that they drew by a hash of ``column``.
 
     Copies share their lot. Taking the distinct rows with the least lots makes the bound strict.
     """
     bar = _LOTS * size // max(rows.count(), size)
-    lot = F.pmod(F.xxhash64(column), F.lit(_LOTS))
-    return rows.withColumn("lot", lot).filter(F.col("lot") < bar)
+    return rows.withColumn("lot", lot_of(column)).filter(F.col("lot") < bar)
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
