@@ -95,7 +95,7 @@ def score_documents(
     for sample in samples:
         sample.discard()
 
-    sums = _sum_by_row(cells, predictions, roots[-1])
+    sums = _sum_by_row(cells, predictions, roots[-1], routes)
     return rows.select("row", "doc_id", "held_out").join(sums, "row").select(
         "doc_id",
         "held_out",
@@ -242,6 +242,10 @@ def _home(uses: Columns, routes: Routes) -> np.ndarray:
     return routes.address_of(_name(uses, 2))
 
 
+def _address_of_row(rows: np.ndarray, routes: Routes) -> np.ndarray:
+    return routes.address_of(joint_hash([rows.view(np.uint64)]))
+
+
 def _send_uses(uses: Columns, order: int, routes: Routes) -> pa.Table:
     names = _name(uses, order)
     ranked = np.sort(names)
@@ -254,7 +258,7 @@ def _send_uses(uses: Columns, order: int, routes: Routes) -> pa.Table:
     counts["is_use"][:] = False
 
     to = _home(uses, routes)
-    to[guests] = routes.address_of(joint_hash([uses["row"][guests].view(np.uint64)]))
+    to[guests] = _address_of_row(uses["row"][guests], routes)
     uses["count"][guests] = 0
     to = np.concatenate([to, _home(counts, routes)])
     uses = stack([uses, counts])
@@ -395,18 +399,27 @@ def _average_predictions(
     return pairs.applyInArrow(average, f"to long, predicted binary, {frequent}")
 
 
-def _sum_by_row(cells: DataFrame, predictions: DataFrame, root: Root) -> DataFrame:
+def _sum_by_row(cells: DataFrame, predictions: DataFrame, root: Root, routes: Routes) -> DataFrame:
+    """A row has a share in up to one cell per token, so shares travel packed until they are summed."""
     outcomes = root.tokens + root.vocabulary + 1
 
-    def add_up(stored: pa.Table, received: pa.Table) -> pa.Table:
+    def by_row(shares: Columns) -> Columns:
+        rows, row = distinct(shares.pop("row"))
+        sums = {name: np.bincount(row, own).astype(own.dtype) for name, own in shares.items()}
+        return {"row": rows, **sums}
+
+    def send_shares(stored: pa.Table, received: pa.Table) -> pa.Table:
         uses, predicted = unpack_all(stored["uses"]), unpack_all(received["predicted"])
-        (rows, row), dish, seen = distinct(uses["row"]), uses["dish"], predicted["seen"]
-        chances = (seen + 1) / outcomes, predicted["chance"].astype(np.float64)
-        logs = [np.bincount(row, np.log10(chance)[dish]).astype(np.float64) for chance in chances]
-        counts = np.bincount(row), _totals(row, (seen > 0)[dish], len(rows))
-        return pa.table([rows, *counts, *logs], names=["row", *_SUM_NAMES])
+        seen, chance = predicted["seen"], predicted["chance"].astype(np.float64)
+        terms = np.ones_like(seen), np.sign(seen), np.log10((seen + 1) / outcomes), np.log10(chance)
+        shares = by_row({"row": uses["row"], **take(dict(zip(_SUM_NAMES, terms)), uses["dish"])})
+        return routes.send(_address_of_row(shares["row"], routes), shares)
+
+    def add_shares(received: pa.Table) -> pa.Table:
+        return pa.table(by_row(unpack_all(received["packet"])))
 
     pairs = _by_cell(cells.select("to", "uses"), predictions.select("to", "predicted"))
+    sent = routes.deliver(pairs.applyInArrow(send_shares, PACKETS))
     guests, frequent = cells.select(F.inline("guests")), predictions.select(F.inline("frequent"))
     of_guests = salted_join(guests, frequent, "name").select(
         "row",
@@ -415,7 +428,7 @@ def _sum_by_row(cells: DataFrame, predictions: DataFrame, root: Root) -> DataFra
         F.log10((F.col("seen") + 1) / outcomes).alias("base_score"),
         F.log10("chance").alias("score"),
     )
-    shares = pairs.applyInArrow(add_up, f"row long, {_SUMS}").unionByName(of_guests)
+    shares = sent.groupBy("to").applyInArrow(add_shares, f"row long, {_SUMS}").unionByName(of_guests)
     return shares.groupBy("row").agg(*[F.sum(name).alias(name) for name in _SUM_NAMES])
 
 
