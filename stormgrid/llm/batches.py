@@ -9,12 +9,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 # Arrays derived from a text take many times its size, so a task works on this much at a time.
 SLICE_BYTES = 1 << 20
 
 _WINDOW_BASE = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], dtype=np.uint64)
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -24,11 +24,11 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def small_batches(
-    batches: Iterable[pa.RecordBatch], column: str = "text"
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches with about ``SLICE_BYTES`` in ``column``."""
+    """The same rows, in batches with about ``limit`` bytes of ``text``."""
     for batch in batches:
-        for part in slices(batch[column]):
+        for part in slices(batch["text"], limit):
             yield batch[part]
 
 
@@ -45,14 +45,35 @@ def is_first(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def sorting_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 64-bit integers, but several times faster.
+
+    numpy sorts values far faster than indices, so each index rides in the low bits of its value.
+    """
+    place_bits = len(values).bit_length()
+    steps = (values - values.min(initial=0)).view(np.uint64)
+    lost_bits = max(int(steps.max(initial=0)).bit_length() + place_bits - 64, 0)
+    steps >>= lost_bits
+    steps <<= place_bits
+    steps |= np.arange(len(values), dtype=np.uint64)
+    steps.sort()
+    order = steps.view(np.int64) & ((1 << place_bits) - 1)
+    if lost_bits and not is_sorted(almost := values[order]):
+        return order[np.argsort(almost, kind="stable")]
+    return order
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct values and each value's place among them, without sorting repeats."""
-    coded = pa.array(values).dictionary_encode()
-    found = coded.dictionary.to_numpy()
-    order = np.argsort(found)
-    places = np.empty(len(order), dtype=np.int32)
-    places[order] = np.arange(len(order), dtype=np.int32)
-    return found[order], places[coded.indices.to_numpy()]
+    """The sorted distinct values of 64-bit integers, and each value's place among them."""
+    order = slice(None) if is_sorted(values) else sorting_order(values)
+    ranked, places = values[order], np.empty(len(values), dtype=np.int32)
+    is_new = is_first(ranked)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ranked.compress(is_new), places
+
+
+def is_sorted(values: np.ndarray) -> bool:
+    return bool((values[1:] >= values[:-1]).all())
 
 
 def strings(texts: pa.Array) -> np.ndarray:
@@ -76,15 +97,26 @@ class Words(NamedTuple):
 
 
 def hashed_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space, after lower-casing A to Z."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    coded = pieces.flatten().dictionary_encode()
-    spellings = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    hashes, offsets = digests[coded.indices.to_numpy()], pieces.offsets.to_numpy()
-    # White space at either end of a text leaves an empty piece.
-    empty = np.flatnonzero(hashes == xxhash.xxh3_64_intdigest(b""))
-    return Words(np.delete(hashes, empty), offsets - np.searchsorted(empty, offsets))
+    """Split at ASCII white space, after lower-casing A to Z. Words are read eight bytes at a time."""
+    lower = pc.ascii_lower(texts.fill_null("")).cast(pa.large_binary())
+    joined = b" ".join([b"", *lower.to_numpy(zero_copy_only=False), b" " * 8])
+    codes = np.frombuffer(joined, np.uint8)
+    is_space = (codes == 32) | (codes - 9 < 5)
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    eight_at = np.ndarray(len(codes) - 7, "<u8", joined, strides=1)
+
+    def digest(first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        left = stop - first
+        own_bytes = eight_at[first] & _LOW_BYTES[np.minimum(left, 8)]
+        return scramble(own_bytes + scramble(left.view(np.uint64)))
+
+    hashes, longer = digest(starts, ends), np.flatnonzero(ends - starts > 8)
+    further = (ends[longer] - starts[longer] - 1) // 8
+    word = np.repeat(longer, further)
+    step = np.repeat(np.cumsum(further), further) - np.arange(len(word))
+    np.add.at(hashes, word, digest(starts[word] + 8 * step, ends[word]))
+    text_ends = np.cumsum(pc.binary_length(lower).to_numpy() + 1)
+    return Words(hashes, np.searchsorted(starts, np.append(0, text_ends)))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from stormgrid.llm.batches import distinct, runs
+from stormgrid.llm.batches import distinct, is_sorted, runs
 
 Columns = dict[str, np.ndarray]
 
@@ -23,7 +23,7 @@ FAN_OUT = 1024
 
 
 def pack(columns: Columns) -> bytes:
-    """Compress columns of any lengths: sorted ones as steps, hashes by a dictionary."""
+    """Compress columns byte plane by byte plane: sorted ones as steps, hashes by a dictionary."""
     stored = {}
     for name, values in columns.items():
         if values.dtype == np.uint64 and not (values[1:] > values[:-1]).all():
@@ -32,12 +32,15 @@ def pack(columns: Columns) -> bytes:
             stored[name] = values
     compressor, header, frames = zstandard.ZstdCompressor(level=1), [], []
     for name, values in stored.items():
-        as_steps = values.dtype.kind in "iu" and bool((values[1:] >= values[:-1]).all())
-        if as_steps:
-            values = np.diff(values, prepend=values.dtype.type(0))
-        planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-        own = [compressor.compress(plane) for plane in np.ascontiguousarray(planes)]
-        header.append([name, values.dtype.str, len(values), as_steps, [*map(len, own)]])
+        as_steps = values.dtype.kind in "iu" and is_sorted(values)
+        first = int(values[0]) if as_steps and len(values) else None
+        if first is not None:
+            values = np.diff(values, prepend=values[0])
+        unsigned = values.view(f"u{values.itemsize}")
+        used_bits = int(unsigned.max(initial=0)).bit_length()
+        planes = ((unsigned >> shift).astype(np.uint8) for shift in range(0, used_bits, 8))
+        own = [compressor.compress(plane) for plane in planes]
+        header.append([name, values.dtype.str, len(values), first, [*map(len, own)]])
         frames += own
     return b"".join([json.dumps(header).encode(), b"\n", *frames])
 
@@ -45,13 +48,14 @@ def pack(columns: Columns) -> bytes:
 def unpack(packet: bytes) -> Columns:
     start = packet.index(b"\n") + 1
     decompressor, columns = zstandard.ZstdDecompressor(), {}
-    for name, kind, length, as_steps, sizes in json.loads(packet[:start]):
-        planes = np.empty((length, len(sizes)), dtype=np.uint8)
-        for plane, size in zip(planes.T, sizes):
-            plane[:] = np.frombuffer(decompressor.decompress(packet[start : start + size]), np.uint8)
-            start += size
-        values = planes.reshape(-1).view(kind)
-        values = np.cumsum(values, dtype=kind) if as_steps else values
+    for name, kind, length, first, sizes in json.loads(packet[:start]):
+        values = np.zeros(length, dtype=kind)
+        for plane, size in zip(values.view(np.uint8).reshape(-1, values.itemsize).T, sizes):
+            frame, start = packet[start : start + size], start + size
+            plane[:] = np.frombuffer(decompressor.decompress(frame), np.uint8)
+        if first is not None:
+            values[0] = first
+            np.cumsum(values, dtype=kind, out=values)
         dictionary = columns.pop(f"{name}:dictionary", None)
         columns[name] = values if dictionary is None else dictionary[values]
     return columns
@@ -67,7 +71,7 @@ def unpack_all(packets: pa.ChunkedArray) -> Columns:
     return stack([unpack(packet) for packet in sorted(packets.drop_null().to_pylist())])
 
 
-def take(columns: Columns, which: np.ndarray) -> Columns:
+def take(columns: Columns, which: np.ndarray | slice) -> Columns:
     return {name: values[which] for name, values in columns.items()}
 
 
@@ -115,9 +119,9 @@ class Routes(NamedTuple):
         columns = columns if width == 1 else {**columns, "to": to}
         branch = (to // width % self.fan_out).astype(np.uint16)
         order = np.argsort(branch, kind="stable")
-        receivers, packets = [], []
+        receivers, packets, in_order = [], [], is_sorted(branch)
         for part in runs(branch[order]):
-            packets.append(pack(take(columns, order[part])))
+            packets.append(pack(take(columns, part if in_order else order[part])))
             first = int(to[order[part.start]]) // width * width
             receivers.append(first + zlib.crc32(packets[-1]) % min(width, self.addresses - first))
         return _packet_table(receivers, packets)

@@ -23,7 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormgrid.llm.batches import distinct, hashed_words, is_first, joint_hash, small_batches
+from stormgrid.llm.batches import (
+    distinct,
+    hashed_words,
+    is_first,
+    joint_hash,
+    small_batches,
+    sorting_order,
+)
 from stormgrid.llm.packets import PACKETS, Columns, Routes, pack, stack, take, unpack, unpack_all
 from stormgrid.llm.seating import Prior
 from stormgrid.llm.tables import Staged, keyed, staged
@@ -262,7 +269,7 @@ def _send_uses(uses: Columns, order: int, routes: Routes) -> pa.Table:
     uses["count"][guests] = 0
     to = np.concatenate([to, _home(counts, routes)])
     uses = stack([uses, counts])
-    by_word = np.argsort(uses["key0"])
+    by_word = sorting_order(to.astype(np.uint64) << 32 | uses["key0"] >> 32)
     return routes.send(to[by_word], {name: uses.pop(name)[by_word] for name in list(uses)})
 
 
@@ -273,13 +280,14 @@ def _tabulate(uses: Columns, order: int) -> dict[str, Columns]:
     for level in range(1, order):
         own, restaurant = distinct(uses.pop(f"key{level}"))
         pairs = dish.astype(np.int64) << 32 | restaurant
-        by_dish = np.argsort(pairs)
+        by_dish = sorting_order(pairs)
         pairs = pairs[by_dish]
         is_new = is_first(pairs)
         dish[by_dish] = np.cumsum(is_new, dtype=np.int32) - 1
-        dishes[f"parent{level}"] = (pairs[is_new] >> 32).astype(np.int32)
+        pairs = pairs.compress(is_new)
+        dishes[f"parent{level}"] = (pairs >> 32).astype(np.int32)
         owners.append(own)
-        chosen.append(pairs[is_new].astype(np.int32))
+        chosen.append(pairs.astype(np.int32))
     keys = np.sort(np.concatenate(owners))
     for level, (own, which) in enumerate(zip(owners, chosen)):
         dishes[f"account{level}"] = np.searchsorted(keys, own).astype(np.int32)[which]
