@@ -29,6 +29,9 @@ _STEPS, _LEARNING_RATE = 300, 0.05
 # The precision of a Gaussian prior on each weight, so its pull fades as examples are added.
 _PRECISION = 1.0
 
+# The chance that the confidence bound on the class prior does not hold.
+_BOUND_FAILS = 0.01
+
 _WORD_BUCKETS = 256
 _CHARACTER_CLASSES = np.array(
     [
@@ -82,7 +85,7 @@ def train_quality_model(
     if not len(all_good) or not len(all_mixed):
         return _UNTRAINED
     prior = _estimate_prior(good, mixed, unlabelled)
-    return _fit(all_good, all_mixed, _telling_apart, non_negative_risk(prior))._replace(prior=prior)
+    return _fit(all_good, all_mixed, prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -167,40 +170,50 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _fit(good: np.ndarray, mixed: np.ndarray, *losses: Slopes) -> QualityModel:
-    """Minimise the losses in turn. Only measures are scaled up, so shares need more evidence."""
+def _fit(good: np.ndarray, mixed: np.ndarray, prior: float | None = None) -> QualityModel:
+    """Tell the two sets apart; with a ``prior``, go on from there to the least non-negative risk.
+
+    Only the measures are scaled up, so a byte or word needs more evidence to count.
+    """
     if not len(good) or not len(mixed):
         return _UNTRAINED
     centre, scale = mixed.mean(axis=0), np.ones(_FEATURES, dtype=np.float32)
     scale[:_MEASURES] = mixed[:, :_MEASURES].std(axis=0) + 0.05
     examples = np.insert((np.vstack([good, mixed]) - centre) / scale, _FEATURES, 1, axis=1)
     decay = np.append(np.full(_FEATURES, _PRECISION / len(good)), 0)
-    weights = np.zeros(_FEATURES + 1)
-    for loss in losses:
 
+    def minimise(loss: Slopes, start: np.ndarray) -> np.ndarray:
         def gradient(at: np.ndarray) -> np.ndarray:
             margins = np.split(examples @ at.astype(np.float32), [len(good)])
             return np.concatenate(loss(*margins), dtype=np.float32) @ examples + decay * at
 
-        weights = descend(gradient, weights, _STEPS, _LEARNING_RATE)
+        return descend(gradient, start, _STEPS, _LEARNING_RATE)
+
+    weights = minimise(_telling_apart, np.zeros(_FEATURES + 1))
+    if prior is not None:
+        # These odds times the prior are the chance of being good, which is to be a half at 0.
+        weights[-1] += math.log(2 * prior)
+        weights = minimise(non_negative_risk(prior), weights)
     unscaled = weights[:-1] / scale
-    return QualityModel(unscaled, float(weights[-1] - unscaled @ centre))
+    return QualityModel(unscaled, float(weights[-1] - unscaled @ centre), prior or 1.0)
 
 
 def _estimate_prior(good: list[np.ndarray], mixed: list[np.ndarray], unlabelled: DataFrame) -> float:
     """The share of unlabelled texts above a cut, over that of good texts, at the surest cut.
 
-    Each text is ranked by a model of the other half, which cannot have learnt it by heart.
+    Each text is ranked by a model of the other half, which cannot have learnt it by heart. Cuts
+    keep half of the trusted texts at least, so a mere habit of their source is not taken for quality.
     """
-    rankers = [_fit(good[other], mixed[other], _telling_apart) for other in (1, 0)]
+    rankers = [_fit(good[other], mixed[other]) for other in (1, 0)]
     margins = np.sort(np.concatenate([*map(QualityModel.margins, rankers, good)]))
-    cuts = np.unique(np.quantile(margins, np.linspace(0, 0.9, 46), method="lower"))
+    cuts = np.unique(np.quantile(margins, np.linspace(0, 0.5, 26), method="lower"))
     margin = _margins(rankers, "text")[(lot_of("text") % 2).cast("int")]
     ranked = unlabelled.select(lot_of("text"), margin.alias("margin")).distinct()
     shares = [F.avg((F.col("margin") >= cut).cast("int")) for cut in cuts.tolist()]
     good_above = 1 - np.searchsorted(margins, cuts) / len(margins)
-    ratios = np.array(ranked.agg(*shares).first()) / good_above
-    doubt = math.sqrt(math.log(40) / (2 * len(margins)))
+    texts, *all_above = ranked.agg(F.count("*"), *shares).first()
+    ratios = np.array(all_above) / good_above
+    doubt = sum(math.sqrt(math.log(4 / _BOUND_FAILS) / (2 * n)) for n in (len(margins), texts))
     return float(np.clip(ratios[np.argmin(ratios + doubt / good_above)], 0.01, 1))
 
 
