@@ -6,7 +6,7 @@ Feed values stay ``VARIANT`` until they are mapped, because names differ only by
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stormgrid.functions.categories import translate
@@ -39,17 +39,27 @@ _ISO_COMPLETIONS = (
 _EPOCH_MILLIS_RANGE = (-62135596800000, 253402300799999)
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let an object that repeats a name keep its last value. By default Spark calls it invalid.
+
+    The setting is read when a plan runs, which may be long after it is made, so it stays set.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column) -> Column:
     """Parse JSON text for ``in_document``; null unless the whole text is one JSON value.
 
-    Spark's parser stops after the first value, so the text is parsed inside a frame that
-    anything trailing would break.
+    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
+    first item of an array whose second is a hash of the text, which trailing text cannot imitate.
     """
-    return F.try_parse_json(F.concat(F.lit('[{"text":'), text, F.lit("}]")))
+    seal = F.xxhash64(text)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return F.get(F.filter(F.array(framed), lambda whole: member(whole, "$[1]", "long") == seal), 0)
 
 
 def in_document(document: Column, path: str, data_type: str = "variant") -> Column:
-    return member(document, path.replace("$", "$[0].text", 1), data_type)
+    return member(document, path.replace("$", "$[0]", 1), data_type)
 
 
 def member(value: Column, path: str, data_type: str = "variant") -> Column:

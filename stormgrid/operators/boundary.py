@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from stormgrid.functions import json_values
 from stormgrid.functions.categories import FEEDER_BANDS, OUTAGE_BANDS, translate
 from stormgrid.functions.geometry import snap
-from stormgrid.functions.json_values import OBJECT, in_document, parse_document
+from stormgrid.functions.json_values import (
+    OBJECT,
+    accept_repeated_names,
+    in_document,
+    parse_document,
+)
 from stormgrid.operators.redaction import GRID_SIZE
 from stormgrid.operators.wire_geometry import GEOJSON_GEOMETRY, geojson_point
 from stormgrid.schemas import DEGREES, FEEDERS_PUBLIC, OUTAGES_PUBLIC, PUBLIC_LAYERS
@@ -28,6 +33,7 @@ _BANDS = {
 
 
 def _with_document(served: DataFrame) -> DataFrame:
+    accept_repeated_names(served.sparkSession)
     return on_all_cores(served).withColumn("document", parse_document(F.col("feature")))
 
 
@@ -91,6 +97,7 @@ def _findings() -> Column:
 
 def layer_typing(served: DataFrame) -> DataFrame:
     """Per served layer and declaration, whether it is typed and its features agree with it."""
+    accept_repeated_names(served.sparkSession)
     declared, system = F.col("geometry_type"), F.col("srid")
     has_type = F.coalesce(declared != "Geometry", F.lit(False))
     actual = in_document(parse_document(F.col("feature")), "$.geometry.type", "string")

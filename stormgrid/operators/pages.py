@@ -7,9 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormgrid.functions.json_values import OBJECT, in_document, parse_document
+from stormgrid.functions.json_values import (
+    OBJECT,
+    accept_repeated_names,
+    in_document,
+    parse_document,
+)
 from stormgrid.operators.wire_geometry import GEOJSON_GEOMETRY
 from stormgrid.schemas import SYNC_RUNS
+from stormgrid.session import task_count
 
 PAGE_KEY = ["poll_id", "result_offset"]
 FEATURE_KEY = [*PAGE_KEY, "pos"]
@@ -41,18 +47,18 @@ def feed_position() -> Column:
     return F.struct(*FEATURE_KEY)
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Each page once. Rows with the same poll and offset are copies of each other."""
-    return pages.dropDuplicates(PAGE_KEY)
+def distinct_pages(pages: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Each page that is not among those ``seen``, once. Rows of one poll and offset are copies.
 
-
-def unseen_pages(pages: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each page that has no entries yet, once. Copies go first, so they cannot skew the join."""
-    return distinct_pages(pages).join(pages_of(entries), PAGE_KEY, "left_anti")
+    One shuffle finds the copies and shares out the parsing, whose cost its bytes do not tell.
+    """
+    once = pages.repartition(task_count(pages.sparkSession), *PAGE_KEY).dropDuplicates(PAGE_KEY)
+    return once if seen is None else once.join(seen, PAGE_KEY, "left_anti")
 
 
 def open_pages(pages: DataFrame) -> DataFrame:
     """Parse each body once into a ``document``, with its number of features and any ``defect``."""
+    accept_repeated_names(pages.sparkSession)
     body, document = F.col("body"), F.col("document")
     answered = F.col("http_status").eqNullSafe(200)
     parsed = parse_document(F.when(answered & body.rlike(r"^\s*\{"), body))

@@ -4,8 +4,19 @@
 ``out_dir``, the warehouse to write to; without it, it makes a new one in the shared folder.
 """
 
+from __future__ import annotations
+
 from datetime import datetime, timezone
 
-# The moment that reports measure from when they are given no ``as_of``. It is fixed, so that
-# a report can be repeated; the command line passes the present instead.
+from pyspark.sql import SparkSession
+
+from stormgrid.sources.warehouse import Warehouse
+
+# When a plain folder of tables is taken to have been copied, so that its reports can be repeated.
 SNAPSHOT_TIME = datetime(2024, 1, 31, tzinfo=timezone.utc)
+
+
+def moment_of(spark: SparkSession, data_dir: str) -> datetime:
+    """What a report without ``as_of`` measures from: in a warehouse, which is live, the present."""
+    is_live = Warehouse(spark, data_dir).tables.commit_number() > 0
+    return datetime.now(timezone.utc) if is_live else SNAPSHOT_TIME

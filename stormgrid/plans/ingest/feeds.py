@@ -27,7 +27,7 @@ from stormgrid.operators.pages import (
     poll_outcomes,
 )
 from stormgrid.operators.wire_geometry import with_esri_geometry, with_geojson_geometry
-from stormgrid.plans import SNAPSHOT_TIME
+from stormgrid.plans import moment_of
 from stormgrid.schemas import FEEDER_PAGES, FEEDERS, OUTAGE_PAGES, OUTAGES, Table
 from stormgrid.session import on_all_cores, scratch_table
 from stormgrid.sources.warehouse import read_table
@@ -45,12 +45,14 @@ class Feed:
     table: Table
     rule: MergeRule
 
-    def entries(self, pages: DataFrame) -> DataFrame:
-        """The raw features of every page, once, and a row for each page that has none."""
-        return page_entries(on_all_cores(distinct_pages(pages)), self.wire_format)
+    def entries(self, pages: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+        """The raw features of every page not yet ``seen``, and a row for each that has none."""
+        return page_entries(distinct_pages(pages, seen), self.wire_format)
 
-    def mapped_entries(self, pages: DataFrame, keep_zero: bool = False) -> DataFrame:
-        return self.map_fields(self.entries(pages), keep_zero)
+    def mapped_entries(
+        self, pages: DataFrame, keep_zero: bool = False, seen: DataFrame | None = None
+    ) -> DataFrame:
+        return self.map_fields(self.entries(pages, seen), keep_zero)
 
 
 OUTAGE_FEED = Feed(
@@ -141,9 +143,10 @@ def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stuck_active_outages(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Find stored active outages that no source's latest complete poll carries any more."""
+    as_of = as_of or moment_of(spark, data_dir)
     carried = snapshots.latest_features(_outage_entries(spark, data_dir, "outage_id"))
     return health.stuck_active_outages(read_table(spark, data_dir, OUTAGES), carried, as_of)
 

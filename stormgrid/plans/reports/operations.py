@@ -13,13 +13,14 @@ from stormgrid.operators import dashboard
 from stormgrid.operators.analysis import per_feeder
 from stormgrid.operators.joins import spread_join, union_all
 from stormgrid.operators.redaction import filter_active
-from stormgrid.plans import SNAPSHOT_TIME
+from stormgrid.plans import moment_of
 from stormgrid.schemas import DEVICES, FEEDERS, OUTAGES, SERVICE_POINTS
 from stormgrid.sources.warehouse import Warehouse, read_table, read_tables
 
 
-def ops_outages(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def ops_outages(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Active outages with their severity, minutes to restoration and an overdue flag."""
+    as_of = as_of or moment_of(spark, data_dir)
     return dashboard.ops_outages(read_table(spark, data_dir, OUTAGES), as_of)
 
 
@@ -33,15 +34,17 @@ def outages_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.outages_by_cause(read_table(spark, data_dir, OUTAGES))
 
 
-def crew_list(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def crew_list(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Every active outage in order of size, with its crew notes and severity accent."""
+    as_of = as_of or moment_of(spark, data_dir)
     return dashboard.crew_list(read_table(spark, data_dir, OUTAGES), as_of)
 
 
 def substation_outage_rollup(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Roll the active outages up the network: per feeder, per substation and in total."""
+    as_of = as_of or moment_of(spark, data_dir)
     outages, feeders = read_tables(spark, data_dir, OUTAGES, FEEDERS)
     figures = per_feeder(filter_active(outages), overdue=F.count_if(is_overdue(as_of)))
     nothing = F.lit(None)

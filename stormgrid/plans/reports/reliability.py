@@ -21,7 +21,7 @@ from stormgrid.functions.times import (
 )
 from stormgrid.operators.analysis import per_feeder
 from stormgrid.operators.sequences import Sequences, following, running_total
-from stormgrid.plans import SNAPSHOT_TIME
+from stormgrid.plans import moment_of
 from stormgrid.schemas import FEEDERS, OUTAGES
 from stormgrid.sources.warehouse import read_table
 
@@ -109,13 +109,14 @@ def restoration_time_percentiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def customers_out_timeline(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Replay the open outages and the customers out for every full hour up to ``as_of``.
 
     An outage adds itself at its first hour and takes itself off after its last, so it costs two
     rows however long it lasts.
     """
+    as_of = as_of or moment_of(spark, data_dir)
     horizon = period_number(F.lit(as_of), HOUR) + 1
     opens, restores = (-floor_div(-F.unix_micros(at), HOUR) for at in ("started_at", "restored_at"))
     closes = F.when(is_active(), horizon).when(is_finished(), F.least(restores, horizon))

@@ -26,8 +26,6 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A saved page may have 400 kB, and the default batch would hold 4,096 of them.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # A JSON object that repeats a name keeps its last value instead of being unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # One batch of a sync compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
