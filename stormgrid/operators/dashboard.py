@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions.aggregates import total
 from stormgrid.functions.categories import eta_minutes, is_overdue, severity, translate
+from stormgrid.operators.layers import select_attributes
 from stormgrid.operators.ordering import number_rows, sort_summary
 from stormgrid.operators.redaction import filter_active
 
@@ -30,7 +31,8 @@ def outage_eta(outages: DataFrame, as_of: datetime) -> DataFrame:
 
 def ops_outages(outages: DataFrame, as_of: datetime) -> DataFrame:
     """The data set behind the widgets: active outages with severity and time to restoration."""
-    return outage_eta(outage_severity(filter_active(outages)), as_of).select(
+    return select_attributes(
+        outage_eta(outage_severity(filter_active(outages)), as_of),
         "outage_id",
         "cause_category",
         "customers_affected",

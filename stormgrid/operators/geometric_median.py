@@ -13,8 +13,6 @@ from stormgrid.operators.joins import spread_join, union_all
 from stormgrid.schemas import DOUBLE, POINT
 from stormgrid.session import materialize
 
-POINTS_PER_GROUP = 10_000
-
 # The width of a cell, as a share of its distance from the centre, in each attempt. Cells of the
 # last width cannot move the cost by 1%, so that attempt needs no check.
 _CELL_WIDTHS = (0.1, 0.05, 0.02, 0.01, 0.003)
@@ -25,18 +23,16 @@ _SOLVER_STEPS = 80
 _SOLUTION = StructType([StructField("site", POINT), StructField("least_cost", DOUBLE)])
 
 
-def geometric_medians(
-    points: DataFrame, key: str, points_per_group: int = POINTS_PER_GROUP
-) -> DataFrame:
+def geometric_medians(points: DataFrame, key: str) -> DataFrame:
     """Per key, a ``site`` whose ``cost`` is within 1% of the least, with ``points`` and ``weight``.
 
     ``points`` has a non-null key, a ``geom`` and a positive whole ``weight``. A site's cost is its
     weighted mean distance to the group's points.
 
-    A group larger than ``points_per_group`` is never gathered. It is summed into some thousand
-    cells, fine near its centre and coarse far away. Summing can only lower a cost, so the least
-    cost for the cells is a floor for the real one, and proves the site good enough. The rare
-    group where it does not is done again, with finer cells around the site that was found.
+    A group is never gathered. It is summed into some thousand cells at most, fine near its centre
+    and coarse far away. Summing can only lower a cost, so the least cost for the cells is a floor
+    for the real one, and proves the site good enough. The rare group where it does not is done
+    again, with finer cells around the site that was found.
     """
     points = materialize(points.select(key, "geom", "weight"))
     x, y = F.col("geom.x"), F.col("geom.y")
@@ -49,7 +45,7 @@ def geometric_medians(
     proven = F.col("cost") <= F.col("least_cost") * (1 + _TOLERANCE)
     settled = []
     for width in _CELL_WIDTHS:
-        attempt = _attempt(points, groups, key, width, points_per_group)
+        attempt = _attempt(points, groups, key, width)
         groups = attempt.filter(~proven).drop("cost", "least_cost")
         if width == _CELL_WIDTHS[-1] or groups.isEmpty():
             break
@@ -67,21 +63,18 @@ def _centroid() -> Column:
     return point(mean(F.col("geom.x")), mean(F.col("geom.y")))
 
 
-def _attempt(
-    points: DataFrame, groups: DataFrame, key: str, width: float, points_per_group: int
-) -> DataFrame:
+def _attempt(points: DataFrame, groups: DataFrame, key: str, width: float) -> DataFrame:
     """Move each group's site to the best one for cells around it, and measure its real cost."""
     at, site = F.col("geom"), F.col("site")
     # No site costs less than the extent over the total weight, so nearer rings would add nothing.
     innermost = F.col("extent") / F.col("total") * width / 10
     ring = F.floor(F.ln(F.greatest(distance(at, site), innermost)) / width)
     sector = F.floor(F.atan2(at["y"] - site["y"], at["x"] - site["x"]) / width)
-    cell = F.when(F.col("points") <= points_per_group, at).otherwise(point(ring, sector))
 
     facts = [key, "points", "total", "extent"]
     cells = (
         spread_join(points, groups, [key])
-        .groupBy(*facts, cell.alias("cell"))
+        .groupBy(*facts, ring, sector)
         .agg(F.struct(_centroid().alias("at"), F.sum("weight").alias("weight")).alias("summed"))
     )
     solve = F.arrow_udf(_solve, _SOLUTION)

@@ -14,14 +14,17 @@ ROWS_PER_KEY = 20_000
 _SAMPLED_PER_KEY = 100
 
 
-def find_hot_keys(keys: DataFrame) -> DataFrame | None:
+def find_hot_keys(keys: DataFrame, weight: str | None = None) -> DataFrame | None:
     """The hot keys, ready to broadcast, and the ``_ways`` to split each; None if there are none.
 
     At most one per task is listed, since any further key has less than a task's fair share of the
-    rows. Sizes are estimates: a wrong one changes which way a key takes, but never a result.
+    rows. Sizes come from a sample, or from a column that tells how many rows each one stands for.
+    A wrong size changes which way a key takes, but never a result.
     """
     spark, share = keys.sparkSession, min(1.0, _SAMPLED_PER_KEY / ROWS_PER_KEY)
-    ways = F.ceil(F.count("*") / (share * ROWS_PER_KEY)).alias("_ways")
-    sizes = keys.sample(share, seed=0).groupBy(keys.columns).agg(ways)
+    if weight is None:
+        keys, weight = keys.sample(share, seed=0).withColumn("_rows", F.lit(1 / share)), "_rows"
+    ways = F.ceil(F.sum(weight) / ROWS_PER_KEY).alias("_ways")
+    sizes = keys.groupBy(keys.drop(weight).columns).agg(ways)
     hottest = sizes.filter("_ways > 1").orderBy(F.desc("_ways")).limit(task_count(spark)).toArrow()
     return F.broadcast(spark.createDataFrame(hottest)) if len(hottest) else None

@@ -30,13 +30,19 @@ def spread_join(
     return routed.join(lookup.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join that splits hot keys by their number of rows.
 
     Adaptive execution goes by compressed bytes, and waits for hundreds of megabytes. That is too
-    late where each joined row costs much, or where the rows may be copies of each other.
+    late where each joined row costs much, or where the rows may be copies of each other. If the
+    ``sizes`` are known, as keys and numbers of rows, the rows need not be sampled.
     """
-    hot_keys = find_hot_keys(rows.select(F.col(key).alias("_hot_key")))
+    if sizes is None:
+        hot_keys = find_hot_keys(rows.select(F.col(key).alias("_hot_key")))
+    else:
+        hot_keys = find_hot_keys(sizes.toDF("_hot_key", "_rows"), "_rows")
     if hot_keys is None:
         return rows.join(lookup, key, how)
 

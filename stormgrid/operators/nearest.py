@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormgrid.functions.geometry import Box, distance, distance_to_box
-from stormgrid.operators.joins import spread_join, union_all
+from stormgrid.operators.joins import salted_join, spread_join, union_all
 from stormgrid.session import materialize
 
 SITES_PER_CELL = 256
@@ -72,13 +72,20 @@ def _cells_around(at: Column, size: float) -> Column:
 
 
 def _meet(searches: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each search beside the sites within reach in its cell, or beside null if there are none."""
-    apart = distance(F.col("geom"), F.col("_at"))
-    offered = sites.withColumnsRenamed(dict(zip(_CELL, _SUBCELL)))
-    same_cell = [F.col(mine) == F.col(theirs) for mine, theirs in zip(_CELL, _SUBCELL)]
-    met = searches.join(offered, [*same_cell, apart <= F.col("_reach")], "left")
-    candidate = F.when(F.col("site").isNotNull(), F.struct(apart.alias("distance"), "site"))
-    return met.select("seeker.*", candidate.alias("candidate"))
+    """Each search beside the best site within reach in its cell, or beside null if there is none.
+
+    A search is small but costs a distance for every site, so cells with many are salted.
+    """
+
+    def measured(each: Column) -> Column:
+        apart = distance(F.col("geom"), each["_at"])
+        return F.struct(apart.alias("distance"), each["site"].alias("site"))
+
+    cell = F.struct(*_CELL).alias("_cell")
+    offered = sites.groupBy(cell).agg(F.collect_list(F.struct("site", "_at")).alias("_sites"))
+    met = salted_join(searches.select("seeker", "geom", "_reach", cell), offered, "_cell", "left")
+    near = F.filter(F.transform("_sites", measured), lambda each: each.distance <= F.col("_reach"))
+    return met.select("seeker.*", F.array_min(near).alias("candidate"))
 
 
 def _divide(searches: DataFrame, sites: DataFrame, size: float) -> tuple[DataFrame, DataFrame]:

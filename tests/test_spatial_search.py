@@ -105,6 +105,6 @@ def test_medians_of_groups_too_large_to_gather_are_as_good(spark):
     groups["tight with a stray"].append((point(160, -24), 1))
     rows = [(name, *each) for name, points in groups.items() for each in points]
     points = spark.createDataFrame(rows, "name string, geom struct<x:double,y:double>, weight int")
-    medians = keyed(geometric_medians(points, "name", points_per_group=5), "name")
+    medians = keyed(geometric_medians(points, "name"), "name")
     for name, members in groups.items():
         assert_nearly_best(medians[name]["site"], medians[name]["cost"], members)
