@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from posixpath import dirname
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,21 +19,25 @@ from stormgrid.functions.vector_tile import TileEncoder
 from stormgrid.operators.joins import spread_join
 from stormgrid.operators.tiling import EXTENT, TILE, tile_lines, tile_points
 from stormgrid.schemas import INSTANT, Table
-from stormgrid.session import materialize, on_all_cores
+from stormgrid.session import materialize, on_all_cores, task_count
+from stormgrid.sources.files import open_folder
 
-FEATURES_PER_PART = 100_000
+# One task encodes about this many features of a tile. That changes who does the work, not the tile.
+FEATURES_PER_TASK = 100_000
 
 
-def encode_tiles(layer: DataFrame, table: Table, buffer: int = 0) -> DataFrame:
-    """A public layer as vector tiles: the tile, ``part``, ``parts``, ``features`` and ``data``.
+def encode_tiles(
+    layer: DataFrame, table: Table, buffer: int = 0, only: DataFrame | None = None
+) -> DataFrame:
+    """The encoded parts of a public layer's tiles, or ``only`` of some, for ``write_tiles``.
 
-    Nearly every tile is one row. A tile with more than ``FEATURES_PER_PART`` features keeps them
-    all, but is encoded by several tasks into ``parts`` rows; its bytes are their ``data`` end to
-    end, in the order of ``part``.
+    Rows have the tile, ``part``, ``parts``, ``features`` and ``data``. A tile's bytes are the data
+    of its parts end to end, so several tasks can share a crowded one and no feature is left out.
     """
     encoder = TileEncoder(table.name, table.attributes, table.geometry_type, EXTENT)
-    features = materialize(_tile_features(layer, table, buffer))
-    bodies_needed = F.ceil(F.count("*") / FEATURES_PER_PART).cast("int")
+    features = _tile_features(layer, table, buffer)
+    features = materialize(features if only is None else spread_join(features, only, TILE, "semi"))
+    bodies_needed = F.ceil(F.count("*") / FEATURES_PER_TASK).cast("int")
     crowded = features.groupBy(*TILE).agg(bodies_needed.alias("bodies")).filter("bodies > 1")
 
     def whole_tiles(rows: DataFrame) -> DataFrame:
@@ -41,11 +51,49 @@ def encode_tiles(layer: DataFrame, table: Table, buffer: int = 0) -> DataFrame:
     return whole_tiles(features.join(crowded, TILE, "left_anti")).unionByName(split)
 
 
-def read_tile(archive: DataFrame, layer: str, zoom: int, x: int, y: int) -> Iterator[bytes]:
-    """The bytes to serve for one tile, part by part. None at all are a valid, empty tile."""
-    for name, value in zip(["layer", *TILE], (layer, zoom, x, y)):
-        archive = archive.filter(F.col(name) == value)
-    return (row.data for row in archive.orderBy("part").select("data").toLocalIterator())
+def write_tiles(parts: DataFrame, folder: str) -> DataFrame:
+    """Stream each tile's parts, in order, into one file ``<layer>/<zoom>/<x>/<y>.mvt``.
+
+    Executors write the files when the result is computed, never holding a whole tile. It has one
+    row per tile: ``layer``, the tile, its ``features`` and ``bytes``, and its ``file`` in the folder.
+    """
+    address = ["layer", *TILE]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (files, root), written, last_folder = open_folder(folder), [], None
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for tile, own in groupby(rows, itemgetter(*address)):
+            name = "/".join(map(str, tile)) + ".mvt"
+            if dirname(name) != last_folder:
+                files.create_dir(f"{root}/{(last_folder := dirname(name))}")
+            entry = {**dict(zip(address, tile)), "features": 0, "bytes": 0, "file": name}
+            # Another attempt at this task may be writing the same tile.
+            draft = f"{root}/{name}.{uuid.uuid4().hex}"
+            with files.open_output_stream(draft) as sink:
+                for part in own:
+                    entry["bytes"] += sink.write(part["data"])
+                    entry["features"] += part["features"]
+            files.move(draft, f"{root}/{name}")
+            written.append(entry)
+        if written:
+            yield pa.RecordBatch.from_pylist(written)
+
+    gathered = parts.repartition(task_count(parts.sparkSession), *address)
+    counts = ", ".join(f"{name} long" for name in (*TILE, "features", "bytes"))
+    listed = gathered.sortWithinPartitions(*address, "part").mapInArrow(
+        write, f"layer string, {counts}, file string"
+    )
+    return listed.withColumns({name: F.col(name).cast("int") for name in TILE})
+
+
+def read_tile(folder: str, layer: str, zoom: int, x: int, y: int) -> bytes:
+    """The bytes to serve for one tile. None at all are a valid, empty tile."""
+    files, root = open_folder(folder)
+    path = f"{root}/{layer}/{zoom}/{x}/{y}.mvt"
+    if files.get_file_info(path).type == fs.FileType.NotFound:
+        return b""
+    with files.open_input_stream(path) as source:
+        return source.read()
 
 
 def _tile_features(layer: DataFrame, table: Table, buffer: int) -> DataFrame:

@@ -6,12 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stormgrid.functions.aggregates import totals
 from stormgrid.functions.categories import OUTAGE_BANDS
 from stormgrid.operators.joins import union_all
+from stormgrid.operators.layers import location_order
 from stormgrid.operators.merge import pair_versions
-from stormgrid.operators.tile_archive import encode_tiles
+from stormgrid.operators.tile_archive import encode_tiles, write_tiles
 from stormgrid.operators.tiling import (
     TILE,
     ZOOMS,
@@ -22,18 +24,28 @@ from stormgrid.operators.tiling import (
 )
 from stormgrid.plans.delivery.public_layers import before_and_after_updates, public_view
 from stormgrid.schemas import FEEDERS_PUBLIC, OUTAGES_PUBLIC, PUBLIC_LAYERS, Table
-from stormgrid.session import concurrently, on_all_cores
+from stormgrid.session import concurrently
+from stormgrid.sources.store import Version
 from stormgrid.sources.warehouse import Warehouse
 
+# The table that lists the vector tiles, and the folder that a cache serves them from.
+VECTOR_TILES, VECTOR_TILE_FILES = "vector_tiles", "vector_tile_files"
+
 
 def _write_tiles(warehouse: Warehouse, name: str, tiles: DataFrame) -> DataFrame:
-    """Sorted files let a request for one tile skip nearly all of their rows."""
-    return warehouse.public_tiles.write(name, tiles.sortWithinPartitions(*TILE))
+    """A request for one tile opens only its zoom's folder, whose sorted files it mostly skips."""
+    store = warehouse.public_tiles
+    version = store.stage(name, tiles.sortWithinPartitions(*TILE), partitionBy="zoom")
+    store.commit({name: version})
+    return store.load(version)
 
 
 def write_outage_tiles(warehouse: Warehouse, public: DataFrame) -> DataFrame:
-    """Replace the outage tiles by those of a public outage layer."""
-    tiles = tile_points(on_all_cores(public))
+    """Replace the outage tiles by those of a public outage layer.
+
+    Outages are sorted by place before they fan out, so each file covers one stretch of the map.
+    """
+    tiles = tile_points(public.repartitionByRange(*location_order(public), "outage_id"))
     keyed = tiles.select("zoom", "outage_id", *tiles.drop("zoom", "outage_id").columns)
     return _write_tiles(warehouse, "outage_tiles", keyed)
 
@@ -50,11 +62,14 @@ def feeder_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _write_tiles(Warehouse(spark, out_dir), "feeder_tiles", tiles)
 
 
-def vector_tiles(spark: SparkSession, data_dir: str, buffer: int = 0) -> DataFrame:
-    """Both public layers as binary vector tiles. Nothing is published."""
+def vector_tile_parts(
+    spark: SparkSession, data_dir: str, buffer: int = 0, only: DataFrame | None = None
+) -> DataFrame:
+    """The encoded parts of both public layers' tiles, or ``only`` of some. Nothing is published."""
 
     def encoded(layer: Table) -> DataFrame:
-        tiles = encode_tiles(public_view(spark, data_dir, layer), layer, buffer)
+        wanted = None if only is None else only.filter(only.layer == layer.name).select(TILE)
+        tiles = encode_tiles(public_view(spark, data_dir, layer), layer, buffer, wanted)
         return tiles.select(F.lit(layer.name).alias("layer"), "*")
 
     return union_all(concurrently(spark, *[partial(encoded, layer) for layer in PUBLIC_LAYERS]))
@@ -65,10 +80,14 @@ def vector_tile_archive(
 ) -> DataFrame:
     """Write both public layers as binary vector tiles that a cache can hand out as they are.
 
-    With a ``buffer``, each tile also holds what lies within that many of its 4096 units around it.
+    Every tile is one file and one returned row, however crowded. With a ``buffer``, it also holds
+    what lies within that many of its 4096 units around it.
     """
-    tiles = vector_tiles(spark, data_dir, buffer)
-    return _write_tiles(Warehouse(spark, out_dir), "vector_tiles", tiles)
+    store = Warehouse(spark, out_dir).public_tiles
+    folder = store.new_folder(VECTOR_TILE_FILES)
+    listed = store.stage(VECTOR_TILES, write_tiles(vector_tile_parts(spark, data_dir, buffer), folder))
+    store.commit({VECTOR_TILES: listed, VECTOR_TILE_FILES: Version([folder], StructType())})
+    return store.load(listed)
 
 
 def tile_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:

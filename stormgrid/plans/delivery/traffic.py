@@ -10,8 +10,9 @@ from stormgrid.functions.projection import tiles_per_side
 from stormgrid.functions.times import DAY, HOUR, MINUTE, period_start
 from stormgrid.operators.joins import union_all
 from stormgrid.operators.tiling import TILE, ZOOMS
-from stormgrid.plans.delivery.tiles import vector_tiles
+from stormgrid.plans.delivery.tiles import vector_tile_parts
 from stormgrid.schemas import MAP_REQUESTS, PUBLIC_LAYERS
+from stormgrid.session import scratch_table
 from stormgrid.sources.warehouse import read_table
 
 REFRESH_INTERVAL = 5 * MINUTE
@@ -52,7 +53,7 @@ def tile_transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Delivery is billed by these two figures. Tiles count at their present size, empty ones at 0.
     """
-    demand = (
+    demand = scratch_table(
         _tile_requests(spark, data_dir)
         .groupBy("layer", *TILE, period_start("requested_at", DAY).alias("day_start"))
         .agg(
@@ -61,7 +62,8 @@ def tile_transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     size = F.sum(F.length("data")).alias("bytes")
-    sizes = vector_tiles(spark, data_dir).groupBy("layer", *TILE).agg(size)
+    requested = demand.select("layer", *TILE).distinct()
+    sizes = vector_tile_parts(spark, data_dir, only=requested).groupBy("layer", *TILE).agg(size)
     return (
         demand.join(sizes, ["layer", *TILE], "left")
         .groupBy("layer", "day_start")

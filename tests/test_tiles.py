@@ -7,15 +7,24 @@ from collections import defaultdict
 from collections.abc import Iterator
 from datetime import datetime
 from itertools import islice, pairwise
-
-from pyspark.sql import functions as F
+from unittest import mock
 
 from stormgrid.operators import tile_archive
-from stormgrid.operators.redaction import outages_public
 from stormgrid.operators.tiling import tile_lines, tile_points
 from stormgrid.plans.delivery import tiles, traffic
 from stormgrid.schemas import DEVICES, FEEDERS, FEEDERS_PUBLIC, INSTANT, OUTAGES, OUTAGES_PUBLIC
-from tests.support import at, device, feeder, frame, line, outage, point, rows_of, write_tables
+from tests.support import (
+    at,
+    device,
+    feeder,
+    frame,
+    keyed,
+    line,
+    outage,
+    point,
+    rows_of,
+    write_tables,
+)
 
 
 def varints(data: Iterator[int]) -> Iterator[int]:
@@ -69,8 +78,9 @@ def decode(tile: bytes, table) -> dict[str, tuple[dict, list]]:
     return features
 
 
-def tile_bytes(archive, *address: object) -> bytes:
-    return b"".join(tile_archive.read_tile(archive, *address))
+def tile_bytes(warehouse, *address: object) -> bytes:
+    [folder] = warehouse.public_tiles.current(tiles.VECTOR_TILE_FILES).paths
+    return tile_archive.read_tile(folder, *address)
 
 
 def tile_of(row: dict) -> tuple[int, int, int]:
@@ -81,12 +91,13 @@ def corners(pieces: list[list[dict]]) -> list[list[tuple[float, float]]]:
     return [[(vertex["x"], vertex["y"]) for vertex in piece] for piece in pieces]
 
 
-def test_the_archive_holds_exactly_the_two_tile_tables(spark, data_dir):
+def test_the_archive_holds_exactly_the_two_tile_tables(spark, data_dir, warehouse):
     layers = {layer.name: layer for layer in (OUTAGES_PUBLIC, FEEDERS_PUBLIC)}
     decoded = {}
-    for row in rows_of(tiles.vector_tile_archive(spark, data_dir)):
-        features = decode(row["data"], layers[row["layer"]])
-        assert (row["part"], row["parts"], row["features"]) == (0, 1, len(features))
+    for row in rows_of(tiles.vector_tile_archive(spark, data_dir, warehouse.root)):
+        content = tile_bytes(warehouse, row["layer"], *tile_of(row))
+        features = decode(content, layers[row["layer"]])
+        assert (row["bytes"], row["features"]) == (len(content), len(features))
         decoded |= {(row["layer"], tile_of(row), key): each for key, each in features.items()}
 
     for row in rows_of(tiles.outage_tiles(spark, data_dir)):
@@ -135,26 +146,27 @@ def test_a_buffer_reaches_into_the_neighbouring_tiles(spark):
     assert places == {(1, 1, 0): (2048, 4096), (1, 1, 1): (2048, 0)}
 
 
-def test_a_crowded_tile_is_encoded_in_parts_that_make_the_same_tile(spark, monkeypatch):
+def test_a_crowded_tile_is_one_row_and_one_file_with_all_its_features(
+    spark, tmp_path, warehouse, monkeypatch
+):
     crowd = [outage(str(n), cause_category=[None, "é", "1"][n % 3]) for n in range(200)]
-    public = outages_public(frame(spark, OUTAGES, [*crowd, outage("far", geom=point(100, 0))]))
+    data = write_tables(tmp_path, outages=[*crowd, outage("far", geom=point(100, 0))])
 
-    def archive():
-        encoded = tile_archive.encode_tiles(public, OUTAGES_PUBLIC)
-        return spark.createDataFrame(encoded.withColumn("layer", F.lit("outages")).toArrow())
+    def served() -> dict:
+        listed = keyed(tiles.vector_tile_archive(spark, data, warehouse.root).filter("zoom = 7"), "tile_x")
+        files = {x: tile_bytes(warehouse, "outages_public", 7, x, 64) for x in listed}
+        sizes = {x: (row["features"], row["bytes"]) for x, row in listed.items()}
+        assert sizes == {64: (200, len(files[64])), 99: (1, len(files[99]))}
+        return {x: decode(content, OUTAGES_PUBLIC) for x, content in files.items()}
 
-    whole = archive()
-    monkeypatch.setattr(tile_archive, "FEATURES_PER_PART", 30)
-    split = archive()
-    assert max(row["features"] for row in rows_of(split)) < 60
-    for x, count in {64: 200, 99: 1}.items():
-        served = [tile_bytes(each, "outages", 7, x, 64) for each in (whole, split)]
-        expected, actual = (decode(tile, OUTAGES_PUBLIC) for tile in served)
-        assert actual == expected and len(actual) == count
-    assert tile_bytes(split, "outages", 7, 0, 0) == b""
+    by_one_task = served()
+    monkeypatch.setattr(tile_archive, "FEATURES_PER_TASK", 30)
+    assert max(row["features"] for row in rows_of(tiles.vector_tile_parts(spark, data))) < 60
+    assert served() == by_one_task and len(by_one_task[64]) == 200
+    assert tile_bytes(warehouse, "outages_public", 7, 0, 0) == b""
 
 
-def test_transfer_volume_counts_a_tile_per_request_and_once_per_refresh(spark, tmp_path):
+def test_transfer_volume_counts_a_tile_per_request_and_once_per_refresh(spark, tmp_path, warehouse):
     asked = [(1, 0, 64), (1, 0, 64), (2, 4, 64), (3, 5, 64), (4, 5, 0)]
     requests = [
         {"request_id": number, "requested_at": at(minutes=minute), "tile_x": x}
@@ -162,6 +174,9 @@ def test_transfer_volume_counts_a_tile_per_request_and_once_per_refresh(spark, t
         for number, minute, x in asked
     ]
     data = write_tables(tmp_path, outages=[outage("a")], map_requests=requests)
-    size = len(tile_bytes(tiles.vector_tiles(spark, data), "outages_public", 7, 64, 64))
-    [row] = rows_of(traffic.tile_transfer_volume(spark, data))
+    assert tiles.vector_tile_archive(spark, data, warehouse.root).count() == 10
+    size = len(tile_bytes(warehouse, "outages_public", 7, 64, 64))
+    with mock.patch.object(traffic, "vector_tile_parts", wraps=tiles.vector_tile_parts) as encode:
+        [row] = rows_of(traffic.tile_transfer_volume(spark, data))
+    assert tiles.vector_tile_parts(*encode.call_args.args, **encode.call_args.kwargs).count() == 1
     assert list(row.values()) == ["outages_public", at(), 4, 3, 3 * size, 2 * size]
