@@ -30,7 +30,7 @@ _OPTION_HELP = {
     "as_of": "the moment to measure from; without it, now",
     "every": "keep running, with batches this far apart, such as '1 minute'",
     "files_per_batch": "the most landed files to take in one batch",
-    "strict": "end with status 1 if a poll is refused",
+    "strict": "end with status 1 if a poll is refused, which is the default",
     "keep_zero": "take a count of 0 as it is, not as unknown",
 }
 _REFUSALS = (AnalysisException, ConflictError, ConstraintError, MissingTableError, SyncError)
@@ -46,7 +46,7 @@ _OPTION_FORMS = {
     "str": {"type": str},
     "int": {"type": int},
     "float": {"type": float},
-    "bool": {"action": "store_true"},
+    "bool": {"action": argparse.BooleanOptionalAction},
     "datetime": {"type": _instant, "metavar": "ISO_TIME"},
     "Box": {"type": float, "nargs": 4, "metavar": tuple(map(str.upper, Box._fields))},
 }
@@ -80,12 +80,6 @@ def _sql(spark: SparkSession, data_dir: str, query: str, save: str | None) -> No
     _deliver(spark.sql(query), save)
 
 
-def _compact(spark: SparkSession, warehouse: str, tables: list[str]) -> None:
-    """Gather tables that many small changes have scattered over many folders."""
-    for name in tables:
-        Warehouse(spark, warehouse).tables.compact(name)
-
-
 def _unused(spark: SparkSession, warehouse: str) -> None:
     """List the folders that no current table needs. Running jobs may still be using some."""
     for folder in Warehouse(spark, warehouse).unused_folders():
@@ -115,19 +109,17 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("query")
     sql.add_argument("--save", help=_SAVE)
 
-    compact = add_command("compact", _compact)
-    compact.add_argument("warehouse")
-    compact.add_argument("tables", nargs="+")
-
     add_command("unused", _unused).add_argument("warehouse")
 
+    # A scheduler wants figures as of now, and to hear of every refused poll.
+    unattended = {"as_of": datetime.now(timezone.utc), "strict": True}
     for name, job in JOBS.items():
         command = add_command(name, job)
         command.set_defaults(run=_run_job, job=job)
         command.add_argument("data_dir", help=_DATA_DIR)
         command.add_argument("--save", help=_SAVE)
         for option, parameter in list(inspect.signature(job).parameters.items())[2:]:
-            default = datetime.now(timezone.utc) if option == "as_of" else parameter.default
+            default = unattended.get(option, parameter.default)
             form = _OPTION_FORMS[parameter.annotation.removesuffix(" | None")]
             flag, about = option.replace("_", "-"), _OPTION_HELP.get(option, "default: %(default)s")
             command.add_argument(f"--{flag}", default=default, help=about, **form)

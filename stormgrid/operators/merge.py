@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,26 +22,28 @@ class MergeRule:
 
     ``set_once`` columns come from the row that inserts the key. ``last_wins`` columns come from
     its last row, nulls included. Each ``last_known`` column takes its last non-null value.
+    Those of ``last_wins`` that are ``noted_apart`` get ledger entries as ``last_known`` ones do.
     """
 
     key: str
     set_once: tuple[str, ...] = ()
     last_wins: tuple[str, ...] = ()
     last_known: tuple[str, ...] = ()
+    noted_apart: tuple[str, ...] = ()
 
 
-_OUTAGE_DETAILS = ("cause_category", "crew_notes", "est_restoration", "customers_affected")
+OUTAGE_DETAILS = ("cause_category", "crew_notes", "est_restoration", "customers_affected")
 
 OUTAGE_RULE = MergeRule(
     "outage_id",
     set_once=("feeder_id", "started_at"),
-    last_wins=("status", "geom", *_OUTAGE_DETAILS),
+    last_wins=("status", "geom", *OUTAGE_DETAILS),
 )
 PARTIAL_OUTAGE_RULE = MergeRule(
     "outage_id",
     set_once=("feeder_id", "started_at"),
     last_wins=("status", "geom"),
-    last_known=_OUTAGE_DETAILS,
+    last_known=OUTAGE_DETAILS,
 )
 FEEDER_RULE = MergeRule(
     "feeder_id",
@@ -110,8 +114,9 @@ def upsert(
 
 def _column_groups(rule: MergeRule) -> dict[str, tuple[str, ...]]:
     """The rule's columns, grouped by the feed row that decides them."""
-    known = {name: (name,) for name in rule.last_known}
-    return {_FIRST: rule.set_once, "last": rule.last_wins, **known}
+    alone = {name: (name,) for name in (*rule.last_known, *rule.noted_apart)}
+    together = tuple(name for name in rule.last_wins if name not in alone)
+    return {_FIRST: rule.set_once, "last": together, **alone}
 
 
 def _decisive_rows(
@@ -129,9 +134,37 @@ def _decisive_rows(
     else:
         firsts = insertable.groupBy(rule.key).agg(first)
         edits = feed.groupBy(rule.key).agg(*lasts).join(firsts, rule.key, "left")
+    edits = edits.withColumns(dict.fromkeys(rule.noted_apart, F.col("last")))
     return edits.select(rule.key, F.struct(*_column_groups(rule)).alias("_edits"))
 
 
+def withdraw(
+    stored: DataFrame, with_part: DataFrame, without_part: DataFrame, key: str, ledger: str
+) -> DataFrame:
+    """Take a part of a feed back out of a table, given what the feed makes of its keys either way.
+
+    Only values that are still as the feed left them are changed, so later writes by others stand.
+    A row that the part inserted is deleted only if nothing else has changed it since.
+    """
+    values = stored.drop(key).columns
+    joined = stored.join(pair_versions(with_part, without_part, key), key, "left")
+
+    def of(side: str, name: str) -> Column:
+        return F.col(side)[name] if name in with_part.columns else F.lit(None)
+
+    is_owned = {name: F.col(name).eqNullSafe(of("old", name)) for name in values}
+    is_untouched = reduce(and_, is_owned.values(), F.isnotnull("old"))
+    restored = {name: F.isnotnull("new") & is_owned[name] for name in values}
+    restored[ledger] = F.isnotnull("old")
+    columns = [
+        F.when(restored[name], of("new", name))
+        .otherwise(F.col(name))
+        .alias(name, metadata=stored.schema[name].metadata)
+        for name in values
+    ]
+    return joined.filter(~(F.isnull("new") & is_untouched)).select(key, *columns)
+
+
 def first_rows(rows: DataFrame, keys: list[str], position: Column) -> DataFrame:
     """The row at the least ``position`` of each key."""
     values = F.struct(*[name for name in rows.columns if name not in keys])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,14 @@ from stormgrid.functions.categories import normal_status
 from stormgrid.functions.times import whole_seconds_between
 from stormgrid.operators.joins import flag_known, salted_join
 from stormgrid.operators.layers import make_points
-from stormgrid.operators.merge import OUTAGE_RULE, MergeRule, first_rows, inserted_at, upsert
+from stormgrid.operators.merge import (
+    OUTAGE_DETAILS,
+    OUTAGE_RULE,
+    MergeRule,
+    first_rows,
+    inserted_at,
+    upsert,
+)
 from stormgrid.operators.sequences import (
     Sequences,
     following,
@@ -63,22 +72,42 @@ def insertable_rows(messages: DataFrame, feeders: DataFrame) -> DataFrame:
     return _check_feeder(firsts, feeders).filter("may_insert")
 
 
+def decisive_messages(messages: DataFrame, rule: MergeRule = OUTAGE_RULE) -> DataFrame:
+    """The few messages that alone decide a merge, found in one scan and written for reuse.
+
+    For each outage and feeder named, they are the first, the last, and the last with each value
+    that a null does not erase. Each ``stands_for`` an equal share of those messages.
+    """
+    whole, arrival = F.struct(*messages.columns), F.col("update_id")
+    lasts = [arrival, *[F.when(F.isnotnull(name), arrival) for name in rule.last_known]]
+    chosen = F.array(F.min_by(whole, arrival), *[F.max_by(whole, last) for last in lasts])
+    claims = messages.filter(_flaw().isNull()).groupBy(_CLAIM)
+    few = claims.agg(F.array_distinct(F.array_compact(chosen)).alias("few"), F.count("*").alias("n"))
+    return scratch_table(few.select(F.inline("few"), F.expr("n / size(few) as stands_for")))
+
+
 def merge_messages(
     outages: DataFrame, messages: DataFrame, feeders: DataFrame, rule: MergeRule = OUTAGE_RULE
 ) -> DataFrame:
     """The outages after the messages. Copies of a message need no removing; they change nothing."""
     rows = _outage_rows(messages)
     insertable = _first_claims(rows, feeders).filter("may_insert")
+    # Every rule writes the same ledger, so that jobs with different rules can share a table.
+    rule = replace(rule, noted_apart=tuple(filter(rule.last_wins.__contains__, OUTAGE_DETAILS)))
     return upsert(outages, rows, rule, F.col("update_id"), MESSAGE_LEDGER, insertable)
 
 
-def rejected_messages(outages: DataFrame, messages: DataFrame, feeders: DataFrame) -> DataFrame:
+def rejected_messages(
+    outages: DataFrame, messages: DataFrame, feeders: DataFrame, decisive: DataFrame | None = None
+) -> DataFrame:
     """Every distinct message that a merge into the outages does not apply, with the ``reason``.
 
     Once an outage is in the table its feeder never changes, so an unknown one does no harm from
     then on. A storable message is therefore refused exactly if it comes before its outage enters.
+    If the ``decisive`` messages are given, all of them are scanned once instead of twice.
     """
-    claims = _first_claims(_outage_rows(messages), feeders).selectExpr(
+    rows = _outage_rows(messages if decisive is None else decisive)
+    claims = _first_claims(rows, feeders).selectExpr(
         "outage_id", "update_id as heard", "if(may_insert, update_id, null) as entered"
     )
     stored_since = F.coalesce(inserted_at(outages, MESSAGE_LEDGER), F.lit(_BEFORE_ALL_MESSAGES))
@@ -89,8 +118,9 @@ def rejected_messages(outages: DataFrame, messages: DataFrame, feeders: DataFram
         .filter("heard is not null and (entered is null or heard < entered)")
     )
     is_early = F.expr("heard is not null and (entered is null or update_id < entered)")
+    sizes = None if decisive is None else decisive.select("outage_id", "stands_for")
     return (
-        salted_join(messages, kept_waiting, "outage_id", "left")
+        salted_join(messages, kept_waiting, "outage_id", "left", sizes)
         .select(*messages.columns, _flaw().when(is_early, UNKNOWN_FEEDER).alias("reason"))
         .filter("reason is not null")
         .dropDuplicates(["update_id"])

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from stormgrid.operators import constraints, health
 from stormgrid.operators.joins import union_all
 from stormgrid.operators.layers import make_points
-from stormgrid.plans import SNAPSHOT_TIME
-from stormgrid.plans.ingest.sync import read_sync_log
+from stormgrid.plans import moment_of
+from stormgrid.plans.ingest.run_logs import read_sync_log
 from stormgrid.schemas import OUTAGE_UPDATES, OUTAGES, STORED_LAYERS, Table
 from stormgrid.sources.warehouse import read_table, read_tables
 
@@ -46,8 +46,9 @@ def outage_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.null_profile(outages, "id_prefix", optional)
 
 
-def sync_health(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def sync_health(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Alert on each source whose latest sync failed or whose last success is too old."""
+    as_of = as_of or moment_of(spark, data_dir)
     return health.sync_health(read_sync_log(spark, data_dir), as_of)
 
 

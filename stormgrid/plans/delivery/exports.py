@@ -80,10 +80,12 @@ def public_features_export(
 ) -> DataFrame:
     """Export both public layers, whole or only the features that meet a map ``window``."""
     layers = {layer: public_view(spark, data_dir, layer) for layer in PUBLIC_LAYERS}
+    warehouse = Warehouse(spark, out_dir)
+    store = warehouse.window_exports(window) if window else warehouse.public_exports
     if window:
         layers = {layer: filter_bbox(rows, window) for layer, rows in layers.items()}
     return _as_features(
-        export_geojson(Warehouse(spark, out_dir).public_exports, layers),
+        export_geojson(store, layers),
         "property_names",
         "status",
         "cause_category",

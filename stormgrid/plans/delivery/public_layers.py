@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from dataclasses import replace
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stormgrid.operators import redaction, styling
@@ -21,8 +20,8 @@ from stormgrid.schemas import (
     OUTAGES_PUBLIC,
     Table,
 )
-from stormgrid.session import concurrently, materialize
-from stormgrid.sources.store import Version, files_of
+from stormgrid.session import concurrently, materialize, scratch_table
+from stormgrid.sources.store import Version, period_of
 from stormgrid.sources.warehouse import Warehouse, read_table, read_tables
 
 # Each public layer's private table, and the view that leads from one to the other.
@@ -44,7 +43,8 @@ def public_view(spark: SparkSession, data_dir: str, layer: Table) -> DataFrame:
 def publish(warehouse: Warehouse, layer: Table, rows: DataFrame) -> DataFrame:
     """Replace a public layer and return it as published. A repeated id leaves the old one."""
     store = warehouse.public_layers
-    version = _stage_checked(layer, rows, partial(store.stage, layer.name))
+    require_valid(rows, layer)
+    version = _stage_rows(warehouse, layer, rows)
     store.commit({layer.name: version})
     return store.load(version)
 
@@ -52,16 +52,18 @@ def publish(warehouse: Warehouse, layer: Table, rows: DataFrame) -> DataFrame:
 def publish_views(warehouse: Warehouse) -> None:
     """Bring both public layers up to date with the warehouse's tables, in one commit.
 
-    A layer notes which files of its table it shows. So only the files that have changed since cost
-    anything, and a layer that a stopped job left behind is caught up by the next.
+    All ids are checked before anything is written where the public may look. A layer notes which
+    folders of its table it shows, so only the periods that have changed are written again, and a
+    layer that a stopped job left behind is caught up by the next.
     """
-    stored = warehouse.tables.versions()
-    refreshes = {
-        layer.name: partial(_stage_refresh, warehouse, layer, stored[table.name])
-        for layer, (table, _) in _VIEWS.items()
-        if table.name in stored and stored[table.name].paths != _paths_shown(warehouse, layer)
-    }
+    stored, checks, refreshes = warehouse.tables.versions(), [], {}
+    for layer, (table, view) in _VIEWS.items():
+        source = stored.get(table.name)
+        if source and source.paths != _paths_shown(warehouse, layer):
+            checks.append(partial(require_valid, view(warehouse.tables.load(source)), layer))
+            refreshes[layer.name] = partial(_stage_refresh, warehouse, layer, source)
     if refreshes:
+        concurrently(warehouse.spark, *checks)
         warehouse.public_layers.commit_all(refreshes)
 
 
@@ -71,38 +73,21 @@ def _paths_shown(warehouse: Warehouse, layer: Table) -> list[str] | None:
 
 
 def _stage_refresh(warehouse: Warehouse, layer: Table, source: Version, name: str) -> Version:
-    store, (_, view) = warehouse.public_layers, _VIEWS[layer]
+    shown, kept, redone = _paths_shown(warehouse, layer), [], source.paths
+    changed = {period_of(path) for path in set(shown or []) ^ set(source.paths)}
+    if shown and None not in map(period_of, shown + source.paths):
+        published = warehouse.public_layers.current(name)
+        kept = [path for path in published.paths if period_of(path) not in changed]
+        redone = [path for path in source.paths if period_of(path) in changed]
+    _, view = _VIEWS[layer]
+    fresh = _stage_rows(warehouse, layer, view(warehouse.tables.load(replace(source, paths=redone))))
+    return Version(kept + fresh.paths, fresh.schema, {"shows": source.paths})
 
-    def rows_in(paths: Iterable[str]) -> DataFrame:
-        return warehouse.tables.load(Version(sorted(paths), source.schema))
 
-    try:
-        shown = set(files_of(rows_in(_paths_shown(warehouse, layer) or [])))
-    except AnalysisException:
-        # The old version has been expired, so there is nothing to build on.
-        shown = set()
-    whole = rows_in(source.paths)
-    current = set(files_of(whole))
-    if not shown & current:
-        return _stage_checked(layer, view(whole), partial(store.stage, name), shows=source.paths)
-
-    keys = view(rows_in(shown ^ current)).select(layer.key)
-
-    def swap_in(fresh: DataFrame) -> Version:
-        return store.stage_change(
-            name, keys, lambda old: fresh.unionByName(old.join(keys, layer.key, "left_anti"))
-        )
-
-    return _stage_checked(layer, view(rows_in(current - shown)), swap_in, shows=source.paths)
-
-
-def _stage_checked(
-    layer: Table, rows: DataFrame, stage: Callable[[DataFrame], Version], **notes: object
-) -> Version:
-    """Stage just the public columns, laid out by location, while the ids are being checked."""
-    laid_out = rows.select(*layer.columns).sortWithinPartitions(*location_order(rows))
-    check = partial(require_valid, rows, layer)
-    return concurrently(rows.sparkSession, partial(stage, laid_out), check)[0].noting(**notes)
+def _stage_rows(warehouse: Warehouse, layer: Table, rows: DataFrame) -> Version:
+    """Stage just the public columns, laid out by location."""
+    public, order = rows.select(*layer.columns), location_order(rows)
+    return warehouse.public_layers.stage_periods(layer.name, public, layer.period, order)
 
 
 def outages_public(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,12 +118,12 @@ def public_layer_changes(
     """
     warehouse = Warehouse(spark, out_dir)
     old, new = before_and_after_updates(spark, data_dir)
-    published, changes = concurrently(
+    copy, changes = concurrently(
         spark,
-        partial(publish, warehouse, OUTAGES_PUBLIC, old),
+        partial(scratch_table, old),
         partial(materialize, table_changes(old, new, "outage_id")),
     )
-    publish(warehouse, OUTAGES_PUBLIC, apply_changes(published, changes, "outage_id"))
+    publish(warehouse, OUTAGES_PUBLIC, apply_changes(copy, changes, "outage_id"))
     return with_lon_lat(changes)
 
 

@@ -33,7 +33,7 @@ def network_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     checks = [partial(require_valid, rows, table) for table, rows in given.items()]
     staged = concurrently(spark, *writes, *checks)[: len(writes)]
     warehouse.tables.commit({name: each for versions in staged for name, each in versions.items()})
-    publish_views(warehouse)
+    publish_views(warehouse.start_from(data_dir))
     return union_all(_counts(warehouse.tables, table) for table in STORED_LAYERS)
 
 

@@ -16,24 +16,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgrid.operators.constraints import apply_defaults, orphan_rows
+from stormgrid.operators.constraints import orphan_rows
 from stormgrid.operators.joins import spread_join, union_all
 from stormgrid.operators.layers import with_lon_lat
-from stormgrid.operators.merge import inserted_at, upsert
-from stormgrid.operators.pages import (
-    features_of,
-    feed_position,
-    judge_polls,
-    pages_of,
-    unseen_pages,
-)
+from stormgrid.operators.merge import first_rows, inserted_at, upsert, withdraw
+from stormgrid.operators.pages import features_of, feed_position, judge_polls
 from stormgrid.plans.delivery.public_layers import publish_views
 from stormgrid.plans.delivery.tiles import write_outage_tiles
 from stormgrid.plans.ingest.feeds import FEEDER_FEED, FEEDS, OUTAGE_FEED, Feed
-from stormgrid.schemas import FEEDERS, OUTAGES, OUTAGES_PUBLIC, SUBSTATIONS, SYNC_LOG, SYNC_RUNS
+from stormgrid.plans.ingest.inbox import Inbox
+from stormgrid.plans.ingest.run_logs import RunLog
+from stormgrid.schemas import FEEDERS, OUTAGES, OUTAGES_PUBLIC, SUBSTATIONS, SYNC_RUNS
 from stormgrid.session import concurrently, materialize, scratch_table
 from stormgrid.sources.feature_service import FeatureService, scan_service
-from stormgrid.sources.store import Version
 from stormgrid.sources.warehouse import Warehouse, read_table
 
 logger = logging.getLogger(__name__)
@@ -41,8 +36,6 @@ logger = logging.getLogger(__name__)
 # The column in which a synced table records the features that its values came from.
 POLL_LEDGER = "_polls"
 
-_NO_RUNS = Version([], SYNC_RUNS.schema)
-
 
 class SyncError(RuntimeError):
     """Some polls were refused. The others were applied, and the log tells which and why."""
@@ -58,6 +51,10 @@ class SyncReport(NamedTuple):
     def __str__(self) -> str:
         return f"{self.accepted} polls applied with {self.features} features; {self.failed} failed"
 
+    def require_success(self, kind: str) -> None:
+        if self.failed:
+            raise SyncError(f"{kind} sync: {self}")
+
 
 class Sync:
     """One feed's sync into a warehouse that holds its table and that table's parent."""
@@ -67,19 +64,12 @@ class Sync:
         self.feed = feed
         self.keep_zero = keep_zero
         self._store = warehouse.tables
-        self._inbox = f"{feed.kind}_inbox"
-        self._running = f"{feed.kind}_runs_open"
-        self._closed = f"{feed.kind}_runs"
-        self._baseline = f"{feed.table.name}_before_sync"
-
-    def has_run(self) -> bool:
-        return self._store.version(self._inbox) is not None
+        self._inbox, self._log = Inbox(warehouse, feed.kind), RunLog(warehouse, feed.kind)
+        self._withdrawn = f"{feed.kind}_runs_withdrawn"
 
     def log(self) -> DataFrame:
-        """One row per poll that was received."""
-        closed, running = self._runs()
-        still_closed = closed.join(running, "poll_id", "left_anti")
-        return still_closed.unionByName(running.dropDuplicates(["poll_id"]))
+        """One row per poll that was begun or received."""
+        return self._log.rows()
 
     def run(self, pages: DataFrame) -> SyncReport:
         """Take in saved pages, apply the polls that are good and whole, and republish."""
@@ -89,76 +79,105 @@ class Sync:
         return report
 
     def poll(self, service: FeatureService, connections: int = 8) -> SyncReport:
-        """Read a live service as the next poll and run on it. A failed read is logged as such."""
-        poll_id = (self.log().agg(F.max("poll_id")).first()[0] or 0) + 1
+        """Read a live service as the next poll, which is logged before the first request."""
+        poll_id = self._log.begin(service.url)["poll_id"]
         pages = scan_service(self._store.spark, service, poll_id, connections, keep_failures=True)
         return self.run(materialize(pages))
 
     def receive(self, pages: DataFrame) -> None:
         """Add the pages not seen before to the inbox, and log their polls as running."""
-        store, is_first = self._store, not self.has_run()
-        if not is_first:
-            pages = unseen_pages(pages, self._inbox_around(pages))
-        inbox = store.stage_append(self._inbox, self.feed.mapped_entries(pages, self.keep_zero))
-        arrived = pages_of(store.load(Version(inbox.paths[-1:], inbox.schema)))
-        if not is_first and arrived.isEmpty():
+        seen = self._inbox.seen_around(pages)
+        entries = self.feed.mapped_entries(pages, self.keep_zero, seen)
+        arrived = self._inbox.add(entries)
+        if seen is not None and arrived.isEmpty():
             return
 
         opened = arrived.groupBy("poll_id").agg(
             F.min_by("source", "result_offset").alias("source"),
             F.min("fetched_at").alias("started_at"),
         )
-        running = store.stage_append(self._running, apply_defaults(opened, SYNC_RUNS))
-        changes = {self._inbox: inbox, self._running: running}
-        if is_first:
-            table = store.current(self.feed.table.name)
-            changes |= {self._baseline: table, self._closed: _NO_RUNS}
-        store.commit(changes)
+        index, running = concurrently(
+            self._store.spark,
+            partial(self._inbox.stage_index, arrived, entries.schema),
+            partial(self._log.stage_opening, opened),
+        )
+        self._store.commit({self._inbox.index_name: index, **running})
 
     def settle(self, parents: DataFrame | None = None) -> SyncReport:
-        """Judge and close the running polls, against ``parents`` or the current parent table."""
+        """Judge and close the running polls, against ``parents`` or the current parent table.
+
+        Each log row notes its ``batch``, and the folder with the rows as they were ``before`` it.
+        """
         store, table = self._store, self.feed.table
-        open_runs = store.version(self._running)
-        if not (open_runs and open_runs.paths):
+        if self._inbox.is_empty() or not self._log.has_open_runs():
             return SyncReport()
 
-        closed, running = self._runs()
-        entries = store.read(self._inbox)
-        if store.version(self._closed).paths:
-            entries = self._inbox_around(running).join(running, "poll_id", "left_semi")
+        closed, running = self._log.closed_and_open()
+        reopened = closed.filter("succeeded").join(running, "poll_id", "left_semi")
+        if not reopened.isEmpty():
+            self._withdraw(reopened, closed.filter("succeeded"))
+
+        entries = self._inbox.entries_of(running)
         parents = store.read(table.parent.name) if parents is None else parents
         verdicts = scratch_table(judge_polls(entries, self._orphans(entries, parents)))
         tally = "count_if(succeeded)", "count_if(not succeeded)", "zeroifnull(sum(rows_upserted))"
         report = SyncReport(*verdicts.selectExpr(*tally).first())
 
-        def close(log: DataFrame) -> DataFrame:
-            return log.join(verdicts, "poll_id", "left_anti").unionByName(verdicts)
-
-        stagings = {
-            self._running: lambda _: Version([], SYNC_RUNS.schema, parent=open_runs),
-            self._closed: partial(store.stage_change, keys=running.select("poll_id"), change=close),
-        }
-        features = _accepted_features(entries, verdicts)
-        reopened = closed.filter("succeeded").join(running, "poll_id", "left_semi")
-        if not reopened.isEmpty():
-            affected = features.unionByName(_accepted_features(entries, reopened))
-            stagings[table.name] = self._replaying(affected.select(table.key), close(closed))
-        elif report.features:
-            keys, merge = features.select(table.key), partial(self._merge, features=features)
-            stagings[table.name] = partial(store.stage_change, keys=keys, change=merge)
-        store.commit_all(stagings)
+        features = features_of(entries).join(verdicts.filter("succeeded"), "poll_id", "left_semi")
+        keys, before = features.select(table.key), self._inbox.new_folder("before")
+        noted = {"batch": F.lit(store.commit_number()).cast("long"), "before": F.lit(before)}
+        stagings = self._log.closing(verdicts.withColumns(noted))
+        if report.features:
+            merge = partial(self._merge, features=features)
+            stagings[table.name] = partial(
+                store.stage_change, keys=keys, change=merge, period=table.period
+            )
+        images = store.read(table.name).join(keys, table.key, "left_semi")
+        store.commit_all(stagings, partial(self._inbox.keep, before, images))
         logger.info("%s sync: %s", self.feed.kind, report)
         return report
 
-    def _runs(self) -> list[DataFrame]:
-        """The closed and the running log rows, as of one commit."""
-        versions, names = self._store.versions(), (self._closed, self._running)
-        return [self._store.load(versions.get(name, _NO_RUNS)) for name in names]
+    def _withdraw(self, polls: DataFrame, applied: DataFrame) -> None:
+        """Take back polls that seemed whole until one more of their pages came."""
+        store, table, log = self._store, self.feed.table, self._log.closed_name
+        touches = features_of(self._inbox.entries_of(polls)).select("poll_id", table.key)
+        touches = touches.join(polls, "poll_id").select(table.key, "batch", "before").distinct()
+
+        def forget(runs: DataFrame) -> DataFrame:
+            return runs.join(polls, "poll_id", "left_anti")
 
-    def _inbox_around(self, polls: DataFrame) -> DataFrame:
-        """The inbox from the first of these polls to the last. File statistics skip the rest."""
-        first, last = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
-        return self._store.read(self._inbox).filter(F.col("poll_id").between(first, last))
+        changes = {
+            self._withdrawn: store.stage_append(self._withdrawn, touches),
+            log: store.stage_change(log, polls.select("poll_id"), forget, SYNC_RUNS.period),
+        }
+        # An image may hold values of a poll that was withdrawn earlier, so each row starts from the
+        # first withdrawn poll that ever touched it.
+        ever = store.load(changes[self._withdrawn]).join(touches, table.key, "left_semi")
+        starts = scratch_table(first_rows(ever, [table.key], F.col("batch")))
+        if not starts.isEmpty():
+            keys, revert = starts.select(table.key), self._reverting(polls, applied, starts)
+            changes[table.name] = store.stage_change(table.name, keys, revert, table.period)
+        store.commit(changes)
+
+    def _reverting(
+        self, polls: DataFrame, applied: DataFrame, starts: DataFrame
+    ) -> Callable[[DataFrame], DataFrame]:
+        """The change that undoes the polls wherever no other job has written since.
+
+        Their rows are rebuilt from before-images twice, with and without them, by the polls applied
+        from then on. Older polls are not opened.
+        """
+        key, schema = self.feed.table.key, self._store.current(self.feed.table.name).schema
+        batches = starts.select("batch", "before").distinct().collect()
+        images = union_all(
+            self._inbox.load([folder], schema).join(starts[starts.batch == batch], key, "semi")
+            for batch, folder in batches
+        )
+        since = applied.filter(F.col("batch") >= min(batches).batch)
+        features = spread_join(features_of(self._inbox.entries_of(since)), starts, [key], "semi")
+        standing = features.join(polls, "poll_id", "left_anti")
+        either_way = self._merge(images, features), self._merge(images, standing)
+        return lambda stored: withdraw(stored, *either_way, key, POLL_LEDGER)
 
     def _orphans(self, entries: DataFrame, parents: DataFrame) -> DataFrame:
         """The otherwise sound features that would store an unknown parent, with that as fault."""
@@ -166,7 +185,7 @@ class Sync:
         orphans = orphan_rows(features_of(entries).filter("fault is null"), parents, link)
         if link in self.feed.rule.set_once:
             # The parent of a row that the feed did not insert never changes, so it cannot go wrong.
-            stored = self._store.read_for(table.name, orphans.select(table.key))
+            stored = self._store.read(table.name)
             original = stored.filter(inserted_at(stored, POLL_LEDGER).isNull())
             orphans = orphans.join(original, table.key, "left_anti")
         return orphans.withColumn("fault", F.lit(f"unknown_{link}"))
@@ -181,30 +200,11 @@ class Sync:
         rows = features.withColumns(times)
         return upsert(stored, rows, self.feed.rule, feed_position(), POLL_LEDGER)
 
-    def _replaying(self, keys: DataFrame, log: DataFrame) -> Callable[[str], Version]:
-        """A staging that rebuilds some rows from before any sync, with the polls that stand.
-
-        This undoes a poll that seemed whole until one more of its pages arrived.
-        """
-        store, on, keys = self._store, keys.columns, keys.distinct()
-        original = store.read(self._baseline).join(keys, on, "left_semi")
-        standing = _accepted_features(store.read(self._inbox), log)
-        rebuilt = self._merge(original, spread_join(standing, keys, on, "left_semi"))
-
-        def replace(stored: DataFrame) -> DataFrame:
-            return union_all([stored.join(keys, on, "left_anti"), rebuilt])
-
-        return partial(store.stage_change, keys=keys, change=replace)
-
-
-def _accepted_features(entries: DataFrame, runs: DataFrame) -> DataFrame:
-    return features_of(entries).join(runs.filter("succeeded"), "poll_id", "left_semi")
-
 
 def _sync_saved_pages(sync: Sync, data_dir: str, strict: bool) -> DataFrame:
     report = sync.run(read_table(sync.warehouse.spark, data_dir, sync.feed.pages))
-    if strict and report.failed:
-        raise SyncError(f"{sync.feed.kind} sync: {report}")
+    if strict:
+        report.require_success(sync.feed.kind)
     return sync.warehouse.read(sync.feed.table)
 
 
@@ -248,14 +248,6 @@ def run_log(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def read_sync_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of a warehouse's own syncs if it has had any, or else the ``sync_log`` table."""
-    warehouse = Warehouse(spark, data_dir)
-    if not any(Sync(warehouse, feed).has_run() for feed in FEEDS):
-        return read_table(spark, data_dir, SYNC_LOG)
-    return run_log(warehouse).withColumnRenamed("poll_id", "run_id").select(*SYNC_LOG.columns)
-
-
 def sync_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run both syncs side by side, each against the parents in ``data_dir``; return their log."""
     warehouse = Warehouse(spark, out_dir).start_from(data_dir, SUBSTATIONS, FEEDERS, OUTAGES)
@@ -270,17 +262,26 @@ def sync_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return run_log(warehouse)
 
 
-def sync_to_public_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Go from saved pages to outage tiles. Feeders come first, so outages may name new ones."""
+def sync_to_public_map(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Go from saved pages to outage tiles. Feeders come first, so outages may name new ones.
+
+    With ``strict``, refused polls raise ``SyncError`` once the tiles show all the others.
+    """
     warehouse = Warehouse(spark, out_dir).start_from(data_dir, SUBSTATIONS, FEEDERS, OUTAGES)
     outages, feeders = Sync(warehouse, OUTAGE_FEED), Sync(warehouse, FEEDER_FEED)
 
-    def sync_feeders() -> None:
+    def sync_feeders() -> SyncReport:
         feeders.receive(read_table(spark, data_dir, FEEDER_FEED.pages))
-        feeders.settle()
+        return feeders.settle()
 
     outage_pages = read_table(spark, data_dir, OUTAGE_FEED.pages)
-    concurrently(spark, sync_feeders, partial(outages.receive, outage_pages))
-    outages.settle()
+    feeder_report, _ = concurrently(spark, sync_feeders, partial(outages.receive, outage_pages))
+    outage_report = outages.settle()
     publish_views(warehouse)
-    return write_outage_tiles(warehouse, warehouse.public_layers.read(OUTAGES_PUBLIC.name))
+    tiles = write_outage_tiles(warehouse, warehouse.public_layers.read(OUTAGES_PUBLIC.name))
+    if strict:
+        feeder_report.require_success(FEEDER_FEED.kind)
+        outage_report.require_success(OUTAGE_FEED.kind)
+    return tiles

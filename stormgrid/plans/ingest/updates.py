@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime, timezone
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from stormgrid.functions.categories import normal_status
 from stormgrid.operators import merge, messages
 from stormgrid.operators.joins import flag_known
 from stormgrid.operators.layers import with_lon_lat
+from stormgrid.plans.delivery.public_layers import publish_views
+from stormgrid.plans.ingest.run_logs import MESSAGES, RunLog
 from stormgrid.schemas import FEEDERS, OUTAGE_UPDATES, OUTAGES, REJECTED_UPDATES
 from stormgrid.session import materialize, scratch_table
 from stormgrid.sources.store import Version
@@ -25,24 +28,52 @@ PULLED_OUTAGES = "outages_pulled"
 FIRST_MARK = datetime(2024, 2, 1, tzinfo=timezone.utc)
 
 
+def log_and_publish(warehouse: Warehouse, job: str, change: Callable[[], int]) -> None:
+    """Run a ``change`` of the stored outages as a logged run that ends by republishing.
+
+    The change returns the number of rows for the log.
+    """
+
+    def run() -> int:
+        rows = change()
+        publish_views(warehouse)
+        return rows
+
+    RunLog(warehouse, MESSAGES).record(f"{OUTAGE_UPDATES.name}/{job}", run)
+
+
+def count_messages(decisive: DataFrame) -> int:
+    """The number of storable messages that the decisive ones stand for."""
+    return round(decisive.agg(F.sum("stands_for")).first()[0] or 0)
+
+
 def _upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None, rule: merge.MergeRule
 ) -> DataFrame:
     warehouse = Warehouse(spark, out_dir).start_from(data_dir, FEEDERS, OUTAGES)
-    store, feeders = warehouse.tables, warehouse.read(FEEDERS)
     pushed = read_table(spark, data_dir, OUTAGE_UPDATES)
-    named = pushed.select("outage_id")
+    log_and_publish(warehouse, "upsert", partial(_merge_batch, warehouse, pushed, rule))
+    return with_lon_lat(warehouse.read(OUTAGES))
+
+
+def _merge_batch(warehouse: Warehouse, pushed: DataFrame, rule: merge.MergeRule) -> int:
+    """Scan the messages twice: once for those that decide, and once for those to set aside."""
+    store, feeders = warehouse.tables, warehouse.read(FEEDERS)
+    decisive = messages.decisive_messages(pushed, rule)
 
     def apply(stored: DataFrame) -> DataFrame:
-        return messages.merge_messages(stored, pushed, feeders, rule).select(stored.columns)
+        return messages.merge_messages(stored, decisive, feeders, rule).select(stored.columns)
 
     def set_aside(name: str) -> Version:
-        stored = store.read_for(OUTAGES.name, named)
-        return store.stage(name, messages.rejected_messages(stored, pushed, feeders))
+        rejected = messages.rejected_messages(store.read(OUTAGES.name), pushed, feeders, decisive)
+        # Beside earlier rejects, the new ones are read again for their keys.
+        rejected = scratch_table(rejected) if store.version(name) else rejected
+        return store.stage_upsert(name, rejected, ["update_id"], REJECTED_UPDATES.period)
 
-    merging = partial(store.stage_change, keys=named, change=apply)
+    named = decisive.select("outage_id")
+    merging = partial(store.stage_change, keys=named, change=apply, period=OUTAGES.period)
     store.commit_all({OUTAGES.name: merging, REJECTED_UPDATES.name: set_aside})
-    return with_lon_lat(warehouse.read(OUTAGES))
+    return count_messages(decisive)
 
 
 def upsert_outage_updates(
@@ -73,9 +104,14 @@ def insert_new_outages(spark: SparkSession, data_dir: str, out_dir: str | None =
     usable = messages.insertable_rows(pushed, warehouse.read(FEEDERS))
     stored = warehouse.read(OUTAGES)
     extended = merge.insert_if_absent(stored, usable, "outage_id", F.col("update_id"))
-    new = materialize(extended.filter("inserted"))
-    warehouse.tables.append(OUTAGES.name, new.drop("inserted"))
-    return with_lon_lat(extended.filter("not inserted").unionByName(new))
+    new = cache(lambda: materialize(extended.filter("inserted")))
+
+    def insert() -> int:
+        warehouse.tables.append(OUTAGES.name, new().drop("inserted"), OUTAGES.period)
+        return new().count()
+
+    log_and_publish(warehouse, "insert", insert)
+    return with_lon_lat(extended.filter("not inserted").unionByName(new()))
 
 
 def restore_outages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,16 +122,22 @@ def restore_outages(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .filter(normal_status(F.col("status")) == "restored")
         .select("outage_id", F.col("received_at").alias("restored_at"))
     )
-    closing = merge.restore_outages(warehouse.read(OUTAGES), notices).filter("changed")
-    closing = scratch_table(closing.select(notices.columns))
-    version = warehouse.tables.stage_change(
-        OUTAGES.name,
-        closing.select("outage_id"),
-        lambda stored: merge.restore_outages(stored, closing).drop("changed"),
-    ).noting(changed=closing.count())
-    warehouse.tables.commit({OUTAGES.name: version})
-    logger.info("%d outages restored", version.notes["changed"])
-    return with_lon_lat(flag_known(warehouse.read(OUTAGES), closing, "outage_id", "changed"))
+    changed = merge.restore_outages(warehouse.read(OUTAGES), notices).filter("changed")
+    closing = cache(lambda: scratch_table(changed.select(notices.columns)))
+
+    def restore() -> int:
+        version = warehouse.tables.stage_change(
+            OUTAGES.name,
+            closing().select("outage_id"),
+            lambda stored: merge.restore_outages(stored, closing()).drop("changed"),
+            OUTAGES.period,
+        ).noting(changed=closing().count())
+        warehouse.tables.commit({OUTAGES.name: version})
+        logger.info("%d outages restored", version.notes["changed"])
+        return version.notes["changed"]
+
+    log_and_publish(warehouse, "restore", restore)
+    return with_lon_lat(flag_known(warehouse.read(OUTAGES), closing(), "outage_id", "changed"))
 
 
 def incremental_outage_pull(

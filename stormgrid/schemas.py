@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql.types import (
     ArrayType,
@@ -31,13 +32,25 @@ LINE = ArrayType(POINT)
 BOX = StructType([StructField(side, DOUBLE) for side in ("xmin", "ymin", "xmax", "ymax")])
 
 
+class Period(NamedTuple):
+    """Equal stretches of ``length`` seconds, counted from 1970, of a column of times."""
+
+    column: str
+    length: int
+
+
+DAY_SECONDS = 24 * 60 * 60
+MONTH_OF_START = Period("started_at", 30 * DAY_SECONDS)
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's columns and the rules that its rows keep.
 
     ``required`` columns are never null. ``parent`` is the table whose key this one carries under
     the same name. An insert that omits a column gets its value from ``defaults``, or the time of
-    the insert if the column is ``stamped``.
+    the insert if the column is ``stamped``. A table that keeps growing is stored in one folder for
+    each ``period``.
     """
 
     name: str
@@ -47,6 +60,7 @@ class Table:
     parent: Table | None = None
     defaults: Mapping[str, object] = field(default_factory=dict)
     stamped: tuple[str, ...] = ()
+    period: Period | None = None
 
     @property
     def geometry_type(self) -> str | None:
@@ -126,6 +140,7 @@ OUTAGES = Table(
     parent=FEEDERS,
     defaults={"status": "active"},
     stamped=("started_at",),
+    period=MONTH_OF_START,
 )
 
 OUTAGES_PUBLIC = Table(
@@ -141,6 +156,7 @@ OUTAGES_PUBLIC = Table(
     ),
     key="outage_id",
     required=("outage_id",),
+    period=MONTH_OF_START,
 )
 FEEDERS_PUBLIC = Table(
     "feeders_public",
@@ -177,6 +193,7 @@ SYNC_RUNS = Table(
     ),
     key="poll_id",
     defaults={"status": "running"},
+    period=Period("started_at", DAY_SECONDS),
 )
 
 _SAVED_PAGE = dict(
@@ -203,7 +220,12 @@ OUTAGE_UPDATES = Table(
         lat=DOUBLE,
     ),
 )
-REJECTED_UPDATES = Table("outage_updates_rejected", dict(OUTAGE_UPDATES.columns, reason=TEXT))
+REJECTED_UPDATES = Table(
+    "outage_updates_rejected",
+    dict(OUTAGE_UPDATES.columns, reason=TEXT),
+    key="update_id",
+    period=Period("received_at", DAY_SECONDS),
+)
 
 SERVED_FEATURES = Table(
     "served_features",

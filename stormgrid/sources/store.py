@@ -1,29 +1,30 @@
 """Replacing plain Parquet tables without disturbing their readers.
 
 A write goes to a new folder. It becomes visible when a small numbered file that names the current
-paths is added, so readers see the old version or the new one whole, and a job that stops
+folders is added, so readers see the old version or the new one whole, and a job that stops
 halfway leaves nothing but an unused folder. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
-from posixpath import basename
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stormgrid.functions.times import floor_div
 from stormgrid.operators.joins import union_all
-from stormgrid.session import concurrently, scratch_table
+from stormgrid.schemas import Period
+from stormgrid.session import concurrently
 
-# Up to this many files, taking a table whole is quicker than finding out which parts matter.
-FEW_FILES = 32
+_PERIOD = "period"
 
 # The commit file marks success, so Hadoop need not write a marker of its own.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -39,7 +40,7 @@ class ConflictError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders or files, its schema and small notes committed with it.
+    """One state of a table: its folders, its schema and small notes committed with it.
 
     A staged version that builds on an earlier one can only replace that ``parent``.
     """
@@ -53,9 +54,14 @@ class Version:
         return replace(self, notes={**self.notes, **notes})
 
 
-def files_of(rows: DataFrame) -> list[str]:
-    """The files that a scan reads, written as the paths of a version are."""
-    return [unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles()]
+def period_of(path: str) -> int | None:
+    """The number of the one period that a folder holds, or None if it may hold any."""
+    found = re.search(rf"/{_PERIOD}=(-?\d+)$", path)
+    return found and int(found[1])
+
+
+def _period_number(period: Period) -> Column:
+    return F.zeroifnull(floor_div(F.col(period.column).cast("long"), period.length))
 
 
 class Store:
@@ -76,6 +82,10 @@ class Store:
         """The current version of every table."""
         return self._last_commit()[1]
 
+    def commit_number(self) -> int:
+        """A number that rises with every commit."""
+        return self._last_commit()[0]
+
     def version(self, name: str) -> Version | None:
         return self.versions().get(name)
 
@@ -90,18 +100,19 @@ class Store:
         """The table as it is now, which later commits do not change."""
         return self.load(self.current(name))
 
-    def read_for(self, name: str, keys: DataFrame) -> DataFrame:
-        """At least the rows with ``keys``. Of a large table, the others stay out of any shuffle."""
-        rows = self.read(name)
-        if len(rows.inputFiles()) <= FEW_FILES:
-            return rows
-        return rows.join(scratch_table(keys.distinct()), keys.columns, "left_semi")
+    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
+        return self.load(self.version(name) or Version([], schema))
 
     def load(self, version: Version) -> DataFrame:
         """The rows of a Parquet version, committed or only staged."""
         rows = self.spark.read.schema(version.schema).parquet(*version.paths)
+        # A column that names the folders is read last, wherever the schema has it.
+        rows = rows if rows.columns == version.schema.names else rows.select(version.schema.names)
         return rows if version.paths else rows.limit(0)
 
+    def is_readable(self, version: Version) -> bool:
+        return all(self._files.exists(self._path(path)) for path in version.paths)
+
     def create(self, name: str, schema: StructType) -> None:
         """Add an empty table, unless there is one of that name."""
         if self.version(name) is None:
@@ -113,17 +124,39 @@ class Store:
         self.commit({name: version})
         return self.load(version)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        self.commit({name: self.stage_append(name, rows)})
+    def append(self, name: str, rows: DataFrame, period: Period | None = None) -> None:
+        self.commit({name: self.stage_append(name, rows, period)})
+
+    def new_folder(self, name: str) -> str:
+        return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
     def stage(
         self, name: str, rows: DataFrame, file_format: str = "parquet", **options: object
     ) -> Version:
         """Write rows to a new folder that no reader sees until it is committed."""
-        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        folder = self.new_folder(name)
         rows.write.save(folder, file_format, **_WRITE_OPTIONS, **options)
         return Version([folder], rows.schema)
 
+    def stage_documents(self, name: str, documents: DataFrame, extension: str) -> Version:
+        """Write each row of one text column as a file of its own, named with ``extension``."""
+        written = self.stage(name, documents, "text", maxRecordsPerFile=1)
+        files = self._files.listStatusIterator(self._path(*written.paths))
+        paths = [files.next().getPath() for _ in iter(files.hasNext, False)]
+        for path in paths:
+            self._files.rename(path, self._path(path.toString().removesuffix(".txt") + extension))
+        return written
+
+    def stage_periods(
+        self, name: str, rows: DataFrame, period: Period | None, order: Sequence[Column] = ()
+    ) -> Version:
+        """Write rows in one folder for each ``period``, if one is given, with files in ``order``."""
+        if period is None:
+            return self.stage(name, rows.sortWithinPartitions(*order) if order else rows)
+        parted = rows.withColumn(_PERIOD, _period_number(period))
+        written = self.stage(name, parted.sortWithinPartitions(_PERIOD, *order), partitionBy=_PERIOD)
+        return Version(self._folders_like(f"{written.paths[0]}/{_PERIOD}=*"), rows.schema)
+
     def stage_split(
         self, name: str, rows: DataFrame, by: str, values: Iterable[str]
     ) -> dict[str, Version]:
@@ -136,38 +169,46 @@ class Store:
             for value, part in parts.items()
         }
 
-    def stage_append(self, name: str, rows: DataFrame) -> Version:
+    def stage_append(self, name: str, rows: DataFrame, period: Period | None = None) -> Version:
         """Stage a table with more rows, without rewriting those that the store has."""
         current = self.version(name)
         if current is None:
-            return self.stage(name, rows)
-        return self._stage_beside(name, current, current.paths, lambda old: union_all([old, rows]))
+            return self.stage_periods(name, rows, period)
+        kept = [path for path in current.paths if self._owns(path)]
+        return self._stage_beside(name, current, kept, lambda old: union_all([old, rows]), period)
 
     def stage_change(
-        self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+        self,
+        name: str,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        period: Period | None = None,
     ) -> Version:
         """Stage a table after a ``change`` that leaves all rows alone but those with ``keys``.
 
-        Only the files that hold such a row are rewritten, and only those rows pass through the
-        change. They get files of their own, so rows that keep changing drift apart from history.
+        Periods that hold no such row are kept as they are, except the latest, where new rows land.
         """
         current = self.current(name)
-        rows = self.load(current)
-        files = files_of(rows)
-        if len(files) <= FEW_FILES:
-            return replace(self.stage(name, change(rows)), parent=current)
-
-        on, keys = keys.columns, scratch_table(keys.distinct())
-        found = rows.select(*on, "_metadata.file_name").join(keys, on, "left_semi")
-        touched = {row.file_name for row in found.select("file_name").distinct().collect()}
+        kept = [path for path in current.paths if self._owns(path) and period_of(path) is not None]
+        latest = max(map(period_of, kept), default=None)
+        kept = [path for path in kept if period and period_of(path) != latest]
+        if kept:
+            found = self.load(replace(current, paths=kept)).join(keys, keys.columns, "left_semi")
+            touched = {row[0] for row in found.select(_period_number(period)).distinct().collect()}
+            kept = [path for path in kept if period_of(path) not in touched]
+        return self._stage_beside(name, current, kept, change, period)
+
+    def stage_upsert(
+        self, name: str, rows: DataFrame, on: list[str], period: Period | None = None
+    ) -> Version:
+        """Stage a table in which ``rows`` replace those that equal them ``on`` some columns."""
+        if self.version(name) is None:
+            return self.stage_periods(name, rows, period)
 
-        def rewrite(old: DataFrame) -> DataFrame:
-            changed = change(old.join(keys, on, "left_semi").select(old.columns))
-            return union_all([changed, old.join(keys, on, "left_anti")])
+        def swap_in(old: DataFrame) -> DataFrame:
+            return rows.unionByName(old.join(rows.select(on), on, "left_anti"))
 
-        untouched = [file for file in files if basename(file) not in touched]
-        staged = self._stage_beside(name, replace(current, paths=files), untouched, rewrite)
-        return replace(staged, parent=current)
+        return self.stage_change(name, rows.select(on), swap_in, period)
 
     def commit(self, versions: Mapping[str, Version]) -> None:
         """Make the versions current, all in one step. Other tables stay as they are."""
@@ -187,37 +228,39 @@ class Store:
             if self._files.exists(final) or not self._files.rename(draft, final):
                 raise ConflictError(f"another job is committing to {self.root}")
 
-    def commit_all(self, stagings: Mapping[str, Callable[[str], Version]]) -> None:
-        """Stage the named tables side by side, and commit all of them or none."""
+    def commit_all(
+        self, stagings: Mapping[str, Callable[[str], Version]], *other_writes: Callable[[], object]
+    ) -> None:
+        """Stage the named tables side by side with any other writes, and commit all or none."""
         actions = [lambda name=name: stagings[name](name) for name in stagings]
-        self.commit(dict(zip(stagings, concurrently(self.spark, *actions))))
-
-    def compact(self, name: str) -> None:
-        """Gather a table that many small changes have scattered into one folder again."""
-        current = self.current(name)
-        if len(current.paths) > 1:
-            gathered = self.stage(name, self.load(current))
-            self.commit({name: replace(current, paths=gathered.paths, parent=current)})
+        self.commit(dict(zip(stagings, concurrently(self.spark, *actions, *other_writes))))
 
     def unused_folders(self) -> list[str]:
         """The folders that no current version needs; a running job may still be using some."""
-        depth = self.root.count("/") + 3
-        paths = (path for version in self.versions().values() for path in version.paths)
-        used = {"/".join(path.split("/")[:depth]) for path in paths}
-        written = self._files.globStatus(self._path(f"{self.root}/[!_]*/*")) or []
-        return sorted({status.getPath().toString() for status in written} - used)
+        used = {path for version in self.versions().values() for path in version.paths}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        written = set(self._folders_like(f"{self.root}/[!_]*/*"))
+        parts = {part for whole in written & partly_used for part in self._folders_like(f"{whole}/*")}
+        return sorted((written | parts) - used - partly_used)
+
+    def _folders_like(self, pattern: str) -> list[str]:
+        found = self._files.globStatus(self._path(pattern)) or []
+        return sorted(status.getPath().toString() for status in found)
+
+    def _owns(self, path: str) -> bool:
+        """Folders outside the store may change or vanish, so a new version never keeps them."""
+        return path.startswith(f"{self.root}/")
 
     def _stage_beside(
         self,
         name: str,
         current: Version,
-        reusable: list[str],
+        kept: list[str],
         rewrite: Callable[[DataFrame], DataFrame],
+        period: Period | None,
     ) -> Version:
-        """Keep the reusable paths and rewrite the rest. Paths outside the store are never kept."""
-        kept = [path for path in reusable if path.startswith(f"{self.root}/")]
         rest = replace(current, paths=sorted(set(current.paths) - set(kept)))
-        written = self.stage(name, rewrite(self.load(rest)))
+        written = self.stage_periods(name, rewrite(self.load(rest)), period)
         return Version(kept + written.paths, written.schema, parent=current)
 
     def _last_commit(self) -> tuple[int, dict[str, Version]]:

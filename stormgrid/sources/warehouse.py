@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stormgrid.schemas import Table
+from stormgrid.schemas import SYNC_LOG, Table
 from stormgrid.session import new_folder
 from stormgrid.sources.store import Store, Version
 
@@ -20,11 +22,17 @@ class Warehouse:
         self.spark = spark
         self.root = str(root or new_folder(spark, "warehouse")).rstrip("/")
         self.tables = Store(spark, f"{self.root}/private/tables")
+        self.inbox = Store(spark, f"{self.root}/private/inbox")
         self.exports = Store(spark, f"{self.root}/private/exports")
         self.public_layers = Store(spark, f"{self.root}/public/layers")
         self.public_exports = Store(spark, f"{self.root}/public/exports")
         self.public_tiles = Store(spark, f"{self.root}/public/tiles")
 
+    def window_exports(self, window: Iterable[float]) -> Store:
+        """Each map window is exported to a store of its own, apart from the whole layers."""
+        corners = "_".join(repr(float(side)) for side in window)
+        return Store(self.spark, f"{self.root}/public/windows/box_{corners}")
+
     def read(self, table: Table) -> DataFrame:
         """A private table under its declared schema, without any bookkeeping columns."""
         return self.tables.read(table.name).select(*table.columns)
@@ -40,11 +48,17 @@ class Warehouse:
         return f"{self.root}/private/progress/{stream}"
 
     def start_from(self, data_dir: str, *tables: Table) -> Warehouse:
-        """Take the tables that the warehouse lacks from ``data_dir``, without copying them."""
+        """Take the tables that the warehouse lacks from ``data_dir``, without copying them.
+
+        The log of earlier sync runs comes along if there is one, so that its history goes on.
+        """
         present = self.tables.versions()
-        missing = [table for table in tables if table.name not in present]
-        if missing:
-            self.tables.commit({each.name: locate(self.spark, data_dir, each) for each in missing})
+        missing = [table for table in (*tables, SYNC_LOG) if table.name not in present]
+        found = {each.name: locate(self.spark, data_dir, each) for each in missing}
+        if SYNC_LOG in missing and not self.tables.is_readable(found[SYNC_LOG.name]):
+            del found[SYNC_LOG.name]
+        if found:
+            self.tables.commit(found)
         return self
 
 

@@ -38,15 +38,16 @@ def test_sql_sees_stored_and_public_layers(tmp_path, capsys):
 
 def test_refused_data_gives_a_message_and_a_failing_status(tmp_path, capsys):
     data = write_tables(tmp_path, outage_pages=[page(1, 0, None, http_status=403)])
-    assert main(["outage_sync", data, "--strict"]) == 1
-    assert "1 failed" in capsys.readouterr().err
+    for job in ("outage_sync", "sync_to_public_map"):
+        assert main([job, data]) == 1
+        assert "1 failed" in capsys.readouterr().err
+    assert main(["outage_sync", data, "--no-strict"]) == 0
 
 
-def test_compacting_leaves_the_old_folders_to_be_listed_as_unused(spark, warehouse, capsys):
+def test_replaced_folders_are_listed_as_unused(spark, warehouse, capsys):
     for number in range(2):
         warehouse.tables.append("numbers", spark.range(number, number + 1))
-    scattered = warehouse.tables.current("numbers").paths
-    assert main(["compact", warehouse.root, "numbers", "letters"]) == 1
+    replaced = warehouse.tables.current("numbers").paths
+    warehouse.tables.write("numbers", spark.range(2))
     assert main(["unused", warehouse.root]) == 0
-    printed = capsys.readouterr()
-    assert printed.out.splitlines() == sorted(scattered) and "no table 'letters'" in printed.err
+    assert capsys.readouterr().out.splitlines() == sorted(replaced)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from stormgrid.operators.joins import salted_join, spread_join
 from stormgrid.operators.redaction import feeders_public, outages_public
 from stormgrid.operators.tiling import tile_lines, tile_points
 from stormgrid.plans.delivery.map_windows import features_in_window
-from stormgrid.plans.ingest import feeds
+from stormgrid.plans.delivery.tiles import outage_tiles
+from stormgrid.plans.ingest import feeds, updates
 from stormgrid.plans.reports import analyst, operations, reliability
-from stormgrid.schemas import FEEDERS, OUTAGES
+from stormgrid.schemas import FEEDERS, OUTAGE_UPDATES, OUTAGES
 from stormgrid.session import on_all_cores
 from stormgrid.sources.warehouse import read_tables
 from tests.support import column, final_plan, settings
@@ -87,3 +89,33 @@ def test_only_a_table_of_few_files_is_shared_out(spark, tmp_path):
     many = spark.read.parquet(str(tmp_path / "numbers"))
     assert on_all_cores(many) is many
     assert on_all_cores(spark.read.parquet(many.inputFiles()[0])).rdd.getNumPartitions() == cores
+
+
+def test_one_file_that_is_well_split_is_left_alone(spark, tmp_path):
+    spark.range(100_000, numPartitions=1).write.parquet(str(tmp_path / "numbers"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        split = spark.read.parquet(str(tmp_path / "numbers")).filter("id > 5")
+        assert on_all_cores(split) is split
+
+
+def test_page_bodies_are_shuffled_once(spark, sample):
+    assert final_plan(feeds.outage_feed_mapping(spark, sample)).count("Exchange") == 1
+
+
+def test_an_upsert_scans_the_messages_twice(spark, sample):
+    [pushed], scanned = read_tables(spark, sample, OUTAGE_UPDATES), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    counted = pushed.mapInArrow(counting, pushed.schema)
+    with mock.patch.object(updates, "read_table", return_value=counted):
+        updates.upsert_outages_keep_known(spark, sample).collect()
+    assert scanned.value == 2 * pushed.count()
+
+
+def test_a_tile_lookup_opens_only_the_folder_of_its_zoom(spark, sample):
+    lookup = final_plan(outage_tiles(spark, sample).filter("zoom = 12 and tile_x = 228"))
+    assert re.search(r"PartitionFilters: .*zoom#\d+ = 12", lookup) and "EqualTo(tile_x,228)" in lookup

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from stormgrid.operators.constraints import ConstraintError
 from stormgrid.plans.delivery import public_layers
 from stormgrid.plans.ingest.updates import upsert_outage_updates
-from stormgrid.schemas import OUTAGES, OUTAGES_PUBLIC, PUBLIC_LAYERS
-from stormgrid.sources import store as store_module
-from stormgrid.sources.store import ConflictError, Store, Version
+from stormgrid.schemas import OUTAGES, OUTAGES_PUBLIC, PUBLIC_LAYERS, Period
+from stormgrid.sources.store import ConflictError, Store, Version, period_of
 from tests.support import (
     assert_same_rows,
+    at,
     column,
     data_files,
     frame,
@@ -33,6 +34,10 @@ def store(warehouse) -> Store:
     return warehouse.tables
 
 
+def add_outages(warehouse, *rows: dict) -> None:
+    warehouse.tables.append(OUTAGES.name, frame(warehouse.spark, OUTAGES, rows), OUTAGES.period)
+
+
 def test_a_reader_keeps_its_version_and_staged_rows_stay_unseen(spark, store):
     reader = store.write("numbers", spark.range(3))
     staged = store.stage("numbers", spark.range(5))
@@ -81,23 +86,22 @@ def test_a_change_to_a_table_that_has_moved_on_is_refused(spark, store):
     assert keyed(store.read("numbers"), "id").keys() == {0, 2}
 
 
-def test_a_change_rewrites_only_the_files_that_hold_its_keys(spark, store):
-    files = store_module.FEW_FILES + 8
-    store.write("numbers", spark.range(0, 10 * files, 1, files).withColumn("seen", F.lit(False)))
-    before = set(data_files(store, "numbers"))
+def test_a_change_rewrites_only_the_periods_with_its_keys_and_the_latest(spark, store):
+    tens = Period("at", 10)
+    numbers = spark.range(-20, 60).withColumns({"at": F.timestamp_seconds("id"), "seen": F.lit(False)})
+    store.append("numbers", numbers.filter("id % 2 = 0"), tens)
+    store.append("numbers", numbers.filter("id % 2 != 0"), tens)
+    before = store.version("numbers").paths
 
     def mark(rows):
-        return rows.withColumn("seen", F.col("id").isin(9, 10))
-
-    store.commit({"numbers": store.stage_change("numbers", spark.range(9, 11), mark)})
-    expected = {number: number in (9, 10) for number in range(10 * files)}
-    assert column(store.read("numbers"), "id", "seen") == expected
-    assert len(before - set(data_files(store, "numbers"))) == 2
-    assert store.unused_folders() == []
+        return rows.withColumn("seen", F.col("id").isin(-1, 0))
 
-    store.compact("numbers")
-    assert len(store.version("numbers").paths) == 1
+    store.commit({"numbers": store.stage_change("numbers", spark.range(-1, 1), mark, tens)})
+    expected = {number: number in (-1, 0) for number in range(-20, 60)}
     assert column(store.read("numbers"), "id", "seen") == expected
+    new = set(store.version("numbers").paths) - set(before)
+    assert sorted(map(period_of, new)) == [-1, 0, 5] and len(before) == 16
+    assert sorted(map(period_of, store.unused_folders())) == [-1, -1, 0, 0, 5, 5]
 
 
 def test_a_changed_table_no_longer_depends_on_the_folder_that_it_came_from(
@@ -143,9 +147,7 @@ def test_refreshing_by_difference_gives_the_new_public_layer(spark, awkward, war
     assert_same_rows(flat, stated(awkward, "updated_outages_public"))
 
 
-def test_publishing_follows_only_the_changed_files(spark, tmp_path, warehouse, monkeypatch):
-    monkeypatch.setattr(store_module, "FEW_FILES", 0)
-
+def test_publishing_follows_only_the_changed_periods(spark, tmp_path, warehouse):
     def publish() -> set:
         public_layers.publish_views(warehouse)
         return set(data_files(warehouse.public_layers, OUTAGES_PUBLIC.name))
@@ -153,9 +155,10 @@ def test_publishing_follows_only_the_changed_files(spark, tmp_path, warehouse, m
     def view():
         return public_layers.public_view(spark, warehouse.root, OUTAGES_PUBLIC)
 
-    warehouse.tables.write("outages", frame(spark, OUTAGES, [outage("quiet")]))
+    add_outages(warehouse, outage("quiet", started_at=at(days=-200)))
     first_files = publish()
-    warehouse.tables.append("outages", frame(spark, OUTAGES, [outage("over"), outage("shrinks")]))
+    add_outages(warehouse, outage("over"), outage("shrinks"))
+    assert len(keyed(view(), "outage_id")) == 3
     assert publish() > first_files
 
     pushed = [message(1, "over", status="restored"), message(2, "shrinks", customers_affected=3)]
@@ -165,13 +168,22 @@ def test_publishing_follows_only_the_changed_files(spark, tmp_path, warehouse, m
         publish()
         upsert_outage_updates(spark, data, warehouse.root)
     assert column(view(), "outage_id", "customers_band") == expected
-    before = set(data_files(warehouse.public_layers, OUTAGES_PUBLIC.name))
-    assert publish() & before
+    assert publish() > first_files
     assert all("/public/layers/" in file for file in view().inputFiles())
     assert column(view(), "outage_id", "customers_band") == expected
     assert view().schema == OUTAGES_PUBLIC.schema
 
 
+def test_an_id_repeated_in_another_period_fails_the_publish_before_anything_is_written(warehouse):
+    add_outages(warehouse, outage("twice", started_at=at(days=-200)))
+    public_layers.publish_views(warehouse)
+    before = set(Path(warehouse.root, "public").rglob("*"))
+    add_outages(warehouse, outage("twice"))
+    with pytest.raises(ConstraintError, match="repeated_key"):
+        public_layers.publish_views(warehouse)
+    assert set(Path(warehouse.root, "public").rglob("*")) == before
+
+
 def test_a_layer_whose_old_source_has_expired_is_rebuilt(spark, warehouse):
     store, expired = warehouse.public_layers, f"{warehouse.tables.root}/outages/expired"
     store.commit({OUTAGES_PUBLIC.name: Version([], OUTAGES_PUBLIC.schema, {"shows": [expired]})})

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from unittest import mock
+
 import pytest
 
 from stormgrid.plans.audits.integrity import sync_health
-from stormgrid.plans.ingest import sync
+from stormgrid.plans.ingest import sync, updates
 from stormgrid.plans.ingest.feeds import FEEDER_FEED, OUTAGE_FEED
 from stormgrid.plans.ingest.sync import Sync, SyncError, SyncReport
 from stormgrid.schemas import FEEDERS, OUTAGE_PAGES, OUTAGES, SUBSTATIONS
-from stormgrid.sources import store
 from stormgrid.sources.feature_service import FeatureService
 from tests.fake_service import FakeTransport
 from tests.support import (
@@ -19,6 +21,7 @@ from tests.support import (
     feeder_feature,
     frame,
     keyed,
+    message,
     outage,
     outage_feature,
     page,
@@ -114,8 +117,7 @@ def test_a_strict_sync_reports_refused_polls_after_applying_the_others(spark, da
     assert (health["latest_status"], health["stale"], health["alert"]) == (LOG[2], False, True)
 
 
-def test_a_poll_that_a_late_page_spoils_is_undone(spark, warehouse, outages, monkeypatch):
-    monkeypatch.setattr(store, "FEW_FILES", 0)
+def test_a_poll_that_a_late_page_spoils_is_undone(spark, warehouse, outages):
     earlier = poll(0, [outage_feature(outage_id="stored", CAUSE="vehicle")])
     outages.run(frame(spark, OUTAGE_PAGES, earlier + GOOD_POLL))
     outages.run(frame(spark, OUTAGE_PAGES, [page(1, 50, [])]))
@@ -125,6 +127,63 @@ def test_a_poll_that_a_late_page_spoils_is_undone(spark, warehouse, outages, mon
     assert public_ids(warehouse) == {"stored"}
 
 
+def test_undoing_a_poll_keeps_what_other_jobs_wrote(spark, tmp_path, warehouse, outages):
+    def push(job, sent: dict) -> None:
+        job(spark, write_tables(tmp_path / sent["outage_id"], outage_updates=[sent]), warehouse.root)
+
+    def run(pages: list[dict]) -> None:
+        outages.run(frame(spark, OUTAGE_PAGES, pages))
+
+    run(poll(0, [outage_feature(outage_id="stored", CAUSE="vehicle")]))
+    push(updates.insert_new_outages, message(1, "pushed", cause_category="planned"))
+    run(poll(1, [outage_feature(outage_id=each, CAUSE="wind") for each in ("stored", "pushed", "x")]))
+    push(updates.restore_outages, message(2, "stored", status="restored"))
+    run([page(1, 50, [])])
+
+    table = keyed(warehouse.read(OUTAGES), "outage_id")
+    states = {key: (r["cause_category"], r["status"], r["restored_at"]) for key, r in table.items()}
+    assert states == {
+        "stored": ("vehicle", "restored", at(minutes=2)),
+        "pushed": ("planned", "active", None),
+    }
+    assert public_ids(warehouse) == {"pushed"}
+
+
+def test_polls_undone_one_after_another_leave_the_one_that_stands(spark, warehouse, outages):
+    def causes_after(pages: list[dict]) -> dict:
+        outages.run(frame(spark, OUTAGE_PAGES, pages))
+        return column(warehouse.read(OUTAGES), "outage_id", "cause_category")
+
+    def both(poll_id: int) -> list[dict]:
+        features = [outage_feature(outage_id=each, CAUSE=str(poll_id)) for each in ("stored", "new")]
+        return poll(poll_id, features)
+
+    causes_after(both(2))
+    causes_after(both(3))
+    late_and_outdated = poll(1, [outage_feature(outage_id="stored", CAUSE="1")])
+    assert causes_after([page(2, 50, []), *late_and_outdated]) == {"stored": "3", "new": "3"}
+    assert causes_after([page(3, 50, [])]) == {"stored": "1"}
+
+
+def test_a_batch_opens_no_unrelated_settled_poll(spark, warehouse, outages):
+    outages.run(frame(spark, OUTAGE_PAGES, GOOD_POLL))
+    # The settled poll's files are made unreadable on purpose.
+    for file in Path(warehouse.root, "private/inbox").rglob("*.parquet"):
+        file.write_text("unreadable")
+    later = poll(5, [outage_feature(outage_id="new", CAUSE="hail")])
+    assert outages.run(frame(spark, OUTAGE_PAGES, GOOD_POLL + later)) == SyncReport(1, 0, 1)
+    assert outages.run(frame(spark, OUTAGE_PAGES, [page(5, 50, [])])) == SyncReport(failed=1)
+    assert column(warehouse.read(OUTAGES), "outage_id", "cause_category")["new"] == "wind"
+
+
+def test_a_poll_killed_while_fetching_stays_in_the_log_as_running(outages):
+    service = FeatureService("https://north.example/0", transport=FakeTransport([]))
+    with mock.patch.object(sync, "scan_service", side_effect=SystemExit), pytest.raises(SystemExit):
+        outages.poll(service)
+    outages.poll(service)
+    assert column(outages.log(), "poll_id", "status") == {1: "running", 2: "ok"}
+
+
 def test_live_polls_are_numbered_and_a_failed_read_is_logged(warehouse, outages):
     features = [outage_feature(outage_id=f"live {number}") for number in range(5)]
 
