@@ -9,12 +9,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stormgrid.schemas import Table
+from stormgrid.session import scratch_table, temporary_settings
 from stormgrid.sources.store import Version
 from stormgrid.sources.warehouse import Warehouse
 
 # By default Spark passes over a file that is dated a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
+# No row is dropped for lateness, so state grows with history. It is kept on disk, not in the heap,
+# and a batch saves only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
@@ -51,13 +61,14 @@ def follow(
 ) -> None:
     """Hand each batch to ``handle``, which must bear a repeat: a stop replays the last batch."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    writer = (
         rows.writeStream.outputMode(mode)
         .option("checkpointLocation", warehouse.progress_folder(name))
         .foreachBatch(lambda batch, _: handle(batch))
         .trigger(**trigger)
-        .start()
     )
+    with temporary_settings(rows.sparkSession, _STATE_ON_DISK):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -68,16 +79,15 @@ def keep_current(
     aggregate: DataFrame,
     warehouse: Warehouse,
     name: str,
-    finish: Callable[[DataFrame], DataFrame],
+    absorb: Callable[[DataFrame], None],
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the table ``name`` equal to ``finish`` of a streaming aggregate, and return it."""
-    store = warehouse.tables
-
-    def replace(state: DataFrame) -> DataFrame:
-        return store.write(name, finish(state))
+    """Keep the table ``name`` current with a streaming aggregate, and return it.
 
-    follow(aggregate, warehouse, name, replace, every, mode="complete")
+    ``absorb`` gets just the groups that a batch changed, and commits the table.
+    """
+    store = warehouse.tables
+    follow(aggregate, warehouse, name, lambda batch: absorb(scratch_table(batch)), every, "update")
     if store.version(name) is None:
-        return replace(store.load(Version([], aggregate.schema)))
+        absorb(store.load(Version([], aggregate.schema)))
     return store.read(name)

@@ -5,18 +5,24 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgrid.functions.times import HOUR, MINUTE, micros_between, period_number, period_start
 from stormgrid.operators.health import allowed_age, succeeded
+from stormgrid.operators.joins import spread_join
+from stormgrid.operators.sequences import following, over_sequences
 from stormgrid.plans import SNAPSHOT_TIME
-from stormgrid.schemas import OUTAGE_UPDATES, SYNC_LOG
+from stormgrid.schemas import DAY_SECONDS, OUTAGE_UPDATES, SYNC_LOG, Period
+from stormgrid.sources.store import Store
 from stormgrid.sources.warehouse import Warehouse
 from stormgrid.streaming.landing import drop_copies, keep_current, read_stream
 
 LATE_AFTER = 10 * MINUTE
 
+UPDATE_QUALITY, STALE_PERIODS = "update_quality", "stale_periods"
+_SLOTS, _GAPS = "success_slots", "success_gaps"
+
 
 def stream_update_quality(
     spark: SparkSession,
@@ -41,11 +47,14 @@ def stream_update_quality(
         .groupBy("hour_start")
         .agg(F.count("*").alias("messages"), *[F.count_if(name).alias(name) for name in flaws])
     )
-    return keep_current(hours, Warehouse(spark, out_dir), "update_quality", _with_alarm, every)
+    warehouse = Warehouse(spark, out_dir)
+    absorb = partial(_absorb_hours, warehouse.tables)
+    return keep_current(hours, warehouse, UPDATE_QUALITY, absorb, every)
 
 
-def _with_alarm(hours: DataFrame) -> DataFrame:
-    return hours.withColumn("alarm", F.col("missing_customers") * 2 > F.col("messages"))
+def _absorb_hours(store: Store, hours: DataFrame) -> None:
+    judged = hours.withColumn("alarm", F.col("missing_customers") * 2 > F.col("messages"))
+    store.commit({UPDATE_QUALITY: store.stage_upsert(UPDATE_QUALITY, judged, ["hour_start"])})
 
 
 def stream_sync_staleness(
@@ -71,14 +80,29 @@ def stream_sync_staleness(
             F.max("finished_at").alias("last_success"),
         )
     )
-    periods = partial(_stale_periods, now=F.current_timestamp() if every else F.lit(as_of))
-    return keep_current(slots, Warehouse(spark, out_dir), "stale_periods", periods, every)
+    warehouse, now = Warehouse(spark, out_dir), F.current_timestamp() if every else F.lit(as_of)
+    absorb = partial(_absorb_slots, warehouse.tables, now)
+    return keep_current(slots, warehouse, STALE_PERIODS, absorb, every)
 
 
-def _stale_periods(slots: DataFrame, now: Column) -> DataFrame:
-    next_success = F.lead("first_success").over(Window.partitionBy("source").orderBy("slot"))
-    stale_from = F.timestamp_micros(F.unix_micros("last_success") + allowed_age())
-    periods = slots.select(
-        "source", "last_success", stale_from.alias("stale_from"), next_success.alias("stale_until")
+def _absorb_slots(store: Store, now: Column, changed: DataFrame) -> None:
+    """Find the gaps of the sources that were heard of. A silent source's last gap only ages."""
+    by_month = Period("first_success", 30 * DAY_SECONDS)
+    slots = store.stage_upsert(_SLOTS, changed, ["source", "slot"], by_month)
+    sources = changed.select("source").distinct()
+    fresh = _gaps(spread_join(store.load(slots), sources, ["source"], "left_semi"))
+    others = spread_join(store.read_or_empty(_GAPS, fresh.schema), sources, ["source"], "left_anti")
+    gaps = store.stage(_GAPS, fresh.unionByName(others))
+    stale = store.load(gaps).filter(F.coalesce("stale_until", now) > F.col("stale_from"))
+    store.commit({_SLOTS: slots, _GAPS: gaps, STALE_PERIODS: store.stage(STALE_PERIODS, stale)})
+
+
+def _gaps(slots: DataFrame) -> DataFrame:
+    """The stale periods that have ended, and the open one after each source's last success."""
+    next_success = following("first_success")
+    followed = over_sequences(
+        slots, ["source"], ["slot"], lambda each: each.measure(stale_until=next_success)
     )
-    return periods.filter(F.coalesce("stale_until", now) > F.col("stale_from"))
+    stale_from = F.timestamp_micros(F.unix_micros("last_success") + allowed_age())
+    gaps = followed.select("source", "last_success", stale_from.alias("stale_from"), "stale_until")
+    return gaps.filter("stale_until is null or stale_until > stale_from")

@@ -7,18 +7,45 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgrid.functions.aggregates import count_missing, total
+from stormgrid.functions.aggregates import total
 from stormgrid.functions.categories import normal_status
 from stormgrid.operators.layers import with_lon_lat
-from stormgrid.operators.messages import UNKNOWN_FEEDER, merge_messages, rejected_messages
+from stormgrid.operators.messages import (
+    UNKNOWN_FEEDER,
+    decisive_messages,
+    merge_messages,
+    rejected_messages,
+)
 from stormgrid.plans.delivery.public_layers import publish_views
-from stormgrid.schemas import FEEDERS, OUTAGE_UPDATES, OUTAGES, OUTAGES_PUBLIC, REJECTED_UPDATES
+from stormgrid.plans.ingest.updates import count_messages, log_and_publish
+from stormgrid.schemas import (
+    DAY_SECONDS,
+    FEEDERS,
+    OUTAGE_UPDATES,
+    OUTAGES,
+    OUTAGES_PUBLIC,
+    REJECTED_UPDATES,
+    Period,
+)
+from stormgrid.session import concurrently
+from stormgrid.sources.store import Store
 from stormgrid.sources.warehouse import Warehouse
 from stormgrid.streaming.landing import follow, keep_current, read_stream
 
+CAUSE_TOTALS = "cause_totals"
+_STATES, _TALLIES = "outage_states", "cause_tallies"
+
+# Outages that have fallen quiet stay behind in folders that no batch rewrites.
+_BY_NEWEST_MESSAGE = Period("received_at", DAY_SECONDS)
+
 
 def apply_messages(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Merge a batch into the stored outages, set aside what cannot be stored, and republish.
+    """Merge a batch into the stored outages as one logged run, and republish."""
+    log_and_publish(warehouse, "stream", partial(_merge_batch, warehouse, batch))
+
+
+def _merge_batch(warehouse: Warehouse, batch: DataFrame) -> int:
+    """Merge the messages, and set aside those that cannot be stored.
 
     Messages refused for their feeder are offered again whenever their outage is heard of, since
     an earlier message that comes late may have let them in.
@@ -28,20 +55,21 @@ def apply_messages(warehouse: Warehouse, batch: DataFrame) -> None:
     waiting = set_aside.filter(F.col("reason") == UNKNOWN_FEEDER).drop("reason")
     named = batch.select("outage_id").distinct()
     offered = batch.unionByName(waiting.join(named, "outage_id", "left_semi"))
-    judged = offered.select("update_id").distinct()
+    decisive, judged = decisive_messages(offered), offered.select("update_id").distinct()
 
     def judge_again(earlier: DataFrame) -> DataFrame:
-        rejected = rejected_messages(store.read_for(OUTAGES.name, named), offered, feeders)
+        rejected = rejected_messages(store.read(OUTAGES.name), offered, feeders, decisive)
         return rejected.unionByName(earlier.join(judged, "update_id", "left_anti"))
 
-    merge = partial(merge_messages, messages=offered, feeders=feeders)
+    merge = partial(merge_messages, messages=decisive, feeders=feeders)
+    changes = {OUTAGES: (decisive.select("outage_id"), merge), REJECTED_UPDATES: (judged, judge_again)}
     store.commit_all(
         {
-            OUTAGES.name: partial(store.stage_change, keys=named, change=merge),
-            REJECTED_UPDATES.name: partial(store.stage_change, keys=judged, change=judge_again),
+            table.name: partial(store.stage_change, keys=keys, change=change, period=table.period)
+            for table, (keys, change) in changes.items()
         }
     )
-    publish_views(warehouse)
+    return count_messages(decisive)
 
 
 def stream_pushed_public_outages(
@@ -73,8 +101,8 @@ def stream_live_cause_totals(
 ) -> DataFrame:
     """Keep the totals of the active outages per cause live from pushed messages.
 
-    The stream's state is each outage's newest message. Totals are summed from that, so an outage
-    leaves its old cause when it changes and leaves altogether when it is restored.
+    The stream's state is each outage's newest message. A batch takes the outages that it changed
+    out of their old figures and adds them to their new ones, unless they are restored.
     """
     is_active = (normal_status(F.col("status")) == "active").alias("active")
     state = F.struct(is_active, "cause_category", "customers_affected")
@@ -82,20 +110,44 @@ def stream_live_cause_totals(
         read_stream(spark, data_dir, OUTAGE_UPDATES, files_per_batch)
         .filter(F.col("outage_id").isNotNull())
         .groupBy("outage_id")
-        .agg(F.max_by(state, "update_id").alias("state"))
+        .agg(F.max_by(state, "update_id").alias("state"), F.max("received_at").alias("received_at"))
     )
-    return keep_current(newest, Warehouse(spark, out_dir), "cause_totals", _cause_totals, every)
-
-
-def _cause_totals(newest: DataFrame) -> DataFrame:
-    return (
-        newest.select("state.*")
-        .filter("active")
-        .groupBy("cause_category")
-        .agg(
-            F.count("*").alias("active_outages"),
-            total("customers_affected").alias("customers"),
-            F.max("customers_affected").alias("largest_outage"),
-            count_missing("customers_affected").alias("n_missing"),
-        )
+    warehouse = Warehouse(spark, out_dir)
+    absorb = partial(_absorb_states, warehouse.tables)
+    return keep_current(newest, warehouse, CAUSE_TOTALS, absorb, every)
+
+
+def _absorb_states(store: Store, changed: DataFrame) -> None:
+    """Outages are tallied by cause and size, so the largest is known also after it is restored.
+
+    States and tallies are committed together, so a replayed batch takes out just what it adds.
+    """
+
+    def counted(states: DataFrame, each: int) -> DataFrame:
+        active = states.select("state.*").filter("active").drop("active")
+        return active.withColumn("outages", F.lit(each).cast("long"))
+
+    old = store.read_or_empty(_STATES, changed.schema).join(changed, "outage_id", "left_semi")
+    steps = counted(changed, 1).unionByName(counted(old, -1))
+    summed = (
+        steps.unionByName(store.read_or_empty(_TALLIES, steps.schema))
+        .groupBy("cause_category", "customers_affected")
+        .agg(F.sum("outages").alias("outages"))
+    )
+    states, tallies = concurrently(
+        store.spark,
+        partial(store.stage_upsert, _STATES, changed, ["outage_id"], _BY_NEWEST_MESSAGE),
+        partial(store.stage, _TALLIES, summed.filter("outages > 0")),
+    )
+    totals = store.stage(CAUSE_TOTALS, _cause_totals(store.load(tallies)))
+    store.commit({_STATES: states, _TALLIES: tallies, CAUSE_TOTALS: totals})
+
+
+def _cause_totals(tallies: DataFrame) -> DataFrame:
+    outages, size = F.col("outages"), F.col("customers_affected")
+    return tallies.groupBy("cause_category").agg(
+        F.sum(outages).alias("active_outages"),
+        total(outages * size).alias("customers"),
+        F.max(size).alias("largest_outage"),
+        total(F.when(size.isNull(), outages)).alias("n_missing"),
     )

@@ -8,15 +8,16 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from stormgrid.plans.ingest.sync import run_log
 from stormgrid.schemas import REJECTED_UPDATES, STORED_LAYERS
-from stormgrid.sources import store
-from stormgrid.streaming import monitors, polls, pushes
+from stormgrid.streaming import landing, monitors, polls, pushes
 from tests.support import (
     assert_same_rows,
+    at,
     column,
     feeder,
     land,
@@ -62,11 +63,10 @@ def test_polls_spread_over_batches_give_the_batch_table_and_log(
 
 
 def test_pushed_messages_in_any_order_give_the_batch_layer_and_rejects(
-    spark, awkward, tmp_path, warehouse, monkeypatch
+    spark, awkward, tmp_path, warehouse
 ):
-    monkeypatch.setattr(store, "FEW_FILES", 0)
     job = pushes.stream_pushed_public_outages
-    layer = run_in_pieces(spark, job, awkward, "outage_updates", tmp_path, warehouse, stop_at=2)
+    layer = run_in_pieces(spark, job, awkward, "outage_updates", tmp_path, warehouse, stop_at=3)
     assert_same_rows(layer, stated(awkward, "updated_outages_public"))
     rejected = stated(awkward, "rejected_outage_updates")
     reasons = {row["update_id"]: row["reason"] for row in rejected}
@@ -88,6 +88,38 @@ def test_stateful_streams_count_nothing_twice(
     assert_same_rows(result, stated(awkward, statement))
 
 
+ONE_MORE = {
+    "outage_updates": message(10**6, "one more"),
+    "sync_log": dict(run_id=10**6, started_at=at(), finished_at=at(), source="new", status="ok"),
+}
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (pushes.stream_live_cause_totals, "outage_updates"),
+        (monitors.stream_update_quality, "outage_updates"),
+        (monitors.stream_sync_staleness, "sync_log"),
+    ],
+)
+def test_a_small_batch_emits_only_its_own_state_which_lies_on_disk(
+    spark, awkward, tmp_path, warehouse, job, table
+):
+    land(tmp_path, table, stored_rows(awkward, table))
+    job(spark, str(tmp_path), warehouse.root)
+    land(tmp_path, table, [ONE_MORE[table]])
+    emitted, write = [], landing.scratch_table
+    with mock.patch.object(landing, "scratch_table", lambda rows: remember(emitted, write(rows))):
+        job(spark, str(tmp_path), warehouse.root)
+    assert [batch.count() for batch in emitted] == [1]
+    assert any(Path(warehouse.root, "private/progress").rglob("*.changelog"))
+
+
+def remember(seen: list, value: object) -> object:
+    seen.append(value)
+    return value
+
+
 def test_a_late_first_message_lets_in_one_that_was_refused(spark, tmp_path, warehouse):
     later = message(2, "new", feeder_id="unknown", cause_category="wind")
     data = write_tables(tmp_path, feeders=[feeder("F")], outage_updates=[later])
