@@ -13,8 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormgrid.llm.batches import small_batches, strings
-from stormgrid.llm.tokens import ID_TYPE, Encoder
+from stormgrid.llm.batches import small_batches
+from stormgrid.llm.tokens import ENCODING_BYTES, ID_TYPE, Encoder
 
 WINDOW = 4096
 
@@ -133,10 +133,9 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = SumOfSquaresPacker(window, padding)
         sequence_ids = count(TaskContext.get().partitionId() << _COUNTER_BITS)
-        for batch in small_batches(batches):
-            closed = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), strings(batch["text"])):
-                ids = encoder.encode(text)
+        for batch in small_batches(batches, ENCODING_BYTES):
+            closed, contents = [], encoder.encode(batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), contents):
                 length = len(ids) // ID_TYPE.itemsize
                 closed += packer.add(Piece(doc_id, 0, length, length, ids))
             yield from _piece_rows(closed, sequence_ids)

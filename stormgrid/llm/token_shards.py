@@ -24,9 +24,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormgrid.llm.batches import small_batches, strings
+from stormgrid.llm.batches import small_batches
 from stormgrid.llm.tables import in_id_order, staged
-from stormgrid.llm.tokens import ID_TYPE, Encoder
+from stormgrid.llm.tokens import ENCODING_BYTES, ID_TYPE, Encoder
 from stormgrid.llm.wavelet_matrix import WaveletMatrix, plane_bytes
 from stormgrid.session import task_count
 
@@ -179,9 +179,9 @@ def _fill_shards(batches: Iterable[pa.RecordBatch], encoder: Encoder, size: int)
         return Shard(matrix, pa.array(doc_ids, pa.int64()), np.array(lengths))
 
     doc_ids, lengths, ids = [], [], bytearray()
-    for batch in small_batches(batches):
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), strings(batch["text"])):
-            encoded = encoder.encode(text)
+    for batch in small_batches(batches, ENCODING_BYTES):
+        contents = encoder.encode(batch["text"])
+        for doc_id, encoded in zip(batch["doc_id"].to_pylist(), contents):
             doc_ids.append(doc_id)
             lengths.append(len(encoded) // ID_TYPE.itemsize)
             ids += encoded

@@ -3,25 +3,33 @@
 from __future__ import annotations
 
 import os
-import re
 import struct
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from stormgrid.llm.batches import slices, strings
+
 END_ID = 2
 
 # Ids travel between operators as binary values of this type.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers this many words of at most this length.
-_REMEMBERED_WORDS, _LONGEST_WORD = 600_000, 64
+# Texts are best encoded this many bytes at a time.
+ENCODING_BYTES = 8 << 20
+
+# A worker remembers this many words, and this many bytes of them.
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 800_000, 16 << 20
+
+# The last bytes but one of Unicode's white space beyond ASCII, in UTF-8.
+_IN_WIDE_SPACE = 0xC2, 0x9A, 0x80, 0x81
 
-# Unicode's white space. A word is taken together with the white space before it.
-_SPACE = r"\t-\r \x85\xa0  -     　"
-_WORD = re.compile(rf"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+# New words are encoded in one call, parted by this noncharacter as an added token.
+_PARTING = "\ufdd0"
 
 _PROBE = " It's  one test,\nof the\n\n 12 345 ways.\r\n\tÉté  (in a) line  "
 
@@ -38,15 +46,15 @@ class Encoder:
         self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})
         self._end = struct.pack("<I", end_id)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of the whole text and then the end id, as ``ID_TYPE``."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each whole text and then the end id, as ``ID_TYPE``."""
         shared = self._shared.value
         if "words" not in shared:
             shared["words"] = WordMemory(Tokenizer.from_str(shared["definition"]))
-        return shared["words"].encode(text) + self._end
+        return [ids + self._end for ids in shared["words"].encode(texts)]
 
 
-class WordMemory(dict):
+class WordMemory:
     """The ids of words already seen. Looking a word up is many times faster than encoding it.
 
     That is only right if no token reaches across the end of a word, which holds for the usual
@@ -56,25 +64,58 @@ class WordMemory(dict):
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self.by_word = self._word_by_word(_PROBE) == self._whole(_PROBE)
-
-    def encode(self, text: str) -> bytes:
-        return self._word_by_word(text) if self.by_word else self._whole(text)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._whole(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            # Common words came first, so the newest are the ones to forget.
-            for _ in range(len(self) // 4):
-                self.popitem()
-        if len(word) <= _LONGEST_WORD:
-            self[word] = ids
-        return ids
-
-    def _word_by_word(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _WORD.findall(text)))
+        self._tokenizer, self._parted = tokenizer, Tokenizer.from_str(tokenizer.to_str())
+        self._parted.add_special_tokens([_PARTING])
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self.by_word = self._word_by_word(pa.array([_PROBE])) == [self._whole(_PROBE)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        return self._word_by_word(texts) if self.by_word else [*map(self._whole, strings(texts))]
+
+    def _word_by_word(self, texts: pa.Array) -> list[bytes]:
+        split, known = _cut_into_words(texts), len(self._words)
+        coded = pa.concat_arrays([self._words, split.values]).dictionary_encode()
+        words, new = coded.dictionary, coded.dictionary[known:]
+        ids = pa.concat_arrays([self._ids, *(self._each(new[some]) for some in slices(new, 2048))])
+
+        # Common words came first, so the newest are the ones to forget.
+        fitting = np.searchsorted(pc.binary_length(words).to_numpy().cumsum(), _REMEMBERED_BYTES)
+        self._words, self._ids = (each[: min(fitting, _REMEMBERED_WORDS)] for each in (words, ids))
+
+        by_text = pa.LargeListArray.from_arrays(split.offsets, ids.take(coded.indices[known:]))
+        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def _each(self, words: pa.Array) -> pa.Array:
+        joined = _PARTING.join([*strings(words), ""])
+        [encoded] = self._parted.encode_batch_fast([joined], add_special_tokens=False)
+        ids = np.array(encoded.ids, ID_TYPE)
+        ends = np.flatnonzero(ids == self._parted.token_to_id(_PARTING))
+        if len(ends) != len(words):
+            return pa.array(map(self._whole, strings(words)), pa.large_binary())
+        offsets = np.append(0, ends - np.arange(len(ends))) * ID_TYPE.itemsize
+        return _from_offsets(pa.large_binary(), offsets, np.delete(ids, ends))
 
     def _whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return np.array(ids, ID_TYPE).tobytes()
+
+
+def _cut_into_words(texts: pa.Array) -> pa.LargeListArray:
+    """Cut before the white space after a word, and before a stop or comma after an ASCII letter."""
+    texts = texts.fill_null("").cast(pa.large_binary())
+    codes = np.frombuffer(b"".join([*texts.to_numpy(zero_copy_only=False), b" "]), np.uint8)
+    is_space = (codes == ord(" ")) | (codes - ord("\t") < 5)
+    is_mark, is_letter = (codes == ord(".")) | (codes == ord(",")), (codes | 32) - ord("a") < 26
+    is_cut = np.append(True, is_space[1:] & ~is_space[:-1] | is_mark[1:] & is_letter[:-1])
+    for byte in _IN_WIDE_SPACE:
+        is_cut[2:] &= codes[:-2] != byte
+    text_starts = np.append(0, pc.binary_length(texts).to_numpy().cumsum())
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    words = _from_offsets(pa.large_string(), cuts, codes)
+    return pa.LargeListArray.from_arrays(np.searchsorted(cuts, text_starts), words)
+
+
+def _from_offsets(kind: pa.DataType, offsets: np.ndarray, content: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
