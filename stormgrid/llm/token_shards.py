@@ -20,7 +20,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +28,7 @@ from stormgrid.llm.tables import in_id_order, staged
 from stormgrid.llm.tokens import ENCODING_BYTES, ID_TYPE, Encoder
 from stormgrid.llm.wavelet_matrix import WaveletMatrix, plane_bytes
 from stormgrid.session import task_count
+from stormgrid.sources.files import open_folder
 
 TOKENS_PER_SHARD = 1 << 21
 
@@ -132,7 +132,7 @@ class TokenShards(NamedTuple):
         folder = self.folder
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store, root = _open_folder(folder)
+            store, root = open_folder(folder)
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
                 with store.open_input_stream(f"{root}/{entry['file']}") as source:
                     shard = Shard.from_bytes(source.read())
@@ -155,7 +155,7 @@ def write_token_shards(
     folder = folder if re.match(r"\w+:/", folder) else str(Path(folder).absolute())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open_folder(folder)
+        store, root = open_folder(folder)
         store.create_dir(root)
         for number, shard in enumerate(_fill_shards(batches, encoder, tokens_per_shard)):
             name, content = f"{uuid.uuid4().hex}.wvm", shard.to_bytes()
@@ -199,8 +199,3 @@ def _with_starts(entries: DataFrame) -> DataFrame:
     first = F.from_json(F.lit(json.dumps(list(firsts))), "array<long>")[F.col("task")]
     so_far = F.sum("n_tokens").over(Window.partitionBy("task").orderBy("number"))
     return entries.withColumn("start", first + so_far - F.col("n_tokens")).drop("task", "number")
-
-
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The same folder as Spark means, whose name for S3 differs from pyarrow's."""
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
