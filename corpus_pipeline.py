@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stormgrid.llm.decontamination import drop_contaminated
 from stormgrid.llm.near_duplicates import drop_near_duplicates
 from stormgrid.llm.quality_classifier import drop_low_quality
-from stormgrid.llm.queries import packing_report, quality_model, read_corpus_table
+from stormgrid.llm.queries import quality_model, read_corpus_table, training_pieces
 from stormgrid.llm.secret_scan import redact_secrets
 from stormgrid.llm.tables import staged
 
@@ -42,8 +42,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences, and return one row for each piece."""
-    return packing_report(docs)
+    """Pack the documents into sequences, and return each piece with its place and its ids."""
+    return training_pieces(docs)
 
 
 STAGES = [

@@ -115,14 +115,17 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into training sequences, and report where each piece lies."""
-    return packing_report(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return training_pieces(docs, tokenizer_dir).drop("ids")
 
 
-def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of some documents, with their ``ids`` and a checksum of those."""
     encoder = Encoder(docs.sparkSession, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
     digest = F.crc32("ids").alias("ids_crc32")
-    pieces = pack_documents(docs, encoder)
-    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+    return pack_documents(docs, encoder).select(
+        "doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
