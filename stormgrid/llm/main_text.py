@@ -43,6 +43,10 @@ EDGES = {"to_text": 1.5, "to_element": 1.0, "to_region": 0.0}
 
 _PRECISION, _STEPS, _LEARNING_RATE = 2.0, 40, 0.2
 
+# In the search for the densest container, prose counts this many times for each sign that it is
+# the article: markup that says content, an article element, and a headline above it.
+_PER_SIGN = 4
+
 # A field this strong fixes a node's state.
 _CERTAIN = 1e3
 
@@ -62,7 +66,8 @@ class PageTrees:
         if blind:
             self._hints[:] = Hint.NONE
         self._texts = [text.strip() for text in self.nodes.text]
-        self._lengths, self._linked = np.array([*map(len, self._texts)]), np.array(self.nodes.linked)
+        self._lengths = np.array([len(text) for text in self._texts])
+        self._linked = np.array(self.nodes.linked)
         self._prose = np.maximum(self._lengths - self._linked, 0)
         self._is_article = (self._tags == "article") & (self._hints == Hint.CONTENT)
         self._is_clutter = self._clutter()
@@ -126,7 +131,7 @@ class PageTrees:
                 yield page, nodes, line
 
     def _clutter(self) -> np.ndarray:
-        """Elements marked as clutter, but for wrappers of the whole page and an article's header."""
+        """Elements marked as clutter, but for the page's wrappers and an article's header."""
         prose = self.forest.sum_below(self._prose)
         has_heart = self.forest.sum_below(np.isin(self._tags, ["h1", "main"])) > 0
         is_wrapper = (2 * prose > prose[self.roots[self.page]]) & (self._tags != "header")
@@ -136,17 +141,27 @@ class PageTrees:
     def _densest(self) -> np.ndarray:
         """Each page's container with the most prose of its own, and half that of its children."""
         forest, size = self.forest, len(self.page)
-        is_container = np.array(self.nodes.is_container) | (self._hints == Hint.CONTENT)
+        is_content = self._hints == Hint.CONTENT
+        is_container = (np.array(self.nodes.is_container) | is_content) & ~self._is_paragraph()
         container = forest.nearest(is_container)[forest.parents]
-        trust = 1 + 3 * forest.within(self._hints == Hint.CONTENT)
-        trust = trust + 60 * forest.within(self._is_article & self._has_headline())
-        own = np.bincount(container, self._prose * trust * ~self._in_clutter, size)
+        headlined = self._marking(container[(self._tags == "h1") & ~self._in_clutter])
+        signs = sum(map(forest.within, (is_content, self._is_article, headlined)))
+        own = np.bincount(container, self._prose * _PER_SIGN**signs * ~self._in_clutter, size)
         scores = own + np.bincount(container, own * (container != np.arange(size)), size) / 2
         ranked = np.lexsort((-scores, self.page))
         return self._marking(ranked[is_first(self.page[ranked])]) & (scores > 0)
 
-    def _has_headline(self) -> np.ndarray:
-        return self.forest.sum_below(self._tags == "h1") > 0
+    def _is_paragraph(self) -> np.ndarray:
+        """Elements with a single run of text that follow or precede another of their kind."""
+        is_run = self._lengths > 0
+        single = np.flatnonzero((self.forest.sum_below(is_run) == 1) & ~is_run)
+        runs_before = np.cumsum(is_run)[single].tolist()
+        parents, tags, styles = self.forest.parents.tolist(), self.nodes.tag, self.nodes.style
+        kinds = [(parents[node], tags[node], styles[node]) for node in single.tolist()]
+        places = list(zip(kinds, runs_before))
+        taken = set(places)
+        in_a_row = [(kind, run - 1) in taken or (kind, run + 1) in taken for kind, run in places]
+        return self._marking(single[np.array(in_a_row, dtype=bool)])
 
     def _landmark_around(self, densest: np.ndarray) -> np.ndarray:
         """The article around the densest container, or else the nearest element marked content."""

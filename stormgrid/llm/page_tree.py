@@ -8,10 +8,12 @@ from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-_CONTAINERS = frozenset("article aside body center div footer form header main nav section".split())
+_CONTAINERS = frozenset(
+    "article aside body center div footer form header main nav section td".split()
+)
 _BLOCKS = _CONTAINERS | frozenset(
     "address blockquote caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 "
-    "h6 hgroup hr legend li menu ol p pre summary table td th tr ul".split()
+    "h6 hgroup hr legend li menu ol p pre summary table th tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset(
@@ -32,15 +34,18 @@ _ENDS = {
 # Tags, and words in class, id and role, by which authors mark what surrounds an article.
 _CLUTTER_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _CLUTTER_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "disclaimer discussion foot footer gdpr header legal login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo rail recommended related replies "
-    "reply respond search share side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget widgets".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert announcement aside banner "
+    "breadcrumb breadcrumbs byline comment comments complementary consent contentinfo cookie "
+    "cookies copyright crumbs disclaimer discussion feedback foot footer gdpr header legal login "
+    "masthead menu meta modal nav navbar navigation newsletter notice notification overlay pager "
+    "pagination popup promo rail recommended related replies reply respond responses search share "
+    "side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar widget "
+    "widgets".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# A class such as "has-sidebar" or "tag-social" does not say what the element itself is.
+_MODIFIER = re.compile(r"(?<![A-Za-z])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -61,6 +66,7 @@ class Node(NamedTuple):
     tag: str
     hint: Hint = Hint.NONE
     is_container: bool = False
+    style: str = ""
     text: str = ""
     linked: int = 0
     block: int = 0
@@ -106,7 +112,8 @@ class _Reader(HTMLParser):
         node, is_unseen = outer.node, hides or outer.is_unseen
         if (is_block or hint) and not is_unseen:
             self.end_run(ends_block=is_block)
-            self.nodes.append(Node(node, self.nodes[node].depth + 1, tag, hint, tag in _CONTAINERS))
+            depth, style = self.nodes[node].depth + 1, values.get("class", "")
+            self.nodes.append(Node(node, depth, tag, hint, tag in _CONTAINERS, style))
             node = len(self.nodes) - 1
         is_link = outer.is_link or (tag == "a" and "href" in values)
         block_at = len(self._stack) if is_block or tag in _UNSEEN else outer.block_at
@@ -128,8 +135,8 @@ class _Reader(HTMLParser):
     def end_run(self, ends_block: bool = True) -> None:
         text, parent = "".join(self._run), self._stack[-1].node
         if text and not (ends_block and text.isspace()):
-            depth = self.nodes[parent].depth + 1
-            self.nodes.append(Node(parent, depth, "", Hint.NONE, False, text, self._linked, self._block))
+            place = parent, self.nodes[parent].depth + 1
+            self.nodes.append(Node(*place, "", text=text, linked=self._linked, block=self._block))
         self._run, self._linked = [], 0
         self._block += ends_block
 
@@ -158,7 +165,7 @@ def _hint(tag: str, values: dict[str, str]) -> Hint:
     words = set()
     if values and tag not in ("html", "body"):
         names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in _NAME_PART.findall(names)}
+        words = {word.lower() for word in _NAME_PART.findall(_MODIFIER.sub("", names))}
     if tag in _CLUTTER_TAGS or words & _CLUTTER_WORDS:
         return Hint.CLUTTER
     if tag in ("article", "main") or (tag in _BLOCKS and words & _CONTENT_WORDS):

@@ -33,6 +33,9 @@ LAYOUTS = [
     "<div>{legal}</div>",
     "<form><div>{menu}</div><div role=main><h1>{title}</h1><div>{first}{rest}</div></div>"
     "<div class=reply>{other}</div></form>",
+    "<table><tr><td>{menu}<p>{ad}<td><h1>{title}</h1>{first}{rest}<tr><td>{legal}</table>",
+    "<div class=a1>{menu}</div><div class=b2><h1>{title}</h1>{in_divs}</div>"
+    "<div class=c3><div class=d4><b>name</b>{other}</div></div><div class=e5>{legal}</div>",
 ]
 
 
@@ -44,6 +47,7 @@ def page(seed: int) -> tuple[str, str]:
         title=title,
         first=f"<p>{lines[0]}</p>",
         rest="".join(f"<p>{line}" for line in lines[1:]),
+        in_divs="".join(f"<div class=f6>{line}</div>" for line in lines),
         ad=prose(-seed, 9),
         legal=prose("legal", 12),
         other=f"<p>{prose('reader', 90)}.</p>",
@@ -92,7 +96,7 @@ def test_any_markup_can_be_read(parts):
 def test_a_model_learnt_from_marked_pages_reads_other_layouts(spark):
     marked = spark.createDataFrame([page(seed)[:1] for seed in range(60)], "html string")
     labelled = label_by_markup(marked)
-    assert as_bag(labelled) == {page(seed): 1 for seed in range(60) if seed % 5 in (0, 2)}
+    assert as_bag(labelled) == {page(seed): 1 for seed in range(60) if seed % 7 in (0, 2)}
     model = train_content_model(labelled)
     for html, text in map(page, range(100, 140)):
         assert extracted(html, model) == text
