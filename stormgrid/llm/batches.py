@@ -97,7 +97,7 @@ class Words(NamedTuple):
 
 
 def hashed_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space, after lower-casing A to Z. Words are read eight bytes at a time."""
+    """Lower-case A to Z, split at ASCII white space, and hash words eight bytes at a time."""
     lower = pc.ascii_lower(texts.fill_null("")).cast(pa.large_binary())
     joined = b" ".join([b"", *lower.to_numpy(zero_copy_only=False), b" " * 8])
     codes = np.frombuffer(joined, np.uint8)
@@ -120,7 +120,7 @@ def hashed_words(texts: pa.Array) -> Words:
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one map of 64-bit values in which every bit depends on all (SplitMix64's last step)."""
+    """A one-to-one map of 64-bit values in which every bit depends on all, as in SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)

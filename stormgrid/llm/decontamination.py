@@ -31,7 +31,7 @@ _BIT_CHOICES = 34, 40, 46, 52
 
 _LONGS = pa.list_(pa.int64())
 _TILES = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
-_LEAKS = pa.schema({"row": pa.int64(), "item": pa.int64(), "coverage": pa.float64(), "tiles": _TILES})
+_LEAKS = pa.schema(dict(row=pa.int64(), item=pa.int64(), coverage=pa.float64(), tiles=_TILES))
 
 
 class Overlap(NamedTuple):
@@ -151,7 +151,7 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
 
 
 def _excerpts(rows: DataFrame, slots: np.ndarray, width: int) -> DataFrame:
-    """Each row's ``seeds`` that pass the filter, and the ``doc_words`` and ``places`` they cover."""
+    """Each row's ``seeds`` that pass the filter, with their ``doc_words`` and ``places``."""
     shared = rows.sparkSession.sparkContext.broadcast(slots)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ import numpy as np
 def descend(
     gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int, rate: float
 ) -> np.ndarray:
-    """Follow the gradient downhill with Adam (Kingma and Ba, 2015), at a rate that falls to zero."""
+    """Go downhill with Adam (Kingma and Ba, 2015), at a rate that falls to zero."""
     at, mean, square = start.astype(np.float64), 0.0, 0.0
     for step in range(1, steps + 1):
         slope = gradient(at)

@@ -1,10 +1,9 @@
-"""Shuffling numpy columns in compressed packets, where a Spark row per token would cost too much."""
+"""Shuffling numpy columns in compressed packets, where a Spark row per token costs too much."""
 
 from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +16,7 @@ from stormgrid.llm.batches import distinct, is_sorted, runs
 Columns = dict[str, np.ndarray]
 
 PACKETS = "to long, packet binary"
+_PACKET_SCHEMA = pa.schema({"to": pa.int64(), "packet": pa.binary()})
 
 # A sender cuts its rows into at most this many packets, so that they stay large at any scale.
 FAN_OUT = 1024
@@ -124,8 +124,4 @@ class Routes(NamedTuple):
             packets.append(pack(take(columns, part if in_order else order[part])))
             first = int(to[order[part.start]]) // width * width
             receivers.append(first + zlib.crc32(packets[-1]) % min(width, self.addresses - first))
-        return _packet_table(receivers, packets)
-
-
-def _packet_table(receivers: Iterable[int], packets: Iterable[bytes]) -> pa.Table:
-    return pa.table({"to": pa.array(receivers, pa.int64()), "packet": pa.array(packets, pa.binary())})
+        return pa.table([receivers, packets], schema=_PACKET_SCHEMA)

@@ -150,7 +150,7 @@ def pack_documents(
 
 
 def padded_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """Join the pieces of each ``sequence_id`` into ``ids`` of full length, ``n_tokens`` of them real."""
+    """Join the pieces of each ``sequence_id`` into a full window of ``ids``, ``n_tokens`` real."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda before, ids: F.concat(before, ids))
     pad = F.lit(np.array(pad_id, ID_TYPE).tobytes())

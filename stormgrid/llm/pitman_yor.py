@@ -85,13 +85,13 @@ def score_documents(
     by the model, each token's probability averaged over the sampled seatings) and ``perplexity``.
 
     Every row gets a result, and repeated rows count as often as they occur. A null or empty text is
-    the end mark alone, and a long one is scored whole. Where ``held_out`` is null, the row is learnt
-    from. With nothing to learn from, every token is the unknown word and both scores are 0.
+    the end mark alone, and a long one is scored whole. A null ``held_out`` counts as false.
+    With nothing to learn from, every token is the unknown word and both scores are 0.
     """
     if len(sampler.priors) < 2 or sampler.samples < 1:
         raise ValueError("the model needs a root, a level of contexts and at least one sample")
-    rows = keyed(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")))
-    rows = rows.select("row", "doc.*")
+    is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    rows = keyed(docs.select("doc_id", "text", is_held_out)).select("row", "doc.*")
     tokens = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")) / _BYTES_PER_TOKEN + 1)).first()[0]
     cores = docs.sparkSession.sparkContext.defaultParallelism
     routes = Routes(max(cores, math.ceil((tokens or 0) / tokens_per_cell)))
@@ -130,7 +130,9 @@ class _Cell:
         self.parents = {level: dishes[f"parent{level}"] for level in range(1, self.top + 1)}
 
     def customers(self, level: int, seating: Columns) -> np.ndarray:
-        return self.counts if level == self.top else self.sum_down(level + 1, seating[f"{level + 1}"])
+        if level == self.top:
+            return self.counts
+        return self.sum_down(level + 1, seating[f"{level + 1}"])
 
     def sum_down(self, level: int, values: np.ndarray) -> np.ndarray:
         return _totals(self.parents[level], values, len(self.accounts[level - 1]))
@@ -175,7 +177,7 @@ class _Cell:
         return seating
 
     def report(self, seating: Columns, size: int) -> Columns:
-        """This cell's share of each restaurant's totals, and of each word's customers and tokens."""
+        """The cell's share of the totals of each restaurant and of each word."""
         report = {name: np.zeros(size, np.int64) for name in ("customers", "tables", "tokens")}
         tokens = self.counts
         for level in reversed(self.parents):
@@ -303,7 +305,7 @@ def _tabulate(uses: Columns, order: int) -> dict[str, Columns]:
 def _run_chain(
     cells: DataFrame, sampler: Sampler, routes: Routes
 ) -> tuple[list[Staged], list[Root]]:
-    """The states after the sweeps that follow the burn-in. Sweep 0 only adds up the first seating."""
+    """The states sampled after the burn-in. Sweep 0 only adds up the first seating."""
     states, roots = [], []
     for sweep in range(1 + sampler.burn_in + sampler.samples):
         state, root = (states[-1].rows, roots[-1]) if sweep else (cells.select("to"), Root())
@@ -408,7 +410,7 @@ def _average_predictions(
 
 
 def _sum_by_row(cells: DataFrame, predictions: DataFrame, root: Root, routes: Routes) -> DataFrame:
-    """A row has a share in up to one cell per token, so shares travel packed until they are summed."""
+    """A row has a share in up to one cell per token, so shares travel packed until summed."""
     outcomes = root.tokens + root.vocabulary + 1
 
     def by_row(shares: Columns) -> Columns:
@@ -436,7 +438,8 @@ def _sum_by_row(cells: DataFrame, predictions: DataFrame, root: Root, routes: Ro
         F.log10((F.col("seen") + 1) / outcomes).alias("base_score"),
         F.log10("chance").alias("score"),
     )
-    shares = sent.groupBy("to").applyInArrow(add_shares, f"row long, {_SUMS}").unionByName(of_guests)
+    of_others = sent.groupBy("to").applyInArrow(add_shares, f"row long, {_SUMS}")
+    shares = of_others.unionByName(of_guests)
     return shares.groupBy("row").agg(*[F.sum(name).alias(name) for name in _SUM_NAMES])
 
 

@@ -55,7 +55,7 @@ _FEATURES = _MEASURES + 256 + _WORD_BUCKETS
 
 
 class QualityModel(NamedTuple):
-    """A linear model of ``text_features``, and the ``prior`` share of good texts that it assumed."""
+    """A linear model of ``text_features``, and the ``prior`` share of good texts behind it."""
 
     weights: np.ndarray
     bias: float
@@ -198,11 +198,13 @@ def _fit(good: np.ndarray, mixed: np.ndarray, prior: float | None = None) -> Qua
     return QualityModel(unscaled, float(weights[-1] - unscaled @ centre), prior or 1.0)
 
 
-def _estimate_prior(good: list[np.ndarray], mixed: list[np.ndarray], unlabelled: DataFrame) -> float:
+def _estimate_prior(
+    good: list[np.ndarray], mixed: list[np.ndarray], unlabelled: DataFrame
+) -> float:
     """The share of unlabelled texts above a cut, over that of good texts, at the surest cut.
 
     Each text is ranked by a model of the other half, which cannot have learnt it by heart. Cuts
-    keep half of the trusted texts at least, so a mere habit of their source is not taken for quality.
+    keep half of the trusted texts at least, so a habit of their source is not taken for quality.
     """
     rankers = [_fit(good[other], mixed[other]) for other in (1, 0)]
     margins = np.sort(np.concatenate([*map(QualityModel.margins, rankers, good)]))
@@ -229,4 +231,5 @@ def _sample_halves(docs: DataFrame, size: int) -> list[np.ndarray]:
     described = drawn.mapInArrow(describe, "lot long, features binary").distinct()
     sample = described.orderBy("lot").limit(size).toArrow()
     features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32)
-    return [features.reshape(-1, _FEATURES)[sample["lot"].to_numpy() % 2 == half] for half in (0, 1)]
+    halves = sample["lot"].to_numpy() % 2
+    return [features.reshape(-1, _FEATURES)[halves == half] for half in (0, 1)]

@@ -32,6 +32,7 @@ THRESHOLD = -0.25
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
+_NGRAMS_PER_WORD = 3
 
 # Weights are whole millionths, so their sum is the same in any order and on any machine.
 _UNITS = 1_000_000
@@ -80,8 +81,8 @@ def apply_quality_rules(
 
     Returns for each row, repeated or without an id: ``doc_id``, ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier one), ``n_repeat_words``
-    (words in a window that occurs twice), ``base_failed``, ``kept`` and ``log_ratio``. A ratio equal
-    to the threshold is kept. A null or empty text has counts of 0 and a null ratio, and fails.
+    (words in a window that occurs twice), ``base_failed``, ``kept`` and ``log_ratio``. A ratio at
+    the threshold is kept. A null or empty text has counts of 0 and a null ratio, and fails.
     """
     text, words = F.col("text"), F.col("words")
     split = docs.select("doc_id", text_or_empty().alias("text"), _words().alias("words"))
@@ -111,13 +112,10 @@ def _words() -> Column:
     return F.regexp_extract_all(text_or_empty(), F.lit(_WORD), 0)
 
 
-_NGRAMS_PER_WORD = 3
-
-
 def _buckets(word: Column, previous: Column, buckets: int) -> list[Column]:
     """The word, the pair that it ends, and its last two characters, which show stray symbols."""
     ngrams = [word], [previous, word], [F.substring(word, -2, 2)]
-    return [F.pmod(F.hash(*parts, F.lit(kind)), F.lit(buckets)) for kind, parts in enumerate(ngrams)]
+    return [F.pmod(F.hash(*parts, F.lit(kind)), buckets) for kind, parts in enumerate(ngrams)]
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> dict[int, int]:

@@ -86,7 +86,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
     """Learn from the documents that are labelled good and not held out, against all documents."""
     labels = read_corpus_table(spark, data_dir, "labels").filter(~_is_test_label())
-    return train_quality_model(trusted_documents(docs, labels, quality_classifier.SAMPLE_SIZE), docs)
+    trusted = trusted_documents(docs, labels, quality_classifier.SAMPLE_SIZE)
+    return train_quality_model(trusted, docs)
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ class Prior(NamedTuple):
     def draw_tables(
         self, customers: np.ndarray, others: np.ndarray, parent: np.ndarray, lots: np.ndarray
     ) -> np.ndarray:
-        """Tables for each dish, given the ``others`` in its restaurant and a lot between 0 and 1."""
+        """Tables for each dish, given the ``others`` in its restaurant and a lot from 0 to 1."""
         tables = np.minimum(customers, 1)
         stirling = self._log_stirling()
         small = np.flatnonzero((customers > 1) & (customers <= TABULATED_CUSTOMERS))

@@ -149,7 +149,7 @@ def secret_spans(text: Column | str, rules: tuple[Rule, ...] = RULES) -> Column:
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``doc_id`` and ``spans`` for every row, repeated or without an id, from its whole ``text``."""
+    """``doc_id`` and ``spans`` of the whole ``text`` of every row, repeated or without an id."""
     return docs.select("doc_id", secret_spans("text", rules).alias("spans"))
 
 

@@ -60,7 +60,7 @@ def shuffle_into_shards(
 
 
 def write_shards(dealt: DataFrame, folder: str) -> None:
-    """Write the result of ``shuffle_into_shards`` with one folder per shard, files in slot order."""
+    """Write the result of ``shuffle_into_shards`` as a folder per shard, files in slot order."""
     dealt.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 

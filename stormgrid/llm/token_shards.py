@@ -115,14 +115,14 @@ class TokenShards(NamedTuple):
         return by_shard.groupBy("token_id").agg(F.sum("n").alias("n"))
 
     def occurrences(self, token_id: int) -> DataFrame:
-        """Every ``position`` of a token, with its ``doc_id`` and its ``offset`` in that document."""
+        """Every ``position`` of a token, with its ``doc_id`` and ``offset`` in that document."""
 
         def select(shard: Shard, start: int) -> dict:
             (count,) = shard.matrix.rank(np.array([token_id]), shard.matrix.length)
             places, offsets = shard.matrix.select(token_id, np.arange(count)), shard.offsets()
             docs = np.searchsorted(offsets, places, side="right") - 1
-            inside = places - offsets[docs]
-            return {"position": start + places, "doc_id": shard.doc_ids.take(docs), "offset": inside}
+            doc_ids, inside = shard.doc_ids.take(docs), places - offsets[docs]
+            return {"position": start + places, "doc_id": doc_ids, "offset": inside}
 
         return self._visit(self.manifest(), select, "position long, doc_id long, offset long")
 

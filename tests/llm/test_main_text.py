@@ -75,7 +75,7 @@ def test_marginals_equal_the_sums_over_all_states():
     "body, text",
     [
         ("<p> a &amp;\n\t b&#33; &eacute;&#x1F600; </p><p> </p>c", "a & b! é\U0001f600\nc"),
-        ("<p><b>un</b>broken <a href=x>link</a> here<br>on<br> <br>new", "unbroken link here on\nnew"),
+        ("<p><b>un</b>broken <a href=x>link</a><br>on<br> <br>new", "unbroken link on\nnew"),
         ("<p><b>open<br><p>next</b> one", "open\nnext one"),
         ("a<script>'</p>'</script><style>p{}</style><!-- <p>c -->b<button>x</button>", "ab"),
         ("<p>one <span class=ad><span>x</span>y</span> two<i hidden>z</i>", "one two"),

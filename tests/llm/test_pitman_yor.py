@@ -119,8 +119,9 @@ def test_a_held_out_score_agrees_with_the_textbook_sampler(spark, order):
     priors, texts = (Prior(0.6, 2.0),) * order, [chained_text(seed) for seed in range(25)]
     unseen = chained_text(99, 400)
     docs = documents(spark, [*enumerate(texts), (99, unseen)])
-    scored = score_documents(docs, F.col("doc_id") == 99, Sampler(priors)).filter("held_out").first()
-    assert scored.score == pytest.approx(PlainModel(priors, texts).score(unseen), rel=0.02)
+    scored = score_documents(docs, F.col("doc_id") == 99, Sampler(priors))
+    [row] = scored.filter("held_out").collect()
+    assert row.score == pytest.approx(PlainModel(priors, texts).score(unseen), rel=0.02)
 
 
 def test_counts_and_base_scores_of_awkward_rows(spark, like_a_cluster):

@@ -28,6 +28,10 @@ def table(folder: str, name: str, key: str, value: str) -> dict:
     return dict(zip(rows[key].to_pylist(), rows[value].to_pylist()))
 
 
+def single_spaced(text: str) -> str:
+    return " ".join(text.split())
+
+
 def digest(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, ID_TYPE))
 
@@ -54,14 +58,14 @@ def test_page_main_texts(spark, sample):
     expected = Counter()
     for page_id, page in table(sample, "pages", "page_id", "html").items():
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n".join(filter(None, (single_spaced(html.unescape(block)) for block in blocks)))
         expected[page_id, text, len(text)] += 1
     assert as_bag(queries.page_main_texts(spark, sample).drop("url")) == expected
 
 
 def test_benchmark_contamination(spark, sample, texts):
-    items = [" ".join(text.split()) for text in table(sample, "benchmark", "item_id", "text").values()]
-    plain = {doc_id: " ".join(text.split()) for doc_id, text in texts.items()}
+    items = [*map(single_spaced, table(sample, "benchmark", "item_id", "text").values())]
+    plain = {doc_id: single_spaced(text) for doc_id, text in texts.items()}
     verbatim = {doc_id for doc_id, text in plain.items() if any(item in text for item in items)}
     found = queries.benchmark_contamination(spark, sample).collect()
     flagged = {row.doc_id for row in found if row.contaminated}

@@ -21,8 +21,9 @@ from stormgrid.llm.wavelet_matrix import WaveletMatrix
 from tests.llm.corpus import awkward_rows, documents, token_ids, tokenizer
 
 FRAGMENTS = [
-    *"aB1.'sé́Σ字\U0001f600 \t\n\r\x0b\x1c\x1f\x85\xa0᠎ ​ 　﻿",
-    *("<|endoftext|>", "\ufdd0", "İ", "?"),
+    *"aB1.,?'séİΣ字\N{COMBINING ACUTE ACCENT}\U0001f600 \t\n\r\x0b\x1c\x1f\x85\xa0",
+    *map(chr, (0x1680, 0x180E, 0x2000, 0x200B, 0x2028, 0x205F, 0x3000, 0xFDD0, 0xFEFF)),
+    "<|endoftext|>",
 ]
 
 
