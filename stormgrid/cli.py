@@ -80,6 +80,14 @@ def _sql(spark: SparkSession, data_dir: str, query: str, save: str | None) -> No
     _deliver(spark.sql(query), save)
 
 
+def _where(spark: SparkSession, warehouse: str) -> None:
+    """Print the name and the current folders of every table, export and tile set."""
+    for store in Warehouse(spark, warehouse).stores():
+        for name, version in sorted(store.versions().items()):
+            for folder in version.paths:
+                print(name, folder, sep="\t")
+
+
 def _unused(spark: SparkSession, warehouse: str) -> None:
     """List the folders that no current table needs. Running jobs may still be using some."""
     for folder in Warehouse(spark, warehouse).unused_folders():
@@ -109,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("query")
     sql.add_argument("--save", help=_SAVE)
 
+    add_command("where", _where).add_argument("warehouse")
     add_command("unused", _unused).add_argument("warehouse")
 
     # A scheduler wants figures as of now, and to hear of every refused poll.

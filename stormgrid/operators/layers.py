@@ -136,11 +136,6 @@ def filter_bbox(layer: DataFrame, window: Box) -> DataFrame:
     return layer.filter(bounding_box(layer).meets(Box(*window)))
 
 
-def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of ``features`` of each named ``layer``."""
-    return layer_catalog(layers).select("layer", "features")
-
-
 def layer_catalog(layers: Mapping[str, DataFrame]) -> DataFrame:
     """Each layer's declared type and SRID, its feature count and the bounds of its data.
 

@@ -82,7 +82,8 @@ def decisive_messages(messages: DataFrame, rule: MergeRule = OUTAGE_RULE) -> Dat
     lasts = [arrival, *[F.when(F.isnotnull(name), arrival) for name in rule.last_known]]
     chosen = F.array(F.min_by(whole, arrival), *[F.max_by(whole, last) for last in lasts])
     claims = messages.filter(_flaw().isNull()).groupBy(_CLAIM)
-    few = claims.agg(F.array_distinct(F.array_compact(chosen)).alias("few"), F.count("*").alias("n"))
+    each_once = F.array_distinct(F.array_compact(chosen))
+    few = claims.agg(each_once.alias("few"), F.count("*").alias("n"))
     return scratch_table(few.select(F.inline("few"), F.expr("n / size(few) as stands_for")))
 
 

@@ -55,7 +55,7 @@ def write_tiles(parts: DataFrame, folder: str) -> DataFrame:
     """Stream each tile's parts, in order, into one file ``<layer>/<zoom>/<x>/<y>.mvt``.
 
     Executors write the files when the result is computed, never holding a whole tile. It has one
-    row per tile: ``layer``, the tile, its ``features`` and ``bytes``, and its ``file`` in the folder.
+    row per tile: ``layer``, the tile, ``features``, ``bytes`` and its ``file`` in the folder.
     """
     address = ["layer", *TILE]
 

@@ -80,7 +80,8 @@ def _stage_refresh(warehouse: Warehouse, layer: Table, source: Version, name: st
         kept = [path for path in published.paths if period_of(path) not in changed]
         redone = [path for path in source.paths if period_of(path) in changed]
     _, view = _VIEWS[layer]
-    fresh = _stage_rows(warehouse, layer, view(warehouse.tables.load(replace(source, paths=redone))))
+    rows = view(warehouse.tables.load(replace(source, paths=redone)))
+    fresh = _stage_rows(warehouse, layer, rows)
     return Version(kept + fresh.paths, fresh.schema, {"shows": source.paths})
 
 

@@ -84,8 +84,8 @@ def vector_tile_archive(
     what lies within that many of its 4096 units around it.
     """
     store = Warehouse(spark, out_dir).public_tiles
-    folder = store.new_folder(VECTOR_TILE_FILES)
-    listed = store.stage(VECTOR_TILES, write_tiles(vector_tile_parts(spark, data_dir, buffer), folder))
+    parts, folder = vector_tile_parts(spark, data_dir, buffer), store.new_folder(VECTOR_TILE_FILES)
+    listed = store.stage(VECTOR_TILES, write_tiles(parts, folder))
     store.commit({VECTOR_TILES: listed, VECTOR_TILE_FILES: Version([folder], StructType())})
     return store.load(listed)
 

@@ -51,7 +51,7 @@ class Inbox:
         return self._folders.load(Version(paths, schema))
 
     def add(self, entries: DataFrame) -> DataFrame:
-        """Write a batch's entries. Returns its pages, which count once ``stage_index`` is committed."""
+        """Write a batch's entries and return its pages, which count once they are indexed."""
         folder = self.new_folder("entries")
         self.keep(folder, entries)
         pages = pages_of(self.load([folder], entries.schema))

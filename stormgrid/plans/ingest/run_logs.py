@@ -51,7 +51,7 @@ class RunLog:
         return {self.open_name: self._store.stage_append(self.open_name, rows)}
 
     def begin(self, source: str) -> dict:
-        """Log the next run as running, and return its ``poll_id``, ``source`` and ``started_at``."""
+        """Log the next run as running; return its ``poll_id``, ``source`` and ``started_at``."""
         latest = self.rows().agg(F.max("poll_id")).first()[0] if self.exists() else 0
         run = {"poll_id": (latest or 0) + 1, "source": source, "started_at": _now()}
         self._store.commit(self.stage_opening(self._one_row(run)))

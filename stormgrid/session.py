@@ -68,7 +68,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def _scan_partitions(rows: DataFrame) -> int:
-    """The partitions of the plan's inputs. Asking for those of its result would run its shuffles."""
+    """The partitions of the plan's inputs. Asking for its result's would run its shuffles."""
     scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
     return sum(scans.apply(index).execute().getNumPartitions() for index in range(scans.size()))
 

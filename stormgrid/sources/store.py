@@ -150,12 +150,13 @@ class Store:
     def stage_periods(
         self, name: str, rows: DataFrame, period: Period | None, order: Sequence[Column] = ()
     ) -> Version:
-        """Write rows in one folder for each ``period``, if one is given, with files in ``order``."""
+        """Write rows in one folder for each ``period``, if any, with files in ``order``."""
         if period is None:
             return self.stage(name, rows.sortWithinPartitions(*order) if order else rows)
-        parted = rows.withColumn(_PERIOD, _period_number(period))
-        written = self.stage(name, parted.sortWithinPartitions(_PERIOD, *order), partitionBy=_PERIOD)
-        return Version(self._folders_like(f"{written.paths[0]}/{_PERIOD}=*"), rows.schema)
+        numbered = rows.withColumn(_PERIOD, _period_number(period))
+        laid_out = numbered.sortWithinPartitions(_PERIOD, *order)
+        written = self.stage(name, laid_out, partitionBy=_PERIOD)
+        return Version(self.subfolders(*written.paths), rows.schema)
 
     def stage_split(
         self, name: str, rows: DataFrame, by: str, values: Iterable[str]
@@ -239,13 +240,17 @@ class Store:
         """The folders that no current version needs; a running job may still be using some."""
         used = {path for version in self.versions().values() for path in version.paths}
         partly_used = {path.rpartition("/")[0] for path in used}
-        written = set(self._folders_like(f"{self.root}/[!_]*/*"))
-        parts = {part for whole in written & partly_used for part in self._folders_like(f"{whole}/*")}
-        return sorted((written | parts) - used - partly_used)
-
-    def _folders_like(self, pattern: str) -> list[str]:
-        found = self._files.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString() for status in found)
+        written = {folder for table in self.subfolders() for folder in self.subfolders(table)}
+        for folder in written & partly_used:
+            written.update(self.subfolders(folder))
+        return sorted(written - used - partly_used)
+
+    def subfolders(self, folder: str | None = None) -> list[str]:
+        """What lies directly in a folder, by default the store's own, but for hidden names."""
+        path = self._path(folder or self.root)
+        found = self._files.listStatus(path) if self._files.exists(path) else []
+        paths = (status.getPath().toString() for status in found)
+        return sorted(path for path in paths if not path.rpartition("/")[2].startswith(("_", ".")))
 
     def _owns(self, path: str) -> bool:
         """Folders outside the store may change or vanish, so a new version never keeps them."""

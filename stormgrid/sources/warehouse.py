@@ -37,11 +37,15 @@ class Warehouse:
         """A private table under its declared schema, without any bookkeeping columns."""
         return self.tables.read(table.name).select(*table.columns)
 
+    def stores(self) -> list[Store]:
+        """All stores with commits, those of the exported map windows included."""
+        windows = Store(self.spark, f"{self.root}/public/windows").subfolders()
+        public = self.public_layers, self.public_exports, self.public_tiles
+        return [self.tables, self.exports, *public, *(Store(self.spark, each) for each in windows)]
+
     def unused_folders(self) -> list[str]:
         """The folders of old or unfinished versions, for a retention policy to expire."""
-        public = self.public_layers, self.public_exports, self.public_tiles
-        stores = self.tables, self.exports, *public
-        return [folder for store in stores for folder in store.unused_folders()]
+        return [folder for store in self.stores() for folder in store.unused_folders()]
 
     def progress_folder(self, stream: str) -> str:
         """Where a stream saves how far it has read."""

@@ -62,7 +62,7 @@ def _merge_batch(warehouse: Warehouse, batch: DataFrame) -> int:
         return rejected.unionByName(earlier.join(judged, "update_id", "left_anti"))
 
     merge = partial(merge_messages, messages=decisive, feeders=feeders)
-    changes = {OUTAGES: (decisive.select("outage_id"), merge), REJECTED_UPDATES: (judged, judge_again)}
+    changes = {OUTAGES: (named, merge), REJECTED_UPDATES: (judged, judge_again)}
     store.commit_all(
         {
             table.name: partial(store.stage_change, keys=keys, change=change, period=table.period)

@@ -44,10 +44,12 @@ def test_refused_data_gives_a_message_and_a_failing_status(tmp_path, capsys):
     assert main(["outage_sync", data, "--no-strict"]) == 0
 
 
-def test_replaced_folders_are_listed_as_unused(spark, warehouse, capsys):
+def test_current_and_replaced_folders_are_listed_apart(spark, warehouse, capsys):
     for number in range(2):
         warehouse.tables.append("numbers", spark.range(number, number + 1))
     replaced = warehouse.tables.current("numbers").paths
     warehouse.tables.write("numbers", spark.range(2))
     assert main(["unused", warehouse.root]) == 0
     assert capsys.readouterr().out.splitlines() == sorted(replaced)
+    assert main(["where", warehouse.root]) == 0
+    assert capsys.readouterr().out == f"numbers\t{warehouse.tables.current('numbers').paths[0]}\n"

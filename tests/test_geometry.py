@@ -125,7 +125,7 @@ def test_the_catalog_lists_an_untyped_layer_and_typing_must_be_true(spark):
         (None, None),
         ("Point", 4326),
     ]
-    assert column(layers.layer_counts(both), "layer", "features") == {"untyped": 1, "typed": 1}
+    assert column(layers.layer_catalog(both), "layer", "features") == {"untyped": 1, "typed": 1}
     with pytest.raises(TypeError, match="not a LineString"):
         layers.type_geometry(untyped, "LineString")
 

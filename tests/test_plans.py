@@ -103,7 +103,8 @@ def test_page_bodies_are_shuffled_once(spark, sample):
 
 
 def test_an_upsert_scans_the_messages_twice(spark, sample):
-    [pushed], scanned = read_tables(spark, sample, OUTAGE_UPDATES), spark.sparkContext.accumulator(0)
+    [pushed] = read_tables(spark, sample, OUTAGE_UPDATES)
+    scanned = spark.sparkContext.accumulator(0)
 
     def counting(batches):
         for batch in batches:
@@ -118,4 +119,5 @@ def test_an_upsert_scans_the_messages_twice(spark, sample):
 
 def test_a_tile_lookup_opens_only_the_folder_of_its_zoom(spark, sample):
     lookup = final_plan(outage_tiles(spark, sample).filter("zoom = 12 and tile_x = 228"))
-    assert re.search(r"PartitionFilters: .*zoom#\d+ = 12", lookup) and "EqualTo(tile_x,228)" in lookup
+    assert re.search(r"PartitionFilters: .*zoom#\d+ = 12", lookup)
+    assert "EqualTo(tile_x,228)" in lookup

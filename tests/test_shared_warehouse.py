@@ -70,7 +70,8 @@ def test_restoring_and_inserting_are_logged_and_published(spark, tmp_path, wareh
     expected = {updates.restore_outages: {"on"}, updates.insert_new_outages: {"on", "new"}}
     for job, public_ids in expected.items():
         job(spark, data, warehouse.root)
-        assert keyed(warehouse.public_layers.read("outages_public"), "outage_id").keys() == public_ids
+        published = warehouse.public_layers.read("outages_public")
+        assert keyed(published, "outage_id").keys() == public_ids
     runs = rows_of(RunLog(warehouse, MESSAGES).rows())
     assert [(run["status"], run["rows_upserted"]) for run in runs] == [("ok", 1)] * 2
 

@@ -88,7 +88,7 @@ def test_a_change_to_a_table_that_has_moved_on_is_refused(spark, store):
 
 def test_a_change_rewrites_only_the_periods_with_its_keys_and_the_latest(spark, store):
     tens = Period("at", 10)
-    numbers = spark.range(-20, 60).withColumns({"at": F.timestamp_seconds("id"), "seen": F.lit(False)})
+    numbers = spark.range(-20, 60).selectExpr("id", "timestamp_seconds(id) as at", "false as seen")
     store.append("numbers", numbers.filter("id % 2 = 0"), tens)
     store.append("numbers", numbers.filter("id % 2 != 0"), tens)
     before = store.version("numbers").paths

@@ -129,14 +129,15 @@ def test_a_poll_that_a_late_page_spoils_is_undone(spark, warehouse, outages):
 
 def test_undoing_a_poll_keeps_what_other_jobs_wrote(spark, tmp_path, warehouse, outages):
     def push(job, sent: dict) -> None:
-        job(spark, write_tables(tmp_path / sent["outage_id"], outage_updates=[sent]), warehouse.root)
+        folder = write_tables(tmp_path / sent["outage_id"], outage_updates=[sent])
+        job(spark, folder, warehouse.root)
 
     def run(pages: list[dict]) -> None:
         outages.run(frame(spark, OUTAGE_PAGES, pages))
 
     run(poll(0, [outage_feature(outage_id="stored", CAUSE="vehicle")]))
     push(updates.insert_new_outages, message(1, "pushed", cause_category="planned"))
-    run(poll(1, [outage_feature(outage_id=each, CAUSE="wind") for each in ("stored", "pushed", "x")]))
+    run(poll(1, [outage_feature(outage_id=k, CAUSE="wind") for k in ("stored", "pushed", "x")]))
     push(updates.restore_outages, message(2, "stored", status="restored"))
     run([page(1, 50, [])])
 
@@ -155,7 +156,7 @@ def test_polls_undone_one_after_another_leave_the_one_that_stands(spark, warehou
         return column(warehouse.read(OUTAGES), "outage_id", "cause_category")
 
     def both(poll_id: int) -> list[dict]:
-        features = [outage_feature(outage_id=each, CAUSE=str(poll_id)) for each in ("stored", "new")]
+        features = [outage_feature(outage_id=k, CAUSE=str(poll_id)) for k in ("stored", "new")]
         return poll(poll_id, features)
 
     causes_after(both(2))

@@ -12,7 +12,7 @@ from unittest import mock
 from stormgrid.operators import tile_archive
 from stormgrid.operators.tiling import tile_lines, tile_points
 from stormgrid.plans.delivery import tiles, traffic
-from stormgrid.schemas import DEVICES, FEEDERS, FEEDERS_PUBLIC, INSTANT, OUTAGES, OUTAGES_PUBLIC
+from stormgrid.schemas import DEVICES, FEEDERS, FEEDERS_PUBLIC, INSTANT, OUTAGES_PUBLIC
 from tests.support import (
     at,
     device,
@@ -153,7 +153,8 @@ def test_a_crowded_tile_is_one_row_and_one_file_with_all_its_features(
     data = write_tables(tmp_path, outages=[*crowd, outage("far", geom=point(100, 0))])
 
     def served() -> dict:
-        listed = keyed(tiles.vector_tile_archive(spark, data, warehouse.root).filter("zoom = 7"), "tile_x")
+        archive = tiles.vector_tile_archive(spark, data, warehouse.root)
+        listed = keyed(archive.filter("zoom = 7"), "tile_x")
         files = {x: tile_bytes(warehouse, "outages_public", 7, x, 64) for x in listed}
         sizes = {x: (row["features"], row["bytes"]) for x, row in listed.items()}
         assert sizes == {64: (200, len(files[64])), 99: (1, len(files[99]))}
