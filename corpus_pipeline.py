@@ -15,7 +15,7 @@ from stormgrid.llm.near_duplicates import drop_near_duplicates
 from stormgrid.llm.quality_classifier import drop_low_quality
 from stormgrid.llm.queries import quality_model, read_corpus_table, training_pieces
 from stormgrid.llm.secret_scan import redact_secrets
-from stormgrid.llm.tables import staged
+from stormgrid.llm.tables import Staged
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,10 +35,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked and its length brought up to date."""
-    redacted = redact_secrets(docs)
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), F.col("n_chars")))
+    return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +54,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        written = Staged.write(stage(spark, docs, sf_dir))
+        if earlier:
+            earlier.discard()
+        docs, earlier = written.rows, written
     return docs

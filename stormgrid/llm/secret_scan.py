@@ -153,10 +153,16 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return docs.select("doc_id", secret_spans("text", rules).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, mask: str = MASK, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame,
+    mask: str = MASK,
+    rules: tuple[Rule, ...] = RULES,
+    length_column: str | None = None,
+) -> DataFrame:
     """The same rows and columns, with one ``mask`` in ``text`` for each run of overlapping secrets.
 
-    A text without secrets is left as it is, a null one too.
+    A ``length_column`` follows the new text. A row without secrets, or with a null text, is left as
+    it is.
     """
     text = F.col("doc.text")
 
@@ -171,9 +177,13 @@ def redact_secrets(docs: DataFrame, mask: str = MASK, rules: tuple[Rule, ...] =
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
     redacted = F.aggregate("spans", nothing, hide, with_rest)
-    cleaned = F.when(F.size("spans") > 0, redacted).otherwise(text)
+    changed = F.col("doc").withField("text", redacted)
+    if length_column:
+        length = F.length(redacted).cast(docs.schema[length_column].dataType)
+        changed = changed.withField(length_column, length)
     scanned = docs.select(F.struct("*").alias("doc"), secret_spans("text", rules).alias("spans"))
-    return scanned.select(F.col("doc").withField("text", cleaned).alias("doc")).select("doc.*")
+    cleaned = F.when(F.size("spans") > 0, changed).otherwise(F.col("doc"))
+    return scanned.select(F.inline(F.array(cleaned)))
 
 
 def _fold(text: str) -> str:

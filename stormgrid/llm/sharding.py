@@ -70,7 +70,7 @@ def draw_without_replacement(
     """One exact multivariate hypergeometric draw. numpy's own stops at a billion balls.
 
     Taking or returning each ball by a coin treats all balls alike, so the subset is uniform when
-    its size comes out right. Each round leaves about the square root of the error before it.
+    its size comes out right. Each pass leaves about the square root of the error before it.
     """
     taken = np.zeros_like(urn)
     while missing := size - int(taken.sum()):

@@ -40,7 +40,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """A ``tokenizers`` file, read on the driver and loaded once in each worker that encodes."""
+    """A ``tokenizers`` file, broadcast, and loaded once in each worker that encodes."""
 
     def __init__(self, spark: SparkSession, path: str, end_id: int = END_ID) -> None:
         self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})
