@@ -26,10 +26,15 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 def small_batches(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches with about ``limit`` bytes of ``text``."""
+    """The same rows, in batches with about ``limit`` bytes of ``text``.
+
+    Workers outlive their tasks, so at the end the memory that allocators hold on to is given back.
+    """
     for batch in batches:
         for part in slices(batch["text"], limit):
             yield batch[part]
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def runs(values: np.ndarray) -> Iterator[slice]:

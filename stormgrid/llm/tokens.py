@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +21,10 @@ END_ID = 2
 ID_TYPE = np.dtype("<u4")
 
 # Texts are best encoded this many bytes at a time.
-ENCODING_BYTES = 8 << 20
+ENCODING_BYTES = 3 << 20
 
-# A worker remembers this many words, and this many bytes of them.
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 800_000, 16 << 20
+# A worker remembers this many bytes of words, which is nearly a million of them.
+_REMEMBERED_BYTES = 16 << 20
 
 # The last bytes but one of Unicode's white space beyond ASCII, in UTF-8.
 _IN_WIDE_SPACE = 0xC2, 0x9A, 0x80, 0x81
@@ -50,7 +51,7 @@ class Encoder:
         """The ids of each whole text and then the end id, as ``ID_TYPE``."""
         shared = self._shared.value
         if "words" not in shared:
-            shared["words"] = WordMemory(Tokenizer.from_str(shared["definition"]))
+            shared["words"] = WordMemory(shared["definition"])
         return [ids + self._end for ids in shared["words"].encode(texts)]
 
 
@@ -61,29 +62,38 @@ class WordMemory:
     byte-level and word-level vocabularies. A tokenizer that fails a probe gets whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer, self._parted = tokenizer, Tokenizer.from_str(tokenizer.to_str())
+    def __init__(self, definition: str) -> None:
+        self._definition, self._parted = definition, _load(definition)
+        expected = _ids_of(self._parted, _PROBE)
         self._parted.add_special_tokens([_PARTING])
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-        self.by_word = self._word_by_word(pa.array([_PROBE])) == [self._whole(_PROBE)]
+        self.by_word = self._word_by_word(pa.array([_PROBE])) == [expected]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         return self._word_by_word(texts) if self.by_word else [*map(self._whole, strings(texts))]
 
     def _word_by_word(self, texts: pa.Array) -> list[bytes]:
-        split, known = _cut_into_words(texts), len(self._words)
-        coded = pa.concat_arrays([self._words, split.values]).dictionary_encode()
-        words, new = coded.dictionary, coded.dictionary[known:]
+        split = _cut_into_words(texts)
+        coded = split.values.dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        by_text = pa.LargeListArray.from_arrays(split.offsets, ids)
+        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Known words are sought among them, so the hash table is small."""
+        found = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
+        places = np.full(len(words) + 1, -1, dtype=np.int32)
+        places[found] = np.arange(len(found), dtype=np.int32)
+        missing = np.flatnonzero(places[:-1] < 0)
+        places[missing] = len(self._words) + np.arange(len(missing))
+        new = words.take(missing)
         ids = pa.concat_arrays([self._ids, *(self._each(new[some]) for some in slices(new, 2048))])
+        known = pa.concat_arrays([self._words, new])
 
         # Common words came first, so the newest are the ones to forget.
-        fitting = np.searchsorted(pc.binary_length(words).to_numpy().cumsum(), _REMEMBERED_BYTES)
-        self._words, self._ids = (each[: min(fitting, _REMEMBERED_WORDS)] for each in (words, ids))
-
-        by_text = pa.LargeListArray.from_arrays(split.offsets, ids.take(coded.indices[known:]))
-        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+        kept = len(self._words) if known.nbytes > _REMEMBERED_BYTES else len(known)
+        self._words, self._ids = known[:kept], ids[:kept]
+        return ids.take(places[:-1])
 
     def _each(self, words: pa.Array) -> pa.Array:
         joined = _PARTING.join([*strings(words), ""])
@@ -96,8 +106,22 @@ class WordMemory:
         return _from_offsets(pa.large_binary(), offsets, np.delete(ids, ends))
 
     def _whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
+        return _ids_of(self._unchanged, text)
+
+    @cached_property
+    def _unchanged(self) -> Tokenizer:
+        return _load(self._definition)
+
+
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> bytes:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
 
 def _cut_into_words(texts: pa.Array) -> pa.LargeListArray:

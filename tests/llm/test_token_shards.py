@@ -29,7 +29,7 @@ FRAGMENTS = [
 
 @cache
 def word_memory(name: str) -> WordMemory:
-    return WordMemory(tokenizer(name))
+    return WordMemory(tokenizer(name).to_str())
 
 
 @pytest.mark.parametrize("name", [SHARD_TOKENIZER, PACKING_TOKENIZER])
@@ -43,7 +43,7 @@ def test_word_by_word_encoding_equals_that_of_the_whole_text(name, texts):
 
 
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
-    memory = WordMemory(Tokenizer(models.BPE({"e": 0, " ": 1, "e ": 2}, [("e", " ")])))
+    memory = WordMemory(Tokenizer(models.BPE({"e": 0, " ": 1, "e ": 2}, [("e", " ")])).to_str())
     assert np.frombuffer(memory.encode(pa.array(["e e"]))[0], ID_TYPE).tolist() == [2, 0]
 
 
