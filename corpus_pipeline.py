@@ -15,32 +15,34 @@ from stormgrid.llm.near_duplicates import drop_near_duplicates
 from stormgrid.llm.quality_classifier import drop_low_quality
 from stormgrid.llm.queries import quality_model, read_corpus_table, training_pieces
 from stormgrid.llm.secret_scan import redact_secrets
-from stormgrid.llm.tables import Staged
+from stormgrid.llm.tables import Staged, in_small_batches
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learnt from the trusted ones rejects."""
-    return drop_low_quality(docs, quality_model(spark, docs, sf_dir))
+    return drop_low_quality(in_small_batches(docs), quality_model(spark, docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half of a benchmark item or more."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(in_small_batches(docs), benchmark)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked and its length brought up to date."""
-    return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
+    length_column = "n_chars" if "n_chars" in docs.columns else None
+    return redact_secrets(in_small_batches(docs), length_column=length_column)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences, and return each piece with its place and its ids."""
-    return training_pieces(docs)
+    return training_pieces(in_small_batches(docs))
 
 
 STAGES = [

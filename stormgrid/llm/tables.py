@@ -12,6 +12,8 @@ from stormgrid.session import new_folder, temporary_settings
 # Once a table is written, nothing can need the shuffles behind it again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
 # A group's rows are split this many ways: one bit of a long for each.
 _SALTS = 64
 
@@ -46,6 +48,17 @@ def staged(rows: DataFrame) -> DataFrame:
     return Staged.write(rows).rows
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows, which Spark now hands to Python a few megabytes at a time.
+
+    Its default batch is held twice over, outside the heap. The setting is read when a plan runs, so
+    it stays set; a session that has its own keeps that.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return docs
+
+
 def text_or_empty(column: Column | str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
