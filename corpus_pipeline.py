@@ -17,6 +17,9 @@ from stormgrid.llm.queries import quality_model, read_corpus_table, training_pie
 from stormgrid.llm.secret_scan import redact_secrets
 from stormgrid.llm.tables import Staged, in_small_batches
 
+# By the last stage the executors' heaps have grown in full, so packing trades time for memory.
+_REMEMBERED_BYTES = 2 << 20
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learnt from the trusted ones rejects."""
@@ -42,7 +45,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences, and return each piece with its place and its ids."""
-    return training_pieces(in_small_batches(docs))
+    return training_pieces(in_small_batches(docs), remembered_bytes=_REMEMBERED_BYTES)
 
 
 STAGES = [

@@ -21,7 +21,7 @@ from stormgrid.llm.secret_scan import BASE_RULES, find_secrets
 from stormgrid.llm.sharding import shuffle_into_shards
 from stormgrid.llm.tables import text_or_empty, trusted_documents
 from stormgrid.llm.token_shards import write_token_shards
-from stormgrid.llm.tokens import ID_TYPE, Encoder, tokenizer_file
+from stormgrid.llm.tokens import ID_TYPE, REMEMBERED_BYTES, Encoder, tokenizer_file
 from stormgrid.session import new_folder, on_all_cores
 
 SHARD_TOKENIZER = "byte_bpe_50k.json"
@@ -120,9 +120,12 @@ def packed_pieces(
     return training_pieces(docs, tokenizer_dir).drop("ids")
 
 
-def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def training_pieces(
+    docs: DataFrame, tokenizer_dir: str | None = None, remembered_bytes: int = REMEMBERED_BYTES
+) -> DataFrame:
     """The packed pieces of some documents, with their ``ids`` and a checksum of those."""
-    encoder = Encoder(docs.sparkSession, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    path = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    encoder = Encoder(docs.sparkSession, path, remembered_bytes=remembered_bytes)
     digest = F.crc32("ids").alias("ids_crc32")
     return pack_documents(docs, encoder).select(
         "doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset", "ids"

@@ -23,8 +23,9 @@ ID_TYPE = np.dtype("<u4")
 # Texts are best encoded this many bytes at a time.
 ENCODING_BYTES = 3 << 20
 
-# A worker remembers this many bytes of words, which is nearly a million of them.
-_REMEMBERED_BYTES = 16 << 20
+# By default a worker remembers this many bytes of words, which is nearly a million of them. Fewer
+# cost more time and less memory, and give the same ids.
+REMEMBERED_BYTES = 16 << 20
 
 # The last bytes but one of Unicode's white space beyond ASCII, in UTF-8.
 _IN_WIDE_SPACE = 0xC2, 0x9A, 0x80, 0x81
@@ -43,7 +44,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """A ``tokenizers`` file, broadcast, and loaded once in each worker that encodes."""
 
-    def __init__(self, spark: SparkSession, path: str, end_id: int = END_ID) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        end_id: int = END_ID,
+        remembered_bytes: int = REMEMBERED_BYTES,
+    ) -> None:
+        self._remembered_bytes = remembered_bytes
         self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})
         self._end = struct.pack("<I", end_id)
 
@@ -51,7 +59,7 @@ class Encoder:
         """The ids of each whole text and then the end id, as ``ID_TYPE``."""
         shared = self._shared.value
         if "words" not in shared:
-            shared["words"] = WordMemory(shared["definition"])
+            shared["words"] = WordMemory(shared["definition"], self._remembered_bytes)
         return [ids + self._end for ids in shared["words"].encode(texts)]
 
 
@@ -62,7 +70,8 @@ class WordMemory:
     byte-level and word-level vocabularies. A tokenizer that fails a probe gets whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered_bytes: int = REMEMBERED_BYTES) -> None:
+        self._remembered_bytes = remembered_bytes
         self._definition, self._parted = definition, _load(definition)
         expected = _ids_of(self._parted, _PROBE)
         self._parted.add_special_tokens([_PARTING])
@@ -91,7 +100,7 @@ class WordMemory:
         known = pa.concat_arrays([self._words, new])
 
         # Common words came first, so the newest are the ones to forget.
-        kept = len(self._words) if known.nbytes > _REMEMBERED_BYTES else len(known)
+        kept = len(self._words) if known.nbytes > self._remembered_bytes else len(known)
         self._words, self._ids = known[:kept], ids[:kept]
         return ids.take(places[:-1])
 
