@@ -130,6 +130,15 @@ class Scanner:
                         found.append((start, number, match.end()))
         return [(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
 
+    def masked(self, text: str, mask: str = MASK) -> str | None:
+        """The text with one mask for each run of overlapping secrets, or None if it has none."""
+        gaps, hidden_to = [], 0
+        for _, start, end in self.spans(text):
+            if start >= hidden_to:
+                gaps.append(text[hidden_to:start])
+            hidden_to = max(hidden_to, end)
+        return mask.join([*gaps, text[hidden_to:]]) if gaps else None
+
 
 def secret_spans(text: Column | str, rules: tuple[Rule, ...] = RULES) -> Column:
     """An array of ``kind``, ``start`` and ``end`` (code points from 0, end exclusive).
@@ -142,8 +151,7 @@ def secret_spans(text: Column | str, rules: tuple[Rule, ...] = RULES) -> Column:
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner(rules)
         for texts in batches:
-            each = (text for part in slices(texts) for text in strings(texts[part]))
-            yield pa.array([scanner.spans(text) for text in each], _SPANS)
+            yield pa.array([scanner.spans(text) for text in _each(texts)], _SPANS)
 
     return scan(text)
 
@@ -162,30 +170,28 @@ def redact_secrets(
     """The same rows and columns, with one ``mask`` in ``text`` for each run of overlapping secrets.
 
     A ``length_column`` follows the new text. A row without secrets, or with a null text, is left as
-    it is.
+    it is. A text is copied once, however many secrets it holds.
     """
-    text = F.col("doc.text")
-
-    def hide(before: Column, span: Column) -> Column:
-        gap = text.substr(before["end"] + 1, span["start"] - before["end"])
-        added = F.when(span["start"] >= before["end"], F.concat(gap, F.lit(mask)))
-        so_far = F.concat_ws("", before["text"], added)
-        return F.struct(so_far.alias("text"), F.greatest(before["end"], span["end"]).alias("end"))
 
-    def with_rest(before: Column) -> Column:
-        return F.concat(before["text"], F.substr(text, before["end"] + 1))
+    @F.arrow_udf("string")
+    def hide(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scanner = Scanner(rules)
+        for texts in batches:
+            yield pa.array([scanner.masked(text, mask) for text in _each(texts)], pa.string())
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    redacted = F.aggregate("spans", nothing, hide, with_rest)
-    changed = F.col("doc").withField("text", redacted)
+    scanned = docs.select(F.struct("*").alias("doc"), hide("text").alias("masked"))
+    changed = F.col("doc").withField("text", F.col("masked"))
     if length_column:
-        length = F.length(redacted).cast(docs.schema[length_column].dataType)
+        length = F.length("masked").cast(docs.schema[length_column].dataType)
         changed = changed.withField(length_column, length)
-    scanned = docs.select(F.struct("*").alias("doc"), secret_spans("text", rules).alias("spans"))
-    cleaned = F.when(F.size("spans") > 0, changed).otherwise(F.col("doc"))
+    cleaned = F.when(F.isnotnull("masked"), changed).otherwise(F.col("doc"))
     return scanned.select(F.inline(F.array(cleaned)))
 
 
+def _each(texts: pa.Array) -> Iterator[str]:
+    return (text for part in slices(texts) for text in strings(texts[part]))
+
+
 def _fold(text: str) -> str:
     """One ASCII character for each code point, so that places stay the same."""
     return text.encode("ascii", "replace").translate(_FOLDED).decode("ascii")

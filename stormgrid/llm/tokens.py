@@ -89,7 +89,7 @@ class WordMemory:
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. Known words are sought among them, so the hash table is small."""
+        """The ids of distinct words. Known ones are sought among them, for a small hash table."""
         found = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
         places = np.full(len(words) + 1, -1, dtype=np.int32)
         places[found] = np.arange(len(found), dtype=np.int32)

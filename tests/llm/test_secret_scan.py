@@ -83,3 +83,11 @@ def test_secrets_are_found_and_masked_and_nothing_else_changes(spark):
 def test_an_empty_table(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
     assert redact_secrets(documents(spark, [])).isEmpty()
+
+
+def test_a_long_list_of_secrets_is_masked_whole(spark):
+    # Made-up digests. Copying the text anew for each of them would take minutes.
+    lines = range(100_000)
+    listing = "".join(f"é{line} {line:032x}\n" for line in lines)
+    [row] = redact_secrets(documents(spark, [(1, listing)]), mask="*").collect()
+    assert row["text"].splitlines() == [f"é{line} *" for line in lines]
