@@ -21,6 +21,9 @@ ZOOMS = range(7, 17)
 EXTENT = 4096
 TILE = ["zoom", "tile_x", "tile_y"]
 
+# The width of a strip of the map in its finest tiles, about a tenth of a degree.
+_TILES_PER_STRIP = 16
+
 
 def _at_zooms(rows: DataFrame, zooms: Sequence[int]) -> DataFrame:
     """One copy of each row per ``zoom``, with the number of tiles along the world's ``_side``."""
@@ -58,17 +61,23 @@ def tile_points(points: DataFrame, zooms: Sequence[int] = ZOOMS, buffer: int = 0
 
 
 def tile_lines(
-    lines: DataFrame, key: str, zooms: Sequence[int] = ZOOMS, buffer: int = 0
+    lines: DataFrame,
+    key: str,
+    zooms: Sequence[int] = ZOOMS,
+    buffer: int = 0,
+    by_place: bool = False,
 ) -> DataFrame:
     """Each line in every tile where it has length: that ``clipped_length``, and its ``pieces``.
 
     A segment is cut into tile columns, and each stretch into tile rows, so the work follows the
-    tiles that it really crosses and not those in its bounding box.
+    tiles that it really crosses and not those in its bounding box. With ``by_place``, each
+    partition of the result covers one stretch of the map, for one more pass over the lines.
     """
-    attributes, margin = lines.drop("geom").columns, buffer / EXTENT
     # Shuffled while it is one row, a line can be regrouped in place once it has become many. The
     # number of tasks is given, or Spark would judge the work by the size of those single rows.
-    spread = lines.repartition(task_count(lines.sparkSession), key)
+    tasks = task_count(lines.sparkSession)
+    spread = _in_ranges_of_place(lines, key, tasks) if by_place else lines.repartition(tasks, key)
+    attributes, margin = spread.drop("geom").columns, buffer / EXTENT
     projected = spread.withColumn("geom", F.transform("geom", to_world))
     numbered = F.posexplode(segments(F.col("geom"))).alias("_number", "_segment")
     moving = projected.select(*attributes, numbered).filter("_segment.a != _segment.b")
@@ -94,9 +103,17 @@ def tile_lines(
             F.sort_array(F.collect_list("_stretch")).alias("pieces"),
         )
         .withColumn("pieces", _chain(F.col("pieces")))
+        .drop("_strip", "_row")
     )
 
 
+def _in_ranges_of_place(lines: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Share out lines by where they start, strip by strip. The key splits a crowded place."""
+    start = finest_tile(F.get("geom", 0))
+    place = {"_strip": F.floor(start["x"] / _TILES_PER_STRIP), "_row": start["y"].cast("long")}
+    return lines.withColumns(place).repartitionByRange(tasks, *place, key)
+
+
 def _ends(axis: str) -> tuple[Column, Column]:
     """Where the segment begins and ends on one axis, measured in tiles."""
     return F.col(f"_a{axis}"), F.col(f"_b{axis}")

@@ -58,7 +58,7 @@ def outage_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def feeder_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clip every public feeder to the tiles that it crosses at each zoom."""
-    tiles = tile_lines(public_view(spark, data_dir, FEEDERS_PUBLIC), "feeder_id")
+    tiles = tile_lines(public_view(spark, data_dir, FEEDERS_PUBLIC), "feeder_id", by_place=True)
     return _write_tiles(Warehouse(spark, out_dir), "feeder_tiles", tiles)
 
 

@@ -42,8 +42,9 @@ def test_redacting_shuffles_nothing_and_tiling_only_whole_lines(spark, sample):
     outages, feeders = read_tables(spark, sample, OUTAGES, FEEDERS)
     assert "Exchange" not in final_plan(tile_points(outages_public(outages)))
     assert "Exchange" not in final_plan(feeders_public(feeders))
-    clipping = final_plan(tile_lines(feeders_public(feeders), "feeder_id"))
-    assert clipping.count("Exchange") == 1 and "Generate" not in clipping.split("Exchange")[1]
+    for by_place in (False, True):
+        clipping = final_plan(tile_lines(feeders_public(feeders), "feeder_id", by_place=by_place))
+        assert clipping.count("Exchange") == 1 and "Generate" not in clipping.split("Exchange")[1]
 
 
 def test_rankings_are_cut_down_before_their_shuffle(spark, sample):

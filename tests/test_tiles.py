@@ -181,3 +181,14 @@ def test_transfer_volume_counts_a_tile_per_request_and_once_per_refresh(spark, t
         [row] = rows_of(traffic.tile_transfer_volume(spark, data))
     assert tiles.vector_tile_parts(*encode.call_args.args, **encode.call_args.kwargs).count() == 1
     assert list(row.values()) == ["outages_public", at(), 4, 3, 3 * size, 2 * size]
+
+
+def test_each_file_of_feeder_tiles_covers_its_own_stretch_of_the_map(spark, tmp_path):
+    towns = [feeder(str(n), geom=line((n, 1), (n + 0.01, 1))) for n in range(60)]
+    stored = tiles.feeder_tiles(spark, write_tables(tmp_path, feeders=towns)).filter("zoom = 16")
+    columns = defaultdict(list)
+    for file, tile_x in stored.selectExpr("input_file_name()", "tile_x").collect():
+        columns[file].append(tile_x)
+    stretches = sorted((min(own), max(own)) for own in columns.values())
+    assert len(stretches) > 1
+    assert all(west[1] < east[0] for west, east in pairwise(stretches))
