@@ -2,7 +2,8 @@
 
 A *seed* is a run of words as long as the shortest tile. Documents and items that share a seed are
 tiled against each other. Only words inside shared seeds can be in a tile, so a Bloom filter of the
-benchmark's seeds first cuts each document down to those, and the texts are never shuffled.
+benchmark's seeds first cuts each document down to those, and the texts are never shuffled. Each
+pair then gets just the seeds that it shares, so a page with many items is not copied for each.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
-from stormgrid.llm.batches import Words, hashed_words, runs, small_batches, window_hashes
+from stormgrid.llm.batches import Words, hashed_words, is_first, small_batches, window_hashes
 from stormgrid.llm.string_tiling import Tile, greedy_tiles
 from stormgrid.llm.tables import keyed, staged, with_group_facts
 from stormgrid.operators.joins import salted_join
@@ -31,7 +32,7 @@ _BIT_CHOICES = 34, 40, 46, 52
 
 _LONGS = pa.list_(pa.int64())
 _TILES = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
-_LEAKS = pa.schema(dict(row=pa.int64(), item=pa.int64(), coverage=pa.float64(), tiles=_TILES))
+_LEAK = pa.struct(dict(coverage=pa.float64(), tiles=_TILES))
 
 
 class Overlap(NamedTuple):
@@ -75,22 +76,30 @@ def drop_contaminated(
 
 
 def _leaks(rows: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``row`` with each ``item_id`` that it holds enough of, its ``coverage`` and ``tiles``."""
+
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = (batch.slice(index, 1).to_pylist()[0] for index in range(len(batch)))
-            leaks = [leak for pair in pairs if (leak := _tile_pair(pair, overlap))]
-            if leaks:
-                yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
+            leaks = pa.array([_tile_pair(pair, overlap) for pair in pairs], _LEAK)
+            named = batch.select(["row", "item_id"]).append_column("leak", leaks)
+            yield named.filter(leaks.is_valid())
 
     items = staged(_items(benchmark, overlap.shortest_tile))
-    excerpts = staged(_excerpts(rows, _seed_filter(items), overlap.shortest_tile))
-    hits = excerpts.select("row", F.explode("seeds").alias("seed"))
-    sharing = salted_join(hits, _telling_seeds(items, overlap), "seed")
+    hits = staged(_hits(rows, _seed_filter(items), overlap.shortest_tile))
+    sharing = salted_join(hits.drop("starts"), _telling_seeds(items, overlap), "seed")
     pairs = staged(sharing.select("row", "item").distinct())
-    with_items = salted_join(pairs, items.select("item", "item_words"), "item")
-    with_words = with_items.join(excerpts.drop("seeds"), "row")
-    tiled = with_words.mapInArrow(tile, from_arrow_schema(_LEAKS))
-    return tiled.join(items.select("item", "item_id"), "item")
+    with_items = salted_join(staged(_shared_seeds(pairs, items, hits)), items, "item")
+    schema = with_items.select("row", "item_id").schema.add("leak", from_arrow_type(_LEAK))
+    return with_items.mapInArrow(tile, schema).select("row", "item_id", "leak.*")
+
+
+def _shared_seeds(pairs: DataFrame, items: DataFrame, hits: DataFrame) -> DataFrame:
+    """Each pair with all seeds that it has in common, and their ``starts`` in the document."""
+    with_seeds = salted_join(pairs, items.select("item", "seeds"), "item")
+    sought = with_seeds.select("row", "item", F.explode(F.array_distinct("seeds")).alias("seed"))
+    shared = F.sort_array(F.collect_list(F.struct("seed", "starts"))).alias("shared")
+    return sought.join(hits, ["row", "seed"]).groupBy("row", "item").agg(shared)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -150,32 +159,31 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
     return slots
 
 
-def _excerpts(rows: DataFrame, slots: np.ndarray, width: int) -> DataFrame:
-    """Each row's ``seeds`` that pass the filter, with their ``doc_words`` and ``places``."""
+def _hits(rows: DataFrame, slots: np.ndarray, width: int) -> DataFrame:
+    """Each ``row`` with each ``seed`` that passes the filter, and where it ``starts`` there."""
     shared = rows.sparkSession.sparkContext.broadcast(slots)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words, offsets = _words(batch["text"])
             seeds = window_hashes(words, width).view(np.int64)
             starts = _passing(seeds, shared.value)
-            starts = starts[starts + width <= offsets[np.searchsorted(offsets, starts, "right")]]
-            docs, found = np.searchsorted(offsets, starts, "right") - 1, []
-            for run in runs(docs):
-                doc, places = docs[run.start], np.unique(starts[run, None] + np.arange(width))
-                found.append(
-                    {
-                        "row": batch["row"][doc].as_py(),
-                        "seeds": np.unique(seeds[starts[run]]),
-                        "doc_words": words[places].view(np.int64),
-                        "places": places - offsets[doc],
-                    }
-                )
-            if found:
-                yield pa.RecordBatch.from_pylist(found)
-
-    schema = "row long, seeds array<long>, doc_words array<long>, places array<long>"
-    return rows.select("row", "doc.text").mapInArrow(cut, schema)
+            docs = np.searchsorted(offsets, starts, "right") - 1
+            order = np.lexsort((seeds[starts], docs))
+            in_one_text = order[(starts + width <= offsets[docs + 1])[order]]
+            starts, docs = starts[in_one_text], docs[in_one_text]
+            firsts = np.flatnonzero(is_first(docs) | is_first(seeds[starts]))
+            bounds = np.append(firsts, len(starts))
+            yield pa.record_batch(
+                {
+                    "row": batch["row"].take(docs[firsts]),
+                    "seed": seeds[starts[firsts]],
+                    "starts": pa.ListArray.from_arrays(bounds, starts - offsets[docs]),
+                }
+            )
+
+    schema = "row long, seed long, starts array<long>"
+    return rows.select("row", "doc.text").mapInArrow(search, schema)
 
 
 def _passing(seeds: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -186,18 +194,25 @@ def _passing(seeds: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 
 def _tile_pair(pair: dict, overlap: Overlap) -> dict | None:
-    item, words, places = pair["item_words"], [], []
-    if not overlap.is_enough(len(pair["doc_words"]), len(item)):
+    """Rebuild the document's shared stretches from the item's own words, and tile the two."""
+    item, width = pair["item_words"], overlap.shortest_tile
+    in_item, word_at = {seed: start for start, seed in enumerate(pair["seeds"])}, {}
+    for hit in pair["shared"]:
+        first = in_item[hit["seed"]]
+        for start in hit["starts"]:
+            word_at.update(enumerate(item[first : first + width], start))
+    if not overlap.is_enough(len(word_at), len(item)):
         return None
-    for word, place in zip(pair["doc_words"], pair["places"]):
+    words, places = [], []
+    for place, word in sorted(word_at.items()):
         if places and place > places[-1] + 1:
             words.append(None)
             places.append(place - 1)
         words.append(word)
         places.append(place)
-    tiles = greedy_tiles(item, words, overlap.shortest_tile)
+    tiles = greedy_tiles(item, words, width)
     covered = sum(tile.length for tile in tiles)
     if not tiles or not overlap.is_enough(covered, len(item)):
         return None
     placed = [tile._replace(doc_start=places[tile.doc_start]) for tile in sorted(tiles)]
-    return dict(zip(_LEAKS.names, (pair["row"], pair["item"], covered / len(item), placed)))
+    return {"coverage": covered / len(item), "tiles": placed}

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from stormgrid.llm.decontamination import drop_contaminated, find_contamination
 from stormgrid.llm.string_tiling import greedy_tiles
+from stormgrid.operators import hot_keys
 from tests.llm.corpus import as_bag, awkward_rows, documents, prose
 
 
@@ -86,3 +87,14 @@ def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, rows)).isEmpty()
     found = find_contamination(documents(spark, rows), benchmark(spark, []))
     assert found.collect() == [(1, False, [])]
+
+
+def test_a_page_with_every_item_and_an_item_on_many_pages(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_KEY", 20)
+    items = [(k, prose(k, 30)) for k in range(50)]
+    rows = [(k, f"{prose(-k, 10)} {items[0][1]}") for k in range(1, 90)]
+    rows += [(0, " ".join(text for _, text in items)), (99, prose("clean", 50))]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items)).collect()
+    tiles = {(row.doc_id, leak.item_id): leak.tiles for row in found for leak in row.leaks}
+    expected = {(0, k): [(0, 30 * k, 30)] for k in range(50)}
+    assert tiles == expected | {(k, 0): [(0, 10, 30)] for k in range(1, 90)}
