@@ -7,9 +7,9 @@ permuted and cut by them, the cuts are exchanged, and every part is permuted aga
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,33 @@ ROWS_PER_PART = 50_000
 _PLACE_BITS = 33
 
 
+class Layout(NamedTuple):
+    """Rows spread evenly over shards, and over the parts of each; the larger ones come first."""
+
+    rows: int
+    shards: int
+    parts_per_shard: int
+
+    def part_sizes(self) -> np.ndarray:
+        shard_sizes = _even_sizes(self.rows, self.shards)
+        return _even_sizes(shard_sizes[:, None], self.parts_per_shard).ravel()
+
+    def shard(self, part: Column) -> Column:
+        return F.floor(part / self.parts_per_shard).cast("int")
+
+    def first_slot(self, part: Column) -> Column:
+        """The rows in the earlier parts of the same shard."""
+        earlier = (part % self.parts_per_shard).cast("long")
+
+        def in_shard_of(size: int) -> Column:
+            each, larger_parts = divmod(size, self.parts_per_shard)
+            return earlier * each + F.least(earlier, F.lit(larger_parts))
+
+        size, larger_shards = divmod(self.rows, self.shards)
+        is_larger = self.shard(part) < larger_shards
+        return F.when(is_larger, in_shard_of(size + 1)).otherwise(in_shard_of(size))
+
+
 def shuffle_into_shards(
     rows: DataFrame, shards: int, seed: int = 0, rows_per_part: int = ROWS_PER_PART
 ) -> DataFrame:
@@ -44,17 +71,14 @@ def shuffle_into_shards(
 
     counted = dict(placed.groupBy(F.shiftright("place", _PLACE_BITS)).count().collect())
     blocks = np.array([counted.get(block, 0) for block in range(max(counted, default=0) + 1)])
-    shard_sizes = _even_sizes(int(blocks.sum()), shards)
-    enough_for_all_tasks = -(-4 * task_count(rows.sparkSession) // shards)
-    parts_per_shard = max(enough_for_all_tasks, -(-int(shard_sizes[0]) // rows_per_part))
-    parts = np.stack([_even_sizes(size, parts_per_shard) for size in shard_sizes])
-
-    first_slots = json.dumps((parts.cumsum(axis=1) - parts).ravel().tolist())
-    first_slot = F.from_json(F.lit(first_slots), "array<long>")[F.col("part")]
-    again = Window.partitionBy("part").orderBy(F.xxhash64(F.lit(seed), F.lit("part"), "place"))
-    return placed.withColumn("part", _part_of("place", blocks, parts.ravel(), seed)).select(
-        F.floor(F.col("part") / parts_per_shard).cast("int").alias("shard"),
-        (first_slot + F.row_number().over(again) - 1).alias("slot"),
+    total = int(blocks.sum())
+    parts = max(4 * task_count(rows.sparkSession), -(-total // rows_per_part))
+    layout, part = Layout(total, shards, -(-parts // shards)), F.col("part")
+
+    again = Window.partitionBy(part).orderBy(F.xxhash64(F.lit(seed), F.lit("part"), "place"))
+    return placed.withColumn("part", _part_of("place", blocks, layout, seed)).select(
+        layout.shard(part).alias("shard"),
+        (layout.first_slot(part) + F.row_number().over(again) - 1).alias("slot"),
         "row",
     )
 
@@ -97,9 +121,10 @@ def matrix_row(block: int, blocks: np.ndarray, parts: np.ndarray, seed: int) ->
     return room
 
 
-def _part_of(place: str, blocks: np.ndarray, parts: np.ndarray, seed: int) -> Column:
+def _part_of(place: str, blocks: np.ndarray, layout: Layout, seed: int) -> Column:
     @F.arrow_udf("int")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parts = layout.part_sizes()
         cuts = lru_cache(1)(lambda block: matrix_row(block, blocks, parts, seed).cumsum())
         for places in batches:
             block, inside = np.divmod(places.to_numpy(), 1 << _PLACE_BITS)
@@ -111,5 +136,5 @@ def _part_of(place: str, blocks: np.ndarray, parts: np.ndarray, seed: int) -> Co
     return cut(place)
 
 
-def _even_sizes(total: int, count: int) -> np.ndarray:
+def _even_sizes(total: int | np.ndarray, count: int) -> np.ndarray:
     return total // count + (np.arange(count) < total % count)

@@ -7,8 +7,10 @@ from math import comb
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stormgrid.llm.sharding import (
+    Layout,
     draw_without_replacement,
     matrix_row,
     shuffle_into_shards,
@@ -58,3 +60,11 @@ def test_an_empty_table_and_a_wrong_number_of_shards(spark):
     assert shuffle_into_shards(documents(spark, []), 3).isEmpty()
     with pytest.raises(ValueError, match="at least 1"):
         shuffle_into_shards(documents(spark, []), 0)
+
+
+@pytest.mark.parametrize("layout", [Layout(2, 3, 4), Layout(103, 4, 7), Layout(10**12 + 7, 3, 11)])
+def test_each_part_starts_where_the_one_before_it_ends(spark, layout):
+    sizes = layout.part_sizes().reshape(layout.shards, -1)
+    slots = spark.range(sizes.size).select(layout.first_slot(F.col("id").cast("int")))
+    assert [slot for (slot,) in slots.collect()] == (sizes.cumsum(axis=1) - sizes).ravel().tolist()
+    assert sizes.sum() == layout.rows and np.ptp(sizes.sum(axis=1)) <= 1
