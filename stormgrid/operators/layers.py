@@ -16,7 +16,7 @@ from stormgrid.functions import geometry, projection
 from stormgrid.functions.geometry import Box, point, typed
 from stormgrid.functions.simplify import simplify
 from stormgrid.operators.joins import fan_out, union_all
-from stormgrid.schemas import DEGREES, WEB_MERCATOR
+from stormgrid.schemas import DEGREES, STORED_BOX, WEB_MERCATOR
 
 _PROJECTIONS = {
     (DEGREES, WEB_MERCATOR): projection.to_metres,
@@ -50,6 +50,16 @@ def location_order(layer: DataFrame, strip_width: float = 0.1) -> list[Column]:
     return [F.floor(start["x"] / strip_width), start["y"]]
 
 
+def with_stored_box(layer: DataFrame) -> DataFrame:
+    """Give lines their current box as a column, since a scan cannot filter inside an array.
+
+    Points need none, and stay as they are.
+    """
+    if geometry_type(layer) == "Point":
+        return layer
+    return layer.withColumn(STORED_BOX, F.struct(*bounding_box(layer).columns()))
+
+
 def with_geometry(rows: DataFrame, geom: Column, kind: str, system: int = DEGREES) -> DataFrame:
     """Set ``geom``, as the last column, and declare it."""
     return rows.select(*rows.drop("geom").columns, typed(geom, kind, system))
@@ -132,8 +142,15 @@ def points_along_lines(lines: DataFrame, count: int) -> DataFrame:
 
 
 def filter_bbox(layer: DataFrame, window: Box) -> DataFrame:
-    """The features whose bounding box meets the window. For points the scan does the filtering."""
-    return layer.filter(bounding_box(layer).meets(Box(*window)))
+    """The features whose bounding box meets the window.
+
+    The scan does the filtering for points, and for lines that have a stored box.
+    """
+    window = Box(*window)
+    if STORED_BOX in layer.columns:
+        stored = Box(*(F.col(STORED_BOX)[side] for side in Box._fields))
+        layer = layer.filter(stored.xmin.isNull() | stored.meets(window))
+    return layer.filter(bounding_box(layer).meets(window))
 
 
 def layer_catalog(layers: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from stormgrid.operators.joins import union_all
 from stormgrid.operators.window_counts import count_in_windows
 from stormgrid.plans.delivery.public_layers import public_view
 from stormgrid.schemas import MAP_REQUESTS, PUBLIC_LAYERS, STORED_LAYERS, Table
-from stormgrid.sources.warehouse import read_table
+from stormgrid.sources.warehouse import read_table, read_with_boxes
 
 # The south-west corner of the territory, where the map opens.
 HOME_WINDOW = Box(xmin=-160.0, ymin=24.0, xmax=-159.8, ymax=24.2)
@@ -31,7 +31,7 @@ def features_in_window(spark: SparkSession, data_dir: str, window: Box = HOME_WI
     """Find the features of all stored layers whose bounding box meets a map window."""
 
     def found_in(table: Table) -> DataFrame:
-        rows = layers.filter_bbox(read_table(spark, data_dir, table), window)
+        rows = layers.filter_bbox(read_with_boxes(spark, data_dir, table), window)
         return rows.select(
             F.lit(table.name).alias("layer"),
             F.col(table.key).alias("feature_id"),

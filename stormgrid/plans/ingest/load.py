@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.operators.constraints import require_valid
 from stormgrid.operators.joins import union_all
-from stormgrid.operators.layers import location_order
+from stormgrid.operators.layers import location_order, with_stored_box
 from stormgrid.plans.delivery.public_layers import publish_views
 from stormgrid.schemas import STORED_LAYERS, Table
 from stormgrid.session import concurrently
@@ -70,11 +70,12 @@ def _with_reasons(layers: dict[Table, DataFrame]) -> dict[Table, DataFrame]:
 
 def _stage(store: Store, table: Table, rows: DataFrame) -> dict[str, Version]:
     fate = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
-    laid_out = rows.withColumn("fate", fate).sortWithinPartitions("fate", *location_order(rows))
+    boxed = with_stored_box(rows).withColumn("fate", fate)
+    laid_out = boxed.sortWithinPartitions("fate", *location_order(rows))
     split = store.stage_split(table.name, laid_out, "fate", ["loaded", "rejected"])
     return {
         table.name: Version(split["loaded"].paths, table.schema),
-        f"{table.name}_rejected": split["rejected"],
+        f"{table.name}_rejected": Version(split["rejected"].paths, rows.schema),
     }
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.operators.constraints import orphan_rows
 from stormgrid.operators.joins import spread_join, union_all
-from stormgrid.operators.layers import with_lon_lat
+from stormgrid.operators.layers import location_order, with_lon_lat, with_stored_box
 from stormgrid.operators.merge import first_rows, inserted_at, upsert, withdraw
 from stormgrid.operators.pages import features_of, feed_position, judge_polls
 from stormgrid.plans.delivery.public_layers import publish_views
@@ -177,7 +177,7 @@ class Sync:
         features = spread_join(features_of(self._inbox.entries_of(since)), starts, [key], "semi")
         standing = features.join(polls, "poll_id", "left_anti")
         either_way = self._merge(images, features), self._merge(images, standing)
-        return lambda stored: withdraw(stored, *either_way, key, POLL_LEDGER)
+        return lambda stored: self._laid_out(withdraw(stored, *either_way, key, POLL_LEDGER))
 
     def _orphans(self, entries: DataFrame, parents: DataFrame) -> DataFrame:
         """The otherwise sound features that would store an unknown parent, with that as fault."""
@@ -198,7 +198,13 @@ class Sync:
             for name in self.feed.table.stamped
         }
         rows = features.withColumns(times)
-        return upsert(stored, rows, self.feed.rule, feed_position(), POLL_LEDGER)
+        return self._laid_out(upsert(stored, rows, self.feed.rule, feed_position(), POLL_LEDGER))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Lines get fresh boxes and lie beside their neighbours, so a window lookup skips most."""
+        if self.feed.table.geometry_type == "Point":
+            return rows
+        return with_stored_box(rows).sortWithinPartitions(*location_order(rows))
 
 
 def _sync_saved_pages(sync: Sync, data_dir: str, strict: bool) -> DataFrame:

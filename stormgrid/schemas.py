@@ -31,6 +31,9 @@ POINT = StructType([StructField("x", DOUBLE), StructField("y", DOUBLE)])
 LINE = ArrayType(POINT)
 BOX = StructType([StructField(side, DOUBLE) for side in ("xmin", "ymin", "xmax", "ymax")])
 
+# The bookkeeping column in which a warehouse keeps each line's bounding box.
+STORED_BOX = "_box"
+
 
 class Period(NamedTuple):
     """Equal stretches of ``length`` seconds, counted from 1970, of a column of times."""

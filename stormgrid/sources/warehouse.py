@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormgrid.schemas import SYNC_LOG, Table
+from stormgrid.schemas import BOX, STORED_BOX, SYNC_LOG, Table
 from stormgrid.session import new_folder
 from stormgrid.sources.store import Store, Version
 
@@ -79,5 +79,12 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(*locate(spark, data_dir, table).paths)
 
 
+def read_with_boxes(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Scan a layer with the boxes that a warehouse stores beside lines; null in files without."""
+    is_lines = table.geometry_type == "LineString"
+    schema = table.schema.add(STORED_BOX, BOX) if is_lines else table.schema
+    return spark.read.schema(schema).parquet(*locate(spark, data_dir, table).paths)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return [read_table(spark, data_dir, table) for table in tables]

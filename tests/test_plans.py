@@ -8,16 +8,18 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from stormgrid.functions.geometry import line_box
 from stormgrid.operators.joins import salted_join, spread_join
+from stormgrid.operators.layers import with_stored_box
 from stormgrid.operators.redaction import feeders_public, outages_public
 from stormgrid.operators.tiling import tile_lines, tile_points
-from stormgrid.plans.delivery.map_windows import features_in_window
+from stormgrid.plans.delivery.map_windows import HOME_WINDOW, features_in_window
 from stormgrid.plans.delivery.tiles import outage_tiles
-from stormgrid.plans.ingest import feeds, updates
+from stormgrid.plans.ingest import feeds, load, sync, updates
 from stormgrid.plans.reports import analyst, operations, reliability
-from stormgrid.schemas import FEEDERS, OUTAGE_UPDATES, OUTAGES
+from stormgrid.schemas import FEEDERS, OUTAGE_UPDATES, OUTAGES, STORED_BOX
 from stormgrid.session import on_all_cores
-from stormgrid.sources.warehouse import read_tables
+from stormgrid.sources.warehouse import read_tables, read_with_boxes
 from tests.support import column, final_plan, settings
 
 # The JVM leaves longer methods to its interpreter.
@@ -122,3 +124,15 @@ def test_a_tile_lookup_opens_only_the_folder_of_its_zoom(spark, sample):
     lookup = final_plan(outage_tiles(spark, sample).filter("zoom = 12 and tile_x = 228"))
     assert re.search(r"PartitionFilters: .*zoom#\d+ = 12", lookup)
     assert "EqualTo(tile_x,228)" in lookup
+
+
+def test_stored_lines_keep_current_boxes_for_the_scan_to_filter(spark, sample, warehouse):
+    for job in (load.network_load, sync.feeder_sync):
+        job(spark, sample, warehouse.root)
+        lines = read_with_boxes(spark, warehouse.root, FEEDERS)
+        stored = column(lines, "feeder_id", STORED_BOX)
+        assert stored and stored == column(with_stored_box(lines), "feeder_id", STORED_BOX)
+    lookup = features_in_window(spark, warehouse.root).filter("layer = 'feeders'")
+    assert f"LessThanOrEqual({STORED_BOX}.xmin,-159.8)" in final_plan(lookup)
+    inside = lines.filter(line_box(F.col("geom")).meets(HOME_WINDOW))
+    assert 0 < lookup.count() == inside.count() < len(stored)
