@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormgrid.llm.batches import hashed_words, is_first, small_batches, window_hashes
-from stormgrid.llm.tables import keyed, staged, with_group_facts
+from stormgrid.llm.tables import Staging, keyed, staged, with_group_facts, working_tables
 from stormgrid.operators.components import connected_components
 from stormgrid.operators.joins import salted_join
 
@@ -87,28 +87,32 @@ def near_duplicate_classes(
     nothing. A component is named by its least ``doc_id``, and rows with that id are ``kept``,
     repeated ones too. Null ids name a component only if it has no other.
     """
-    classes = _classes(keyed(docs.select("doc_id", "text")), similarity, shingles_per_block)
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return classes.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+    rows = keyed(docs.select("doc_id", "text"))
+    with working_tables() as stage:
+        classes = _classes(rows, similarity, shingles_per_block, stage)
+        classes = staged(classes.select("doc_id", "n_shingles", "component_id"))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each component, one with its least ``doc_id``, with all columns."""
     rows = keyed(docs)
-    copies = _classes(rows, similarity, SHINGLES_PER_BLOCK).filter("row != first_row").select("row")
-    return rows.join(staged(copies), "row", "left_anti").select("doc.*")
+    with working_tables() as stage:
+        classes = _classes(rows, similarity, SHINGLES_PER_BLOCK, stage)
+        copies = staged(classes.filter("row != first_row").select("row"))
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
-def _classes(rows: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+def _classes(rows: DataFrame, similarity: Similarity, block_size: int, stage: Staging) -> DataFrame:
     """Each row with its component. A ``node`` is a distinct set, named by its first row."""
-    sketched = staged(_sketch(rows, similarity))
-    members = with_group_facts(
-        sketched.drop("sketch"), "fingerprint", "row", node=F.min("row"), least_id=F.min("doc_id")
-    )
-    members = staged(members.drop("fingerprint"))
-    copies = members.filter("row != node").select("row")
-    lists = staged(_inverted_lists(sketched.join(copies, "row", "left_anti"), similarity))
-    components = _connect(rows, lists, similarity, block_size)
+    with working_tables() as briefly:
+        sketched = briefly(_sketch(rows, similarity))
+        firsts = dict(node=F.min("row"), least_id=F.min("doc_id"))
+        members = with_group_facts(sketched.drop("sketch"), "fingerprint", "row", **firsts)
+        members = stage(members.drop("fingerprint"))
+        copies = members.filter("row != node").select("row")
+        lists = stage(_inverted_lists(sketched.join(copies, "row", "left_anti"), similarity))
+    components = _connect(rows, lists, similarity, block_size, stage)
 
     linked = components.join(members.filter("row = node").select("node", "least_id"), "node")
     named = with_group_facts(
@@ -166,27 +170,27 @@ def _inverted_lists(sketched: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _connect(
-    rows: DataFrame, lists: DataFrame, similarity: Similarity, block_size: int
+    rows: DataFrame, lists: DataFrame, similarity: Similarity, block_size: int, stage: Staging
 ) -> DataFrame:
     """Each ``node`` that has a link, with its ``component``."""
     overlapping = with_group_facts(
         lists, "value", "node", "first != last", first=F.min("node"), last=F.max("node")
     )
     anchored = overlapping.groupBy("node", "n_shingles").agg(F.min("first").alias("anchor"))
-    nodes = staged(_in_blocks(staged(anchored), "anchor", block_size))
-    sets = staged(_full_sets(rows, nodes, similarity))
+    nodes = stage(_in_blocks(stage(anchored), "anchor", block_size))
+    sets = stage(_full_sets(rows, nodes, similarity))
 
     with_anchors = nodes.select("block", F.explode(F.array("node", "anchor")).alias("node"))
     tasks = with_anchors.distinct().selectExpr("*", "block as task", "node as component")
-    links = staged(_verify(tasks, sets, similarity))
+    links = stage(_verify(tasks, sets, similarity))
     components = connected_components(links)
 
     own = F.coalesce("component", "node")
     labelled = nodes.join(components, "node", "left").withColumn("component", own)
-    unsettled = staged(_unsettled_entries(lists, labelled))
+    unsettled = stage(_unsettled_entries(lists, labelled))
     if unsettled.isEmpty():
         return components
-    more = _verify(_meetings_of_blocks(unsettled, block_size), sets, similarity)
+    more = _verify(_meetings_of_blocks(unsettled, block_size, stage), sets, similarity)
     return connected_components(links.unionByName(more))
 
 
@@ -215,15 +219,15 @@ def _unsettled_entries(lists: DataFrame, nodes: DataFrame) -> DataFrame:
     return with_group_facts(entries, "value", "node", "open", open=is_open).drop("open", "block")
 
 
-def _meetings_of_blocks(entries: DataFrame, block_size: int) -> DataFrame:
+def _meetings_of_blocks(entries: DataFrame, block_size: int, stage: Staging) -> DataFrame:
     """One task for every two blocks that a list spans, with just the nodes in such lists."""
     nodes = with_group_facts(entries.drop("value").distinct(), "component", "node", n=F.count("*"))
     nodes = nodes.withColumn("large", F.when(F.col("n") >= _LARGE_COMPONENT, F.col("component")))
     group = F.xxhash64(F.isnull("large"), F.coalesce("large", "anchor"))
-    nodes = _in_blocks(staged(nodes.withColumn("group", group)), "group", block_size)
+    nodes = _in_blocks(stage(nodes.withColumn("group", group)), "group", block_size)
     placed = entries.select("value", "node").join(nodes, "node")
     parts = placed.groupBy("value", "block", "large").agg(F.collect_list("node").alias("nodes"))
-    parts = staged(parts.withColumn("part", F.struct("block", "nodes")).drop("nodes"))
+    parts = stage(parts.withColumn("part", F.struct("block", "nodes")).drop("nodes"))
 
     # A flood of near copies has many blocks in a list. They meet the other blocks, not each other.
     with_main = with_group_facts(parts, "value", "block", main=F.mode("large", deterministic=True))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,9 @@ _SALTS = 64
 
 _LOTS = 1 << 53
 
+# Computes rows once into the shared folder, and returns them as written.
+Staging = Callable[[DataFrame], DataFrame]
+
 
 class Staged(NamedTuple):
     """A table in a new folder under ``spark.checkpoint.dir``, where it outlives any executor."""
@@ -48,6 +53,22 @@ def staged(rows: DataFrame) -> DataFrame:
     return Staged.write(rows).rows
 
 
+@contextmanager
+def working_tables() -> Iterator[Staging]:
+    """Like ``staged``, for tables that are removed again when the block ends.
+
+    Whatever is derived from them and needed later has to be staged before that.
+    """
+    with ExitStack() as afterwards:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            table = Staged.write(rows)
+            afterwards.callback(table.discard)
+            return table.rows
+
+        yield stage
+
+
 def in_small_batches(docs: DataFrame) -> DataFrame:
     """The same rows, which Spark now hands to Python a few megabytes at a time.
 

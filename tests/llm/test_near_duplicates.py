@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 
 from stormgrid.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from stormgrid.session import shared_folder
+from stormgrid.sources.store import Store
 from tests.llm.corpus import as_bag, awkward_rows, documents, prose, words_of
 
 
@@ -74,6 +76,14 @@ def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 
 
+def test_only_the_result_stays_in_the_shared_folder(spark):
+    shared = Store(spark, shared_folder(spark))
+    before = set(shared.subfolders())
+    found = near_duplicate_classes(documents(spark, [(1, prose(0, 90)), (2, prose(0, 91))]))
+    assert sum("/corpus-" in folder for folder in set(shared.subfolders()) - before) == 1
+    assert as_bag(found, "doc_id", "component_id") == {(1, 1): 1, (2, 1): 1}
+
+
 def test_the_estimate_looks_only_at_the_bottom_of_the_union():
     others = np.array([[1, 2, 3, 4], [2, 4, 5, 6], [-4, -3, -2, 4]])
     estimates = Similarity(sketch_size=4).estimates(np.array([1, 2, 3, 4]), others)
