@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormgrid.operators.joins import salted_join
 from stormgrid.session import materialize
 
 EDGES_PER_TASK = 500_000
@@ -22,6 +23,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     node follows the best leader that any task found for it, and the edges between different
     leaders form the next, smaller graph. Leaders are chosen by a hash that changes every step,
     so even a long chain takes a logarithmic number of steps (Boegeholz, Brand and Todor, 2020).
+    A hub's edges and a large component's members are salted wherever they are joined.
     """
     steps = []
     edges = materialize(edges.select("a", "b"))
@@ -36,7 +38,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for step in reversed(steps):
         later = components.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
         leader = F.coalesce("final", "leader").alias("leader")
-        components = materialize(step.join(later, "leader", "left").select("node", leader))
+        followed = salted_join(step, later, "leader", "left")
+        components = materialize(followed.select("node", leader))
     return components.withColumnRenamed("leader", "component")
 
 
@@ -52,10 +55,12 @@ def _leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    led = edges
     for end in "ab":
-        edges = edges.join(leaders.toDF(end, f"{end}_leader"), end)
+        degrees = edges.select(end, F.lit(1))
+        led = salted_join(led, leaders.toDF(end, f"{end}_leader"), end, sizes=degrees)
     ends = "a_leader", "b_leader"
-    between = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    between = led.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     return between.filter(F.col("a") != F.col("b")).distinct()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions.categories import CAUSES, is_finished
 from stormgrid.functions.times import hour_of_day, minutes_between
+from stormgrid.operators.joins import salted_join
 from stormgrid.operators.learning import classify, regress
 from stormgrid.schemas import FEEDERS, OUTAGES
 from stormgrid.session import on_all_cores, scratch_table
@@ -28,7 +29,7 @@ def _outages_with_feeder_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     outages, feeders = read_tables(spark, data_dir, OUTAGES, FEEDERS)
     facts = feeders.select("feeder_id", "voltage_class", "phase", "customers_served")
     needed = on_all_cores(outages.drop("crew_notes", "est_restoration", "geom"))
-    return scratch_table(needed.join(facts, "feeder_id", "left"))
+    return scratch_table(salted_join(needed, facts, "feeder_id", "left"))
 
 
 def _known(count: str) -> Column:

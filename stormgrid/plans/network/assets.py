@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions.geometry import distance, segment_lengths, total_length
 from stormgrid.operators import layers
-from stormgrid.operators.joins import spread_join, union_all
+from stormgrid.operators.joins import salted_join, spread_join, union_all
 from stormgrid.operators.merge import rows_to_append
 from stormgrid.operators.ordering import number_rows, sample_rows, serial_label
 from stormgrid.schemas import (
@@ -42,9 +42,9 @@ def layers_to_web_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_drop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the line from each device to each of its service points."""
     points, devices = read_tables(spark, data_dir, SERVICE_POINTS, DEVICES)
-    pairs = points.withColumnRenamed("geom", "end").join(
-        devices.withColumnRenamed("geom", "start"), "device_id"
-    )
+    ends = points.select("service_point_id", "device_id", F.col("geom").alias("end"))
+    starts = devices.select("device_id", "feeder_id", F.col("geom").alias("start"))
+    pairs = salted_join(ends, starts, "device_id")
     length = distance(F.col("geom")[0], F.col("geom")[1])
     return layers.make_lines(pairs, "start", "end").select(
         "service_point_id", "device_id", "feeder_id", "geom", length.alias("length")

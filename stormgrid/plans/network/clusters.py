@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgrid.operators.components import connected_components
-from stormgrid.operators.joins import spread_join
+from stormgrid.operators.joins import salted_join, spread_join
 from stormgrid.operators.redaction import filter_active, grid_node
 from stormgrid.schemas import FEEDERS, OUTAGES
 from stormgrid.session import materialize
@@ -45,7 +45,8 @@ def outage_areas(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("outages").alias("area_outages"),
         F.count("*").alias("area_nodes"),
     )
-    return outages.join(spread_join(labelled, areas, ["component"]), "node").select(
+    with_areas = spread_join(labelled, areas, ["component"])
+    return salted_join(outages, with_areas, "node", sizes=nodes.select("node", "outages")).select(
         "outage_id", "area_id", "area_outages", "area_nodes"
     )
 

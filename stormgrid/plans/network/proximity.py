@@ -60,10 +60,11 @@ def crew_staging_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     customers_out = (
         filter_active(outages)
         .filter(F.col("customers_affected") > 0)
-        .join(feeders.select("feeder_id", "substation_id").dropna(), "feeder_id")
-        .withColumnRenamed("customers_affected", "weight")
+        .select("feeder_id", "geom", F.col("customers_affected").alias("weight"))
     )
-    return geometric_medians(customers_out, "substation_id").select(
+    homes = feeders.select("feeder_id", "substation_id").dropna()
+    by_substation = salted_join(customers_out, homes, "feeder_id")
+    return geometric_medians(by_substation, "substation_id").select(
         "substation_id",
         F.col("points").alias("outages"),
         F.col("weight").alias("customers"),

@@ -11,7 +11,7 @@ from stormgrid.functions.aggregates import count_missing, total, totals
 from stormgrid.functions.categories import is_overdue
 from stormgrid.operators import dashboard
 from stormgrid.operators.analysis import per_feeder
-from stormgrid.operators.joins import spread_join, union_all
+from stormgrid.operators.joins import salted_join, spread_join, union_all
 from stormgrid.operators.redaction import filter_active
 from stormgrid.plans import moment_of
 from stormgrid.schemas import DEVICES, FEEDERS, OUTAGES, SERVICE_POINTS
@@ -85,7 +85,7 @@ def affected_service_points(
         promised.alias("est_restoration"),
     )
     devices_out = spread_join(devices.select("device_id", "feeder_id"), feeders_out, ["feeder_id"])
-    listed = points.join(devices_out, "device_id").select(
+    listed = salted_join(points.drop("geom"), devices_out, "device_id").select(
         "service_point_id", "account_number", "customer_name", *feeders_out.columns
     )
     return Warehouse(spark, out_dir).exports.write("notification_list", listed)

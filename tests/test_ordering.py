@@ -10,7 +10,10 @@ from stormgrid.operators.ordering import number_rows, serial_label
 from stormgrid.plans.audits.integrity import sync_failure_streaks
 from stormgrid.plans.ingest.feeds import poll_snapshot_changes
 from stormgrid.plans.ingest.updates import outage_state_history, rejected_outage_updates
+from stormgrid.plans.network.assets import service_drop_lines
+from stormgrid.plans.network.clusters import outage_areas
 from stormgrid.plans.network.proximity import assets_off_feeder
+from stormgrid.plans.reports.operations import affected_service_points
 from tests.support import assert_same_rows, column, stated
 
 
@@ -28,10 +31,13 @@ def test_a_label_is_padded_but_never_cut(spark):
 @pytest.mark.parametrize(
     "job",
     [
+        affected_service_points,
         assets_off_feeder,
+        outage_areas,
         outage_state_history,
         poll_snapshot_changes,
         rejected_outage_updates,
+        service_drop_lines,
         sync_failure_streaks,
     ],
 )

@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from stormgrid.operators import window_counts
+from stormgrid.operators import hot_keys, window_counts
 from stormgrid.operators.components import connected_components
 from stormgrid.operators.geometric_median import geometric_medians
 from stormgrid.operators.nearest import nearest_within
@@ -42,7 +42,8 @@ def test_nearest_sites_in_crowded_cells_equal_an_exhaustive_search(spark):
         assert (found[name]["site"], found[name]["distance"]) == expected
 
 
-def test_components_of_chains_and_hubs_are_found_across_many_tasks(spark):
+def test_components_of_chains_and_hubs_are_found_across_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_KEY", 20)
     nodes = random.Random(2).sample(range(10_000), 700)
     chain, star, pairs = nodes[:400], nodes[400:640], list(zip(nodes[640::2], nodes[641::2]))
     edges = [*zip(chain, chain[1:]), *[(star[0], spoke) for spoke in star], *pairs, *pairs]
