@@ -25,6 +25,9 @@ _VALUE_STRING = 1
 _GEOMETRY_TYPES = {"Point": 1, "LineString": 2}
 _MOVE_TO, _LINE_TO = 1, 2
 
+# Features whose messages are built at once, which takes many times the room of the result.
+_CHUNK = 5_000
+
 
 @dataclass(frozen=True)
 class TileEncoder:
@@ -35,17 +38,20 @@ class TileEncoder:
     geometry_type: str
     extent: int
 
-    def body(self, features: Column, values_before: Column, with_header: Column) -> Column:
-        """Encode an array of ``struct<values, parts>``: one text per key, and whole-number points.
+    def bodies(
+        self, features: pa.Array, values_before: np.ndarray, with_header: np.ndarray
+    ) -> pa.Array:
+        """Encode each list of ``struct<values, shape>``: one text per key, and its ``drawings``.
 
         ``values_before`` counts the values in the bodies that precede this one in its tile.
         """
-
-        def encode(groups: pa.Array, skipped: pa.Array, whole: pa.Array) -> pa.Array:
-            bodies = self._bodies(groups, skipped.to_numpy())
-            return _joined(pc.if_else(whole, self._headers(pc.binary_length(bodies)), b""), bodies)
-
-        return F.arrow_udf(encode, "binary")(features, values_before, with_header)
+        (values, drawn), body = features.flatten().flatten(), _owners(features)
+        numbers, value_tables = _numbered(values, body, values_before)
+        chunks = [slice(at, at + _CHUNK) for at in range(0, len(body), _CHUNK)]
+        listed = pa.concat_arrays([self._features(numbers[each], drawn[each]) for each in chunks])
+        bodies = _joined(_gathered(listed, body, len(features)), value_tables)
+        headers = self._headers(pc.binary_length(bodies))
+        return _joined(pc.if_else(with_header, headers, b""), bodies)
 
     def header(self, body_bytes: Column) -> Column:
         """The bytes that precede bodies of this total size."""
@@ -66,37 +72,39 @@ class TileEncoder:
         sizes = _varints(body_bytes.to_numpy() + len(opening))
         return _joined(bytes([_TILE_LAYER << 3 | 2]), sizes, opening)
 
-    def _bodies(self, groups: pa.Array, values_before: np.ndarray) -> pa.Array:
-        values, parts = groups.flatten().flatten()
-        tags, value_tables = _tags(values, _owners(groups), values_before)
-        features = _joined(
-            _field(_FEATURE_TAGS, tags),
+    def _features(self, numbers: np.ndarray, drawn: pa.Array) -> pa.Array:
+        """Each feature's message: its pairs of key and value numbers, its type and its drawing."""
+        feature, key = np.nonzero(numbers >= 0)
+        pairs = _varints(np.stack([key, numbers[feature, key]], axis=1).ravel())
+        fields = _joined(
+            _field(_FEATURE_TAGS, _gathered(pairs, feature.repeat(2), len(numbers))),
             _number_field(_FEATURE_TYPE, _GEOMETRY_TYPES[self.geometry_type]),
-            _field(_FEATURE_GEOMETRY, _drawings(parts)),
+            _field(_FEATURE_GEOMETRY, drawn),
         )
-        listed = _gathered(_field(_LAYER_FEATURE, features), _owners(groups), len(groups))
-        return _joined(listed, value_tables)
-
-
-def _tags(values: pa.Array, body: np.ndarray, before: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Each feature's pairs of key and value numbers, and each body's distinct values."""
-    texts = values.flatten().cast(pa.binary())
-    given = np.flatnonzero(texts.is_valid())
-    feature, key = np.divmod(given, len(texts) // len(values))
-    texts, body = texts.take(given), body[feature]
-
-    ranks = pc.rank(texts, tiebreaker="dense").to_numpy().astype(np.int64)
-    _, examples, entry = np.unique(body << 32 | ranks, return_index=True, return_inverse=True)
-    number = entry - np.searchsorted(body[examples], body) + before[body]
-    pairs = _varints(np.stack([key, number], axis=1).ravel())
-    entries = _field(_LAYER_VALUE, _field(_VALUE_STRING, texts.take(examples)))
-    return (
-        _gathered(pairs, feature.repeat(2), len(values)),
-        _gathered(entries, body[examples], len(before)),
-    )
-
-
-def _drawings(parts: pa.Array) -> pa.Array:
+        return _field(_LAYER_FEATURE, fields)
+
+
+def _numbered(
+    values: pa.Array, body: np.ndarray, before: np.ndarray
+) -> tuple[np.ndarray, pa.Array]:
+    """Each feature's value number for each key, -1 for a null, and each body's distinct values."""
+    texts = values.flatten().cast(pa.binary()).dictionary_encode()
+    given = texts.is_valid().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+    body = body.repeat(given.sum(axis=1))
+
+    order = pc.sort_indices(texts.dictionary).to_numpy()
+    uses = body << 32 | np.argsort(order)[texts.indices.drop_null().to_numpy()]
+    distinct = np.sort(uses)
+    distinct = distinct[np.diff(distinct, prepend=-1) > 0]
+    owner, rank = np.divmod(distinct, 1 << 32)
+    offsets = before - np.searchsorted(owner, np.arange(len(before)))
+    numbers = np.full(given.shape, -1)
+    numbers[given] = np.searchsorted(distinct, uses) + offsets[body]
+    entries = _field(_LAYER_VALUE, _field(_VALUE_STRING, texts.dictionary.take(order[rank])))
+    return numbers, _gathered(entries, owner, len(before))
+
+
+def drawings(parts: pa.Array) -> pa.Array:
     """Each feature's commands: move to the start of a part, then draw a line through the rest."""
     pieces = parts.flatten()
     piece = _owners(pieces)

@@ -8,6 +8,7 @@ from itertools import groupby
 from operator import itemgetter
 from posixpath import dirname
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions.geometry import point
 from stormgrid.functions.times import iso_text
-from stormgrid.functions.vector_tile import TileEncoder
+from stormgrid.functions.vector_tile import TileEncoder, drawings
 from stormgrid.operators.joins import spread_join
 from stormgrid.operators.tiling import EXTENT, TILE, tile_lines, tile_points
 from stormgrid.schemas import INSTANT, Table
@@ -25,6 +26,14 @@ from stormgrid.sources.files import open_folder
 # One task encodes about this many features of a tile. That changes who does the work, not the tile.
 FEATURES_PER_TASK = 100_000
 
+# A part may have megabytes, so a batch of parts has to be limited by its size, not by its rows.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+# A task hands its list of written tiles back to Spark whenever it has this many.
+_TILES_PER_LISTING = 1_000
+
+_PART = [*TILE, "part"]
+
 
 def encode_tiles(
     layer: DataFrame, table: Table, buffer: int = 0, only: DataFrame | None = None
@@ -56,6 +65,7 @@ def write_tiles(parts: DataFrame, folder: str) -> DataFrame:
 
     Executors write the files when the result is computed, never holding a whole tile. It has one
     row per tile: ``layer``, the tile, ``features``, ``bytes`` and its ``file`` in the folder.
+    Compute it under the settings ``SMALL_BATCHES``, so that a task holds only a few parts at once.
     """
     address = ["layer", *TILE]
 
@@ -75,6 +85,9 @@ def write_tiles(parts: DataFrame, folder: str) -> DataFrame:
                     entry["features"] += part["features"]
             files.move(draft, f"{root}/{name}")
             written.append(entry)
+            if len(written) == _TILES_PER_LISTING:
+                yield pa.RecordBatch.from_pylist(written)
+                written = []
         if written:
             yield pa.RecordBatch.from_pylist(written)
 
@@ -128,12 +141,51 @@ def _drawable(piece: Column) -> Column:
 
 
 def _encode_bodies(features: DataFrame, encoder: TileEncoder) -> DataFrame:
-    gathered = features.groupBy(*TILE, "part", "parts", "values_before").agg(
-        F.sort_array(F.collect_list(F.struct("values", "shape"))).alias("listed")
-    )
-    data = encoder.body(F.col("listed"), F.col("values_before"), F.col("parts") == 1)
-    count = F.size("listed").cast("long")
-    return gathered.select(*TILE, "part", "parts", count.alias("features"), data.alias("data"))
+    """One row per part of a tile, from features that Spark sorts and hands over as rows.
+
+    Batches are counted in rows, so a task holds one batch of features and the part that it is in
+    the middle of. With a part to a row, a batch would grow as the tiles fill up.
+    """
+    kept, content = [*_PART, "parts"], ["values", "shape"]
+
+    def draw(batch: pa.RecordBatch) -> pa.Table:
+        feature = pa.StructArray.from_arrays([batch["values"], drawings(batch["shape"])], content)
+        rows = pa.Table.from_batches([batch]).drop_columns(content)
+        return rows.append_column("feature", feature)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_whole_parts(map(draw, batches)):
+            bounds = np.append(_part_starts(rows), len(rows))
+            listed = pa.ListArray.from_arrays(bounds, rows["feature"].combine_chunks())
+            rows = rows.drop_columns("feature").take(bounds[:-1])
+            alone = rows["parts"].to_numpy() == 1
+            data = encoder.bodies(listed, rows["values_before"].to_numpy(), alone)
+            counted = rows.select(kept).append_column("features", pa.array(np.diff(bounds)))
+            yield from counted.append_column("data", data).to_batches()
+
+    gathered = features.select(*kept, "values_before", *content).repartition(*_PART)
+    # Spark sorts fastest by its first key, so that one should tell the parts apart.
+    in_order = gathered.sortWithinPartitions(F.xxhash64(*_PART), *_PART, *content)
+    numbers = ", ".join(f"{name} int" for name in kept)
+    return in_order.mapInArrow(encode, f"{numbers}, features long, data binary")
+
+
+def _part_starts(rows: pa.Table) -> np.ndarray:
+    """The index of each part's first row, for rows that come part by part."""
+    changes = [np.diff(rows[name].to_numpy(), prepend=-1) != 0 for name in _PART]
+    return np.flatnonzero(np.any(changes, axis=0))
+
+
+def _in_whole_parts(batches: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """The same rows, with the last part of each batch held back until it is complete."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_tables([held, batch])
+        if complete := _part_starts(held)[-1]:
+            yield held[:complete]
+            held = held[complete:]
+    if held is not None:
+        yield held
 
 
 def _split_tiles(features: DataFrame, encoder: TileEncoder) -> DataFrame:

@@ -13,7 +13,7 @@ from stormgrid.functions.categories import OUTAGE_BANDS
 from stormgrid.operators.joins import union_all
 from stormgrid.operators.layers import location_order
 from stormgrid.operators.merge import pair_versions
-from stormgrid.operators.tile_archive import encode_tiles, write_tiles
+from stormgrid.operators.tile_archive import SMALL_BATCHES, encode_tiles, write_tiles
 from stormgrid.operators.tiling import (
     TILE,
     ZOOMS,
@@ -24,7 +24,7 @@ from stormgrid.operators.tiling import (
 )
 from stormgrid.plans.delivery.public_layers import before_and_after_updates, public_view
 from stormgrid.schemas import FEEDERS_PUBLIC, OUTAGES_PUBLIC, PUBLIC_LAYERS, Table
-from stormgrid.session import concurrently
+from stormgrid.session import concurrently, temporary_settings
 from stormgrid.sources.store import Version
 from stormgrid.sources.warehouse import Warehouse
 
@@ -85,7 +85,8 @@ def vector_tile_archive(
     """
     store = Warehouse(spark, out_dir).public_tiles
     parts, folder = vector_tile_parts(spark, data_dir, buffer), store.new_folder(VECTOR_TILE_FILES)
-    listed = store.stage(VECTOR_TILES, write_tiles(parts, folder))
+    with temporary_settings(spark, SMALL_BATCHES):
+        listed = store.stage(VECTOR_TILES, write_tiles(parts, folder))
     store.commit({VECTOR_TILES: listed, VECTOR_TILE_FILES: Version([folder], StructType())})
     return store.load(listed)
 

@@ -9,6 +9,9 @@ from datetime import datetime
 from itertools import islice, pairwise
 from unittest import mock
 
+import pytest
+
+from stormgrid.functions.vector_tile import TileEncoder
 from stormgrid.operators import tile_archive
 from stormgrid.operators.tiling import tile_lines, tile_points
 from stormgrid.plans.delivery import tiles, traffic
@@ -23,6 +26,7 @@ from tests.support import (
     outage,
     point,
     rows_of,
+    settings,
     write_tables,
 )
 
@@ -192,3 +196,62 @@ def test_each_file_of_feeder_tiles_covers_its_own_stretch_of_the_map(spark, tmp_
     stretches = sorted((min(own), max(own)) for own in columns.values())
     assert len(stretches) > 1
     assert all(west[1] < east[0] for west, east in pairwise(stretches))
+
+
+@pytest.fixture
+def few_features_at_once(spark, monkeypatch) -> Iterator[None]:
+    """Batches of 25 rows, and an encoder that fails on more than about a hundred features."""
+
+    class Frugal(TileEncoder):
+        def _headers(self, body_bytes):
+            if body_bytes.to_numpy().sum() > 4_000:
+                raise MemoryError("too many features at once")
+            return super()._headers(body_bytes)
+
+    monkeypatch.setattr(tile_archive, "TileEncoder", Frugal)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        yield
+
+
+def outages_in_towns() -> list[dict]:
+    """Forty outages in each of the tiles 64 to 83 of row 64 at zoom 7."""
+    return [outage(f"{n:03}", geom=point((n % 20 + 0.5) * 360 / 128, 0)) for n in range(800)]
+
+
+def test_tiles_are_encoded_a_few_features_at_a_time(
+    spark, tmp_path, warehouse, few_features_at_once
+):
+    data = write_tables(tmp_path, outages=outages_in_towns())
+    archive = rows_of(tiles.vector_tile_archive(spark, data, warehouse.root))
+    assert [row["features"] for row in archive] == [40] * 200
+    for row in archive:
+        town = (row["tile_x"] >> row["zoom"] - 7) - 64
+        features = decode(tile_bytes(warehouse, row["layer"], *tile_of(row)), OUTAGES_PUBLIC)
+        assert list(features) == [f"{n:03}" for n in range(town, 800, 20)]
+
+
+def test_a_writing_task_holds_neither_all_its_tiles_nor_their_whole_list(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    # Blanks, made up for the test, stand in for 30 MB of encoded tiles.
+    parts = spark.range(3_000).selectExpr(
+        *("'blank' layer", "16 zoom", "0 tile_x", "int(id) tile_y"),
+        *("0 part", "1L features", "binary(space(10000)) data"),
+    )
+    map_in_arrow = type(parts).mapInArrow
+
+    def small(batches):
+        for batch in batches:
+            if batch.nbytes > 8 << 20 or len(batch) > 1_000:
+                raise MemoryError("too many tiles at once")
+            yield batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: small(function(small(batches))), schema)
+
+    monkeypatch.setattr(type(parts), "mapInArrow", watched)
+    monkeypatch.setattr(tile_archive, "task_count", lambda _: 1)
+    monkeypatch.setattr(tiles, "vector_tile_parts", lambda *_: parts)
+    archive = rows_of(tiles.vector_tile_archive(spark, str(tmp_path), warehouse.root))
+    sizes = sorted((row["tile_y"], row["bytes"]) for row in archive)
+    assert sizes == [(y, 10_000) for y in range(3_000)]
