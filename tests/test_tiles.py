@@ -255,3 +255,17 @@ def test_a_writing_task_holds_neither_all_its_tiles_nor_their_whole_list(
     archive = rows_of(tiles.vector_tile_archive(spark, str(tmp_path), warehouse.root))
     sizes = sorted((row["tile_y"], row["bytes"]) for row in archive)
     assert sizes == [(y, 10_000) for y in range(3_000)]
+
+
+def test_transfer_volume_sizes_tiles_a_few_features_at_a_time(spark, tmp_path, warehouse, request):
+    requests = [
+        {"request_id": x, "requested_at": at(), "tile_x": x}
+        | {"layer": "outages_public", "zoom": 7, "tile_y": 64}
+        for x in range(64, 84)
+    ]
+    data = write_tables(tmp_path, outages=outages_in_towns(), map_requests=requests)
+    tiles.vector_tile_archive(spark, data, warehouse.root)
+    size = sum(len(tile_bytes(warehouse, "outages_public", 7, x, 64)) for x in range(64, 84))
+    request.getfixturevalue("few_features_at_once")
+    [row] = rows_of(traffic.tile_transfer_volume(spark, data))
+    assert size and list(row.values()) == ["outages_public", at(), 20, 20, size, size]
