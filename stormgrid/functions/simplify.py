@@ -2,7 +2,7 @@
 
 This is Douglas and Peucker's method (1973), with a shortcut refused if it crosses the rest of its
 own line. The recursion has no built-in equivalent, so it runs in numpy on Arrow batches, one
-level at a time for all lines of a batch together. No rows are shuffled.
+level at a time for many lines together. No rows are shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stormgrid.functions.chunks import in_chunks
 from stormgrid.schemas import LINE
 
 # Shortcut-against-segment tests held in memory at once.
@@ -21,18 +22,25 @@ _TESTS_PER_CHUNK = 200_000
 def simplify(line: Column, tolerance: float) -> Column:
     """Drop the vertices within ``tolerance`` of a shortcut. Kept vertices are unchanged."""
 
-    @F.arrow_udf(LINE)
-    def simplify_lines(lines: pa.Array) -> pa.Array:
+    def simplified(lines: pa.Array) -> pa.Array:
         vertices = lines.flatten()
         x, y = (axis.to_numpy(zero_copy_only=False) for axis in vertices.flatten())
-        offsets = np.append(0, lines.value_lengths().fill_null(0).to_numpy().cumsum())
+        offsets = np.append(0, _vertex_counts(lines).cumsum())
         keep = _kept_vertices(x, y, offsets, tolerance)
         kept_offsets = np.append(0, keep.cumsum())[offsets].astype(np.int32)
         return pa.ListArray.from_arrays(kept_offsets, vertices.filter(keep), mask=lines.is_null())
 
+    @F.arrow_udf(LINE)
+    def simplify_lines(lines: pa.Array) -> pa.Array:
+        return in_chunks(simplified, lines, _vertex_counts(lines))
+
     return simplify_lines(line)
 
 
+def _vertex_counts(lines: pa.Array) -> np.ndarray:
+    return lines.value_lengths().fill_null(0).to_numpy()
+
+
 def _kept_vertices(
     x: np.ndarray, y: np.ndarray, offsets: np.ndarray, tolerance: float
 ) -> np.ndarray:

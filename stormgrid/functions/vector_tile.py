@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stormgrid.functions.chunks import in_chunks
+
 # Field numbers of the format's protocol buffer messages.
 _TILE_LAYER = 3
 _LAYER_NAME, _LAYER_FEATURE, _LAYER_KEY, _LAYER_VALUE, _LAYER_EXTENT = 1, 2, 3, 4, 5
@@ -106,6 +108,11 @@ def _numbered(
 
 def drawings(parts: pa.Array) -> pa.Array:
     """Each feature's commands: move to the start of a part, then draw a line through the rest."""
+    lengths = parts.flatten().value_lengths().to_numpy()
+    return in_chunks(_commands, parts, np.bincount(_owners(parts), lengths, minlength=len(parts)))
+
+
+def _commands(parts: pa.Array) -> pa.Array:
     pieces = parts.flatten()
     piece = _owners(pieces)
     feature = _owners(parts)[piece]

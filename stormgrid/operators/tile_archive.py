@@ -151,7 +151,8 @@ def _encode_bodies(features: DataFrame, encoder: TileEncoder) -> DataFrame:
     def draw(batch: pa.RecordBatch) -> pa.Table:
         feature = pa.StructArray.from_arrays([batch["values"], drawings(batch["shape"])], content)
         rows = pa.Table.from_batches([batch]).drop_columns(content)
-        return rows.append_column("feature", feature)
+        # A copy, because any column that is held back would keep all shapes of its batch alive.
+        return rows.append_column("feature", feature).take(np.arange(len(rows)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_whole_parts(map(draw, batches)):

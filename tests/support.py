@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import tracemalloc
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -65,6 +66,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def within_memory(megabytes: int) -> Iterator[None]:
+    """Fail if Python and numpy hold more than this at once for the code inside."""
+    tracemalloc.start()
+    try:
+        yield
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < megabytes << 20, f"took {peak >> 20} MB"
+
+
 @contextmanager
 def stopped_at_commit(number: int) -> Iterator[None]:
     """Make the job inside fail just before its commit of this number, counted from 1."""

@@ -6,12 +6,14 @@ import math
 import random
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stormgrid.functions.geometry import distance_to_line, sections
+from stormgrid.functions.simplify import simplify
 from stormgrid.operators import layers
 from stormgrid.operators.joins import fan_out
 from stormgrid.operators.redaction import GRID_SIZE, LINE_TOLERANCE
@@ -19,7 +21,17 @@ from stormgrid.plans.network import assets
 from stormgrid.schemas import DEGREES, DEVICES, FEEDERS, WEB_MERCATOR
 from stormgrid.sources.warehouse import read_table
 from tests.awkward_tables import LINES
-from tests.support import assert_same_rows, column, device, feeder, frame, keyed, line, point
+from tests.support import (
+    assert_same_rows,
+    column,
+    device,
+    feeder,
+    frame,
+    keyed,
+    line,
+    point,
+    within_memory,
+)
 
 
 def to_segment(p: complex, a: complex, b: complex) -> float:
@@ -77,6 +89,19 @@ def test_a_shortcut_that_would_cross_the_line_is_refused(spark):
     assert simplified(spark, [hook, hook[:3]]) == [hook, [hook[0], hook[2]]]
 
 
+def test_long_lines_are_simplified_a_few_vertices_at_a_time(monkeypatch):
+    def corners(step: int) -> pa.Array:
+        along = range(0, 1_001, step)
+        bent = [line(*[(n + min(k, 500), max(k - 500, 0)) for k in along]) for n in range(7)]
+        return pa.concat_arrays([pa.array([*bent, None, []])] * 150)
+
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda function: function)
+    lines = corners(step=1)
+    with within_memory(megabytes=20):
+        result = simplify(lines, LINE_TOLERANCE)
+    assert result.equals(corners(step=500))
+
+
 def test_the_distance_to_a_long_line_equals_that_to_its_nearest_segment(spark):
     chance = random.Random(1)
     spiral = [turn * complex(math.cos(turn / 20), math.sin(turn / 20)) for turn in range(700)]

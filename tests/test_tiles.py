@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import defaultdict
 from collections.abc import Iterator
 from datetime import datetime
 from itertools import islice, pairwise
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 
-from stormgrid.functions.vector_tile import TileEncoder
+from stormgrid.functions.vector_tile import TileEncoder, drawings
 from stormgrid.operators import tile_archive
 from stormgrid.operators.tiling import tile_lines, tile_points
 from stormgrid.plans.delivery import tiles, traffic
@@ -27,6 +29,7 @@ from tests.support import (
     point,
     rows_of,
     settings,
+    within_memory,
     write_tables,
 )
 
@@ -269,3 +272,44 @@ def test_transfer_volume_sizes_tiles_a_few_features_at_a_time(spark, tmp_path, w
     request.getfixturevalue("few_features_at_once")
     [row] = rows_of(traffic.tile_transfer_volume(spark, data))
     assert size and list(row.values()) == ["outages_public", at(), 20, 20, size, size]
+
+
+def test_long_lines_are_drawn_a_few_vertices_at_a_time():
+    zigzags = [[[(x, n + x % 2) for x in range(1_000)], [(n, 9), (0, 0)]] for n in range(7)]
+    shapes = [[[{"x": x, "y": y} for x, y in piece] for piece in pieces] for pieces in zigzags]
+    batch = pa.concat_arrays([pa.array(shapes)] * 150)
+    with within_memory(megabytes=20):
+        commands = drawings(batch).to_pylist()
+    assert list(map(drawn, commands[:7])) == zigzags and commands == commands[:7] * 150
+
+
+def test_an_unfinished_tile_does_not_hold_the_shapes_that_are_drawn(spark, monkeypatch):
+    # One tile of zigzags, which take 16 MB as shapes and 4 MB as drawings.
+    features = spark.range(2_000).selectExpr(
+        *("7 zoom", "0 tile_x", "0 tile_y", "0 part", "1 parts", "0 values_before"),
+        "array(string(id)) values",
+        "array(transform(sequence(1, 1000), x -> named_struct('x', x, 'y', x % 2))) shape",
+    )
+    map_in_arrow = type(features).mapInArrow
+
+    def released(batches):
+        # The first batch makes a new worker import its libraries.
+        yield from islice(batches, 1)
+        before = pa.total_allocated_bytes()
+        tracemalloc.start()
+        try:
+            yield from batches
+            held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+        finally:
+            tracemalloc.stop()
+        if held > 10 << 20:
+            raise MemoryError(f"{held >> 20} MB are held")
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(released(batches)), schema)
+
+    monkeypatch.setattr(type(features), "mapInArrow", watched)
+    encoder = TileEncoder("zigzags", ["id"], "LineString", 4096)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        [part] = rows_of(tile_archive._encode_bodies(features, encoder))
+    assert part["features"] == 2_000 and len(part["data"]) > 4_000_000
